@@ -95,3 +95,19 @@ def count_at_most(df: DataFrame, limit: int) -> int | None:
 def guarded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast hint only when the side is proven to hold at most ``limit`` rows."""
     return F.broadcast(df) if count_at_most(df, limit) is not None else df
+
+
+def rank_within_groups(df: DataFrame, by: Sequence[str], order_by: Sequence[Column | str],
+                       name: str = "rank", with_size: bool = False) -> DataFrame:
+    """1-based position of each row within its group in ``order_by`` order.
+
+    Built on ``assign_sequence`` over (group, order) so that even a group holding most
+    rows is spread over many range partitions; the group's first position comes from
+    a small aggregate. ``with_size`` adds ``group_size``.
+    """
+    by = list(by)
+    seq = assign_sequence(df, [*by, *order_by], 0, "_seq")
+    starts = seq.groupBy(*by).agg(F.min("_seq").alias("_start"), F.count(F.lit(1)).alias("group_size"))
+    joined = seq.join(starts, by, "inner") if by else seq.crossJoin(F.broadcast(starts))
+    out = joined.withColumn(name, F.col("_seq") - F.col("_start") + 1).drop("_seq", "_start")
+    return out if with_size else out.drop("group_size")
