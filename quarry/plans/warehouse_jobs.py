@@ -241,3 +241,58 @@ def ingest_order_lines(spark: SparkSession, source_dir: str, out_root: str) -> D
 
 def ingest_order_lines_quarantine_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest_order_lines(spark, source_dir, work_path(spark, "ingest", unique=True))
+
+
+# ---------------------------------------------------------------- restart after a stop
+
+def warehouse_restart_after_stop(spark: SparkSession, sources: wh.MarketplaceSources, root: str,
+                                 completed_steps: int = 3) -> DataFrame:
+    """Stop a load part-way, leave a half-written table, restart it and verify the outcome.
+
+    The first ``completed_steps`` load steps run and commit; the next step's output is
+    then written without its commit marker, as a writer that died mid-write leaves it.
+    The restarted load skips the completed steps, ignores the uncommitted folder and
+    finishes. Raises if a surrogate key written before the stop changed. Returns row
+    and natural-key counts per star table.
+    """
+    store = TableStore(spark, root)
+    calendar = wh.build_calendar(spark)
+    first = wh.LOAD_STEPS[:completed_steps]
+    wh.warehouse_full_load(spark, sources, root, calendar=calendar, steps=first)
+    before = {name: store.read(name).select(*wh.NATURAL_KEYS[name], _key_column(name)).collect()
+              for name in first if _key_column(name)}
+    _write_uncommitted(store, wh.LOAD_STEPS[completed_steps], sources, calendar)
+    wh.warehouse_full_load(spark, sources, root, calendar=calendar)
+    star = wh.read_star(store)
+    for name, rows in before.items():
+        kept = star.table(name).select(*wh.NATURAL_KEYS[name], _key_column(name))
+        old = spark.createDataFrame(rows, kept.schema)
+        if old.exceptAll(kept).limit(1).count():
+            raise AssertionError(f"surrogate keys of {name} changed across the restart")
+    return wh.star_row_counts(star, natural_keys=True)
+
+
+def _key_column(table: str) -> str | None:
+    return {"dim_customer": "customer_key", "dim_products": "product_key", "dim_sellers": "seller_key",
+            "dim_orders": "order_key", "fact_order_items": "order_item_key",
+            "fact_reviews": "review_key"}.get(table)
+
+
+def _write_uncommitted(store: TableStore, step: str, sources: wh.MarketplaceSources, calendar) -> None:
+    """Write ``step``'s next folder the way an interrupted writer leaves it (no _SUCCESS)."""
+    spark = store.spark
+    path = f"{store.table_dir(step)}/v{store._next_version(step):06d}-delta"
+    partial = store.read(step, wh.STAR_SCHEMAS[step]).limit(1)
+    partial.write.mode("errorifexists").option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(marker):
+        fs.delete(marker, False)
+
+
+def warehouse_restart_after_stop_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = work_path(spark, "warehouse_restart", unique=True)
+    counts = warehouse_restart_after_stop(spark, wh.read_marketplace(spark, source_dir), root)
+    return spark.createDataFrame(counts.collect(), counts.schema)
