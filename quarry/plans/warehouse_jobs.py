@@ -19,6 +19,7 @@ from quarry.plans import warehouse as wh
 from quarry.session import work_path
 from quarry.sources.store import TableStore
 from quarry.sources.tables import read_table
+from quarry.sources.star_schema import columns_schema
 
 _LOADED: dict[tuple[str, str], str] = {}
 
@@ -191,7 +192,7 @@ def write_fact_partitions_job(spark: SparkSession, source_dir: str) -> DataFrame
     return write_fact_partitions(loaded_star(spark, source_dir), root)
 
 
-ORDER_LINES_SCHEMA = StructType.fromDDL(
+ORDER_LINES_SCHEMA = columns_schema(
     "order_id string, order_item_id int, product_id string, seller_id string, "
     "shipping_limit_date timestamp_ntz, price decimal(10,2), freight_value decimal(10,2)")
 

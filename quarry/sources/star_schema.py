@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql.types import (DateType, DecimalType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampNTZType)
 
@@ -100,3 +102,23 @@ def create_star_tables(store: TableStore) -> None:
     """Create every star table that has no committed version yet (re-runnable)."""
     for name, schema in STAR_SCHEMAS.items():
         store.create(name, schema)
+
+
+_SIMPLE_TYPES = {"string": StringType(), "int": IntegerType(), "bigint": LongType(), "date": DateType(),
+                 "timestamp_ntz": TimestampNTZType()}
+
+
+def columns_schema(spec: str) -> StructType:
+    """Schema from 'name type, ...' text using simple types and decimal(p,s), without a session."""
+    fields = []
+    protected = re.sub(r"decimal\((\d+),\s*(\d+)\)", r"decimal(\1;\2)", spec)
+    for part in [p.strip() for p in protected.split(",") if p.strip()]:
+        name, type_text = part.split(None, 1)
+        type_text = type_text.strip()
+        if type_text.startswith("decimal("):
+            p, s = type_text[len("decimal("):-1].split(";")
+            dtype = DecimalType(int(p), int(s))
+        else:
+            dtype = _SIMPLE_TYPES[type_text]
+        fields.append(StructField(name, dtype, True))
+    return StructType(fields)

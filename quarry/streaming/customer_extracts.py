@@ -18,9 +18,10 @@ from quarry.session import work_path
 from quarry.sources.star_schema import STAR_SCHEMAS
 from quarry.sources.store import TableStore
 from quarry.streaming.batches import BatchLog, file_stream
+from quarry.sources.star_schema import columns_schema
 
-LOG_SCHEMA = StructType.fromDDL("extract_date date")
-CUSTOMER_SCHEMA = StructType.fromDDL(
+LOG_SCHEMA = columns_schema("extract_date date")
+CUSTOMER_SCHEMA = columns_schema(
     "customer_id string, customer_unique_id string, customer_zip_code_prefix string, "
     "customer_city string, customer_state string, extract_date date")
 

@@ -18,11 +18,12 @@ from quarry.session import work_path
 from quarry.sources.store import TableStore
 from quarry.streaming.batches import BatchLog, file_stream
 from quarry.streaming.line_state import LINE_KEYS, merge_smallest
+from quarry.sources.star_schema import columns_schema
 
-STATE_SCHEMA = StructType.fromDDL(
+STATE_SCHEMA = columns_schema(
     "order_id string, order_item_id int, product_id string, seller_id string, "
     "shipping_limit_date timestamp_ntz, price decimal(10,2), freight_value decimal(10,2)")
-DAILY_SCHEMA = StructType.fromDDL("purchase_date date, items bigint, revenue decimal(21,2)")
+DAILY_SCHEMA = columns_schema("purchase_date date, items bigint, revenue decimal(21,2)")
 
 
 def daily_totals(lines: DataFrame, orders_kept: DataFrame) -> DataFrame:
