@@ -209,3 +209,47 @@ def grid_search(spark: SparkSession, raw: DataFrame, folds: int = 5,
 
 def grid_search_job(spark, source_dir):
     return grid_search(spark, _raw(spark, source_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_CLEANED_SQL = "SELECT " + ", ".join(
+    "CAST(NULLIF(age, '?') AS DOUBLE) AS age" if c == "age"
+    else (f"NULLIF({c}, '?') AS {c}" if c in TEXT else c) for c in COLUMNS) + " FROM credit_applications"
+
+CLEAN_TYPES_SQL = _CLEANED_SQL
+
+NULL_COUNTS_SQL = (f"WITH t AS ({_CLEANED_SQL}), c AS ("
+                   + " UNION ALL ".join(f"SELECT '{c}' AS column_name, CAST(count(*) - count({c}) AS BIGINT) "
+                                        f"AS null_count FROM t" for c in COLUMNS)
+                   + ") SELECT * FROM c UNION ALL SELECT 'total', CAST(sum(null_count) AS BIGINT) FROM c")
+
+DESCRIBE_NUMERIC_SQL = (f"WITH t AS ({_CLEANED_SQL}) "
+                        + " UNION ALL ".join(
+                            f"SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean, "
+                            f"stddev_samp({c}) AS std, CAST(min({c}) AS DOUBLE) AS min, "
+                            f"quantile_cont({c}, 0.25) AS q25, quantile_cont({c}, 0.5) AS median, "
+                            f"quantile_cont({c}, 0.75) AS q75, CAST(max({c}) AS DOUBLE) AS max FROM t"
+                            for c in NUMERIC))
+
+DESCRIBE_CATEGORICAL_SQL = (
+    f"WITH t AS ({_CLEANED_SQL}), l AS ("
+    + " UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS value FROM t WHERE {c} IS NOT NULL" for c in TEXT)
+    + "), f AS (SELECT column_name, value, count(*) AS n FROM l GROUP BY 1, 2), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value) AS rn FROM f) "
+    "SELECT column_name, sum(n) AS count, count(*) AS unique, max(CASE WHEN rn = 1 THEN value END) AS top, "
+    "max(CASE WHEN rn = 1 THEN n END) AS freq FROM r GROUP BY column_name")
+
+LABEL_ENCODE_SQL = (
+    f"WITH t AS ({_CLEANED_SQL}), l AS ("
+    + " UNION ALL ".join(f"SELECT DISTINCT '{c}' AS column_name, {c} AS value FROM t WHERE {c} IS NOT NULL"
+                         for c in TEXT)
+    + ") SELECT column_name, value, CAST(row_number() OVER (PARTITION BY column_name ORDER BY value) - 1 AS INT)"
+    " AS code FROM l")
+
+TRAIN_TEST_SPLIT_SQL = """
+WITH ids AS (SELECT DISTINCT application_id FROM credit_applications),
+h AS (SELECT application_id, md5('42:' || CAST(application_id AS VARCHAR)) AS h FROM ids),
+r AS (SELECT application_id, row_number() OVER (ORDER BY h, application_id) AS rn, count(*) OVER () AS m FROM h)
+SELECT application_id, CASE WHEN rn <= ceil(0.33 * m) THEN 'test' ELSE 'train' END AS split FROM r
+"""

@@ -177,3 +177,44 @@ def order_status_value_counts_job(spark, source_dir):
     out = orders.where(F.col("order_status").isNotNull()).groupBy("order_status").agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct("order_id").alias("distinct_orders"))
     return out.orderBy(F.col("n").desc(), F.col("order_status").asc())
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_TOTALS_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id, order_item_id ORDER BY
+    product_id NULLS LAST, seller_id NULLS LAST, shipping_limit_date NULLS LAST,
+    price NULLS LAST, freight_value NULLS LAST) AS rn
+  FROM order_lines),
+totals AS (
+  SELECT order_id, CAST(count(*) AS DOUBLE) AS n_items, CAST(count(DISTINCT seller_id) AS DOUBLE) AS n_sellers,
+         CAST(sum(price) AS DOUBLE) AS total_price, CAST(sum(freight_value) AS DOUBLE) AS total_freight
+  FROM ranked WHERE rn = 1 GROUP BY order_id),
+imputed AS (
+  SELECT order_id, n_items, n_sellers,
+         coalesce(total_price, (SELECT median(total_price) FROM totals)) AS total_price,
+         total_freight, total_price IS NULL AS imputed
+  FROM totals)"""
+
+MEDIAN_IMPUTE_SQL = _TOTALS_SQL + "\nSELECT * FROM imputed"
+
+_FENCES_SQL = _TOTALS_SQL + """,
+q AS (SELECT quantile_cont(total_price, 0.25) AS p1, quantile_cont(total_price, 0.75) AS p3,
+             quantile_cont(total_freight, 0.25) AS f1, quantile_cont(total_freight, 0.75) AS f3 FROM imputed),
+flags AS (
+  SELECT imputed.*,
+    coalesce(total_price < p1 - 1.5 * (p3 - p1) OR total_price > p3 + 1.5 * (p3 - p1), false) AS price_outlier,
+    coalesce(total_freight < f1 - 1.5 * (f3 - f1) OR total_freight > f3 + 1.5 * (f3 - f1), false) AS freight_outlier
+  FROM imputed, q)"""
+
+IQR_FLAGS_SQL = _FENCES_SQL + "\nSELECT order_id, price_outlier, freight_outlier FROM flags"
+
+IQR_TRIM_SQL = _FENCES_SQL + """
+SELECT order_id, n_items, n_sellers, total_price, total_freight, imputed
+FROM flags WHERE NOT price_outlier AND NOT freight_outlier"""
+
+ORDER_STATUS_VALUE_COUNTS_SQL = """
+SELECT order_status, count(*) AS n, count(DISTINCT order_id) AS distinct_orders
+FROM shop_orders WHERE order_status IS NOT NULL GROUP BY order_status ORDER BY n DESC, order_status
+"""

@@ -116,3 +116,29 @@ def risk_by_department_job(spark, source_dir):
 
 def risk_screen_job(spark, source_dir):
     return risk_screen(spark, _answers(spark, source_dir), work_path(spark, "recruit", unique=True))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _scale_sum(k: int) -> str:
+    terms = []
+    for c in ITEMS:
+        text = f"replace({c}, ' ', '')"
+        terms.append(f"CASE WHEN regexp_full_match({text}, '\\(([0-9]+),([0-9]+)\\)') "
+                     f"AND CAST(regexp_extract({text}, '\\(([0-9]+),', 1) AS BIGINT) = {k} "
+                     f"THEN CAST(regexp_extract({text}, ',([0-9]+)\\)', 1) AS BIGINT) ELSE 0 END")
+    return " + ".join(terms)
+
+
+SUBSCALE_SCORES_SQL = ("SELECT id, " + ", ".join(f"CAST({_scale_sum(k)} AS INT) AS {name}"
+                                                  for k, name in SUBSCALES.items())
+                       + " FROM (SELECT DISTINCT * FROM recruit_answers)")
+
+RISK_FLAGS_SQL = (f"SELECT id, CASE WHEN emotional_stability < 30 AND conscientiousness < 30 AND agreeableness < 30 "
+                  f"THEN 'high_risk' ELSE 'low_risk' END AS risk FROM ({SUBSCALE_SCORES_SQL})")
+
+RISK_BY_DEPARTMENT_SQL = (f"WITH f AS ({RISK_FLAGS_SQL}), d AS (SELECT DISTINCT id, replace(department, 'Web dev', 'Web Dev') "
+                          f"AS department FROM recruit_answers) SELECT department, "
+                          f"count(*) FILTER (WHERE risk = 'high_risk') AS high_risk, "
+                          f"count(*) FILTER (WHERE risk = 'low_risk') AS low_risk FROM f JOIN d USING (id) "
+                          f"GROUP BY department")

@@ -223,3 +223,55 @@ def survey_study(spark: SparkSession, responses: DataFrame, root: str) -> DataFr
 
 def survey_study_job(spark, source_dir):
     return survey_study(spark, _responses(spark, source_dir), work_path(spark, "survey_study", unique=True))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_VALID_PREDICATE = " AND ".join(
+    f"({c} IS NULL OR ({c} BETWEEN {lo} AND {hi}" + (f" AND {c} <> 0" if no_zero else "") + "))"
+    for c, lo, hi, no_zero in RULES)
+
+DOMAIN_VIOLATIONS_SQL = ("WITH f AS ("
+                         + " UNION ALL ".join(
+                             [f"SELECT '{c}' AS column_name, {c} AS value, 'range' AS rule FROM survey_responses "
+                              f"WHERE {c} < {lo} OR {c} > {hi}" for c, lo, hi, _ in RULES]
+                             + [f"SELECT '{c}', {c}, 'zero' FROM survey_responses WHERE {c} = 0"
+                                for c, _, _, no_zero in RULES if no_zero])
+                         + ") SELECT column_name, value, rule, count(*) AS rows FROM f GROUP BY 1, 2, 3")
+
+VALID_ROWS_SQL = (f"SELECT respondent_id, q1, mobile_money_classification FROM survey_responses "
+                  f"WHERE {_VALID_PREDICATE}")
+
+_VALID_SQL = f"SELECT * FROM survey_responses WHERE {_VALID_PREDICATE}"
+
+AGE_BAND_COUNTS_SQL = f"""
+SELECT CASE WHEN q1 > 0 AND q1 <= 20 THEN '(0, 20]' WHEN q1 > 20 AND q1 <= 40 THEN '(20, 40]'
+            WHEN q1 > 40 AND q1 <= 60 THEN '(40, 60]' WHEN q1 > 60 AND q1 <= 80 THEN '(60, 80]'
+            WHEN q1 > 80 AND q1 <= 100 THEN '(80, 100]' END AS age_band,
+       CASE mobile_money_classification WHEN 0 THEN 'none' WHEN 1 THEN 'other_services_only'
+            WHEN 2 THEN 'mobile_money_only' WHEN 3 THEN 'both' END AS service_class,
+       count(*) AS n
+FROM ({_VALID_SQL}) GROUP BY 1, 2
+"""
+
+DESCRIBE_AGE_SQL = f"""
+SELECT count(q1) AS count, avg(q1) AS mean, stddev_samp(q1) AS std, CAST(min(q1) AS DOUBLE) AS min,
+       quantile_cont(q1, 0.25) AS q25, quantile_cont(q1, 0.5) AS median, quantile_cont(q1, 0.75) AS q75,
+       CAST(max(q1) AS DOUBLE) AS max
+FROM ({_VALID_SQL})
+"""
+
+CLASSIFICATION_CHECK_SQL = """
+WITH d AS (SELECT respondent_id, mobile_money_classification AS stored,
+  CASE WHEN mobile_money IS NULL OR savings IS NULL OR borrowing IS NULL OR insurance IS NULL THEN NULL
+       ELSE 2 * mobile_money + greatest(savings, borrowing, insurance) END AS derived FROM survey_responses)
+SELECT respondent_id, stored, CAST(derived AS INT) AS derived FROM d WHERE stored IS DISTINCT FROM derived
+"""
+
+INCOME_MAP_CELLS_SQL = (
+    f"WITH v AS ({_VALID_SQL}), s AS ("
+    + " UNION ALL ".join(
+        f"SELECT CAST(floor(longitude / 0.5) AS BIGINT) AS cell_x, CAST(floor(latitude / 0.5) AS BIGINT) AS cell_y, "
+        f"'{f}' AS income_source FROM v WHERE {f} = 1 AND latitude IS NOT NULL AND longitude IS NOT NULL"
+        for f in INCOME_FLAGS)
+    + ") SELECT cell_x, cell_y, income_source, count(*) AS n FROM s GROUP BY 1, 2, 3")

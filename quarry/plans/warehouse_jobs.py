@@ -297,3 +297,49 @@ def warehouse_restart_after_stop_job(spark: SparkSession, source_dir: str) -> Da
     root = work_path(spark, "warehouse_restart", unique=True)
     counts = warehouse_restart_after_stop(spark, wh.read_marketplace(spark, source_dir), root)
     return spark.createDataFrame(counts.collect(), counts.schema)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+ZIP_COORDINATES_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY geolocation_zip_code_prefix ORDER BY geolocation_lat,
+             geolocation_lng, geolocation_city, geolocation_state) AS rn,
+           count(*) OVER (PARTITION BY geolocation_zip_code_prefix) AS n_rows FROM geolocation)
+SELECT geolocation_zip_code_prefix, geolocation_lat, geolocation_lng, geolocation_city, geolocation_state, n_rows
+FROM r WHERE rn = 1
+"""
+
+CUSTOMER_CHANGE_DETECTION_SQL = """
+WITH c AS (SELECT *, row_number() OVER (PARTITION BY customer_id, extract_date ORDER BY
+             customer_zip_code_prefix NULLS LAST, customer_city NULLS LAST, customer_state NULLS LAST) AS rn
+           FROM shop_customers),
+k AS (SELECT customer_id, extract_date, customer_city, customer_state,
+        lag(extract_date) OVER w AS prev_date, lag(customer_city) OVER w AS prev_city,
+        lag(customer_state) OVER w AS prev_state
+      FROM c WHERE rn = 1 WINDOW w AS (PARTITION BY customer_id ORDER BY extract_date))
+SELECT customer_id, extract_date,
+  CASE WHEN prev_date IS NULL THEN 'new'
+       WHEN customer_city IS DISTINCT FROM prev_city OR customer_state IS DISTINCT FROM prev_state THEN 'changed'
+       ELSE 'unchanged' END AS change_type
+FROM k
+"""
+
+LOAD_DIM_ORDERS_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY order_status NULLS LAST,
+             order_purchase_timestamp NULLS LAST, customer_id NULLS LAST) AS rn FROM shop_orders)
+SELECT CAST(row_number() OVER (ORDER BY order_id) AS BIGINT) AS order_key, order_id, order_status,
+       order_purchase_timestamp
+FROM r WHERE rn = 1
+"""
+
+LOAD_DIM_PRODUCTS_SQL = """
+WITH p AS (SELECT DISTINCT * FROM products)
+SELECT CAST(row_number() OVER (ORDER BY p.product_id) AS BIGINT) AS product_key, p.product_id,
+       p.product_category_name, p.product_name_lenght, p.product_description_lenght, p.product_photos_qty,
+       CAST(p.product_weight_g AS DECIMAL(10,2)) AS product_weight_g,
+       CAST(p.product_length_cm AS DECIMAL(10,2)) AS product_length_cm,
+       CAST(p.product_height_cm AS DECIMAL(10,2)) AS product_height_cm,
+       CAST(p.product_width_cm AS DECIMAL(10,2)) AS product_width_cm,
+       c.product_category_name_english
+FROM p LEFT JOIN category_names c ON p.product_category_name = c.product_category_name
+"""

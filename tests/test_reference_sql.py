@@ -1,0 +1,73 @@
+"""Each query with reference SQL gives the same rows as that SQL run by DuckDB."""
+
+import datetime as dt
+import decimal
+import glob
+import math
+import os
+
+import duckdb
+import pytest
+
+from quarry.plans import credit, order_totals, recruit, survey
+from quarry.plans import warehouse_jobs as wj
+
+CASES = {
+    "credit_clean_types": (credit.clean_types_job, credit.CLEAN_TYPES_SQL),
+    "credit_null_counts": (credit.null_counts_job, credit.NULL_COUNTS_SQL),
+    "credit_describe_numeric": (credit.describe_numeric_job, credit.DESCRIBE_NUMERIC_SQL),
+    "credit_describe_categorical": (credit.describe_categorical_job, credit.DESCRIBE_CATEGORICAL_SQL),
+    "credit_label_encode": (credit.label_encode_job, credit.LABEL_ENCODE_SQL),
+    "credit_train_test_split": (credit.train_test_split_job, credit.TRAIN_TEST_SPLIT_SQL),
+    "order_totals_median_impute": (order_totals.median_impute_job, order_totals.MEDIAN_IMPUTE_SQL),
+    "order_totals_iqr_flags": (order_totals.iqr_flags_job, order_totals.IQR_FLAGS_SQL),
+    "order_totals_iqr_trim": (order_totals.iqr_trim_job, order_totals.IQR_TRIM_SQL),
+    "order_status_value_counts": (order_totals.order_status_value_counts_job,
+                                  order_totals.ORDER_STATUS_VALUE_COUNTS_SQL),
+    "survey_domain_violations": (survey.domain_violations_job, survey.DOMAIN_VIOLATIONS_SQL),
+    "survey_valid_rows": (survey.valid_rows_job, survey.VALID_ROWS_SQL),
+    "survey_age_band_counts": (survey.age_band_counts_job, survey.AGE_BAND_COUNTS_SQL),
+    "survey_describe_age": (survey.describe_age_job, survey.DESCRIBE_AGE_SQL),
+    "survey_classification_check": (survey.classification_check_job, survey.CLASSIFICATION_CHECK_SQL),
+    "survey_income_map_cells": (survey.income_map_cells_job, survey.INCOME_MAP_CELLS_SQL),
+    "recruit_subscale_scores": (recruit.subscale_scores_job, recruit.SUBSCALE_SCORES_SQL),
+    "recruit_risk_flags": (recruit.risk_flags_job, recruit.RISK_FLAGS_SQL),
+    "recruit_risk_by_department": (recruit.risk_by_department_job, recruit.RISK_BY_DEPARTMENT_SQL),
+    "zip_coordinates": (wj.zip_coordinates_job, wj.ZIP_COORDINATES_SQL),
+    "customer_change_detection": (wj.customer_change_detection_job, wj.CUSTOMER_CHANGE_DETECTION_SQL),
+    "load_dim_orders": (wj.load_dim_orders_job, wj.LOAD_DIM_ORDERS_SQL),
+    "load_dim_products": (wj.load_dim_products_job, wj.LOAD_DIM_PRODUCTS_SQL),
+}
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 6)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    return v
+
+
+def _rows(rows):
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+
+
+@pytest.fixture(scope="module")
+def duck(data_dir):
+    con = duckdb.connect()
+    for path in glob.glob(os.path.join(data_dir, "sf0.01", "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_query_matches_reference_sql(spark, data_dir, duck, name):
+    job, sql = CASES[name]
+    got = job(spark, os.path.join(data_dir, "sf0.01"))
+    expect = duck.execute(sql).fetchall()
+    cols = got.columns
+    assert len(cols) == len(duck.execute(sql).description)
+    assert _rows(got.collect()) == _rows(expect)
