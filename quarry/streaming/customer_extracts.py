@@ -35,6 +35,7 @@ class CustomerExtractLoader:
         self.store.create("dim_customer", STAR_SCHEMAS["dim_customer"])
         self.store.create("applied_extracts", LOG_SCHEMA)
         self.store.create("staged_customers", CUSTOMER_SCHEMA)
+        self.store.create("rejected_customers", CUSTOMER_SCHEMA)
 
     def _through(self, dim: DataFrame):
         logged = self.store.read("applied_extracts", LOG_SCHEMA).agg(F.max("extract_date")).first()[0]
@@ -44,7 +45,13 @@ class CustomerExtractLoader:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         if not self.batches.done(batch_id):
-            self.store.append("staged_customers", batch.select(*CUSTOMER_SCHEMA.fieldNames()))
+            rows = batch.select(*CUSTOMER_SCHEMA.fieldNames())
+            through = self._through(self.store.read("dim_customer", STAR_SCHEMAS["dim_customer"]))
+            if through is not None:
+                late = F.col("extract_date") <= F.lit(through)
+                self.store.append("rejected_customers", rows.where(late))
+                rows = rows.where(~late)
+            self.store.append("staged_customers", rows)
             self.batches.mark(batch_id)
         self.apply_ready(final=False)
 
@@ -65,13 +72,8 @@ class CustomerExtractLoader:
             through = d
 
     def rejected(self) -> DataFrame:
-        """Staged rows of extracts that arrived after a later extract had been applied."""
-        staged = self.store.read("staged_customers", CUSTOMER_SCHEMA)
-        applied = self.store.read("applied_extracts", LOG_SCHEMA)
-        through = self._through(self.store.read("dim_customer", STAR_SCHEMAS["dim_customer"]))
-        late = staged.join(applied, "extract_date", "left_anti")
-        if through is not None:
-            late = late.where(F.col("extract_date") <= F.lit(through))
+        """Rows of extracts that arrived after that or a later extract had been applied."""
+        late = self.store.read("rejected_customers", CUSTOMER_SCHEMA)
         return late.groupBy("extract_date").agg(F.count(F.lit(1)).alias("rows"))
 
     def dimension(self) -> DataFrame:
