@@ -272,8 +272,8 @@ def load_fact_order_items(existing: DataFrame | None, resolved: DataFrame) -> Da
     """Resolved lines passing every lookup and not yet in the fact, with new keys."""
     kept = resolved.where(F.col("_ok_dates"))
     fresh = new_rows(kept, existing, ["order_key", "order_item_id"])
-    keyed = assign_sequence(fresh, ["order_key", "order_item_id"],
-                            max_key(existing, "order_item_key"), "order_item_key")
+    # Fact keys need only be unique, so the new lines are numbered without a global sort.
+    keyed = assign_sequence(fresh, None, max_key(existing, "order_item_key"), "order_item_key")
     return conform(keyed, "fact_order_items")
 
 
@@ -288,7 +288,7 @@ def load_fact_reviews(existing: DataFrame | None, reviews: DataFrame, dim_orders
         rows = rows.join(existing.select("review_id"), "review_id", "left_anti")
     collapsed = smallest_per_key(rows, ["review_id"], REVIEW_ORDER)
     resolved = collapsed.join(dim_orders.select("order_id", "order_key"), "order_id", "inner")
-    keyed = assign_sequence(resolved, ["review_id"], max_key(existing, "review_key"), "review_key")
+    keyed = assign_sequence(resolved, None, max_key(existing, "review_key"), "review_key")
     return conform(keyed, "fact_reviews")
 
 

@@ -44,7 +44,7 @@ class OrderLineFactLoader:
         state = self.store.read("line_state", STATE_SCHEMA)
         merged = merge_smallest(state, batch, carry=["order_item_key"])
         fresh = merged.where(F.col("order_item_key").isNull()).drop("order_item_key")
-        keyed = assign_sequence(fresh, LINE_KEYS, max_key(state, "order_item_key"), "order_item_key")
+        keyed = assign_sequence(fresh, None, max_key(state, "order_item_key"), "order_item_key")
         old = merged.where(F.col("order_item_key").isNotNull())
         self.store.replace("line_state", old.unionByName(keyed.select(*old.columns)))
         self.batches.mark(batch_id)
