@@ -211,7 +211,7 @@ def grid_search_job(spark, source_dir):
     return grid_search(spark, _raw(spark, source_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as DuckDB SQL
 
 _CLEANED_SQL = "SELECT " + ", ".join(
     "CAST(NULLIF(age, '?') AS DOUBLE) AS age" if c == "age"

@@ -179,7 +179,7 @@ def order_status_value_counts_job(spark, source_dir):
     return out.orderBy(F.col("n").desc(), F.col("order_status").asc())
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as DuckDB SQL
 
 _TOTALS_SQL = """
 WITH ranked AS (

@@ -118,7 +118,7 @@ def risk_screen_job(spark, source_dir):
     return risk_screen(spark, _answers(spark, source_dir), work_path(spark, "recruit", unique=True))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as DuckDB SQL
 
 def _scale_sum(k: int) -> str:
     terms = []

@@ -225,7 +225,7 @@ def survey_study_job(spark, source_dir):
     return survey_study(spark, _responses(spark, source_dir), work_path(spark, "survey_study", unique=True))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as DuckDB SQL
 
 _VALID_PREDICATE = " AND ".join(
     f"({c} IS NULL OR ({c} BETWEEN {lo} AND {hi}" + (f" AND {c} <> 0" if no_zero else "") + "))"

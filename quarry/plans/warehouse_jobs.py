@@ -299,7 +299,7 @@ def warehouse_restart_after_stop_job(spark: SparkSession, source_dir: str) -> Da
     return spark.createDataFrame(counts.collect(), counts.schema)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as DuckDB SQL
 
 ZIP_COORDINATES_SQL = """
 WITH r AS (SELECT *, row_number() OVER (PARTITION BY geolocation_zip_code_prefix ORDER BY geolocation_lat,

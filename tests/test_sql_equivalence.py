@@ -1,4 +1,4 @@
-"""Each query with reference SQL gives the same rows as that SQL run by DuckDB."""
+"""Each query with a DuckDB SQL statement of its result gives the same rows as that SQL."""
 
 import datetime as dt
 import decimal
@@ -64,7 +64,7 @@ def duck(data_dir):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, data_dir, duck, name):
+def test_query_matches_its_sql(spark, data_dir, duck, name):
     job, sql = CASES[name]
     got = job(spark, os.path.join(data_dir, "sf0.01"))
     expect = duck.execute(sql).fetchall()
