@@ -164,3 +164,128 @@ def price_quartiles_approx(order_lines: DataFrame, products: DataFrame,
     return out.select("product_category_name", "n",
                       *[F.col("_q")[i].cast("decimal(10,2)").alias(name)
                         for i, name in enumerate(["p25", "p50", "p75"])])
+
+
+# ---------------------------------------------------------------- the same results as DuckDB SQL
+
+# The loaded star from an empty warehouse, stated in one WITH clause over the raw tables.
+STAR_SQL = """
+WITH geo AS (
+  SELECT geolocation_zip_code_prefix AS zip, geolocation_lat AS lat, geolocation_lng AS lng,
+         geolocation_city AS gcity, geolocation_state AS gstate
+  FROM (SELECT *, row_number() OVER (PARTITION BY geolocation_zip_code_prefix ORDER BY geolocation_lat,
+          geolocation_lng, geolocation_city, geolocation_state) AS rn FROM geolocation) WHERE rn = 1),
+cust AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id, extract_date ORDER BY
+    customer_zip_code_prefix NULLS LAST, customer_city NULLS LAST, customer_state NULLS LAST) AS rn
+    FROM shop_customers) WHERE rn = 1),
+chg AS (
+  SELECT *, lag(extract_date) OVER w AS prev_date, lag(customer_city) OVER w AS prev_city,
+         lag(customer_state) OVER w AS prev_state
+  FROM cust WINDOW w AS (PARTITION BY customer_id ORDER BY extract_date)),
+versions AS (
+  SELECT customer_id, customer_zip_code_prefix, customer_city, customer_state, extract_date AS start_date
+  FROM chg WHERE prev_date IS NULL OR customer_city IS DISTINCT FROM prev_city
+     OR customer_state IS DISTINCT FROM prev_state),
+dim_customer AS (
+  SELECT CAST(row_number() OVER (ORDER BY v.start_date, v.customer_id) AS BIGINT) AS customer_key,
+         v.customer_id, v.customer_zip_code_prefix, v.customer_city, v.customer_state,
+         CAST(g.lat AS DECIMAL(10,8)) AS geolocation_lat, CAST(g.lng AS DECIMAL(11,8)) AS geolocation_lng,
+         g.gcity AS geolocation_city, g.gstate AS geolocation_state, v.start_date,
+         lead(v.start_date) OVER (PARTITION BY v.customer_id ORDER BY v.start_date) AS end_date
+  FROM versions v LEFT JOIN geo g ON g.zip = v.customer_zip_code_prefix),
+orders_kept AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY order_status NULLS LAST,
+    order_purchase_timestamp NULLS LAST, customer_id NULLS LAST) AS rn FROM shop_orders) WHERE rn = 1),
+prods AS (
+  SELECT DISTINCT p.product_id, p.product_category_name, c.product_category_name_english
+  FROM products p LEFT JOIN category_names c ON p.product_category_name = c.product_category_name),
+sells AS (SELECT DISTINCT seller_id FROM sellers),
+calendar AS (
+  SELECT CAST(d AS DATE) AS full_date, strftime(d, '%Y%m%d') AS date_key,
+         CAST(quarter(d) AS INT) AS quarter, CAST(year(d) AS INT) AS fiscal_year
+  FROM generate_series(TIMESTAMP '2016-01-01', TIMESTAMP '2019-12-31', INTERVAL 1 DAY) AS t(d)),
+lines AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id, order_item_id ORDER BY
+    product_id NULLS LAST, seller_id NULLS LAST, shipping_limit_date NULLS LAST, price NULLS LAST,
+    freight_value NULLS LAST) AS rn FROM order_lines) WHERE rn = 1),
+fact AS (
+  SELECT l.order_id, l.order_item_id, l.price, l.freight_value, l.price + l.freight_value AS pv,
+         o.customer_id, c.customer_city, cal.date_key, cal.full_date, cal.quarter, cal.fiscal_year,
+         p.product_category_name_english
+  FROM lines l
+  JOIN orders_kept o ON o.order_id = l.order_id
+  JOIN prods p ON p.product_id = l.product_id
+  JOIN sells s ON s.seller_id = l.seller_id
+  JOIN dim_customer c ON c.customer_id = o.customer_id AND c.end_date IS NULL
+  JOIN calendar cal ON cal.date_key = strftime(o.order_purchase_timestamp, '%Y%m%d')),
+revs AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY order_id NULLS LAST,
+    review_score NULLS LAST, review_comment_title NULLS LAST, review_comment_message NULLS LAST,
+    review_creation_date NULLS LAST, review_answer_timestamp NULLS LAST) AS rn FROM reviews) WHERE rn = 1),
+fact_reviews AS (SELECT r.* FROM revs r JOIN orders_kept o ON o.order_id = r.order_id)
+"""
+
+REVENUE_BY_CITY_SQL = STAR_SQL + "SELECT customer_city, sum(pv) AS revenue FROM fact GROUP BY customer_city"
+
+CUSTOMER_VERSION_AS_OF_SQL = STAR_SQL + """
+SELECT f.order_id, f.order_item_id, f.customer_id, v.start_date AS version_start_date, v.customer_city,
+       v.customer_state
+FROM fact f LEFT JOIN dim_customer v ON v.customer_id = f.customer_id AND v.start_date <= f.full_date
+     AND (v.end_date IS NULL OR f.full_date < v.end_date)
+"""
+
+REVENUE_BY_CITY_HISTORICAL_SQL = STAR_SQL + """
+SELECT v.customer_city, sum(f.pv) AS revenue
+FROM fact f LEFT JOIN dim_customer v ON v.customer_id = f.customer_id AND v.start_date <= f.full_date
+     AND (v.end_date IS NULL OR f.full_date < v.end_date)
+GROUP BY v.customer_city
+"""
+
+TOP_CITIES_RECENT_SQL = STAR_SQL + """
+, per_city AS (
+  SELECT customer_city, count(DISTINCT order_id) AS orders, sum(pv) AS revenue
+  FROM fact WHERE full_date > DATE '2019-12-31' - INTERVAL 30 DAY GROUP BY customer_city)
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC NULLS LAST, customer_city ASC NULLS LAST) AS INT) AS rank,
+       customer_city, orders, revenue
+FROM per_city ORDER BY rank LIMIT 10
+"""
+
+CATEGORY_BY_QUARTER_SQL = STAR_SQL + """
+SELECT fiscal_year, quarter, product_category_name_english, count(*) AS items_sold, sum(price) AS revenue
+FROM fact WHERE fiscal_year = 2018 GROUP BY 1, 2, 3
+"""
+
+SATISFACTION_SUMMARY_SQL = STAR_SQL + """
+SELECT CASE WHEN r.review_score >= 4 THEN 'Satisfied' ELSE 'Unsatisfied' END AS satisfaction,
+       count(*) AS orders, avg(f.pv) AS avg_order_value, avg(r.review_score) AS avg_rating
+FROM fact f LEFT JOIN fact_reviews r ON r.order_id = f.order_id GROUP BY 1
+"""
+
+ORDER_SPEND_AND_RATING_SQL = STAR_SQL + """
+SELECT f.order_id, sum(f.pv) AS total_spent, avg(r.review_score) AS avg_rating
+FROM fact f LEFT JOIN fact_reviews r ON r.order_id = f.order_id GROUP BY f.order_id
+"""
+
+DRILL_ACROSS_SQL = STAR_SQL + """
+, spend AS (SELECT order_id, count(*) AS n_items, sum(pv) AS total_spent FROM fact GROUP BY order_id),
+rating AS (SELECT order_id, count(*) AS n_reviews, avg(review_score) AS avg_rating FROM fact_reviews GROUP BY order_id)
+SELECT s.order_id, s.n_items, s.total_spent, coalesce(r.n_reviews, 0) AS n_reviews, r.avg_rating
+FROM spend s LEFT JOIN rating r ON r.order_id = s.order_id
+"""
+
+DAILY_SALES_SQL = STAR_SQL + """
+, per_day AS (SELECT date_key, count(DISTINCT order_id) AS orders, count(*) AS items, sum(pv) AS revenue
+              FROM fact GROUP BY date_key)
+SELECT c.full_date, coalesce(p.orders, 0) AS orders, coalesce(p.items, 0) AS items,
+       coalesce(p.revenue, 0) AS revenue
+FROM calendar c LEFT JOIN per_day p ON p.date_key = c.date_key
+"""
+
+WEEKLY_SALES_SQL = DAILY_SALES_SQL.replace("SELECT c.full_date, coalesce", ", daily AS (SELECT c.full_date, coalesce", 1) + """
+)
+SELECT CAST(date_trunc('week', full_date) AS DATE) AS week_start, CAST(count(*) AS INT) AS calendar_days,
+       CAST(count(*) FILTER (WHERE items > 0) AS INT) AS days_with_sales, sum(items) AS items,
+       sum(revenue) AS revenue, CAST(sum(revenue) AS DOUBLE) / count(*) AS avg_daily_revenue
+FROM daily GROUP BY 1
+"""

@@ -343,3 +343,79 @@ SELECT CAST(row_number() OVER (ORDER BY p.product_id) AS BIGINT) AS product_key,
        c.product_category_name_english
 FROM p LEFT JOIN category_names c ON p.product_category_name = c.product_category_name
 """
+
+LOAD_DIM_CUSTOMER_SQL = q.STAR_SQL + """
+SELECT customer_key, customer_id, customer_zip_code_prefix, customer_city, customer_state, geolocation_lat,
+       geolocation_lng, geolocation_city, geolocation_state, start_date, end_date,
+       CAST(CASE WHEN end_date IS NULL THEN 1 ELSE 0 END AS INT) AS is_current
+FROM dim_customer
+"""
+
+LOAD_DIM_SELLERS_SQL = """
+WITH geo AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY geolocation_zip_code_prefix ORDER BY geolocation_lat,
+    geolocation_lng, geolocation_city, geolocation_state) AS rn FROM geolocation) WHERE rn = 1),
+s AS (SELECT DISTINCT * FROM sellers)
+SELECT CAST(row_number() OVER (ORDER BY s.seller_id) AS BIGINT) AS seller_key, s.seller_id, s.seller_zip_code_prefix,
+       s.seller_city, s.seller_state, CAST(g.geolocation_lat AS DECIMAL(10,8)) AS geolocation_lat,
+       CAST(g.geolocation_lng AS DECIMAL(11,8)) AS geolocation_lng
+FROM s LEFT JOIN geo g ON g.geolocation_zip_code_prefix = s.seller_zip_code_prefix
+"""
+
+GEOLOCATION_COVERAGE_SQL = q.STAR_SQL + """
+, s AS (SELECT DISTINCT * FROM sellers)
+SELECT 'customers' AS entity, count(*) AS total_rows, count(*) FILTER (WHERE geolocation_lat IS NULL)
+       AS missing_coordinates FROM dim_customer
+UNION ALL
+SELECT 'sellers', count(*), count(*) FILTER (WHERE g.zip IS NULL)
+FROM s LEFT JOIN geo g ON g.zip = s.seller_zip_code_prefix
+"""
+
+FACT_JOIN_FUNNEL_SQL = q.STAR_SQL + """
+, flags AS (
+  SELECT o.order_id IS NOT NULL AS ok_o,
+         o.order_id IS NOT NULL AND p.product_id IS NOT NULL AS ok_p,
+         o.order_id IS NOT NULL AND p.product_id IS NOT NULL AND s.seller_id IS NOT NULL AS ok_s,
+         o.order_id IS NOT NULL AND p.product_id IS NOT NULL AND s.seller_id IS NOT NULL
+           AND c.customer_id IS NOT NULL AS ok_c,
+         o.order_id IS NOT NULL AND p.product_id IS NOT NULL AND s.seller_id IS NOT NULL
+           AND c.customer_id IS NOT NULL AND cal.date_key IS NOT NULL AS ok_d
+  FROM lines l
+  LEFT JOIN orders_kept o ON o.order_id = l.order_id
+  LEFT JOIN prods p ON p.product_id = l.product_id
+  LEFT JOIN sells s ON s.seller_id = l.seller_id
+  LEFT JOIN dim_customer c ON c.customer_id = o.customer_id AND c.end_date IS NULL
+  LEFT JOIN calendar cal ON cal.date_key = strftime(o.order_purchase_timestamp, '%Y%m%d'))
+SELECT * FROM (VALUES (1, 'start'), (2, 'orders'), (3, 'products'), (4, 'sellers'), (5, 'customers'),
+                      (6, 'dates')) AS st(step, step_name)
+CROSS JOIN LATERAL (SELECT CASE st.step WHEN 1 THEN count(*) WHEN 2 THEN count(*) FILTER (WHERE ok_o)
+  WHEN 3 THEN count(*) FILTER (WHERE ok_p) WHEN 4 THEN count(*) FILTER (WHERE ok_s)
+  WHEN 5 THEN count(*) FILTER (WHERE ok_c) ELSE count(*) FILTER (WHERE ok_d) END AS rows_remaining FROM flags)
+"""
+
+CUSTOMER_SCD1_LATEST_SQL = """
+WITH c AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id, extract_date ORDER BY
+    customer_zip_code_prefix NULLS LAST, customer_city NULLS LAST, customer_state NULLS LAST) AS rn
+    FROM shop_customers) WHERE rn = 1),
+l AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY extract_date DESC) AS latest,
+             min(extract_date) OVER (PARTITION BY customer_id) AS first_seen FROM c)
+SELECT CAST(row_number() OVER (ORDER BY first_seen, customer_id) AS BIGINT) AS customer_key, customer_id,
+       customer_zip_code_prefix, customer_city, customer_state, extract_date AS last_extract_date
+FROM l WHERE latest = 1
+"""
+
+_STAR_COUNTS = """
+SELECT 'dim_date' AS table_name, count(*) AS row_count FROM calendar
+UNION ALL SELECT 'dim_customer', count(*) FROM dim_customer
+UNION ALL SELECT 'dim_products', count(*) FROM prods
+UNION ALL SELECT 'dim_sellers', count(*) FROM sells
+UNION ALL SELECT 'dim_orders', count(*) FROM orders_kept
+UNION ALL SELECT 'fact_order_items', count(*) FROM fact
+UNION ALL SELECT 'fact_reviews', count(*) FROM fact_reviews
+"""
+
+WAREHOUSE_FULL_LOAD_SQL = q.STAR_SQL + _STAR_COUNTS
+
+WAREHOUSE_RESTART_AFTER_STOP_SQL = (q.STAR_SQL + ", counts AS (" + _STAR_COUNTS
+                                    + ") SELECT table_name, row_count, row_count AS natural_key_count FROM counts")

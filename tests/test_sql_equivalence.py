@@ -10,6 +10,7 @@ import duckdb
 import pytest
 
 from quarry.plans import credit, order_totals, recruit, survey
+from quarry.plans import star_queries as q
 from quarry.plans import warehouse_jobs as wj
 
 CASES = {
@@ -37,6 +38,23 @@ CASES = {
     "customer_change_detection": (wj.customer_change_detection_job, wj.CUSTOMER_CHANGE_DETECTION_SQL),
     "load_dim_orders": (wj.load_dim_orders_job, wj.LOAD_DIM_ORDERS_SQL),
     "load_dim_products": (wj.load_dim_products_job, wj.LOAD_DIM_PRODUCTS_SQL),
+    "load_dim_customer": (wj.load_dim_customer_job, wj.LOAD_DIM_CUSTOMER_SQL),
+    "load_dim_sellers": (wj.load_dim_sellers_job, wj.LOAD_DIM_SELLERS_SQL),
+    "customer_scd1_latest": (wj.customer_scd1_latest_job, wj.CUSTOMER_SCD1_LATEST_SQL),
+    "geolocation_coverage": (wj.geolocation_coverage_job, wj.GEOLOCATION_COVERAGE_SQL),
+    "fact_join_funnel": (wj.fact_join_funnel_job, wj.FACT_JOIN_FUNNEL_SQL),
+    "warehouse_full_load": (wj.warehouse_full_load_job, wj.WAREHOUSE_FULL_LOAD_SQL),
+    "warehouse_restart_after_stop": (wj.warehouse_restart_after_stop_job, wj.WAREHOUSE_RESTART_AFTER_STOP_SQL),
+    "revenue_by_city": (wj.revenue_by_city_job, q.REVENUE_BY_CITY_SQL),
+    "revenue_by_city_historical": (wj.revenue_by_city_historical_job, q.REVENUE_BY_CITY_HISTORICAL_SQL),
+    "customer_version_as_of": (wj.customer_version_as_of_job, q.CUSTOMER_VERSION_AS_OF_SQL),
+    "top_cities_recent": (wj.top_cities_recent_job, q.TOP_CITIES_RECENT_SQL),
+    "category_by_quarter": (wj.category_by_quarter_job, q.CATEGORY_BY_QUARTER_SQL),
+    "satisfaction_summary": (wj.satisfaction_summary_job, q.SATISFACTION_SUMMARY_SQL),
+    "order_spend_and_rating": (wj.order_spend_and_rating_job, q.ORDER_SPEND_AND_RATING_SQL),
+    "drill_across": (wj.drill_across_job, q.DRILL_ACROSS_SQL),
+    "daily_sales": (wj.daily_sales_job, q.DAILY_SALES_SQL),
+    "weekly_sales": (wj.weekly_sales_job, q.WEEKLY_SALES_SQL),
 }
 
 
