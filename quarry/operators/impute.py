@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from quarry.operators.profile import exact_quantiles, long_values
 
 
-def impute_mean(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Numeric nulls take the column mean (cast back to the column's type)."""
-    means = df.agg(*[F.avg(c).alias(f"_m_{c}") for c in cols])
+def impute_mean(df: DataFrame, cols: Sequence[str], stats_from: DataFrame | None = None) -> DataFrame:
+    """Numeric nulls take the column mean (cast back to the column's type).
+
+    ``stats_from`` supplies the rows the means are computed on (default: ``df``).
+    """
+    means = (stats_from if stats_from is not None else df).agg(*[F.avg(c).alias(f"_m_{c}") for c in cols])
     joined = df.crossJoin(F.broadcast(means))
     out = joined.withColumns({c: F.coalesce(F.col(c), F.col(f"_m_{c}").cast(df.schema[c].dataType))
                               for c in cols})
@@ -28,9 +31,10 @@ def column_modes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return best.select("column_name", F.col("_b.value").alias("mode"))
 
 
-def impute_mode(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Text nulls take the column's own most frequent value."""
-    modes = column_modes(df, cols).groupBy().pivot("column_name", list(cols)).agg(F.first("mode"))
+def impute_mode(df: DataFrame, cols: Sequence[str], stats_from: DataFrame | None = None) -> DataFrame:
+    """Text nulls take the column's own most frequent value (from ``stats_from`` if given)."""
+    source = stats_from if stats_from is not None else df
+    modes = column_modes(source, cols).groupBy().pivot("column_name", list(cols)).agg(F.first("mode"))
     modes = modes.select(*[F.col(c).alias(f"_mode_{c}") for c in cols])
     joined = df.crossJoin(F.broadcast(modes))
     out = joined.withColumns({c: F.coalesce(F.col(c), F.col(f"_mode_{c}").cast(df.schema[c].dataType))

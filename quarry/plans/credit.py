@@ -6,6 +6,8 @@ Every step is a DataFrame function; the ``*_job`` functions run it on the
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,15 +139,38 @@ def accuracy_confusion_job(spark, source_dir):
     return ml.confusion_matrix(score_test(scaled, b, w), "actual", "predicted", ["+", "-"])
 
 
+def train_only_features(raw: DataFrame) -> DataFrame:
+    """Encoded, scaled rows whose preprocessing is learnt from training rows only.
+
+    Means, modes, codes and ranges all come from the training split; a test value never
+    seen in training takes the code of the training mode, so no test row shapes the
+    features the model is fitted on.
+    """
+    cleaned = clean_types(raw)
+    splits = ml.hash_split(cleaned, "application_id", SPLIT_SEED, TEST_SHARE)
+    rows = cleaned.join(splits, "application_id", "inner").checkpoint(eager=True)
+    train = rows.where(F.col("split") == "train")
+    filled_train = impute.impute_mode(impute.impute_mean(train, NUMERIC), TEXT).checkpoint(eager=True)
+    imputed = impute.impute_mode(impute.impute_mean(rows, NUMERIC, stats_from=train), TEXT,
+                                 stats_from=filled_train).checkpoint(eager=True)
+    text_features = [c for c in TEXT if c in FEATURES]
+    mapping = ml.label_encoding(imputed.where(F.col("split") == "train"), text_features)
+    modes = impute.column_modes(filled_train, text_features).join(
+        mapping.withColumnRenamed("value", "mode"), ["column_name", "mode"], "inner")
+    mode_codes = modes.groupBy().pivot("column_name", text_features).agg(F.first("code"))
+    mode_codes = mode_codes.select(*[F.col(c).alias(f"_mc_{c}") for c in text_features])
+    encoded = encoded_features(imputed, mapping).crossJoin(F.broadcast(mode_codes))
+    encoded = encoded.withColumns({c: F.coalesce(F.col(c), F.col(f"_mc_{c}")) for c in text_features})
+    return scaled_rows(encoded.drop(*mode_codes.columns))
+
+
 def approval_model(spark: SparkSession, raw: DataFrame, model_root: str | None = None) -> DataFrame:
     """Whole job: one row with split sizes, test accuracy and the majority-class baseline.
 
-    Preprocessing (imputation statistics, codes, ranges) comes from the whole cleaned
-    table only for imputation and codes, which carry no label; ranges and the model are
-    fitted on training rows. The fitted coefficients are written under ``model_root``.
+    Imputation, encoding, scaling and the model are all fitted on training rows. The
+    fitted coefficients are written under ``model_root``.
     """
-    encoded, _, _ = prepared(raw)
-    scaled = scaled_rows(encoded).checkpoint(eager=True)
+    scaled = train_only_features(raw).checkpoint(eager=True)
     b, w = fit(scaled)
     if model_root:
         coefficient_table(spark, b, w).coalesce(1).write.mode("errorifexists").parquet(model_root)
@@ -167,7 +192,8 @@ def approval_model_job(spark, source_dir):
 
 
 def grid_search(spark: SparkSession, raw: DataFrame, folds: int = 5,
-                tols=(0.01, 0.001, 0.0001), max_iters=(100, 150, 200), C: float = 1.0) -> DataFrame:
+                tols=(0.01, 0.001, 0.0001), max_iters=(100, 150, 200), C: float = 1.0,
+                parallelism: int = 4) -> DataFrame:
     """Stratified k-fold cross-validated accuracy for each (tol, max_iter), then a refit.
 
     Scaling ranges are fitted inside each fold on its training part. Returns one row
@@ -184,14 +210,20 @@ def grid_search(spark: SparkSession, raw: DataFrame, folds: int = 5,
         held = with_folds.where(F.col("fold") == k)
         ranges = ml.minmax_ranges(train, FEATURES)
         train_s = ml.minmax_apply(train, ranges, FEATURES).cache()
-        held_s = ml.minmax_apply(held, ranges, FEATURES)
-        for tol in tols:
-            for it in max_iters:
-                b, w = ml.logistic_fit(train_s, FEATURES, "_label", C=C, tol=tol, max_iter=it)
-                acc = held_s.agg(F.avg(((ml.linear_score(FEATURES, b, w) > 0).cast("int")
-                                        == F.col("_label")).cast("double"))).first()[0]
-                results.append((float(tol), int(it), k, float(acc)))
+        held_s = ml.minmax_apply(held, ranges, FEATURES).cache()
+
+        def score(point, train_s=train_s, held_s=held_s, k=k):
+            tol, it = point
+            b, w = ml.logistic_fit(train_s, FEATURES, "_label", C=C, tol=tol, max_iter=it)
+            acc = held_s.agg(F.avg(((ml.linear_score(FEATURES, b, w) > 0).cast("int")
+                                    == F.col("_label")).cast("double"))).first()[0]
+            return float(tol), int(it), k, float(acc)
+
+        # The grid points of a fold are independent Spark jobs, submitted concurrently.
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            results.extend(pool.map(score, [(t, i) for t in tols for i in max_iters]))
         train_s.unpersist()
+        held_s.unpersist()
     folds_df = spark.createDataFrame(results, "tol double, max_iter int, fold int, accuracy double")
     summary = folds_df.groupBy("tol", "max_iter").agg(F.avg("accuracy").alias("mean_cv_accuracy"))
     best = summary.orderBy(F.col("mean_cv_accuracy").desc(), F.col("tol").desc(), "max_iter").first()
