@@ -285,3 +285,15 @@ h AS (SELECT application_id, md5('42:' || CAST(application_id AS VARCHAR)) AS h
 r AS (SELECT application_id, row_number() OVER (ORDER BY h, application_id) AS rn, count(*) OVER () AS m FROM h)
 SELECT application_id, CASE WHEN rn <= ceil(0.33 * m) THEN 'test' ELSE 'train' END AS split FROM r
 """
+
+IMPUTE_SQL = (
+    f"WITH t AS ({_CLEANED_SQL}), l AS ("
+    + " UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS value FROM t WHERE {c} IS NOT NULL" for c in TEXT)
+    + "), f AS (SELECT column_name, value, count(*) AS n FROM l GROUP BY 1, 2), "
+    "modes AS (SELECT column_name, value FROM (SELECT *, row_number() OVER (PARTITION BY column_name "
+    "ORDER BY n DESC, value) AS rn FROM f) WHERE rn = 1) SELECT "
+    + ", ".join(
+        (f"coalesce({c}, (SELECT value FROM modes WHERE column_name = '{c}')) AS {c}" if c in TEXT
+         else (f"coalesce({c}, (SELECT avg({c}) FROM t)) AS {c}" if c in ("age", "debt", "years_employed") else c))
+        for c in COLUMNS)
+    + " FROM t")

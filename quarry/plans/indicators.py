@@ -16,8 +16,8 @@ CO2, FOREST, PROTECTED = 749, 567, 616
 
 
 def long_clean(wide: DataFrame) -> DataFrame:
-    """Blank cells to null, entirely empty columns dropped, year columns to long doubles."""
-    normalised = clean.blank_to_null(wide, [c for c in clean.string_columns(wide)])
+    """Blank year cells to null, entirely empty columns dropped, year columns to long doubles."""
+    normalised = clean.blank_to_null(wide, [c for c in YEAR_COLUMNS if c in wide.columns])
     pruned = clean.drop_empty_columns(normalised)
     present = [c for c in YEAR_COLUMNS if c in pruned.columns]
     kept = pruned.select(*[c for c in IDS if c in pruned.columns], *present)
@@ -219,3 +219,81 @@ def indicator_study(spark: SparkSession, wide: DataFrame) -> DataFrame:
 
 def indicator_study_job(spark, source_dir):
     return indicator_study(spark, _wide(spark, source_dir))
+
+
+# ---------------------------------------------------------------- the same results as DuckDB SQL
+
+_YEARS_LIST = ", ".join(str(y) for y in YEARS)
+_CELLS_LIST = ", ".join(YEAR_COLUMNS)
+
+LONG_CLEAN_SQL = f"""
+WITH v AS (
+  SELECT countrycode, country, seriescode, mdg, series, UNNEST([{_YEARS_LIST}]) AS year,
+         UNNEST([{_CELLS_LIST}]) AS cell FROM indicators)
+SELECT countrycode, country, seriescode, mdg, series, CAST(year AS INT) AS year,
+       CASE WHEN cell IS NULL OR regexp_full_match(cell, '\\s*') THEN NULL ELSE CAST(trim(cell) AS DOUBLE) END AS value
+FROM v"""
+
+_IMPUTED_SQL = f"""
+WITH long AS ({LONG_CLEAN_SQL}),
+m AS (SELECT seriescode, median(value) AS m FROM long GROUP BY seriescode),
+imputed AS (
+  SELECT l.countrycode, l.country, l.seriescode, l.mdg, l.series, l.year, coalesce(l.value, m.m) AS value,
+         l.value IS NULL AND m.m IS NOT NULL AS imputed
+  FROM long l LEFT JOIN m ON m.seriescode = l.seriescode),
+plausible AS (SELECT * FROM imputed WHERE value IS NOT NULL AND NOT (seriescode = {CO2} AND value < 0))"""
+
+MEDIAN_IMPUTE_SQL = _IMPUTED_SQL + "\nSELECT * FROM imputed"
+
+SUMMARY_STATS_SQL = _IMPUTED_SQL + """
+SELECT seriescode, year, count(*) AS n, avg(value) AS mean, quantile_cont(value, 0.5) AS median,
+       min(value) AS min, max(value) AS max, quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.75) AS q75,
+       quantile_cont(value, 0.75) - quantile_cont(value, 0.25) AS iqr, stddev_pop(value) AS std_pop,
+       CASE WHEN count(*) >= 2 THEN stddev_samp(value) / sqrt(count(*)) END AS sem
+FROM plausible GROUP BY seriescode, year"""
+
+RANK_EXTREMES_SQL = _IMPUTED_SQL + f"""
+, base AS (SELECT * FROM imputed WHERE seriescode = {CO2} AND year IN (1990, 2011) AND value IS NOT NULL
+           AND value >= 0),
+ranked AS (
+  SELECT year, 'top' AS direction, row_number() OVER (PARTITION BY year ORDER BY value DESC, country, countrycode)
+         AS rank, country, countrycode, value, imputed FROM base
+  UNION ALL
+  SELECT year, 'bottom', row_number() OVER (PARTITION BY year ORDER BY value ASC, country, countrycode),
+         country, countrycode, value, imputed FROM base)
+SELECT year, direction, CAST(rank AS INT) AS rank, country, countrycode, value, imputed FROM ranked WHERE rank <= 5"""
+
+HISTOGRAM_SQL = _IMPUTED_SQL + """
+, v AS (SELECT seriescode, value FROM plausible WHERE year = 2011),
+r AS (SELECT seriescode, min(value) AS lo, max(value) AS hi, (max(value) - min(value)) / 10 AS w FROM v GROUP BY 1),
+c AS (SELECT v.seriescode, CAST(CASE WHEN r.w = 0 THEN 0 ELSE least(floor((v.value - r.lo) / r.w), 9) END AS INT) AS bin,
+             count(*) AS n FROM v JOIN r USING (seriescode) GROUP BY 1, 2),
+g AS (SELECT r.*, CAST(b AS INT) AS bin FROM r, range(10) t(b))
+SELECT g.seriescode, g.bin, g.lo + g.bin * g.w AS lower,
+       CASE WHEN g.w = 0 THEN g.lo ELSE g.lo + (g.bin + 1) * g.w END AS upper, coalesce(c.n, 0) AS n
+FROM g LEFT JOIN c ON c.seriescode = g.seriescode AND c.bin = g.bin"""
+
+TREND_SQL = _IMPUTED_SQL + f"""
+, members AS (SELECT DISTINCT countrycode FROM imputed WHERE seriescode = {CO2} ORDER BY countrycode LIMIT 6)
+SELECT countrycode, min(country) AS country, year, avg(value) AS mean_value
+FROM imputed WHERE seriescode = {CO2} AND value IS NOT NULL AND value >= 0
+  AND countrycode IN (SELECT countrycode FROM members)
+GROUP BY countrycode, year"""
+
+COUNTRY_YEAR_MATRIX_SQL = _IMPUTED_SQL + f"""
+, rows AS (SELECT * FROM imputed WHERE seriescode = {CO2}),
+dups AS (SELECT DISTINCT countrycode FROM rows GROUP BY countrycode, year HAVING count(*) > 1)
+SELECT countrycode, country, """ + ", ".join(
+    f"max(CASE WHEN year = {y} THEN value END) AS y{y}" for y in YEARS) + """
+FROM rows WHERE countrycode NOT IN (SELECT countrycode FROM dups) GROUP BY countrycode, country"""
+
+# Columns of the raw indicator panel, in table order.
+RAW_COLUMNS = IDS + [f"y{y}" for y in range(1990, 2014)] + ["footnotes", "type"]
+_TEXT_RAW = set(RAW_COLUMNS) - {"countrycode", "seriescode"}
+
+MISSING_BY_GROUP_SQL = "WITH m AS (SELECT country, series, " + " + ".join(
+    (f"CASE WHEN {c} IS NULL OR regexp_full_match({c}, '\\s*') THEN 1 ELSE 0 END" if c in _TEXT_RAW
+     else f"CASE WHEN {c} IS NULL THEN 1 ELSE 0 END") for c in RAW_COLUMNS) + """ AS missing FROM indicators)
+SELECT 'country' AS grouping, country AS group_value, sum(missing) AS missing_cells FROM m GROUP BY country
+UNION ALL
+SELECT 'series', series, sum(missing) FROM m GROUP BY series"""

@@ -218,3 +218,39 @@ ORDER_STATUS_VALUE_COUNTS_SQL = """
 SELECT order_status, count(*) AS n, count(DISTINCT order_id) AS distinct_orders
 FROM shop_orders WHERE order_status IS NOT NULL GROUP BY order_status ORDER BY n DESC, order_status
 """
+
+_TRIMMED_SQL = _FENCES_SQL + """,
+trimmed AS (SELECT order_id, n_items, n_sellers, total_price, total_freight, imputed
+            FROM flags WHERE NOT price_outlier AND NOT freight_outlier)"""
+
+CORRELATION_MATRIX_SQL = _TRIMMED_SQL + "\n" + " UNION ALL ".join(
+    f"SELECT '{a}' AS col_a, '{b}' AS col_b, "
+    + (f"CASE WHEN count(*) FILTER (WHERE {a} IS NOT NULL) >= 2 AND var_pop({a}) > 0 THEN 1.0 END"
+       if a == b else
+       f"CASE WHEN regr_count({a}, {b}) >= 2 AND regr_sxx({a}, {b}) > 0 AND regr_syy({a}, {b}) > 0 "
+       f"THEN corr({a}, {b}) END")
+    + f" AS r, regr_count({a}, {b}) AS n_pairs FROM trimmed"
+    for a in MEASURES for b in MEASURES)
+
+_SPLIT_SQL = _TRIMMED_SQL + """,
+by_hash AS (SELECT *, row_number() OVER (ORDER BY md5('101:' || order_id), order_id) AS pos,
+                   count(*) OVER () AS m FROM trimmed),
+split AS (SELECT *, CASE WHEN pos <= ceil(0.3 * m) THEN 'test' ELSE 'train' END AS split FROM by_hash),
+line AS (SELECT regr_intercept(total_price, total_freight) AS b0, regr_slope(total_price, total_freight) AS b1
+         FROM split WHERE split = 'train'),
+predicted AS (
+  SELECT order_id AS row_id, split, total_freight, total_price AS actual, b0 + b1 * total_freight AS predicted
+  FROM split, line
+  UNION ALL
+  SELECT 'new_12', 'new', 12.0, NULL, b0 + b1 * 12.0 FROM line
+  UNION ALL
+  SELECT 'new_80', 'new', 80.0, NULL, b0 + b1 * 80.0 FROM line)"""
+
+OLS_PREDICT_SQL = _SPLIT_SQL + "\nSELECT * FROM predicted"
+
+RMSE_GAP_SQL = _SPLIT_SQL + """,
+e AS (SELECT sqrt(avg(power(actual - predicted, 2)) FILTER (WHERE split = 'train')) AS train_rmse,
+             sqrt(avg(power(actual - predicted, 2)) FILTER (WHERE split = 'test')) AS test_rmse
+      FROM predicted WHERE predicted IS NOT NULL)
+SELECT train_rmse, test_rmse, test_rmse - train_rmse AS gap,
+       round(abs((test_rmse - train_rmse) / test_rmse * 100), 1) AS gap_pct FROM e"""

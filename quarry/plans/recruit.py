@@ -142,3 +142,15 @@ RISK_BY_DEPARTMENT_SQL = (f"WITH f AS ({RISK_FLAGS_SQL}), d AS (SELECT DISTINCT
                           f"count(*) FILTER (WHERE risk = 'high_risk') AS high_risk, "
                           f"count(*) FILTER (WHERE risk = 'low_risk') AS low_risk FROM f JOIN d USING (id) "
                           f"GROUP BY department")
+
+# Columns of the questionnaire table, in table order.
+ANSWER_COLUMNS = ["id", "department", *ITEMS, "section_6_comment", "referral_code"]
+
+COLUMN_PRUNING_SQL = "WITH d AS (SELECT DISTINCT * FROM recruit_answers) " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS non_null, count({c}) = 0 AS all_null, "
+    f"count({c}) < count(*) AS any_null FROM d" for c in ANSWER_COLUMNS)
+
+RISK_SCREEN_SQL = (f"WITH s AS ({SUBSCALE_SCORES_SQL}), d AS (SELECT DISTINCT id, replace(department, 'Web dev', "
+                   f"'Web Dev') AS department FROM recruit_answers) SELECT s.id, d.department, s.agreeableness, "
+                   f"s.conscientiousness, s.emotional_stability FROM s JOIN d USING (id) WHERE "
+                   f"s.emotional_stability < 30 AND s.conscientiousness < 30 AND s.agreeableness < 30")

@@ -275,3 +275,34 @@ INCOME_MAP_CELLS_SQL = (
         f"'{f}' AS income_source FROM v WHERE {f} = 1 AND latitude IS NOT NULL AND longitude IS NOT NULL"
         for f in INCOME_FLAGS)
     + ") SELECT cell_x, cell_y, income_source, count(*) AS n FROM s GROUP BY 1, 2, 3")
+
+DESCRIBE_CODES_SQL = (
+    f"WITH v AS ({_VALID_SQL}), l AS ("
+    + " UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS value FROM v WHERE {c} IS NOT NULL" for c in CODED)
+    + "), f AS (SELECT column_name, value, count(*) AS n FROM l GROUP BY 1, 2), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value) AS rn FROM f) "
+    "SELECT column_name, sum(n) AS count, count(*) AS unique, CAST(max(CASE WHEN rn = 1 THEN value END) AS INT) AS top, "
+    "max(CASE WHEN rn = 1 THEN n END) AS freq FROM r GROUP BY column_name")
+
+_LABELS_SQL = f"""
+SELECT *,
+  CASE WHEN q1 > 0 AND q1 <= 20 THEN '(0, 20]' WHEN q1 > 20 AND q1 <= 40 THEN '(20, 40]'
+       WHEN q1 > 40 AND q1 <= 60 THEN '(40, 60]' WHEN q1 > 60 AND q1 <= 80 THEN '(60, 80]'
+       WHEN q1 > 80 AND q1 <= 100 THEN '(80, 100]' END AS age_band,
+  CASE mobile_money_classification WHEN 0 THEN 'none' WHEN 1 THEN 'other_services_only'
+       WHEN 2 THEN 'mobile_money_only' WHEN 3 THEN 'both' END AS service_class,
+  CASE q16 WHEN -1 THEN 'not_applicable' WHEN 1 THEN 'never' WHEN 2 THEN 'daily' WHEN 3 THEN 'weekly'
+       WHEN 4 THEN 'monthly' WHEN 5 THEN 'less_than_monthly' END AS usage
+FROM ({_VALID_SQL})"""
+
+_GROUPS = {"gender": "CAST(q2 AS VARCHAR)", "marital_status": "CAST(q3 AS VARCHAR)",
+           "land_ownership": "CAST(q5 AS VARCHAR)", "age_band": "age_band"}
+_PAIRS = [(g, "service_class") for g in _GROUPS] + [(g, "usage") for g in ["age_band", "gender", "marital_status"]]
+
+SERVICE_COUNTS_SQL = f"WITH v AS ({_LABELS_SQL}) " + " UNION ALL ".join(
+    f"SELECT '{g}' AS group_variable, {_GROUPS[g]} AS group_value, '{h}' AS hue_variable, {h} AS hue_value, "
+    f"count(*) AS n FROM v GROUP BY 2, 4" for g, h in _PAIRS)
+
+INCOME_SOURCE_COUNTS_SQL = f"WITH v AS ({_LABELS_SQL}) " + " UNION ALL ".join(
+    f"SELECT '{h}' AS hue_variable, {h} AS hue_value, '{f}' AS income_source, count(*) AS n "
+    f"FROM v WHERE {f} = 1 GROUP BY 2" for h in ["service_class", "usage"] for f in INCOME_FLAGS)

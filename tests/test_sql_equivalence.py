@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from quarry.plans import credit, order_totals, recruit, survey
+from quarry.plans import credit, indicators, order_totals, recruit, survey
 from quarry.plans import star_queries as q
 from quarry.plans import warehouse_jobs as wj
 
@@ -55,6 +55,23 @@ CASES = {
     "drill_across": (wj.drill_across_job, q.DRILL_ACROSS_SQL),
     "daily_sales": (wj.daily_sales_job, q.DAILY_SALES_SQL),
     "weekly_sales": (wj.weekly_sales_job, q.WEEKLY_SALES_SQL),
+    "indicator_long_clean": (indicators.long_clean_job, indicators.LONG_CLEAN_SQL),
+    "indicator_median_impute": (indicators.median_impute_job, indicators.MEDIAN_IMPUTE_SQL),
+    "indicator_summary_stats": (indicators.summary_stats_job, indicators.SUMMARY_STATS_SQL),
+    "indicator_rank_extremes": (indicators.rank_extremes_job, indicators.RANK_EXTREMES_SQL),
+    "indicator_histogram": (indicators.histogram_job, indicators.HISTOGRAM_SQL),
+    "indicator_trend": (indicators.trend_job, indicators.TREND_SQL),
+    "indicator_country_year_matrix": (indicators.country_year_matrix_job, indicators.COUNTRY_YEAR_MATRIX_SQL),
+    "indicator_missing_by_group": (indicators.missing_by_group_job, indicators.MISSING_BY_GROUP_SQL),
+    "survey_describe_codes": (survey.describe_codes_job, survey.DESCRIBE_CODES_SQL),
+    "survey_service_counts": (survey.service_counts_job, survey.SERVICE_COUNTS_SQL),
+    "survey_income_source_counts": (survey.income_source_counts_job, survey.INCOME_SOURCE_COUNTS_SQL),
+    "recruit_column_pruning": (recruit.column_pruning_job, recruit.COLUMN_PRUNING_SQL),
+    "recruit_risk_screen": (recruit.risk_screen_job, recruit.RISK_SCREEN_SQL),
+    "order_totals_correlation_matrix": (order_totals.correlation_matrix_job, order_totals.CORRELATION_MATRIX_SQL),
+    "order_totals_ols_predict": (order_totals.ols_predict_job, order_totals.OLS_PREDICT_SQL),
+    "order_totals_rmse_gap": (order_totals.rmse_gap_job, order_totals.RMSE_GAP_SQL),
+    "credit_impute": (credit.impute_job, credit.IMPUTE_SQL),
 }
 
 
