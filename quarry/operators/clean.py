@@ -153,3 +153,12 @@ def drop_iqr_outliers(flagged: DataFrame, flags: Sequence[str]) -> DataFrame:
     for f in flags:
         any_flag = any_flag | F.col(f)
     return flagged.where(~F.coalesce(any_flag, F.lit(False))).drop(*flags)
+
+
+def filter_rows(df: DataFrame, predicate: Column | None = None, **equals) -> DataFrame:
+    """Keep rows matching a predicate and/or column = value (a list value means any of them)."""
+    cond = predicate if predicate is not None else F.lit(True)
+    for col, value in equals.items():
+        cond = cond & (F.col(col).isin(list(value)) if isinstance(value, (list, tuple, set))
+                       else F.col(col) == F.lit(value))
+    return df.where(cond)

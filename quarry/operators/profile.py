@@ -176,3 +176,24 @@ def count_by(df: DataFrame, x: str, hue: str) -> DataFrame:
 def quartiles(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
     q = exact_quantiles(df, col, [0.25, 0.75], by, ["q25", "q75"])
     return q.withColumn("iqr", F.col("q75") - F.col("q25"))
+
+
+def center_and_range(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
+    """Mean, exact median, min and max of a column, per group."""
+    basic = df.groupBy(*by).agg(F.avg(col).alias("mean"), F.min(col).alias("min"), F.max(col).alias("max"))
+    med = exact_quantiles(df, col, [0.5], by, ["median"])
+    return basic.join(med, list(by), "left") if by else basic.crossJoin(med)
+
+
+def dispersion(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
+    """Population standard deviation and the standard error from the sample deviation."""
+    return df.groupBy(*by).agg(
+        F.stddev_pop(col).alias("std_pop"),
+        (F.stddev_samp(col) / F.sqrt(F.count(col))).alias("sem"))
+
+
+def multi_response_counts(df: DataFrame, flags: Sequence[str], by: Sequence[str], yes=1) -> DataFrame:
+    """Per group and flag column, rows whose flag equals ``yes`` (a row may count for many flags)."""
+    chosen = F.filter(F.array(*[F.when(F.col(f) == yes, F.lit(f)) for f in flags]), lambda x: x.isNotNull())
+    rows = df.select(*by, F.explode(chosen).alias("response"))
+    return rows.groupBy(*by, "response").agg(F.count(F.lit(1)).alias("n"))

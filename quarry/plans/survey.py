@@ -306,3 +306,10 @@ SERVICE_COUNTS_SQL = f"WITH v AS ({_LABELS_SQL}) " + " UNION ALL ".join(
 INCOME_SOURCE_COUNTS_SQL = f"WITH v AS ({_LABELS_SQL}) " + " UNION ALL ".join(
     f"SELECT '{h}' AS hue_variable, {h} AS hue_value, '{f}' AS income_source, count(*) AS n "
     f"FROM v WHERE {f} = 1 GROUP BY 2" for h in ["service_class", "usage"] for f in INCOME_FLAGS)
+
+
+def make_points(df: DataFrame, lon: str = "longitude", lat: str = "latitude") -> DataFrame:
+    """A point per respondent, x = longitude and y = latitude (null when either is missing)."""
+    point = F.when(F.col(lon).isNotNull() & F.col(lat).isNotNull(),
+                   F.struct(F.col(lon).alias("lon"), F.col(lat).alias("lat")))
+    return df.withColumn("point", point)

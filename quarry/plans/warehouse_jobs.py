@@ -18,7 +18,7 @@ from quarry.plans import star_queries as q
 from quarry.plans import warehouse as wh
 from quarry.session import work_path
 from quarry.sources.store import TableStore
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, write_clustered
 from quarry.sources.star_schema import columns_schema
 
 _LOADED: dict[tuple[str, str], str] = {}
@@ -174,11 +174,8 @@ def write_fact_partitions(star: wh.Star, root: str) -> DataFrame:
     Returns one row per written month partition.
     """
     items = star.fact_order_items.withColumn("month", F.substring("date_key", 1, 6))
-    (items.repartitionByRange("month", "date_key", "product_key")
-     .sortWithinPartitions("date_key", "product_key")
-     .write.mode("errorifexists").partitionBy("month").parquet(f"{root}/fact_order_items"))
-    (star.fact_reviews.repartitionByRange("order_key").sortWithinPartitions("order_key")
-     .write.mode("errorifexists").parquet(f"{root}/fact_reviews"))
+    write_clustered(items, f"{root}/fact_order_items", ["month"], ["date_key", "product_key"])
+    write_clustered(star.fact_reviews, f"{root}/fact_reviews", [], ["order_key"])
     spark = star.fact_order_items.sparkSession
     schema = items.schema
     written = spark.read.schema(schema).parquet(f"{root}/fact_order_items")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, StructType
 
 
 def table_path(root: str, name: str) -> str:
@@ -54,3 +55,37 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ";", header: bool
     df = reader.csv(path)
     cleaned = [c.lstrip("﻿").strip() for c in df.columns]
     return df.toDF(*cleaned) if cleaned != df.columns else df
+
+
+def write_clustered(df: DataFrame, path: str, partition_by: Sequence[str] = (),
+                    sort_by: Sequence[str] = ()) -> None:
+    """Write Parquet range-partitioned and sorted on ``sort_by`` within optional partition
+    folders, so each file covers a narrow key range that min/max statistics can skip."""
+    keys = [*partition_by, *sort_by]
+    out = df.repartitionByRange(*keys).sortWithinPartitions(*keys) if keys else df
+    writer = out.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
+def prepare_for_append(df: DataFrame, schema: StructType) -> DataFrame:
+    """Cast to the target schema, turning floating NaN into null first."""
+    cols = []
+    for field in schema.fields:
+        c = F.col(field.name)
+        if isinstance(df.schema[field.name].dataType, (DoubleType, FloatType)):
+            c = F.nanvl(c, F.lit(None).cast("double"))
+        cols.append(c.cast(field.dataType).alias(field.name))
+    return df.select(*cols)
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:
+    """Read a table of an external database through Spark's JDBC source."""
+    return spark.read.jdbc(url, table, properties=properties or {})
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, batchsize: int = 10_000,
+                properties: dict | None = None) -> None:
+    """Append rows to an external database table, inserting ``batchsize`` rows per round trip."""
+    df.write.option("batchsize", batchsize).jdbc(url, table, mode="append", properties=properties or {})
