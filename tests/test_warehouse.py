@@ -129,3 +129,19 @@ def test_fan_out_queries_on_an_order_with_three_items_and_two_reviews(spark):
     assert daily.count() == 1461 and daily.agg(F.sum("items")).first()[0] == 4
     weeks = {r["week_start"]: r for r in q.weekly_sales(daily).collect()}
     assert weeks[D(2015, 12, 28)]["calendar_days"] == 3
+
+
+def test_fact_partitions_round_trip_and_prune(spark, data_dir, scratch):
+    from quarry.plans.warehouse_jobs import write_fact_partitions
+    src = wh.read_marketplace(spark, f"{data_dir}/sf0.001")
+    wh.warehouse_full_load(spark, src, f"{scratch}/wh")
+    star = wh.read_star(TableStore(spark, f"{scratch}/wh"))
+    months = write_fact_partitions(star, f"{scratch}/layout").collect()
+    assert sum(r["row_count"] for r in months) == star.fact_order_items.count()
+    back = spark.read.parquet(f"{scratch}/layout/fact_order_items").withColumn("month", F.col("month").cast("string"))
+    cols = star.fact_order_items.columns
+    assert back.select(*cols).exceptAll(star.fact_order_items).count() == 0
+    assert star.fact_order_items.exceptAll(back.select(*cols)).count() == 0
+    one = spark.read.parquet(f"{scratch}/layout/fact_order_items").where(F.col("month") == months[0]["month"])
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan
