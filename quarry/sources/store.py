@@ -99,13 +99,29 @@ class TableStore:
             self.replace(name, self.spark.createDataFrame([], schema))
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """The table's rows. Flat commit folders are read in one scan; Spark cannot read
+        several partitioned roots in one scan, so each partitioned folder is its own scan
+        (``compact`` bounds how many there are)."""
         folders = self.live_folders(name)
         if not folders:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
+        partitioned = [f for f in folders if any("=" in n for n in self.fs.list_names(f))]
+        flat = [f for f in folders if f not in partitioned]
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(*folders)
+        parts = ([reader.parquet(*flat)] if flat else []) + [reader.parquet(f) for f in partitioned]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def delta_count(self, name: str) -> int:
+        return sum(1 for f in self.live_folders(name) if f.endswith("-delta"))
+
+    def compact(self, name: str, schema: StructType | None = None, partition_by=None) -> str:
+        """Rewrite the live folders of a table as one full snapshot."""
+        return self.replace(name, self.read(name, schema), partition_by)
 
     def _next_version(self, name: str) -> int:
         commits = self._commits(name)

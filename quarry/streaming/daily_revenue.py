@@ -1,69 +1,78 @@
 """Daily item counts and revenue by purchase date from a stream of order lines.
 
 Lines arrive in any event-time order, some months late, and every line counts, so no
-watermark drops state. Each micro-batch merges into the smallest-line state, then only
-the purchase dates touched by changed lines are recomputed and upserted; days emitted
-earlier are updated in place when late lines arrive.
+watermark drops state: the smallest line per (order, item) is kept in Structured
+Streaming state (a stream-static join supplies each line's purchase date first). Each
+micro-batch appends the lines it touched to a log partitioned by purchase date and
+recomputes only the touched dates, reading just their partitions; days emitted earlier
+are updated in place. The daily table holds one row per calendar day, so rewriting it
+stays small however long the history grows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from quarry.plans import warehouse as wh
 from quarry.plans.warehouse_jobs import ORDER_LINES_SCHEMA
 from quarry.session import work_path
+from quarry.sources.star_schema import columns_schema
 from quarry.sources.store import TableStore
 from quarry.streaming.batches import BatchLog, file_stream
-from quarry.streaming.line_state import LINE_KEYS, merge_smallest
-from quarry.sources.star_schema import columns_schema
+from quarry.streaming.line_state import latest_lines, smallest_line_state, unpack_lines
 
-STATE_SCHEMA = columns_schema(
+LOG_SCHEMA = columns_schema(
     "order_id string, order_item_id int, product_id string, seller_id string, "
-    "shipping_limit_date timestamp_ntz, price decimal(10,2), freight_value decimal(10,2)")
+    "shipping_limit_date timestamp_ntz, price decimal(10,2), freight_value decimal(10,2), batch_id bigint, "
+    "purchase_date date")
 DAILY_SCHEMA = columns_schema("purchase_date date, items bigint, revenue decimal(21,2)")
+# Deltas of the line log kept before they are compacted into one snapshot.
+COMPACT_AFTER = 32
 
 
-def daily_totals(lines: DataFrame, orders_kept: DataFrame) -> DataFrame:
-    """Per purchase date: lines of orders with a purchase time, and their revenue."""
-    dated = orders_kept.where(F.col("order_purchase_timestamp").isNotNull()).select(
+def purchase_dates(orders_kept: DataFrame) -> DataFrame:
+    return orders_kept.where(F.col("order_purchase_timestamp").isNotNull()).select(
         "order_id", F.to_date("order_purchase_timestamp").alias("purchase_date"))
-    joined = lines.join(dated, "order_id", "inner")
-    return joined.groupBy("purchase_date").agg(
+
+
+def totals_by_date(dated_lines: DataFrame) -> DataFrame:
+    """Lines and revenue (price + freight where both are known, else 0) per purchase date."""
+    return dated_lines.groupBy("purchase_date").agg(
         F.count(F.lit(1)).alias("items"),
         F.coalesce(F.sum(F.col("price") + F.col("freight_value")),
                    F.lit(0).cast("decimal(21,2)")).cast("decimal(21,2)").alias("revenue"))
 
 
+def daily_totals(lines: DataFrame, orders_kept: DataFrame) -> DataFrame:
+    """Per purchase date: lines of orders with a purchase time, and their revenue."""
+    return totals_by_date(lines.join(purchase_dates(orders_kept), "order_id", "inner"))
+
+
 class DailyRevenueLoader:
-    def __init__(self, spark: SparkSession, root: str, orders_kept: DataFrame):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.store = TableStore(spark, root)
-        self.orders_kept = orders_kept
         self.batches = BatchLog(self.store, "daily_revenue")
-        self.store.create("line_state", STATE_SCHEMA)
+        self.store.create("line_log", LOG_SCHEMA)
         self.store.create("daily_revenue", DAILY_SCHEMA)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.batches.done(batch_id):
             return
-        state = self.store.read("line_state", STATE_SCHEMA)
-        merged = merge_smallest(state, batch).checkpoint(eager=True)
-        changed = merged.join(state, merged.columns, "left_anti").select("order_id").distinct()
-        touched = (self.orders_kept.join(changed, "order_id", "inner")
-                   .where(F.col("order_purchase_timestamp").isNotNull())
-                   .select(F.to_date("order_purchase_timestamp").alias("purchase_date")).distinct())
-        on_days = self.orders_kept.where(F.col("order_purchase_timestamp").isNotNull()).select(
-            "order_id", F.to_date("order_purchase_timestamp").alias("purchase_date")).join(
-            touched, "purchase_date", "left_semi")
-        lines = merged.join(on_days.select("order_id"), "order_id", "left_semi")
-        recomputed = daily_totals(lines, self.orders_kept)
-        daily = self.store.read("daily_revenue", DAILY_SCHEMA)
-        kept_days = daily.join(touched, "purchase_date", "left_anti")
-        self.store.replace("line_state", merged)
-        self.store.replace("daily_revenue", kept_days.unionByName(recomputed))
+        touched = (unpack_lines(batch, ["purchase_date"]).drop("is_new")
+                   .withColumn("batch_id", F.lit(batch_id).cast("long")))
+        self.store.append("line_log", touched.select(*LOG_SCHEMA.fieldNames()), partition_by=["purchase_date"])
+        if self.store.delta_count("line_log") > COMPACT_AFTER:
+            self.store.compact("line_log", LOG_SCHEMA, partition_by=["purchase_date"])
+        # The touched dates are at most the calendar's days, a bounded list.
+        dates = [r["purchase_date"] for r in touched.select("purchase_date").distinct().collect()]
+        if dates:
+            log = self.store.read("line_log", LOG_SCHEMA).where(F.col("purchase_date").isin(dates))
+            recomputed = totals_by_date(latest_lines(log, ["purchase_date"]))
+            daily = self.store.read("daily_revenue", DAILY_SCHEMA)
+            kept = daily.where(~F.col("purchase_date").isin(dates))
+            self.store.replace("daily_revenue", kept.unionByName(recomputed).coalesce(1))
         self.batches.mark(batch_id)
 
     def result(self) -> DataFrame:
@@ -72,9 +81,11 @@ class DailyRevenueLoader:
 
 def run_daily_revenue_stream(spark: SparkSession, input_path: str, root: str, orders_kept: DataFrame,
                              files_per_batch: int = 1) -> DailyRevenueLoader:
-    loader = DailyRevenueLoader(spark, root, orders_kept)
-    stream = file_stream(spark, ORDER_LINES_SCHEMA, input_path, files_per_batch)
-    query = (stream.writeStream.foreachBatch(loader.process_batch)
+    loader = DailyRevenueLoader(spark, root)
+    lines = file_stream(spark, ORDER_LINES_SCHEMA, input_path, files_per_batch)
+    dated = lines.join(purchase_dates(orders_kept), "order_id", "inner")
+    state = smallest_line_state(dated, ["purchase_date"])
+    query = (state.writeStream.outputMode("update").foreachBatch(loader.process_batch)
              .option("checkpointLocation", f"{root}/_stream_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()

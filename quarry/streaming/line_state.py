@@ -1,27 +1,46 @@
-"""State shared by the order-line streams: the smallest line seen per (order, item)."""
+"""The smallest line per (order, item) as Structured Streaming state.
+
+A streaming aggregation of ``min(struct(...))`` keeps, in Spark's state store, the
+smallest line seen so far for every key (nulls last, the order of the batch load). In
+update mode each micro-batch emits the current smallest line of every key it touched,
+plus when the key was first and last seen, so a sink can tell new keys from restated
+ones without rereading history.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.keys import smallest_per_key
 from quarry.plans.warehouse import LINE_ORDER
 
 LINE_KEYS = ["order_id", "order_item_id"]
 
 
-def merge_smallest(state: DataFrame | None, batch: DataFrame, carry: list[str] | None = None) -> DataFrame:
-    """Union the stored lines with a batch and keep the smallest line per key.
+def smallest_line_state(lines: DataFrame, carried: list[str] | None = None) -> DataFrame:
+    """Per key: the smallest line so far and the first and last batch times it was seen.
 
-    ``carry`` columns (such as a surrogate key) are taken from the stored row when one
-    exists, so a replacement keeps the key given on first appearance.
+    ``carried`` columns depend on the key alone (such as the order's purchase date) and
+    are carried through the aggregate.
     """
-    lines = batch.select(*LINE_KEYS, *LINE_ORDER)
-    if state is None:
-        return smallest_per_key(lines, LINE_KEYS, LINE_ORDER)
-    both = state.select(*LINE_KEYS, *LINE_ORDER).unionByName(lines)
-    merged = smallest_per_key(both, LINE_KEYS, LINE_ORDER)
-    if carry:
-        merged = merged.join(state.select(*LINE_KEYS, *carry), LINE_KEYS, "left")
-    return merged
+    fields = []
+    for i, c in enumerate(LINE_ORDER):
+        fields += [F.col(c).isNull().alias(f"_n{i}"), F.col(c).alias(c)]
+    stamped = lines.withColumn("_seen", F.current_timestamp())
+    return stamped.groupBy(*LINE_KEYS, *(carried or [])).agg(
+        F.min(F.struct(*fields)).alias("_line"),
+        F.min("_seen").alias("first_seen"),
+        F.max("_seen").alias("last_seen"))
+
+
+def unpack_lines(state_rows: DataFrame, carried: list[str] | None = None) -> DataFrame:
+    """Flatten emitted state rows to line columns plus ``is_new``."""
+    return state_rows.select(*LINE_KEYS, *(carried or []), *[F.col(f"_line.{c}").alias(c) for c in LINE_ORDER],
+                             (F.col("first_seen") == F.col("last_seen")).alias("is_new"))
+
+
+def latest_lines(log: DataFrame, carried: list[str] | None = None) -> DataFrame:
+    """Current line per key from an append-only log of emitted lines (largest batch id wins)."""
+    packed = F.struct(F.col("batch_id"), *[F.col(c) for c in LINE_ORDER])
+    latest = log.groupBy(*LINE_KEYS, *(carried or [])).agg(F.max(packed).alias("_last"))
+    return latest.select(*LINE_KEYS, *(carried or []), *[F.col(f"_last.{c}").alias(c) for c in LINE_ORDER])

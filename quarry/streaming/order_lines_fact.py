@@ -1,32 +1,32 @@
 """Order-item fact fed by a stream of order lines, with upserts of restated lines.
 
-Each micro-batch is merged into a line state holding the smallest line per (order,
-item) and the ``order_item_key`` given when the key first appeared. The fact is the
-state resolved against fixed dimensions exactly as the batch load resolves it, so a
-later, smaller restatement replaces the stored line (or removes it from the fact when
-it no longer resolves) and the key is kept.
+The smallest line per (order, item) lives in Structured Streaming state. Each micro-batch
+appends only the lines it touched to an append-only line log, and numbers keys seen
+for the first time into an append-only key map, so a batch writes work proportional
+to its own size. The fact is the latest logged line per key, resolved against fixed
+dimensions exactly as the batch load resolves it, with the key given on first
+appearance. Replayed batches are skipped; a batch replayed after a partial write only
+repeats rows, and a key keeps its smallest assigned number.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from quarry.operators.keys import assign_sequence, max_key
+from quarry.operators.keys import assign_sequence
 from quarry.plans import warehouse as wh
 from quarry.plans.warehouse_jobs import ORDER_LINES_SCHEMA, loaded_star
 from quarry.session import work_path
-from quarry.sources.star_schema import STAR_SCHEMAS
+from quarry.sources.star_schema import STAR_SCHEMAS, columns_schema
 from quarry.sources.store import TableStore
 from quarry.streaming.batches import BatchLog, file_stream
-from quarry.streaming.line_state import LINE_KEYS, merge_smallest
-from quarry.sources.star_schema import columns_schema
+from quarry.streaming.line_state import LINE_KEYS, latest_lines, smallest_line_state, unpack_lines
 
-STATE_SCHEMA = columns_schema(
+LOG_SCHEMA = columns_schema(
     "order_id string, order_item_id int, product_id string, seller_id string, "
-    "shipping_limit_date timestamp_ntz, price decimal(10,2), freight_value decimal(10,2), "
-    "order_item_key bigint")
+    "shipping_limit_date timestamp_ntz, price decimal(10,2), freight_value decimal(10,2), batch_id bigint")
+KEY_MAP_SCHEMA = columns_schema("order_id string, order_item_id int, order_item_key bigint, batch_id bigint")
 
 
 class OrderLineFactLoader:
@@ -36,31 +36,37 @@ class OrderLineFactLoader:
         self.dims = dims
         self.orders_kept = orders_kept
         self.batches = BatchLog(self.store, "order_lines")
-        self.store.create("line_state", STATE_SCHEMA)
+        self.store.create("line_log", LOG_SCHEMA)
+        self.store.create("key_map", KEY_MAP_SCHEMA)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.batches.done(batch_id):
             return
-        state = self.store.read("line_state", STATE_SCHEMA)
-        merged = merge_smallest(state, batch, carry=["order_item_key"])
-        fresh = merged.where(F.col("order_item_key").isNull()).drop("order_item_key")
-        keyed = assign_sequence(fresh, None, max_key(state, "order_item_key"), "order_item_key")
-        old = merged.where(F.col("order_item_key").isNotNull())
-        self.store.replace("line_state", old.unionByName(keyed.select(*old.columns)))
+        touched = unpack_lines(batch).checkpoint(eager=True)
+        self.store.append("line_log", touched.drop("is_new").withColumn("batch_id", F.lit(batch_id).cast("long")))
+        fresh = touched.where("is_new").select(*LINE_KEYS)
+        high = self.store.read("key_map", KEY_MAP_SCHEMA).agg(F.max("order_item_key")).first()[0] or 0
+        keyed = assign_sequence(fresh, None, int(high), "order_item_key")
+        self.store.append("key_map", keyed.select(*LINE_KEYS, "order_item_key",
+                                                  F.lit(batch_id).cast("long").alias("batch_id")))
         self.batches.mark(batch_id)
 
     def fact(self) -> DataFrame:
-        state = self.store.read("line_state", STATE_SCHEMA)
-        resolved = wh.resolve_order_lines(state, self.orders_kept, self.dims)
-        kept = resolved.where(F.col("_ok_dates"))
+        lines = latest_lines(self.store.read("line_log", LOG_SCHEMA))
+        keys = self.store.read("key_map", KEY_MAP_SCHEMA).groupBy(*LINE_KEYS).agg(
+            F.min("order_item_key").alias("order_item_key"))
+        resolved = wh.resolve_order_lines(lines, self.orders_kept, self.dims)
+        kept = resolved.where(F.col("_ok_dates")).join(keys, LINE_KEYS, "inner")
         return wh.conform(kept, "fact_order_items")
 
 
 def run_order_line_stream(spark: SparkSession, input_path: str, root: str, dims: wh.Dimensions,
                           orders_kept: DataFrame, files_per_batch: int = 1) -> OrderLineFactLoader:
+    """Consume every available file under ``input_path``; restarting with the same ``root``
+    resumes from the stream checkpoint (state included)."""
     loader = OrderLineFactLoader(spark, root, dims, orders_kept)
-    stream = file_stream(spark, ORDER_LINES_SCHEMA, input_path, files_per_batch)
-    query = (stream.writeStream.foreachBatch(loader.process_batch)
+    state = smallest_line_state(file_stream(spark, ORDER_LINES_SCHEMA, input_path, files_per_batch))
+    query = (state.writeStream.outputMode("update").foreachBatch(loader.process_batch)
              .option("checkpointLocation", f"{root}/_stream_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
