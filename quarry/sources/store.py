@@ -129,6 +129,9 @@ class TableStore:
 
     def _write(self, name: str, df: DataFrame, kind: str, partition_by=None) -> str:
         path = f"{self.table_dir(name)}/v{self._next_version(name):06d}-{kind}"
+        if partition_by:
+            # AQE rebalances rows by partition value: few files per folder, hot values split.
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

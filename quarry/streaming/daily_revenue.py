@@ -3,8 +3,8 @@
 Lines arrive in any event-time order, some months late, and every line counts, so no
 watermark drops state: the smallest line per (order, item) is kept in Structured
 Streaming state (a stream-static join supplies each line's purchase date first). Each
-micro-batch appends the lines it touched to a log partitioned by purchase date and
-recomputes only the touched dates, reading just their partitions; days emitted earlier
+micro-batch appends the lines it touched to a log partitioned by purchase month and
+recomputes only the touched dates, reading just their months' partitions; days emitted earlier
 are updated in place. The daily table holds one row per calendar day, so rewriting it
 stays small however long the history grows.
 """
@@ -25,7 +25,7 @@ from quarry.streaming.line_state import latest_lines, smallest_line_state, unpac
 LOG_SCHEMA = columns_schema(
     "order_id string, order_item_id int, product_id string, seller_id string, "
     "shipping_limit_date timestamp_ntz, price decimal(10,2), freight_value decimal(10,2), batch_id bigint, "
-    "purchase_date date")
+    "purchase_date date, purchase_month string")
 DAILY_SCHEMA = columns_schema("purchase_date date, items bigint, revenue decimal(21,2)")
 # Deltas of the line log kept before they are compacted into one snapshot.
 COMPACT_AFTER = 32
@@ -61,17 +61,20 @@ class DailyRevenueLoader:
         if self.batches.done(batch_id):
             return
         touched = (unpack_lines(batch, ["purchase_date"]).drop("is_new")
-                   .withColumn("batch_id", F.lit(batch_id).cast("long")))
-        self.store.append("line_log", touched.select(*LOG_SCHEMA.fieldNames()), partition_by=["purchase_date"])
+                   .withColumn("batch_id", F.lit(batch_id).cast("long"))
+                   .withColumn("purchase_month", F.date_format("purchase_date", "yyyyMM"))).checkpoint(eager=True)
+        self.store.append("line_log", touched.select(*LOG_SCHEMA.fieldNames()), partition_by=["purchase_month"])
         if self.store.delta_count("line_log") > COMPACT_AFTER:
-            self.store.compact("line_log", LOG_SCHEMA, partition_by=["purchase_date"])
-        # The touched dates are at most the calendar's days, a bounded list.
-        dates = [r["purchase_date"] for r in touched.select("purchase_date").distinct().collect()]
-        if dates:
-            log = self.store.read("line_log", LOG_SCHEMA).where(F.col("purchase_date").isin(dates))
+            self.store.compact("line_log", LOG_SCHEMA, partition_by=["purchase_month"])
+        # The touched months are at most the calendar's months, a bounded list for pruning.
+        months = [r["purchase_month"] for r in touched.select("purchase_month").distinct().collect()]
+        if months:
+            dates = F.broadcast(touched.select("purchase_date").distinct())
+            log = (self.store.read("line_log", LOG_SCHEMA).where(F.col("purchase_month").isin(months))
+                   .join(dates, "purchase_date", "left_semi"))
             recomputed = totals_by_date(latest_lines(log, ["purchase_date"]))
             daily = self.store.read("daily_revenue", DAILY_SCHEMA)
-            kept = daily.where(~F.col("purchase_date").isin(dates))
+            kept = daily.join(dates, "purchase_date", "left_anti")
             self.store.replace("daily_revenue", kept.unionByName(recomputed).coalesce(1))
         self.batches.mark(batch_id)
 
