@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -27,9 +28,16 @@ def profile(df: DataFrame, with_nulls: bool = False) -> DataFrame:
     return out
 
 
-def null_counts(df: DataFrame, columns: Sequence[str] | None = None, total_label: str | None = "total") -> DataFrame:
-    """Null cells per column (one pass) and, optionally, a total row."""
+def null_counts(df: DataFrame, columns: Sequence[str] | None = None, total_label: str | None = "total",
+                pattern: str | None = None) -> DataFrame:
+    """Null cells per column (one pass) and, optionally, a total row.
+
+    ``pattern`` keeps only columns whose name matches the regular expression (for example
+    ``r"^\\d"`` or ``r"^y\\d{4}$"`` for the year columns of a panel).
+    """
     cols = list(columns) if columns is not None else df.columns
+    if pattern is not None:
+        cols = [c for c in cols if re.search(pattern, c)]
     counts = df.agg(*[F.count_if(F.col(f"`{c}`").isNull()).alias(f"c{i}") for i, c in enumerate(cols)])
     stack = ", ".join(f"'{c}', c{i}" for i, c in enumerate(cols))
     per_col = counts.selectExpr(f"stack({len(cols)}, {stack}) as (column_name, null_count)")

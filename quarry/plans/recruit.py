@@ -50,6 +50,20 @@ def subscale_scores(answers: DataFrame) -> DataFrame:
     return rows.select("id", *[expr.alias(name) for name, expr in scores.items()])
 
 
+def parse_scored_items(answers: DataFrame, id_col: str = "id", items=ITEMS) -> DataFrame:
+    """Long form of the answers: (id, item, subscale, score) for every parsable cell.
+
+    Spaces are removed and the cell must read '(' digits ',' digits ')'; both numbers are
+    whole integers. Unparsable or null cells are dropped.
+    """
+    long = answers.select(id_col, *items).unpivot([id_col], list(items), "item", "_cell")
+    text = F.regexp_replace(F.col("_cell"), " ", "")
+    pattern = r"^\((\d+),(\d+)\)$"
+    return long.where(text.rlike(pattern)).select(
+        id_col, "item", F.regexp_extract(text, pattern, 1).cast("long").alias("subscale"),
+        F.regexp_extract(text, pattern, 2).cast("long").alias("score"))
+
+
 def risk_flags(scores: DataFrame) -> DataFrame:
     high = F.lit(True)
     for c in RISK_SCALES:

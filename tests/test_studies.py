@@ -103,3 +103,18 @@ def test_credit_cleaning_turns_question_marks_into_nulls(spark):
     assert r["gender"] is None and r["age"] is None and r["zip_code"] is None
     imputed = {x["application_id"]: x for x in credit.impute_applications(cleaned).collect()}
     assert imputed[1]["age"] == 30.5 and imputed[1]["gender"] == "a" and imputed[2]["married"] == "u"
+
+
+def test_parse_scored_items_reads_whole_integers(spark):
+    # Invented questionnaire answers for the test.
+    df = spark.createDataFrame([(1, " ( 12 , 5 ) ", "(3,1)", "x", None)], "id long, a string, b string, c string, d string")
+    got = sorted((r["item"], r["subscale"], r["score"])
+                 for r in recruit.parse_scored_items(df, "id", ["a", "b", "c", "d"]).collect())
+    assert got == [("a", 12, 5), ("b", 3, 1)]
+
+
+def test_null_counts_can_select_columns_by_pattern(spark):
+    from quarry.operators.profile import null_counts
+    df = spark.createDataFrame([(None, 1.0, None), ("a", None, None)], "country string, y1990 double, y1991 string")
+    got = {r["column_name"]: r["null_count"] for r in null_counts(df, pattern=r"^y\d{4}$").collect()}
+    assert got == {"y1990": 1, "y1991": 2, "total": 3}
