@@ -9,6 +9,7 @@ surrogate key. ``warehouse_full_load`` runs them in dependency order against a
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -343,6 +344,9 @@ def read_star(store: TableStore) -> Star:
 
 LOAD_STEPS = ["dim_date", "dim_customer", "dim_products", "dim_sellers", "dim_orders",
               "fact_order_items", "fact_reviews"]
+# Steps within a stage only read tables of earlier stages, so they run as concurrent jobs.
+LOAD_STAGES = [["dim_date", "dim_customer", "dim_products", "dim_sellers", "dim_orders"],
+               ["fact_order_items", "fact_reviews"]]
 
 
 def run_load_step(step: str, store: TableStore, src: MarketplaceSources,
@@ -386,7 +390,8 @@ def warehouse_full_load(spark: SparkSession, sources: MarketplaceSources, root:
     """Create missing star tables, load dimensions then facts, validate, and report.
 
     Steps already completed by an interrupted earlier run are skipped; steps are
-    idempotent, so rerunning a step that was stopped mid-write adds nothing twice.
+    idempotent, so rerunning a step that was stopped mid-write adds nothing twice. The
+    dimension loads run as concurrent Spark jobs, then the two fact loads.
     ``steps`` limits the run to a prefix of the load (the run then stays open).
     Returns one row per star table with its row count.
     """
@@ -395,11 +400,15 @@ def warehouse_full_load(spark: SparkSession, sources: MarketplaceSources, root:
     progress = LoadProgress(store)
     calendar = calendar if calendar is not None else build_calendar(spark)
     todo = LOAD_STEPS if steps is None else [s for s in LOAD_STEPS if s in steps]
-    for step in todo:
-        if progress.done(step):
+    for stage in LOAD_STAGES:
+        pending = [s for s in stage if s in todo and not progress.done(s)]
+        if not pending:
             continue
-        run_load_step(step, store, sources, calendar)
-        progress.mark(step)
+        with ThreadPoolExecutor(max_workers=len(pending)) as pool:
+            running = {pool.submit(run_load_step, s, store, sources, calendar): s for s in pending}
+            for done in as_completed(running):
+                done.result()
+                progress.mark(running[done])
     if steps is not None and todo != LOAD_STEPS:
         return star_row_counts(read_star(store))
     star = read_star(store)

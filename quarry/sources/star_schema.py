@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql.types import (DateType, DecimalType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampNTZType)
@@ -100,8 +101,8 @@ def not_null_columns(table: str) -> list[str]:
 
 def create_star_tables(store: TableStore) -> None:
     """Create every star table that has no committed version yet (re-runnable)."""
-    for name, schema in STAR_SCHEMAS.items():
-        store.create(name, schema)
+    with ThreadPoolExecutor(max_workers=len(STAR_SCHEMAS)) as pool:
+        list(pool.map(lambda item: store.create(*item), STAR_SCHEMAS.items()))
 
 
 _SIMPLE_TYPES = {"string": StringType(), "int": IntegerType(), "bigint": LongType(), "date": DateType(),
