@@ -257,15 +257,15 @@ def warehouse_restart_after_stop(spark: SparkSession, sources: wh.MarketplaceSou
     calendar = wh.build_calendar(spark)
     first = wh.LOAD_STEPS[:completed_steps]
     wh.warehouse_full_load(spark, sources, root, calendar=calendar, steps=first)
-    before = {name: store.read(name).select(*wh.NATURAL_KEYS[name], _key_column(name)).collect()
-              for name in first if _key_column(name)}
+    # The commit folders as they stood at the stop; they are never rewritten afterwards.
+    before = {name: store.live_folders(name) for name in first if _key_column(name)}
     _write_uncommitted(store, wh.LOAD_STEPS[completed_steps], sources, calendar)
     wh.warehouse_full_load(spark, sources, root, calendar=calendar)
     star = wh.read_star(store)
-    for name, rows in before.items():
-        kept = star.table(name).select(*wh.NATURAL_KEYS[name], _key_column(name))
-        old = spark.createDataFrame(rows, kept.schema)
-        if old.exceptAll(kept).limit(1).count():
+    for name, folders in before.items():
+        cols = [*wh.NATURAL_KEYS[name], _key_column(name)]
+        old = spark.read.schema(wh.STAR_SCHEMAS[name]).parquet(*folders).select(*cols)
+        if old.exceptAll(star.table(name).select(*cols)).limit(1).count():
             raise AssertionError(f"surrogate keys of {name} changed across the restart")
     return wh.star_row_counts(star, natural_keys=True)
 
