@@ -297,3 +297,11 @@ IMPUTE_SQL = (
          else (f"coalesce({c}, (SELECT avg({c}) FROM t)) AS {c}" if c in ("age", "debt", "years_employed") else c))
         for c in COLUMNS)
     + " FROM t")
+
+# Spark type names of the cleaned columns, in table order.
+CLEAN_TYPES = ["bigint", "string", "double", "double", "string", "string", "string", "string", "double",
+               "string", "string", "int", "string", "string", "string", "bigint", "string"]
+
+PROFILE_SQL = f"WITH t AS ({_CLEANED_SQL}) " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {i + 1} AS position, '{t}' AS data_type, count({c}) AS non_null, "
+    f"count(*) AS row_count FROM t" for i, (c, t) in enumerate(zip(COLUMNS, CLEAN_TYPES)))

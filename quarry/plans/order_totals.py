@@ -254,3 +254,19 @@ e AS (SELECT sqrt(avg(power(actual - predicted, 2)) FILTER (WHERE split = 'train
       FROM predicted WHERE predicted IS NOT NULL)
 SELECT train_rmse, test_rmse, test_rmse - train_rmse AS gap,
        round(abs((test_rmse - train_rmse) / test_rmse * 100), 1) AS gap_pct FROM e"""
+
+HISTOGRAM_AUTO_SQL = _TRIMMED_SQL + """,
+v AS (SELECT total_price AS x FROM trimmed WHERE total_price IS NOT NULL),
+s AS (SELECT count(*) AS n, min(x) AS lo, max(x) AS hi, quantile_cont(x, 0.25) AS q1,
+             quantile_cont(x, 0.75) AS q3 FROM v),
+h AS (SELECT *, CASE WHEN q3 - q1 = 0 THEN (hi - lo) / (log2(n) + 1)
+                     ELSE least(2 * (q3 - q1) * pow(n, -1.0 / 3.0), (hi - lo) / (log2(n) + 1)) END AS width FROM s),
+b AS (SELECT *, CAST(CASE WHEN hi = lo THEN 1 ELSE greatest(ceil((hi - lo) / width), 1) END AS INT) AS bins FROM h),
+w AS (SELECT *, (hi - lo) / bins AS bw FROM b),
+c AS (SELECT CAST(CASE WHEN w.bw = 0 THEN 0 ELSE least(floor((v.x - w.lo) / w.bw), w.bins - 1) END AS INT) AS bin,
+             count(*) AS n FROM v, w GROUP BY 1),
+g AS (SELECT CAST(t.b AS INT) AS bin, w.lo, w.bw FROM w, range(0, (SELECT bins FROM w)) t(b))
+SELECT g.bin, g.lo + g.bin * g.bw AS lower, CASE WHEN g.bw = 0 THEN g.lo ELSE g.lo + (g.bin + 1) * g.bw END AS upper,
+       coalesce(c.n, 0) AS n
+FROM g LEFT JOIN c ON c.bin = g.bin
+"""

@@ -416,3 +416,39 @@ WAREHOUSE_FULL_LOAD_SQL = q.STAR_SQL + _STAR_COUNTS
 
 WAREHOUSE_RESTART_AFTER_STOP_SQL = (q.STAR_SQL + ", counts AS (" + _STAR_COUNTS
                                     + ") SELECT table_name, row_count, row_count AS natural_key_count FROM counts")
+
+INGEST_ORDER_LINES_QUARANTINE_SQL = """
+WITH g AS (SELECT order_id, order_item_id, product_id, seller_id, shipping_limit_date, price, freight_value,
+                  count(*) AS copies FROM order_lines GROUP BY ALL),
+o AS (
+  SELECT 'null_key' AS outcome, sum(copies) AS row_count FROM g
+   WHERE order_id IS NULL OR order_item_id IS NULL OR product_id IS NULL OR seller_id IS NULL
+  UNION ALL
+  SELECT 'clean', count(*) FROM g
+   WHERE NOT (order_id IS NULL OR order_item_id IS NULL OR product_id IS NULL OR seller_id IS NULL)
+  UNION ALL
+  SELECT 'duplicate', sum(copies - 1) FROM g
+   WHERE NOT (order_id IS NULL OR order_item_id IS NULL OR product_id IS NULL OR seller_id IS NULL))
+SELECT outcome, CAST(row_count AS BIGINT) AS row_count FROM o WHERE row_count > 0
+"""
+
+WRITE_FACT_PARTITIONS_SQL = q.STAR_SQL + """
+SELECT substr(date_key, 1, 6) AS month, count(*) AS row_count, min(date_key) AS min_date_key,
+       max(date_key) AS max_date_key
+FROM fact GROUP BY 1
+"""
+
+STREAM_DAILY_REVENUE_SQL = q.STAR_SQL + """
+SELECT CAST(o.order_purchase_timestamp AS DATE) AS purchase_date, count(*) AS items,
+       coalesce(sum(l.price + l.freight_value), 0) AS revenue
+FROM lines l JOIN orders_kept o ON o.order_id = l.order_id
+WHERE o.order_purchase_timestamp IS NOT NULL
+GROUP BY 1
+"""
+
+ORDER_LINES_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {i + 1} AS position, '{t}' AS data_type, count({c}) AS non_null, "
+    f"count(*) - count({c}) AS null_count, count(*) AS row_count FROM order_lines"
+    for i, (c, t) in enumerate([("order_id", "string"), ("order_item_id", "int"), ("product_id", "string"),
+                                ("seller_id", "string"), ("shipping_limit_date", "timestamp_ntz"),
+                                ("price", "decimal(10,2)"), ("freight_value", "decimal(10,2)")]))

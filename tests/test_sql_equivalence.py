@@ -12,6 +12,7 @@ import pytest
 from quarry.plans import credit, indicators, order_totals, recruit, survey
 from quarry.plans import star_queries as q
 from quarry.plans import warehouse_jobs as wj
+from quarry.streaming import customer_extracts, daily_revenue
 
 CASES = {
     "credit_clean_types": (credit.clean_types_job, credit.CLEAN_TYPES_SQL),
@@ -72,6 +73,13 @@ CASES = {
     "order_totals_ols_predict": (order_totals.ols_predict_job, order_totals.OLS_PREDICT_SQL),
     "order_totals_rmse_gap": (order_totals.rmse_gap_job, order_totals.RMSE_GAP_SQL),
     "credit_impute": (credit.impute_job, credit.IMPUTE_SQL),
+    "credit_profile": (credit.profile_job, credit.PROFILE_SQL),
+    "order_lines_profile": (order_totals.order_lines_profile_job, wj.ORDER_LINES_PROFILE_SQL),
+    "order_totals_histogram_auto": (order_totals.histogram_auto_job, order_totals.HISTOGRAM_AUTO_SQL),
+    "ingest_order_lines_quarantine": (wj.ingest_order_lines_quarantine_job, wj.INGEST_ORDER_LINES_QUARANTINE_SQL),
+    "write_fact_partitions": (wj.write_fact_partitions_job, wj.WRITE_FACT_PARTITIONS_SQL),
+    "stream_daily_revenue": (daily_revenue.stream_daily_revenue_job, wj.STREAM_DAILY_REVENUE_SQL),
+    "stream_customer_extracts_scd2": (customer_extracts.stream_customer_extracts_job, wj.LOAD_DIM_CUSTOMER_SQL),
 }
 
 
