@@ -305,3 +305,22 @@ CLEAN_TYPES = ["bigint", "string", "double", "double", "string", "string", "stri
 PROFILE_SQL = f"WITH t AS ({_CLEANED_SQL}) " + " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, {i + 1} AS position, '{t}' AS data_type, count({c}) AS non_null, "
     f"count(*) AS row_count FROM t" for i, (c, t) in enumerate(zip(COLUMNS, CLEAN_TYPES)))
+
+MINMAX_SCALE_SQL = (
+    f"WITH imputed AS ({IMPUTE_SQL}), "
+    + "codes AS (" + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, value, CAST(row_number() OVER (ORDER BY value) - 1 AS DOUBLE) AS code "
+        f"FROM (SELECT DISTINCT {c} AS value FROM imputed WHERE {c} IS NOT NULL)" for c in TEXT if c in FEATURES)
+    + "), encoded AS (SELECT application_id, "
+    + ", ".join(
+        (f"(SELECT code FROM codes WHERE column_name = '{c}' AND value = imputed.{c}) AS {c}" if c in TEXT
+         else f"CAST({c} AS DOUBLE) AS {c}") for c in FEATURES)
+    + " FROM imputed), ids AS (SELECT DISTINCT application_id FROM credit_applications), "
+    "h AS (SELECT application_id, row_number() OVER (ORDER BY md5('42:' || CAST(application_id AS VARCHAR)), "
+    "application_id) AS rn, count(*) OVER () AS m FROM ids), "
+    "splits AS (SELECT application_id, CASE WHEN rn <= ceil(0.33 * m) THEN 'test' ELSE 'train' END AS split FROM h), "
+    "rows AS (SELECT * FROM encoded JOIN splits USING (application_id)), "
+    "long AS (UNPIVOT rows ON " + ", ".join(FEATURES) + " INTO NAME feature VALUE x), "
+    "r AS (SELECT feature, min(x) AS lo, max(x) AS hi FROM long WHERE split = 'train' GROUP BY feature) "
+    "SELECT application_id, split, feature, CASE WHEN hi = lo THEN 0.0 ELSE (x - lo) / (hi - lo) END AS scaled "
+    "FROM long JOIN r USING (feature)")

@@ -270,3 +270,17 @@ SELECT g.bin, g.lo + g.bin * g.bw AS lower, CASE WHEN g.bw = 0 THEN g.lo ELSE g.
        coalesce(c.n, 0) AS n
 FROM g LEFT JOIN c ON c.bin = g.bin
 """
+
+REGRESSION_STUDY_SQL = _SPLIT_SQL + """,
+fit AS (SELECT regr_intercept(total_price, total_freight) AS intercept, regr_slope(total_price, total_freight) AS slope,
+               regr_r2(total_price, total_freight) AS r_squared FROM split WHERE split = 'train'),
+e AS (SELECT sqrt(avg(power(actual - predicted, 2)) FILTER (WHERE split = 'train')) AS train_rmse,
+             sqrt(avg(power(actual - predicted, 2)) FILTER (WHERE split = 'test')) AS test_rmse
+      FROM predicted WHERE predicted IS NOT NULL)
+SELECT (SELECT count(*) FROM totals) AS n_orders, (SELECT count(*) FROM trimmed) AS n_trimmed,
+       (SELECT count(*) FROM split WHERE split = 'train') AS n_train,
+       (SELECT count(*) FROM split WHERE split = 'test') AS n_test,
+       fit.intercept, fit.slope, fit.r_squared, e.train_rmse, e.test_rmse,
+       round(abs((e.test_rmse - e.train_rmse) / e.test_rmse * 100), 1) AS gap_pct
+FROM fit, e
+"""

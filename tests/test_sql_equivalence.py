@@ -74,6 +74,8 @@ CASES = {
     "order_totals_rmse_gap": (order_totals.rmse_gap_job, order_totals.RMSE_GAP_SQL),
     "credit_impute": (credit.impute_job, credit.IMPUTE_SQL),
     "credit_profile": (credit.profile_job, credit.PROFILE_SQL),
+    "credit_minmax_scale": (credit.minmax_scale_job, credit.MINMAX_SCALE_SQL),
+    "order_totals_regression_study": (order_totals.regression_study_job, order_totals.REGRESSION_STUDY_SQL),
     "order_lines_profile": (order_totals.order_lines_profile_job, wj.ORDER_LINES_PROFILE_SQL),
     "order_totals_histogram_auto": (order_totals.histogram_auto_job, order_totals.HISTOGRAM_AUTO_SQL),
     "ingest_order_lines_quarantine": (wj.ingest_order_lines_quarantine_job, wj.INGEST_ORDER_LINES_QUARANTINE_SQL),
