@@ -118,3 +118,14 @@ def test_null_counts_can_select_columns_by_pattern(spark):
     df = spark.createDataFrame([(None, 1.0, None), ("a", None, None)], "country string, y1990 double, y1991 string")
     got = {r["column_name"]: r["null_count"] for r in null_counts(df, pattern=r"^y\d{4}$").collect()}
     assert got == {"y1990": 1, "y1991": 2, "total": 3}
+
+
+def test_credit_logistic_fit_is_the_exact_minimiser_on_real_rows(spark, data_dir):
+    raw = spark.read.parquet(f"{data_dir}/sf0.01/credit_applications.parquet")
+    encoded, _, _ = credit.prepared(raw)
+    scaled = credit.scaled_rows(encoded).checkpoint(eager=True)
+    b, w = credit.fit(scaled)
+    pdf = scaled.where(F.col("split") == "train").select(*credit.FEATURES, "_label").toPandas()
+    exact = _newton_logistic(pdf[credit.FEATURES].to_numpy(float), pdf["_label"].to_numpy(float))
+    got = np.array([b, *w])
+    assert np.all(np.abs(got - exact) <= 1e-3 * np.maximum(1, np.abs(exact)))
