@@ -113,3 +113,39 @@ def rank_within_groups(df: DataFrame, by: Sequence[str], order_by: Sequence[Colu
     joined = seq.join(starts, by, "inner") if by else seq.crossJoin(F.broadcast(starts))
     out = joined.withColumn(name, F.col("_seq") - F.col("_start") + 1).drop("_seq", "_start")
     return out if with_size else out.drop("group_size")
+
+
+def value_positions(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Per group and distinct value: its count and the 1-based positions it spans.
+
+    Values are counted first, so a value repeated in a third of all rows becomes one
+    row before anything is sorted. The distinct (group, value) rows are range-sorted and
+    checkpointed; cumulative counts come from per-partition totals (collected, one per
+    partition) plus a running sum inside each partition. Returns ``by``, ``value``,
+    ``n`` (copies), ``first_pos`` and ``last_pos`` (positions within the group) and
+    ``group_size``.
+    """
+    from pyspark.sql import Window
+
+    by = list(by)
+    checkpoint_dir(df.sparkSession)
+    counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("n"))
+    ordered = counts.orderBy(*by, value).checkpoint(eager=True).withColumn("_pid", F.spark_partition_id())
+    totals = {r["_pid"]: r["t"] for r in ordered.groupBy("_pid").agg(F.sum("n").alias("t")).collect()}
+    offsets, running = [], 0
+    for pid in range(max(totals.keys(), default=-1) + 1):
+        offsets.append(running)
+        running += totals.get(pid, 0)
+    if not offsets:
+        empty = ordered.drop("_pid")
+        return empty.select(*by, value, "n", *[F.lit(None).cast("long").alias(c)
+                                               for c in ("first_pos", "last_pos", "group_size")])
+    offset_array = F.array(*[F.lit(o).cast("long") for o in offsets])
+    within = Window.partitionBy("_pid").orderBy(*by, value).rowsBetween(Window.unboundedPreceding, 0)
+    placed = ordered.withColumn(
+        "_end", F.element_at(offset_array, F.col("_pid") + 1) + F.sum("n").over(within))
+    placed = placed.withColumn("_start", F.col("_end") - F.col("n") + 1)
+    groups = placed.groupBy(*by).agg(F.min("_start").alias("_g0"), F.sum("n").alias("group_size"))
+    joined = placed.join(groups, by, "inner") if by else placed.crossJoin(F.broadcast(groups))
+    return joined.select(*by, value, "n", (F.col("_start") - F.col("_g0") + 1).alias("first_pos"),
+                         (F.col("_end") - F.col("_g0") + 1).alias("last_pos"), "group_size")

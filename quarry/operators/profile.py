@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.keys import rank_within_groups
+from quarry.operators.keys import value_positions
 
 
 def profile(df: DataFrame, with_nulls: bool = False) -> DataFrame:
@@ -60,27 +60,31 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
                     names: Sequence[str] | None = None) -> DataFrame:
     """Quantiles by linear interpolation at position p·(n−1) of the ascending values.
 
-    Exact, and safe for huge groups: the values are range-sorted across partitions,
-    ranked within their group, and only the two order statistics around each position
-    are kept. Nulls are ignored. Returns ``by`` columns plus one column per prob.
+    Exact, and safe for huge groups and hot values: distinct values are counted and
+    placed by cumulative counts (``value_positions``), and only the values covering the
+    two order statistics around each position are kept. Nulls are ignored. Returns
+    ``by`` columns plus one column per prob.
     """
     by = list(by)
     names = list(names) if names else [f"q{i}" for i in range(len(probs))]
     vals = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    ranked = rank_within_groups(vals, by, ["_v"], "_r", with_size=True)
+    placed = value_positions(vals, by, "_v")
     pos = [(F.lit(float(p)) * (F.col("group_size") - 1)) for p in probs]
+
+    def covers(k):  # k is a 0-based position; the row spans first_pos..last_pos (1-based)
+        return (F.col("first_pos") - 1 <= k) & (k <= F.col("last_pos") - 1)
+
     needed = F.lit(False)
     for p in pos:
-        needed = needed | ((F.col("_r") - 1) == F.floor(p)) | ((F.col("_r") - 1) == F.ceil(p))
-    picked = ranked.where(needed)
+        needed = needed | covers(F.floor(p)) | covers(F.ceil(p))
+    picked = placed.where(needed)
     aggs = []
     for i, p in enumerate(pos):
-        lo = F.max(F.when((F.col("_r") - 1) == F.floor(p), F.col("_v")))
-        hi = F.max(F.when((F.col("_r") - 1) == F.ceil(p), F.col("_v")))
+        lo = F.max(F.when(covers(F.floor(p)), F.col("_v")))
+        hi = F.max(F.when(covers(F.ceil(p)), F.col("_v")))
         frac = F.first(p - F.floor(p))
         aggs.append((lo + (hi - lo) * frac).alias(names[i]))
-    grouped = picked.groupBy(*by).agg(*aggs) if by else picked.agg(*aggs)
-    return grouped
+    return picked.groupBy(*by).agg(*aggs) if by else picked.agg(*aggs)
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:

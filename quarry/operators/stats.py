@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.distributions import t_critical, t_p_value
-from quarry.operators.keys import assign_sequence
+from quarry.operators.keys import assign_sequence, value_positions
 
 
 def _pair_r(a: str, b: str) -> tuple[Column, Column]:
@@ -75,11 +75,11 @@ def correlation_test(df: DataFrame, x: str, y: str, method: str) -> DataFrame:
 def mid_ranks(df: DataFrame, col: str, out: str) -> DataFrame:
     """Rank of each value (1-based) with ties sharing the mean of their positions.
 
-    Positions come from a range-sorted sequence, so no single task sees all values; a
-    per-value aggregate turns first and last position into the shared mid rank.
+    Distinct values are counted and placed by cumulative counts, so a heavily tied value
+    is one row, never one task's worth of rows; the mid rank joins back on the value.
     """
-    seq = assign_sequence(df.select(col).where(F.col(col).isNotNull()), [col], 0, "_pos")
-    per_value = seq.groupBy(col).agg(((F.min("_pos") + F.max("_pos")) / 2.0).alias(out))
+    placed = value_positions(df.select(col).where(F.col(col).isNotNull()), [], col)
+    per_value = placed.select(col, ((F.col("first_pos") + F.col("last_pos")) / 2.0).alias(out))
     return df.join(per_value, col, "left")
 
 

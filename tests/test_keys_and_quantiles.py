@@ -53,3 +53,15 @@ def test_histogram_keeps_empty_bins_and_closes_the_last(spark):
     const = histogram(spark.createDataFrame([(3.0,), (3.0,)], "v double"), "v", 10).collect()
     assert sum(r["n"] for r in const if r["bin"] == 0) == 2
     assert all(r["lower"] == 3.0 and r["upper"] == 3.0 for r in const)
+
+
+def test_value_positions_collapse_a_hot_value(spark):
+    from quarry.operators.keys import value_positions
+    # One value holds most rows, as a hot key would.
+    rows = [(5.0,)] * 1000 + [(1.0,), (9.0,), (9.0,)]
+    df = spark.createDataFrame(rows, "v double").repartition(6)
+    got = {r["v"]: (r["n"], r["first_pos"], r["last_pos"], r["group_size"])
+           for r in value_positions(df, [], "v").collect()}
+    assert got == {1.0: (1, 1, 1, 1003), 5.0: (1000, 2, 1001, 1003), 9.0: (2, 1002, 1003, 1003)}
+    q = exact_quantiles(df, "v", [0.0, 0.5, 1.0], names=["a", "b", "c"]).first()
+    assert (q["a"], q["b"], q["c"]) == (1.0, 5.0, 9.0)
