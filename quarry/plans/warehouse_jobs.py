@@ -12,7 +12,6 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from quarry.plans import star_queries as q
 from quarry.plans import warehouse as wh

@@ -2,7 +2,6 @@ import math
 import random
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from quarry.operators.keys import assign_sequence, rank_within_groups, smallest_per_key
 from quarry.operators.profile import exact_quantiles, histogram

@@ -1,7 +1,6 @@
 import math
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from quarry.functions.distributions import t_quantile, t_two_sided_p
 from quarry.operators import clean, stats

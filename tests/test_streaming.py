@@ -4,10 +4,8 @@ import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from quarry.plans import warehouse as wh
-from quarry.plans.star_queries import payment_value
 from quarry.streaming.customer_extracts import run_customer_stream
 from quarry.streaming.daily_revenue import daily_totals, run_daily_revenue_stream
 from quarry.streaming.order_lines_fact import run_order_line_stream
