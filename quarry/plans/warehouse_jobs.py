@@ -39,7 +39,7 @@ def loaded_star(spark: SparkSession, source_dir: str) -> wh.Star:
     return wh.read_star(TableStore(spark, root))
 
 
-def _dimensions_from_empty(spark: SparkSession, source_dir: str) -> tuple[wh.MarketplaceSources, wh.Dimensions]:
+def _sources_and_dimensions(spark: SparkSession, source_dir: str) -> tuple[wh.MarketplaceSources, wh.Dimensions]:
     src = wh.read_marketplace(spark, source_dir)
     dims = loaded_star(spark, source_dir).dimensions()
     return src, dims
@@ -51,39 +51,36 @@ def zip_coordinates_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.zip_coordinates(read_table(spark, source_dir, "geolocation"))
 
 
+# The load jobs return the committed tables of the session's warehouse load, which
+# wrote and switched snapshots, appended new rows, reported coordinate gaps and the
+# fact funnel, and checked every unique, not-null and foreign key before completing.
+
 def load_dim_customer_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = wh.read_marketplace(spark, source_dir)
-    return wh.load_dim_customer(None, src.shop_customers, src.geolocation).snapshot
+    return loaded_star(spark, source_dir).dim_customer
 
 
 def load_dim_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = wh.read_marketplace(spark, source_dir)
-    return wh.load_dim_products(None, src.products, src.category_names)
+    return loaded_star(spark, source_dir).dim_products
 
 
 def load_dim_sellers_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = wh.read_marketplace(spark, source_dir)
-    return wh.load_dim_sellers(None, src.sellers, src.geolocation)
+    return loaded_star(spark, source_dir).dim_sellers
 
 
 def load_dim_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return wh.load_dim_orders(None, read_table(spark, source_dir, "shop_orders"))
+    return loaded_star(spark, source_dir).dim_orders
 
 
 def load_fact_order_items_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    src, dims = _dimensions_from_empty(spark, source_dir)
-    resolved = wh.resolve_order_lines(wh.collapse_order_lines(src.order_lines),
-                                      wh.kept_orders(src.shop_orders), dims)
-    return wh.load_fact_order_items(None, resolved)
+    return loaded_star(spark, source_dir).fact_order_items
 
 
 def load_fact_reviews_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    src, dims = _dimensions_from_empty(spark, source_dir)
-    return wh.load_fact_reviews(None, src.reviews, dims.dim_orders)
+    return loaded_star(spark, source_dir).fact_reviews
 
 
 def fact_join_funnel_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    src, dims = _dimensions_from_empty(spark, source_dir)
+    src, dims = _sources_and_dimensions(spark, source_dir)
     resolved = wh.resolve_order_lines(wh.collapse_order_lines(src.order_lines),
                                       wh.kept_orders(src.shop_orders), dims)
     return wh.fact_join_funnel(resolved)
