@@ -126,14 +126,20 @@ def log_finite(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
 
 
 def iqr_fences(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> DataFrame:
-    """One row with ``<col>_lo`` and ``<col>_hi`` fences from exact quartiles."""
-    parts = None
+    """One row with ``<col>_lo`` and ``<col>_hi`` fences from exact quartiles.
+
+    All columns go through one grouped quantile pass over their long form.
+    """
+    long = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).unpivot(
+        [], list(cols), "_column", "_value")
+    q = exact_quantiles(long, "_value", [0.25, 0.75], ["_column"], ["q1", "q3"])
+    fences = []
+    iqr = F.col("q3") - F.col("q1")
     for c in cols:
-        q = exact_quantiles(df, c, [0.25, 0.75], names=["q1", "q3"])
-        f = q.select((F.col("q1") - k * (F.col("q3") - F.col("q1"))).alias(f"{c}_lo"),
-                     (F.col("q3") + k * (F.col("q3") - F.col("q1"))).alias(f"{c}_hi"))
-        parts = f if parts is None else parts.crossJoin(f)
-    return parts
+        mine = F.col("_column") == c
+        fences.append(F.max(F.when(mine, F.col("q1") - k * iqr)).alias(f"{c}_lo"))
+        fences.append(F.max(F.when(mine, F.col("q3") + k * iqr)).alias(f"{c}_hi"))
+    return q.agg(*fences)
 
 
 def flag_iqr_outliers(df: DataFrame, cols: Sequence[str], flags: Sequence[str], k: float = 1.5,
