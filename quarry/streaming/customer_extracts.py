@@ -62,13 +62,14 @@ class CustomerExtractLoader:
         pending = staged if through is None else staged.where(F.col("extract_date") > F.lit(through))
         dates = sorted(r["extract_date"] for r in pending.select("extract_date").distinct().collect())
         ready = dates if final else dates[:-1]
-        for d in ready:
-            rows = staged.where(F.col("extract_date") == F.lit(d))
-            result = wh.load_dim_customer(dim, rows, self.geolocation, through=through)
-            self.store.replace("dim_customer", result.snapshot)
-            self.store.append("applied_extracts", self.spark.createDataFrame([(d,)], LOG_SCHEMA))
-            dim = self.store.read("dim_customer", STAR_SCHEMAS["dim_customer"])
-            through = d
+        if not ready:
+            return
+        # Applying several complete extracts in one closed-form pass equals applying them
+        # one after another in date order, and rewrites the dimension once.
+        rows = staged.where(F.col("extract_date").isin(ready))
+        result = wh.load_dim_customer(dim, rows, self.geolocation, through=through)
+        self.store.replace("dim_customer", result.snapshot)
+        self.store.append("applied_extracts", self.spark.createDataFrame([(d,) for d in ready], LOG_SCHEMA))
 
     def rejected(self) -> DataFrame:
         """Rows of extracts that arrived after that or a later extract had been applied."""
