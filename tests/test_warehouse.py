@@ -145,3 +145,35 @@ def test_fact_partitions_round_trip_and_prune(spark, data_dir, scratch):
     one = spark.read.parquet(f"{scratch}/layout/fact_order_items").where(F.col("month") == months[0]["month"])
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(month" in plan
+
+
+def test_scd1_overwrites_attributes_and_keeps_first_keys(spark):
+    rows1 = [("c1", "u", "01000", "a", "X", D(2017, 1, 2)), ("c2", "u", "02000", "b", "Y", D(2017, 1, 2))]
+    rows2 = [("c2", "u", "02999", "b2", "Y", D(2018, 1, 2)), ("c3", "u", "03000", "c", "Z", D(2018, 1, 2))]
+    first = wh.customer_scd1_latest(None, _customers(spark, rows1))
+    second = wh.customer_scd1_latest(first, _customers(spark, rows2))
+    got = {r["customer_id"]: r for r in second.collect()}
+    keys1 = {r["customer_id"]: r["customer_key"] for r in first.collect()}
+    assert got["c2"]["customer_key"] == keys1["c2"] and got["c2"]["customer_city"] == "b2"
+    assert got["c2"]["last_extract_date"] == D(2018, 1, 2)
+    assert got["c1"]["customer_city"] == "a" and got["c3"]["customer_key"] > max(keys1.values())
+    again = wh.customer_scd1_latest(second, _customers(spark, rows2))
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, second.collect()))
+
+
+def test_product_load_adds_only_new_products_with_new_keys(spark):
+    cols = ("product_id string, product_category_name string, product_name_lenght int, "
+            "product_description_lenght int, product_photos_qty int, product_weight_g double, "
+            "product_length_cm double, product_height_cm double, product_width_cm double")
+    p1 = [("p2", "cat_a", 10, 20, 1, 100.0, 1.0, 2.0, 3.0), ("p1", None, None, None, None, None, None, None, None)]
+    p2 = p1 + [("p0", "cat_b", 5, 5, 1, 1.005, 1.0, 1.0, 1.0), p1[0]]
+    names = spark.createDataFrame([("cat_a", "a_english"), ("cat_b", None)],
+                                  "product_category_name string, product_category_name_english string")
+    first = wh.load_dim_products(None, spark.createDataFrame(p1, cols), names)
+    added = wh.load_dim_products(first, spark.createDataFrame(p2, cols), names)
+    assert [(r["product_id"], r["product_key"]) for r in added.collect()] == [("p0", 3)]
+    dim = {r["product_id"]: r for r in first.unionByName(added).collect()}
+    assert (dim["p1"]["product_key"], dim["p2"]["product_key"]) == (1, 2)
+    assert dim["p2"]["product_category_name_english"] == "a_english"
+    assert dim["p1"]["product_category_name_english"] is None and dim["p1"]["product_photos_qty"] is None
+    assert str(dim["p0"]["product_weight_g"]) == "1.01"
