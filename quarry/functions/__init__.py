@@ -1,0 +1 @@
+"""Column-level helpers: calendar attributes, date keys and Student t probabilities."""

@@ -1,0 +1,2 @@
+"""Reusable DataFrame operators: keys, cleaning, imputation, profiling, reshaping, joins,
+slowly changing dimensions, checks, statistics and classification."""

@@ -1,0 +1 @@
+"""Jobs built from the operators: warehouse loads, star queries and the analysis studies."""
