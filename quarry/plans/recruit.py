@@ -29,25 +29,24 @@ def subscale_scores(answers: DataFrame) -> DataFrame:
     """Sum of scores per subscale from '(subscale, score)' cells; no shuffle beyond dedup.
 
     Each cell, with all spaces removed, must read '(' digits ',' digits ')'; other cells
-    and unknown subscales are ignored, and a subscale without items scores 0.
+    and unknown subscales are ignored, and a subscale without items scores 0. Every cell
+    is parsed once in one projection; the five sums read the parsed columns.
     """
     rows = distinct_answers(answers.select("id", *ITEMS))
     pattern = r"^\((\d+),(\d+)\)$"
     parsed = []
-    for c in ITEMS:
-        text = F.regexp_replace(F.col(c), " ", "")
-        ok = text.rlike(pattern)
-        parsed.append(F.when(ok, F.struct(
-            F.regexp_extract(text, pattern, 1).cast("long").alias("s"),
-            F.regexp_extract(text, pattern, 2).cast("long").alias("v"))))
-    items = F.filter(F.array(*parsed), lambda x: x.isNotNull())
+    for i, c in enumerate(ITEMS):
+        text = F.replace(F.col(c), F.lit(" "), F.lit(""))
+        # regexp_extract gives '' when the cell does not match, so no separate test is needed.
+        parsed.append(F.nullif(F.regexp_extract(text, pattern, 1), F.lit("")).cast("long").alias(f"_s{i}"))
+        parsed.append(F.nullif(F.regexp_extract(text, pattern, 2), F.lit("")).cast("long").alias(f"_v{i}"))
+    cells = rows.select("id", *parsed)
 
     def total(k: int):
-        of_scale = F.filter(items, lambda x: x["s"] == F.lit(k))
-        return F.aggregate(of_scale, F.lit(0).cast("long"), lambda acc, x: acc + x["v"]).cast("int")
+        terms = [F.when(F.col(f"_s{i}") == k, F.col(f"_v{i}")).otherwise(F.lit(0)) for i in range(len(ITEMS))]
+        return sum(terms[1:], terms[0]).cast("int")
 
-    scores = {name: total(k) for k, name in SUBSCALES.items()}
-    return rows.select("id", *[expr.alias(name) for name, expr in scores.items()])
+    return cells.select("id", *[total(k).alias(name) for k, name in SUBSCALES.items()])
 
 
 def parse_scored_items(answers: DataFrame, id_col: str = "id", items=ITEMS) -> DataFrame:
