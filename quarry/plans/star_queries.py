@@ -62,8 +62,11 @@ def top_cities_recent(star: Star, as_of: str | dt.date = "2019-12-31", days: int
                       k: int = 10) -> DataFrame:
     """The k cities with the highest revenue on days later than as_of minus days."""
     dates = F.broadcast(star.dim_date.select("date_key", "full_date"))
-    lines = (star.fact_order_items.select("order_key", "customer_key", "date_key",
-                                          payment_value().alias("pv"))
+    # The same bound as a literal on the fact's date key reaches the Parquet scan, where
+    # row-group statistics of date-sorted files skip older data.
+    first_key = (dt.date.fromisoformat(str(as_of)) - dt.timedelta(days=days)).strftime("%Y%m%d")
+    lines = (star.fact_order_items.where(F.col("date_key") > F.lit(first_key))
+             .select("order_key", "customer_key", "date_key", payment_value().alias("pv"))
              .join(dates, "date_key", "inner").where(in_last_days("full_date", days, as_of))
              .join(_current_customers(star), "customer_key", "inner"))
     per_city = lines.groupBy("customer_city").agg(
@@ -79,7 +82,10 @@ def category_by_quarter(star: Star, year: int = 2018) -> DataFrame:
     dates = F.broadcast(star.dim_date.where(F.col("fiscal_year") == year)
                         .select("date_key", "fiscal_year", "quarter"))
     products = star.dim_products.select("product_key", "product_category_name_english")
-    lines = (star.fact_order_items.select("product_key", "date_key", "price")
+    # The calendar's fiscal year is the calendar year, so the year also bounds the date key
+    # literally, which the Parquet scan can use.
+    lines = (star.fact_order_items.where(F.col("date_key").between(f"{year}0101", f"{year}1231"))
+             .select("product_key", "date_key", "price")
              .join(dates, "date_key", "inner").join(products, "product_key", "inner"))
     out = lines.groupBy("fiscal_year", "quarter", "product_category_name_english").agg(
         F.count(F.lit(1)).alias("items_sold"), F.sum("price").alias("revenue"))

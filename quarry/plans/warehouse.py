@@ -372,7 +372,9 @@ def run_load_step(step: str, store: TableStore, src: MarketplaceSources,
         resolved = resolve_order_lines(collapse_order_lines(src.order_lines),
                                        kept_orders(src.shop_orders), dims)
         store.replace("report_fact_join_funnel", fact_join_funnel(resolved).coalesce(1))
-        store.append("fact_order_items", load_fact_order_items(current("fact_order_items"), resolved))
+        # Rows sorted by date within files keep row-group date ranges narrow for pruning.
+        added = load_fact_order_items(current("fact_order_items"), resolved)
+        store.append("fact_order_items", added.sortWithinPartitions("date_key", "product_key"))
     elif step == "fact_reviews":
         store.append("fact_reviews", load_fact_reviews(current("fact_reviews"), src.reviews,
                                                        current("dim_orders")))
