@@ -5,8 +5,8 @@ from __future__ import annotations
 import re
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql.types import (DateType, DecimalType, IntegerType, LongType, StringType,
-                               StructField, StructType, TimestampNTZType)
+from pyspark.sql.types import (BooleanType, DateType, DecimalType, DoubleType, IntegerType, LongType,
+                               StringType, StructField, StructType, TimestampNTZType)
 
 from quarry.sources.store import TableStore
 
@@ -106,7 +106,7 @@ def create_star_tables(store: TableStore) -> None:
 
 
 _SIMPLE_TYPES = {"string": StringType(), "int": IntegerType(), "bigint": LongType(), "date": DateType(),
-                 "timestamp_ntz": TimestampNTZType()}
+                 "timestamp_ntz": TimestampNTZType(), "boolean": BooleanType(), "double": DoubleType()}
 
 
 def columns_schema(spec: str) -> StructType:

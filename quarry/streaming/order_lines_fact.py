@@ -1,12 +1,13 @@
 """Order-item fact fed by a stream of order lines, with upserts of restated lines.
 
 The smallest line per (order, item) lives in Structured Streaming state. Each micro-batch
-appends only the lines it touched to an append-only line log, and numbers keys seen
-for the first time into an append-only key map, so a batch writes work proportional
-to its own size. The fact is the latest logged line per key, resolved against fixed
-dimensions exactly as the batch load resolves it, with the key given on first
+resolves only the lines it touched against the fixed dimensions, exactly as the batch
+load resolves lines, and merges them into the fact by appending one record per touched
+key (marked resolved or not) to an append-only fact log; keys seen for the first time
+are numbered into an append-only key map. A batch's work is proportional to its size.
+The fact is the latest record per key that resolved, with the key given on first
 appearance. Replayed batches are skipped; a batch replayed after a partial write only
-repeats rows, and a key keeps its smallest assigned number.
+repeats records, and a key keeps its smallest assigned number.
 """
 
 from __future__ import annotations
@@ -21,12 +22,15 @@ from quarry.session import work_path
 from quarry.sources.star_schema import STAR_SCHEMAS, columns_schema
 from quarry.sources.store import TableStore
 from quarry.streaming.batches import BatchLog, file_stream
-from quarry.streaming.line_state import LINE_KEYS, latest_lines, smallest_line_state, unpack_lines
+from quarry.streaming.line_state import LINE_KEYS, smallest_line_state, unpack_lines
 
-LOG_SCHEMA = columns_schema(
-    "order_id string, order_item_id int, product_id string, seller_id string, "
-    "shipping_limit_date timestamp_ntz, price decimal(10,2), freight_value decimal(10,2), batch_id bigint")
+# Fact rows without their surrogate key, plus the batch and whether the line resolved.
+FACT_LOG_SCHEMA = columns_schema(
+    "order_key bigint, order_item_id int, customer_key bigint, product_key bigint, seller_key bigint, "
+    "date_key string, price decimal(10,2), freight_value decimal(10,2), order_id string, product_id string, "
+    "seller_id string, customer_id string, batch_id bigint, resolved boolean")
 KEY_MAP_SCHEMA = columns_schema("order_id string, order_item_id int, order_item_key bigint, batch_id bigint")
+FACT_COLUMNS = [f.name for f in STAR_SCHEMAS["fact_order_items"].fields]
 
 
 class OrderLineFactLoader:
@@ -36,14 +40,19 @@ class OrderLineFactLoader:
         self.dims = dims
         self.orders_kept = orders_kept
         self.batches = BatchLog(self.store, "order_lines")
-        self.store.create("line_log", LOG_SCHEMA)
+        self.store.create("fact_log", FACT_LOG_SCHEMA)
         self.store.create("key_map", KEY_MAP_SCHEMA)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge one micro-batch: resolve the touched lines and append their fact records."""
         if self.batches.done(batch_id):
             return
         touched = unpack_lines(batch).checkpoint(eager=True)
-        self.store.append("line_log", touched.drop("is_new").withColumn("batch_id", F.lit(batch_id).cast("long")))
+        resolved = wh.resolve_order_lines(touched.drop("is_new"), self.orders_kept, self.dims)
+        records = resolved.select(*[F.col(c) for c in FACT_LOG_SCHEMA.fieldNames()[:-2]],
+                                  F.lit(batch_id).cast("long").alias("batch_id"),
+                                  F.col("_ok_dates").alias("resolved"))
+        self.store.append("fact_log", _cast_to(records, FACT_LOG_SCHEMA))
         fresh = touched.where("is_new").select(*LINE_KEYS)
         high = self.store.read("key_map", KEY_MAP_SCHEMA).agg(F.max("order_item_key")).first()[0] or 0
         keyed = assign_sequence(fresh, None, int(high), "order_item_key")
@@ -52,14 +61,22 @@ class OrderLineFactLoader:
         self.batches.mark(batch_id)
 
     def fact(self) -> DataFrame:
-        lines = latest_lines(self.store.read("line_log", LOG_SCHEMA))
+        """The fact: the latest record per key that resolved, with its first-given key."""
+        log = self.store.read("fact_log", FACT_LOG_SCHEMA)
+        others = [c for c in FACT_LOG_SCHEMA.fieldNames() if c not in (*LINE_KEYS, "batch_id")]
+        latest = log.groupBy(*LINE_KEYS).agg(
+            F.max(F.struct("batch_id", *others)).alias("_last")).select(
+            *LINE_KEYS, *[F.col(f"_last.{c}").alias(c) for c in others])
         keys = self.store.read("key_map", KEY_MAP_SCHEMA).groupBy(*LINE_KEYS).agg(
             F.min("order_item_key").alias("order_item_key"))
-        resolved = wh.resolve_order_lines(lines, self.orders_kept, self.dims)
-        kept = resolved.where(F.col("_ok_dates")).join(keys, LINE_KEYS, "inner")
+        kept = latest.where("resolved").join(keys, LINE_KEYS, "inner")
         return wh.conform(kept, "fact_order_items")
 
 
+def _cast_to(df: DataFrame, schema) -> DataFrame:
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def run_order_line_stream(spark: SparkSession, input_path: str, root: str, dims: wh.Dimensions,
                           orders_kept: DataFrame, files_per_batch: int = 1) -> OrderLineFactLoader:
     """Consume every available file under ``input_path``; restarting with the same ``root``
