@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quarry.sources.star_schema import FOREIGN_KEYS, UNIQUE_KEYS, not_null_columns
 
 
-def unique_violations(df: DataFrame, keys: Sequence[str]) -> Column:
+def unique_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows whose key occurs more than once (nulls equal), as a DataFrame with one value."""
     grouped = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     return grouped.agg(F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0))
@@ -106,3 +106,63 @@ def rule_predicate(rules: Sequence[tuple[str, int, int, bool]]) -> Column:
         good = c.isNull() | (c.between(lo, hi) & (~(c == 0) if no_zero else F.lit(True)))
         ok = ok & good
     return ok
+
+
+def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]):
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def added_unique_violations(previous: DataFrame, added: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows in duplicate key groups that involve an added row (nulls equal).
+
+    Earlier rows are assumed valid, so only groups touched by the added rows can break a
+    key: those groups are the added keys plus the earlier rows sharing them (a semi join
+    that scans the earlier key columns without shuffling them against each other).
+    """
+    new_keys = added.select(*keys).distinct()
+    old = previous.select(*keys)
+    touched = old.join(new_keys, _null_safe_on(old, new_keys, keys), "left_semi")
+    return unique_violations(touched.unionByName(added.select(*keys)), keys)
+
+
+def added_rows_constraint_report(star, previous: dict, added: dict, full: Sequence[str] = ()) -> DataFrame:
+    """Constraint report for one load: added rows of append-only tables, whole ``full`` tables.
+
+    ``previous`` and ``added`` map table names to DataFrames of the rows before the load
+    and the rows it appended. Foreign keys of added child rows are checked against the
+    whole parent tables.
+    """
+    parts = []
+    for table, keysets in UNIQUE_KEYS.items():
+        whole = table in full
+        if not whole and table not in added:
+            continue
+        for keys in keysets:
+            report = (unique_violations(star.table(table), keys) if whole
+                      else added_unique_violations(previous[table], added[table], keys))
+            parts.append(report.select(
+                F.lit(table).alias("table_name"), F.lit("unique").alias("check_name"),
+                F.lit(",".join(keys)).alias("columns"), "violations"))
+        rows = star.table(table) if whole else added[table]
+        parts.append(not_null_violations(rows, not_null_columns(table)).select(
+            F.lit(table).alias("table_name"), F.lit("not_null").alias("check_name"), "columns",
+            F.col("violations").cast("long").alias("violations")))
+    for child, col, parent, pcol in FOREIGN_KEYS:
+        if child not in added and child not in full:
+            continue
+        rows = star.table(child) if child in full else added[child]
+        orphans = orphan_keys(rows.select(col), star.table(parent), col, pcol)
+        parts.append(orphans.agg(F.count(F.lit(1)).alias("violations")).select(
+            F.lit(child).alias("table_name"), F.lit("foreign_key").alias("check_name"),
+            F.lit(col).alias("columns"), F.col("violations").cast("long")))
+    if not parts:
+        return star.dim_date.sparkSession.createDataFrame(
+            [], "table_name string, check_name string, columns string, violations bigint")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -9,6 +9,7 @@ surrogate key. ``warehouse_full_load`` runs them in dependency order against a
 
 from __future__ import annotations
 
+import json
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass, field
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from quarry.functions.dates import brazil_holidays, calendar_attributes, date_key, date_spine, flag_holidays
 from quarry.operators.keys import (assign_sequence, guarded_broadcast, max_key, new_rows,
                                    smallest_per_key)
-from quarry.operators.quality import enrichment_coverage, star_constraint_report
+from quarry.operators.quality import added_rows_constraint_report, enrichment_coverage
 from quarry.operators.scd import classify_changes, latest_per_key, scd1_merge, scd2_versions
 from quarry.sources.star_schema import NATURAL_KEYS, STAR_SCHEMAS, STAR_TABLES, create_star_tables
 from quarry.sources.store import TableStore
@@ -318,6 +319,15 @@ class LoadProgress:
     def complete(self) -> None:
         self.store.fs.touch(f"{self.base}/{self.run}/_COMPLETE")
 
+    def starting_folders(self, tables: list[str]) -> dict[str, list[str]]:
+        """Committed folders of each table when this run began (kept across a restart)."""
+        path = f"{self.base}/{self.run}/starting_folders.json"
+        if self.store.fs.exists(path):
+            return json.loads(self.store.fs.read_text(path))
+        folders = {t: self.store.live_folders(t) for t in tables}
+        self.store.fs.touch(path, json.dumps(folders))
+        return folders
+
 
 @dataclass
 class Star:
@@ -400,6 +410,7 @@ def warehouse_full_load(spark: SparkSession, sources: MarketplaceSources, root:
     store = TableStore(spark, root)
     create_star_tables(store)
     progress = LoadProgress(store)
+    before = progress.starting_folders(STAR_TABLES)
     calendar = calendar if calendar is not None else build_calendar(spark)
     todo = LOAD_STEPS if steps is None else [s for s in LOAD_STEPS if s in steps]
     for stage in LOAD_STAGES:
@@ -418,7 +429,7 @@ def warehouse_full_load(spark: SparkSession, sources: MarketplaceSources, root:
         {"customers": star.dim_customer, "sellers": star.dim_sellers}, "geolocation_lat")
     store.replace("report_coordinate_gaps", coverage.coalesce(1))
     if validate:
-        report = star_constraint_report(star)
+        report = load_constraint_report(spark, store, star, before)
         store.replace("report_constraints", report.coalesce(1))
         bad = store.read("report_constraints").where(F.col("violations") > 0).limit(20).collect()
         if bad:
@@ -427,6 +438,31 @@ def warehouse_full_load(spark: SparkSession, sources: MarketplaceSources, root:
     return star_row_counts(star)
 
 
+def load_constraint_report(spark: SparkSession, store: TableStore, star: Star,
+                           before: dict[str, list[str]]) -> DataFrame:
+    """Constraints checked for what this load changed.
+
+    Append-only tables are checked on the rows the load appended (against the rows they
+    already had); a table whose snapshot was replaced is checked whole. So a daily load
+    costs in proportion to its new rows, not to the whole history.
+    """
+    previous, added, full = {}, {}, []
+    for name in STAR_TABLES:
+        now = store.live_folders(name)
+        old = before.get(name, [])
+        if any(f.endswith("-full") for f in now if f not in old) or not set(old) <= set(now):
+            full.append(name)
+            continue
+        new = [f for f in now if f not in old]
+        if not new:
+            continue
+        schema = STAR_SCHEMAS[name]
+        added[name] = spark.read.schema(schema).parquet(*new)
+        previous[name] = (spark.read.schema(schema).parquet(*old) if old
+                          else spark.createDataFrame([], schema))
+    return added_rows_constraint_report(star, previous, added, full)
+
+
 def star_row_counts(star: Star, natural_keys: bool = False) -> DataFrame:
     """Row count (and optionally distinct natural keys) per star table."""
     parts = []

@@ -177,3 +177,14 @@ def test_product_load_adds_only_new_products_with_new_keys(spark):
     assert dim["p2"]["product_category_name_english"] == "a_english"
     assert dim["p1"]["product_category_name_english"] is None and dim["p1"]["product_photos_qty"] is None
     assert str(dim["p0"]["product_weight_g"]) == "1.01"
+
+
+def test_added_rows_validation_finds_duplicates_and_orphans(spark):
+    from quarry.operators.quality import added_unique_violations, orphan_keys
+    previous = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    added = spark.createDataFrame([(3, "c"), (1, "again"), (4, "d"), (4, "d2")], "k int, v string")
+    assert added_unique_violations(previous, added, ["k"]).first()["violations"] == 4
+    clean = spark.createDataFrame([(5, "e")], "k int, v string")
+    assert added_unique_violations(previous, clean, ["k"]).first()["violations"] == 0
+    parents = spark.createDataFrame([(1,), (3,)], "k int")
+    assert orphan_keys(added.select("k"), parents, "k", "k").count() == 2
