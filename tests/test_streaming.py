@@ -83,3 +83,17 @@ def test_daily_revenue_stream_equals_batch_totals(spark, data_dir, scratch):
     lines = wh.collapse_order_lines(spark.read.parquet(f"{data_dir}/sf0.001/order_lines.parquet"))
     expected = daily_totals(lines, orders).collect()
     assert sorted(map(tuple, loader.result().collect())) == sorted(map(tuple, expected))
+
+
+def test_replayed_batches_are_applied_once(spark, data_dir, scratch):
+    from quarry.streaming.daily_revenue import DailyRevenueLoader, purchase_dates
+    from quarry.streaming.line_state import smallest_line_state
+    orders = wh.kept_orders(spark.read.parquet(f"{data_dir}/sf0.001/shop_orders.parquet"))
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/order_lines.parquet")
+    emitted = smallest_line_state(lines.join(purchase_dates(orders), "order_id", "inner"), ["purchase_date"])
+    loader = DailyRevenueLoader(spark, f"{scratch}/daily")
+    loader.process_batch(emitted, 0)
+    first = sorted(map(tuple, loader.result().collect()))
+    loader.process_batch(emitted, 0)
+    assert sorted(map(tuple, loader.result().collect())) == first
+    assert loader.store.delta_count("line_log") == 1
