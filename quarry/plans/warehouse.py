@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import json
 from concurrent.futures import ThreadPoolExecutor, as_completed
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,7 +120,6 @@ def customer_change_detection(shop_customers: DataFrame) -> DataFrame:
 class CustomerLoad:
     snapshot: DataFrame
     added: DataFrame
-    skipped_extracts: list = field(default_factory=list)
 
 
 def load_dim_customer(existing: DataFrame | None, shop_customers: DataFrame,
@@ -132,10 +132,7 @@ def load_dim_customer(existing: DataFrame | None, shop_customers: DataFrame,
     collapsed = collapse_customer_extracts(shop_customers)
     if through is None:
         through = applied_through(existing)
-    skipped = []
     if through is not None:
-        skipped = [r["extract_date"] for r in collapsed.where(F.col("extract_date") <= F.lit(through))
-                   .select("extract_date").distinct().collect()]
         collapsed = collapsed.where(F.col("extract_date") > F.lit(through))
     kept, opened = scd2_versions(
         existing, collapsed, "customer_id", "extract_date", CUSTOMER_TRACKED,
@@ -147,7 +144,7 @@ def load_dim_customer(existing: DataFrame | None, shop_customers: DataFrame,
     keyed = assign_sequence(enriched, ["start_date", "customer_id"], start, "customer_key")
     added = conform(keyed, "dim_customer")
     snapshot = added if kept is None else conform(kept, "dim_customer").unionByName(added)
-    return CustomerLoad(snapshot=snapshot, added=added, skipped_extracts=skipped)
+    return CustomerLoad(snapshot=snapshot, added=added)
 
 
 def customer_scd1_latest(existing: DataFrame | None, shop_customers: DataFrame) -> DataFrame:
@@ -381,10 +378,16 @@ def run_load_step(step: str, store: TableStore, src: MarketplaceSources,
         dims = read_star(store).dimensions()
         resolved = resolve_order_lines(collapse_order_lines(src.order_lines),
                                        kept_orders(src.shop_orders), dims)
-        store.replace("report_fact_join_funnel", fact_join_funnel(resolved).coalesce(1))
-        # Rows sorted by date within files keep row-group date ranges narrow for pruning.
-        added = load_fact_order_items(current("fact_order_items"), resolved)
-        store.append("fact_order_items", added.sortWithinPartitions("date_key", "product_key"))
+        # The funnel and the load both read the resolved lines; keep them rather than
+        # running the lookups twice (lost blocks are recomputed from the same plan).
+        resolved = resolved.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            store.replace("report_fact_join_funnel", fact_join_funnel(resolved).coalesce(1))
+            # Rows sorted by date within files keep row-group date ranges narrow for pruning.
+            added = load_fact_order_items(current("fact_order_items"), resolved)
+            store.append("fact_order_items", added.sortWithinPartitions("date_key", "product_key"))
+        finally:
+            resolved.unpersist()
     elif step == "fact_reviews":
         store.append("fact_reviews", load_fact_reviews(current("fact_reviews"), src.reviews,
                                                        current("dim_orders")))
