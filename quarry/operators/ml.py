@@ -70,7 +70,7 @@ def minmax_apply(df: DataFrame, ranges: DataFrame, cols: Sequence[str]) -> DataF
 
 
 def logistic_fit(train: DataFrame, features: Sequence[str], label: str, C: float = 1.0,
-                 tol: float = 1e-10, max_iter: int = 1000) -> tuple[float, list[float]]:
+                 tol: float = 1e-8, max_iter: int = 1000) -> tuple[float, list[float]]:
     """L2-penalised logistic regression minimising Σ log-loss + ½‖w‖²/C (intercept free).
 
     MLlib averages the loss over the n training rows, so its regParam is 1/(C·n).
