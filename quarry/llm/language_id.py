@@ -83,11 +83,16 @@ def fit_ftrl(rows: list[tuple[np.ndarray, np.ndarray]], classes: np.ndarray, n_c
 
 
 def fit_temperature(scores: np.ndarray, classes: np.ndarray) -> float:
-    """The divisor of the scores under which held-back labels are most likely."""
+    """The divisor of the scores under which held-back labels are most likely.
+
+    One more label counts as wrong, so that a model without a miss is not made certain.
+    """
     if not len(classes):
         return 1.0
     grid = np.exp(np.linspace(-4, 3, 141))
-    loss = [-np.log(_softmax(scores / t)[np.arange(len(classes)), classes] + 1e-300).sum() for t in grid]
+    target = np.full(scores.shape, 1 / (len(classes) + 1) / scores.shape[1])
+    target[np.arange(len(classes)), classes] += len(classes) / (len(classes) + 1)
+    loss = [-(target * np.log(_softmax(scores / t) + 1e-300)).sum() for t in grid]
     return float(grid[int(np.argmin(loss))])
 
 
