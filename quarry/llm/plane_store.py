@@ -10,7 +10,9 @@ the blocks that hold a wanted document.
 
 from __future__ import annotations
 
+import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -20,6 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window, functions as F
 from tokenizers import Tokenizer
 
+from quarry.llm.byte_bpe import WHITE_SPACE
 from quarry.session import work_path
 
 BLOCK_IDS = 1 << 16
@@ -27,7 +30,14 @@ BLOCK_IDS = 1 << 16
 SECTION_IDS = 1 << 20
 ID_BYTES = 4
 #: Words whose ids a worker remembers; beyond that it starts afresh.
-CACHE_WORDS = 300_000
+CACHE_WORDS = 1_000_000
+_MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
+#: Byte-level vocabularies spell printable bytes as themselves and the others from code point 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_ALPHABET = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_PAIRS = ["  ", " \n", "\n ", "\n\n"]
+#: White space other than the blank and the line end, the separators that Python adds included.
+_ODD_SPACE = [chr(c) for c in (*range(9, 14), *range(28, 32), *WHITE_SPACE) if c not in (10, 32)]
 SECTION = "part int, first_row long, n_rows int, n_ids long, doc_ids array<long>, lengths array<long>, plane_ends array<int>, planes binary"
 
 
@@ -60,39 +70,59 @@ def unpack(ends: np.ndarray, planes: bytes, n_ids: int, first: int = 0, last: in
     return np.concatenate(blocks)[first - start:last - start]
 
 
-@cache
-def _tokenizer(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
-
-
 class WordEncoder:
-    """Encodes texts word by word, which a byte-level tokeniser allows at single blanks.
+    """Encodes texts word by word, which a byte-level tokeniser allows at single blanks and line ends.
 
-    A blank between two characters that are no white space always starts a piece, so the
-    text falls apart there and repeated words are encoded once.
+    A blank or line end between two characters that are no white space always starts a
+    piece, so the text falls apart there and repeated words are encoded once.
     """
 
     def __init__(self, definition: str):
-        self.tokenizer, self.known = _tokenizer(definition), {}
-
-    def encode(self, text: str) -> np.ndarray:
-        words = text.split(" ")
-        # Where white space meets a blank, pieces may reach over it: the text is encoded whole.
-        if "" in words or any(w[0].isspace() or w[-1].isspace() for w in words):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = True
+        self.known: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {}
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def encode(self, text: str) -> bytes:
+        """The ids as little-endian unsigned 32-bit numbers."""
+        # Where white space meets white space, pieces may reach over it: the text is encoded whole.
+        if text[:1].isspace() or text[-1:].isspace() or any(pair in text for pair in _PAIRS) or any(c in text for c in _ODD_SPACE):
+            return self._whole(text)
+        first, *words = text.replace("\n", " \n").split(" ")
         known = self.known
-        new = [w for w in dict.fromkeys(words[1:]) if w not in known]
-        if len(known) + len(new) > CACHE_WORDS:
-            known.clear()
-            new = list(dict.fromkeys(words[1:]))
-        for word, got in zip(new, self.tokenizer.encode_batch_fast([" " + w for w in new], add_special_tokens=False)):
-            known[word] = got.ids
-        ids = self.tokenizer.encode(words[0], add_special_tokens=False).ids
-        for word in words[1:]:
-            ids += known[word]
-        return np.array(ids, np.uint32)
+        try:
+            return self._whole(first) + b"".join(map(known.__getitem__, words))
+        except KeyError:
+            new = {w for w in words if w not in known}
+            if len(known) + len(new) > CACHE_WORDS:
+                known.clear()
+                self.marks.clear()
+                new = set(words)
+            for word in new:
+                known[word] = self._word(word)
+            return self._whole(first) + b"".join(map(known.__getitem__, words))
+
+    def _word(self, word: str) -> bytes:
+        """The ids of a word and the white space before it.
+
+        Letters and the marks behind them are two pieces. Letters go to the tokeniser's merges
+        at once, spelt in its alphabet, which costs a fourth of a call for a whole text.
+        """
+        letters = word.rstrip(_MARKS)
+        if not letters.isalpha():
+            return self._whole(word if word[0] == "\n" else " " + word)
+        ids = self.known.get(letters)
+        if ids is None:
+            spelt = (" " + letters).encode().decode("latin-1").translate(_ALPHABET)
+            ids = self.known[letters] = array("I", [token.id for token in self.tokenizer.model.tokenize(spelt)]).tobytes()
+        marks = word[len(letters):]
+        if marks and marks not in self.marks:
+            self.marks[marks] = self._whole(marks)
+        return ids + self.marks.get(marks, b"")
 
 
 @cache
@@ -111,10 +141,11 @@ def write_ids(docs: DataFrame, definition: str, path: str, end_id: int = 0, id_c
 
     def sections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, first = _encoder(shared.value), None, 0
+        end = end_id.to_bytes(ID_BYTES, "little")
         ids, lengths, texts = [], [], []
 
         def section() -> pa.RecordBatch:
-            flat = np.concatenate(texts)
+            flat = np.frombuffer(b"".join(texts), "<u4")
             ends, planes = pack(flat)
             row = [part, first, len(ids), len(flat), ids, lengths, ends, planes]
             types = [pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary()]
@@ -125,9 +156,9 @@ def write_ids(docs: DataFrame, definition: str, path: str, end_id: int = 0, id_c
         for batch in batches:
             for part_value, doc_id, text in zip(*batch.columns):
                 part = part_value.as_py()
-                texts.append(np.append(encoder.encode(text.as_py() or ""), np.uint32(end_id)))
+                texts.append(encoder.encode(text.as_py() or "") + end)
                 ids.append(doc_id.as_py())
-                lengths.append(len(texts[-1]))
+                lengths.append(len(texts[-1]) // ID_BYTES)
                 size += lengths[-1]
                 if size >= SECTION_IDS:
                     yield section()

@@ -30,12 +30,12 @@ def test_planes_return_any_slice(monkeypatch):
 def test_words_encode_as_the_whole_text_does(definition, monkeypatch):
     library, rng = Tokenizer.from_str(definition), random.Random(2)
     library.encode_special_tokens = True
-    bits = [" ", " ", " ", "  ", "\n", "\t", " ", "it's", "'ll", "é", "日本", "12", "!?", "the", "of.\nAnd", "<|endoftext|>", "\x1c", " "]
+    bits = [" ", " ", " ", "  ", "\n", "\t", " ", "it's", "'ll", "é", "日本", "12", "!?", "the", "the's,", "Über", "żółw--", "of.\nAnd", "<|endoftext|>", "\x1c", " "]
     texts = ["", " ", "a", " a", "a ", "a b"] + ["".join(rng.choice(bits) for _ in range(rng.randrange(1, 30))) for _ in range(1500)]
     monkeypatch.setattr(plane_store, "CACHE_WORDS", 50)
     own = WordEncoder(definition)
     for text in texts:
-        assert own.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def test_files_hold_all_documents_in_order(spark, definition, monkeypatch):
