@@ -11,7 +11,7 @@ from pyspark.sql.functions import arrow_udf
 from quarry.session import work_path
 
 #: Bytes of text that one Arrow batch may carry to a Python worker.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 #: Bytes of one text that are split into words at a time.
 WORD_BLOCK_BYTES = 1 << 20
 SPACE = b" \t\n\r\x0b\x0c"
