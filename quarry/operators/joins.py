@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.keys import guarded_broadcast, new_rows, smallest_per_key
+from quarry.operators.keys import new_rows, smallest_per_key
 
 
 def enrich(df: DataFrame, lookup: DataFrame, left_on: str, right_on: str,
@@ -15,7 +15,7 @@ def enrich(df: DataFrame, lookup: DataFrame, left_on: str, right_on: str,
     """Left join to a lookup reduced to one row per key first, so rows never multiply."""
     one = smallest_per_key(lookup, [right_on], list(order_by))
     one = one.withColumnRenamed(right_on, left_on) if right_on != left_on else one
-    return df.join(guarded_broadcast(one), left_on, "left")
+    return df.join(one, left_on, "left")
 
 
 def covered_by(df: DataFrame, dim: DataFrame, key: str) -> DataFrame:

@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from quarry.session import checkpoint_dir
 
-# Row bound under which a lookup side may be broadcast. A lookup above it falls back
-# to a shuffle join (with AQE free to convert it at run time).
-BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def smallest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
@@ -88,17 +85,6 @@ def assign_sequence(df: DataFrame, order_by: Sequence[Column | str] | None, star
     return keyed.select(name, *df.columns)
 
 
-def count_at_most(df: DataFrame, limit: int) -> int | None:
-    """Row count if it is at most ``limit``, else None; reads at most limit + 1 rows."""
-    n = df.limit(limit + 1).count()
-    return n if n <= limit else None
-
-
-def guarded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint only when the side is proven to hold at most ``limit`` rows."""
-    return F.broadcast(df) if count_at_most(df, limit) is not None else df
-
-
 def rank_within_groups(df: DataFrame, by: Sequence[str], order_by: Sequence[Column | str],
                        name: str = "rank", with_size: bool = False) -> DataFrame:
     """1-based position of each row within its group in ``order_by`` order.

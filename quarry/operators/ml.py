@@ -11,7 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.keys import BROADCAST_ROW_LIMIT, assign_sequence, count_at_most, rank_within_groups
+from quarry.operators.keys import assign_sequence, rank_within_groups
 from quarry.operators.profile import long_values
 
 
@@ -39,17 +39,12 @@ def label_encoding(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def apply_encoding(df: DataFrame, mapping: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Replace each text column by its code, one lookup join per column.
-
-    The mapping's size is checked once; within the bound every lookup is broadcast,
-    otherwise the joins shuffle on the value.
-    """
-    small = count_at_most(mapping, BROADCAST_ROW_LIMIT) is not None
+    """Replace each text column by its code, one lookup join per column."""
     out = df
     for c in cols:
         m = mapping.where(F.col("column_name") == c).select(
             F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_c_{c}"))
-        out = out.join(F.broadcast(m) if small else m, F.col(c) == F.col(f"_v_{c}"), "left")
+        out = out.join(m, F.col(c) == F.col(f"_v_{c}"), "left")
         out = out.withColumn(c, F.col(f"_c_{c}")).drop(f"_v_{c}", f"_c_{c}")
     return out
 

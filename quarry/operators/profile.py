@@ -102,11 +102,14 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def describe_categorical(df: DataFrame, columns: Sequence[str], value_type: str = "string") -> DataFrame:
     """count, unique, top (ties to the smallest value) and freq per column (long form)."""
-    long = long_values(df, columns, value_type).where(F.col("value").isNotNull())
+    long = long_values(df, columns, value_type)
+    # Nulls are counted as a value of their own, so that a column of nulls keeps its row.
     per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    present = F.col("value").isNotNull()
     out = per_value.groupBy("column_name").agg(
-        F.sum("n").cast("long").alias("count"), F.count(F.lit(1)).cast("long").alias("unique"),
-        F.min(F.struct((-F.col("n")).alias("neg"), F.col("value").alias("value"))).alias("_top"))
+        F.coalesce(F.sum(F.when(present, F.col("n"))), F.lit(0)).cast("long").alias("count"),
+        F.count("value").cast("long").alias("unique"),
+        F.min(F.when(present, F.struct((-F.col("n")).alias("neg"), F.col("value").alias("value")))).alias("_top"))
     return out.select("column_name", "count", "unique", F.col("_top.value").alias("top"),
                       (-F.col("_top.neg")).cast("long").alias("freq"))
 
@@ -149,8 +152,11 @@ def histogram(df: DataFrame, value: str, bins: int = 10, by: Sequence[str] = ())
 def _binned(vals: DataFrame, rng: DataFrame, by: list, bins) -> DataFrame:
     rng = rng.withColumn("_bins", bins.cast("int")).withColumn("_w", (F.col("hi") - F.col("lo")) / F.col("_bins"))
     joined = vals.join(rng, by, "inner") if by else vals.crossJoin(F.broadcast(rng))
-    idx = F.when(F.col("_w") == 0, F.lit(0)).otherwise(
-        F.least(F.floor((F.col("_v") - F.col("lo")) / F.col("_w")), F.col("_bins") - 1)).cast("int")
+    near = F.least(F.floor((F.col("_v") - F.col("lo")) / F.when(F.col("_w") != 0, F.col("_w"))), F.col("_bins") - 1)
+    # The division may round past a bound, so the value is compared with the bounds themselves.
+    above = (F.col("_v") >= F.col("lo") + (near + 1) * F.col("_w")) & (near < F.col("_bins") - 1)
+    below = (F.col("_v") < F.col("lo") + near * F.col("_w")) & (near > 0)
+    idx = F.coalesce(near + F.when(above, 1).when(below, -1).otherwise(0), F.lit(0)).cast("int")
     counts = joined.groupBy(*by, idx.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     grid = rng.select(*by, "lo", "hi", "_w", F.explode(F.sequence(F.lit(0), F.col("_bins") - 1)).alias("bin"))
     out = grid.join(counts, [*by, "bin"], "left")

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import clean, impute, profile, stats
+from quarry.session import work_path
+from quarry.sources.store import TableStore
 from quarry.sources.tables import read_table
 
 YEARS = list(range(1990, 2012))
@@ -176,7 +178,10 @@ def trend_job(spark, source_dir):
 
 
 def country_year_matrix_job(spark, source_dir):
-    return country_year_matrix(_imputed(spark, source_dir))[0]
+    """The matrix; countries left out for ambiguous cells are listed in a table of the shared folder."""
+    matrix, duplicates = country_year_matrix(_imputed(spark, source_dir))
+    TableStore(spark, work_path(spark, "indicator_reports")).replace("duplicate_cells", duplicates)
+    return matrix
 
 
 def forest_protected_correlation_job(spark, source_dir):

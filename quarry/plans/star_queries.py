@@ -105,7 +105,7 @@ def satisfaction_summary(star: Star) -> DataFrame:
         "satisfaction", F.when(F.col("review_score") >= 4, "Satisfied").otherwise("Unsatisfied"))
     out = pairs.groupBy("satisfaction").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.avg(payment_value()).cast("double").alias("avg_order_value"),
+        F.avg(payment_value().cast("double")).alias("avg_order_value"),
         F.avg(F.col("review_score").cast("double")).alias("avg_rating"))
     return out.orderBy(F.col("orders").desc(), F.col("satisfaction"))
 
@@ -130,6 +130,37 @@ def drill_across(star: Star) -> DataFrame:
                          F.coalesce(F.col("n_reviews"), F.lit(0)).alias("n_reviews"), "avg_rating")
 
 
+def seller_revenue_share(star: Star) -> DataFrame:
+    """Each seller's lines, revenue and share of all revenue: how far sales hang on a few sellers."""
+    per_key = star.fact_order_items.groupBy("seller_key").agg(F.count(F.lit(1)).alias("items"), F.sum(payment_value()).alias("revenue"))
+    # Lines are summed per seller before the join, so one large seller is one row in it.
+    per_seller = (per_key.join(star.dim_sellers.select("seller_key", "seller_id"), "seller_key")
+                  .select("seller_id", "items", F.col("revenue").cast("decimal(21,2)").alias("revenue")))
+    total = per_key.agg(F.sum("revenue").cast("double").alias("_total"))
+    share = F.col("revenue").cast("double") / F.nullif(F.col("_total"), F.lit(0.0))
+    return per_seller.crossJoin(F.broadcast(total)).select("seller_id", "items", "revenue", share.alias("share"))
+
+
+def delivery_delay_by_state(shop_orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Delivered orders per customer state, their mean days to delivery and the share that came late.
+
+    An order counts once, by the same row that the order dimension keeps. Orders of
+    unknown customers form the row without a state. Late means on a later date than
+    estimated; the share is of orders with a delivery time.
+    """
+    times = ["order_delivered_customer_date", "order_estimated_delivery_date"]
+    order = ["order_status", "order_purchase_timestamp", "customer_id", *times]
+    kept = smallest_per_key(shop_orders.select("order_id", *order), ["order_id"], order)
+    delivered = kept.where(F.lower(F.trim("order_status")) == "delivered")
+    states = dim_customer.where(F.col("is_current") == 1).select("customer_id", "customer_state")
+    arrived, estimated = (F.col(c) for c in times)
+    micros = lambda c: F.unix_micros(F.col(c).cast("timestamp"))
+    days = (micros(times[0]) - micros("order_purchase_timestamp")) / 86_400_000_000
+    late = F.when(arrived.isNotNull(), F.coalesce((F.to_date(arrived) > F.to_date(estimated)).cast("int"), F.lit(0)))
+    return (delivered.join(states, "customer_id", "left").groupBy("customer_state")
+            .agg(F.count(F.lit(1)).alias("delivered_orders"), F.avg(days).alias("mean_days"), F.avg(late).alias("late_share")))
+
+
 def daily_sales(star: Star) -> DataFrame:
     """One row per calendar day with orders, items and revenue; empty days are zeros."""
     per_day = star.fact_order_items.groupBy("date_key").agg(

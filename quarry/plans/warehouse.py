@@ -9,6 +9,7 @@ surrogate key. ``warehouse_full_load`` runs them in dependency order against a
 
 from __future__ import annotations
 
+import hashlib
 import json
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import brazil_holidays, calendar_attributes, date_key, date_spine, flag_holidays
-from quarry.operators.keys import (assign_sequence, guarded_broadcast, max_key, new_rows,
+from quarry.operators.keys import (assign_sequence, max_key, new_rows,
                                    smallest_per_key)
 from quarry.operators.quality import added_rows_constraint_report, enrichment_coverage
 from quarry.operators.scd import classify_changes, latest_per_key, scd1_merge, scd2_versions
@@ -68,8 +69,7 @@ def zip_coordinates(geolocation: DataFrame) -> DataFrame:
 
 
 def _coordinates_lookup(geolocation: DataFrame) -> DataFrame:
-    # Zip prefixes form a bounded domain, so the lookup is broadcast after a size check.
-    return guarded_broadcast(zip_coordinates(geolocation).drop("n_rows"))
+    return zip_coordinates(geolocation).drop("n_rows")
 
 
 # ---------------------------------------------------------------- dim_date
@@ -126,14 +126,17 @@ def load_dim_customer(existing: DataFrame | None, shop_customers: DataFrame,
                       geolocation: DataFrame, through=None) -> CustomerLoad:
     """Next type-2 snapshot of dim_customer after applying the extracts in date order.
 
-    Extracts dated on or before ``through`` (by default the latest date the dimension
-    already reflects) were applied before and are skipped, so a rerun adds nothing.
+    A row dated on or before the start of its customer's latest version is reflected
+    already and skipped, so a rerun adds nothing, while a customer who turns up late in an
+    extract applied before is still added. ``through`` skips whole extracts up to its date.
     """
     collapsed = collapse_customer_extracts(shop_customers)
-    if through is None:
-        through = applied_through(existing)
     if through is not None:
         collapsed = collapsed.where(F.col("extract_date") > F.lit(through))
+    elif existing is not None:
+        latest = existing.groupBy("customer_id").agg(F.max("start_date").alias("_latest"))
+        collapsed = (collapsed.join(latest, "customer_id", "left")
+                     .where(F.col("_latest").isNull() | (F.col("extract_date") > F.col("_latest"))).drop("_latest"))
     kept, opened = scd2_versions(
         existing, collapsed, "customer_id", "extract_date", CUSTOMER_TRACKED,
         carried=["customer_zip_code_prefix", "customer_city", "customer_state"])
@@ -171,8 +174,7 @@ def load_dim_products(existing: DataFrame | None, products: DataFrame,
                       category_names: DataFrame) -> DataFrame:
     """Products not yet loaded, with the English category name and typed measures."""
     distinct = smallest_per_key(products, ["product_id"], [])
-    names = guarded_broadcast(category_names.select("product_category_name",
-                                                    "product_category_name_english"))
+    names = category_names.select("product_category_name", "product_category_name_english")
     fresh = new_rows(distinct, existing, ["product_id"]).join(names, "product_category_name", "left")
     keyed = assign_sequence(fresh, ["product_id"], max_key(existing, "product_key"), "product_key")
     return conform(keyed, "dim_products")
@@ -235,7 +237,7 @@ def resolve_order_lines(lines: DataFrame, orders_kept: DataFrame, dims: Dimensio
               .join(orders_kept.select("order_id", "customer_id", "order_purchase_timestamp"),
                     "order_id", "left"))
     products = dims.dim_products.select("product_id", "product_key")
-    sellers = guarded_broadcast(dims.dim_sellers.select("seller_id", "seller_key"))
+    sellers = dims.dim_sellers.select("seller_id", "seller_key")
     customers = dims.dim_customer.where(F.col("is_current") == 1).select("customer_id", "customer_key")
     dates = F.broadcast(dims.dim_date.select(F.col("date_key").alias("_cal_key")))
     resolved = (lines.join(orders, "order_id", "left")
@@ -294,18 +296,24 @@ def load_fact_reviews(existing: DataFrame | None, reviews: DataFrame, dim_orders
 # ---------------------------------------------------------------- the full load
 
 class LoadProgress:
-    """Run markers: which steps of the current load run have completed."""
+    """Run markers: which steps of the current load run have completed.
 
-    def __init__(self, store: TableStore):
+    An unfinished run is taken up again only for the ``inputs`` it began with; other inputs
+    start a new run, whose steps all read them.
+    """
+
+    def __init__(self, store: TableStore, inputs: str):
         self.store = store
         self.base = f"{store.root}/_load_runs"
-        runs = [n for n in store.fs.list_names(self.base) if n.startswith("run-")]
-        last = runs[-1] if runs else None
-        if last and not store.fs.exists(f"{self.base}/{last}/_COMPLETE"):
-            self.run = last
-        else:
-            self.run = f"run-{(int(last[4:]) + 1) if last else 1:06d}"
-        store.fs.mkdirs(f"{self.base}/{self.run}")
+        runs = sorted(int(n[4:]) for n in store.fs.list_names(self.base) if n.startswith("run-"))
+        last = runs[-1] if runs else 0
+        self.run = f"run-{last:06d}"
+        noted = f"{self.base}/{self.run}/inputs.json"
+        if (not last or store.fs.exists(f"{self.base}/{self.run}/_COMPLETE")
+                or not store.fs.exists(noted) or store.fs.read_text(noted) != inputs):
+            self.run = f"run-{last + 1:06d}"
+            store.fs.mkdirs(f"{self.base}/{self.run}")
+            store.fs.touch(f"{self.base}/{self.run}/inputs.json", inputs)
 
     def done(self, step: str) -> bool:
         return self.store.fs.exists(f"{self.base}/{self.run}/{step}.done")
@@ -399,6 +407,12 @@ class ConstraintViolation(RuntimeError):
     pass
 
 
+def describe_inputs(sources: MarketplaceSources) -> str:
+    """The row count and files of every source table, which tell one load's inputs from another's."""
+    return json.dumps({name: [df.count(), hashlib.sha256("\n".join(sorted(df.inputFiles())).encode()).hexdigest()]
+                       for name, df in sorted(vars(sources).items()) if df is not None})
+
+
 def warehouse_full_load(spark: SparkSession, sources: MarketplaceSources, root: str,
                         calendar: DataFrame | None = None, validate: bool = True,
                         steps: list[str] | None = None) -> DataFrame:
@@ -407,12 +421,13 @@ def warehouse_full_load(spark: SparkSession, sources: MarketplaceSources, root:
     Steps already completed by an interrupted earlier run are skipped; steps are
     idempotent, so rerunning a step that was stopped mid-write adds nothing twice. The
     dimension loads run as concurrent Spark jobs, then the two fact loads.
-    ``steps`` limits the run to a prefix of the load (the run then stays open).
+    ``steps`` limits the run to a prefix of the load (the run then stays open). If the new
+    rows violate a constraint, the tables show their old rows again and the run is closed.
     Returns one row per star table with its row count.
     """
     store = TableStore(spark, root)
     create_star_tables(store)
-    progress = LoadProgress(store)
+    progress = LoadProgress(store, describe_inputs(sources))
     before = progress.starting_folders(STAR_TABLES)
     calendar = calendar if calendar is not None else build_calendar(spark)
     todo = LOAD_STEPS if steps is None else [s for s in LOAD_STEPS if s in steps]
@@ -436,6 +451,9 @@ def warehouse_full_load(spark: SparkSession, sources: MarketplaceSources, root:
         store.replace("report_constraints", report.coalesce(1))
         bad = store.read("report_constraints").where(F.col("violations") > 0).limit(20).collect()
         if bad:
+            for name in STAR_TABLES:
+                store.reject_since(name, before[name])
+            progress.complete()
             raise ConstraintViolation(f"star constraints violated: {bad}")
     progress.complete()
     return star_row_counts(star)

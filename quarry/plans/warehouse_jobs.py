@@ -276,7 +276,10 @@ def _write_uncommitted(store: TableStore, step: str, sources: wh.MarketplaceSour
     """Write ``step``'s next folder the way an interrupted writer leaves it (no _SUCCESS)."""
     spark = store.spark
     path = f"{store.table_dir(step)}/v{store._next_version(step):06d}-delta"
-    partial = store.read(step, wh.STAR_SCHEMAS[step]).limit(1)
+    # Rows that no load makes: readers that took them in would show them in every count.
+    partial = spark.range(3).select(*[
+        (F.lit(None) if f.dataType.typeName() in ("date", "timestamp", "timestamp_ntz") else F.concat(F.lit("-9"), "id"))
+        .cast(f.dataType).alias(f.name) for f in wh.STAR_SCHEMAS[step]])
     partial.write.mode("errorifexists").option(
         "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     jvm = spark.sparkContext._jvm
@@ -292,6 +295,16 @@ def warehouse_restart_after_stop_job(spark: SparkSession, source_dir: str) -> Da
     return spark.createDataFrame(counts.collect(), counts.schema)
 
 
+def seller_revenue_share_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return q.seller_revenue_share(loaded_star(spark, source_dir))
+
+
+def delivery_delay_by_state_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reads only the orders and the customer extracts, not the whole star."""
+    src = wh.read_marketplace(spark, source_dir)
+    return q.delivery_delay_by_state(src.shop_orders, wh.load_dim_customer(None, src.shop_customers, src.geolocation).snapshot)
+
+
 # ---------------------------------------------------------------- the same results as DuckDB SQL
 
 ZIP_COORDINATES_SQL = """

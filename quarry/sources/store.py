@@ -15,7 +15,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_COMMIT = re.compile(r"^v(\d{6})-(full|delta)$")
+_COMMIT = re.compile(r"^v(\d{6,})-(full|delta)$")
 
 
 class FileSystem:
@@ -76,7 +76,8 @@ class TableStore:
         for entry in self.fs.list_names(folder):
             m = _COMMIT.match(entry)
             if m:
-                done = self.fs.exists(f"{folder}/{entry}/_SUCCESS")
+                done = (self.fs.exists(f"{folder}/{entry}/_SUCCESS")
+                        and not self.fs.exists(f"{folder}/{entry}/_REJECTED"))
                 found.append((int(m.group(1)), m.group(2), done))
         return sorted(found)
 
@@ -93,6 +94,12 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return bool(self.live_folders(name))
 
+    def reject_since(self, name: str, before: list[str]) -> None:
+        """Hide every folder committed after those in ``before``, so readers see the old rows again."""
+        for folder in self.live_folders(name):
+            if folder not in before:
+                self.fs.touch(f"{folder}/_REJECTED")
+
     def create(self, name: str, schema: StructType) -> None:
         """Create an empty table if it has no committed version yet."""
         if not self.exists(name):
