@@ -152,7 +152,7 @@ def histogram(df: DataFrame, value: str, bins: int = 10, by: Sequence[str] = ())
 def _binned(vals: DataFrame, rng: DataFrame, by: list, bins) -> DataFrame:
     rng = rng.withColumn("_bins", bins.cast("int")).withColumn("_w", (F.col("hi") - F.col("lo")) / F.col("_bins"))
     joined = vals.join(rng, by, "inner") if by else vals.crossJoin(F.broadcast(rng))
-    near = F.least(F.floor((F.col("_v") - F.col("lo")) / F.when(F.col("_w") != 0, F.col("_w"))), F.col("_bins") - 1)
+    near = F.when(F.col("_w") != 0, F.least(F.floor((F.col("_v") - F.col("lo")) / F.col("_w")), F.col("_bins") - 1))
     # The division may round past a bound, so the value is compared with the bounds themselves.
     above = (F.col("_v") >= F.col("lo") + (near + 1) * F.col("_w")) & (near < F.col("_bins") - 1)
     below = (F.col("_v") < F.col("lo") + near * F.col("_w")) & (near > 0)
