@@ -25,7 +25,7 @@ ADDED = 0.1
 #: Taken from the count of every longer n-gram and given to the shorter ones.
 DISCOUNT = 0.75
 #: Documents that are scored together with one copy of their words' counts.
-BLOCK_ROWS = 8_192
+BLOCK_ROWS = 6_144
 END = b""
 
 
