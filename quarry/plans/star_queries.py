@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.dates import in_last_days
 from quarry.operators.keys import smallest_per_key
-from quarry.plans.warehouse import Star, collapse_order_lines
+from quarry.plans.warehouse import Star, collapse_order_lines, kept_orders
 
 
 def payment_value() -> F.Column:
@@ -31,31 +31,33 @@ def revenue_by_city(star: Star) -> DataFrame:
     return joined.groupBy("customer_city").agg(F.sum("pv").alias("revenue"))
 
 
-def customer_version_as_of(star: Star) -> DataFrame:
-    """Each fact line with the customer version valid on its purchase date (or nulls).
+def _lines_with_versions(star: Star) -> DataFrame:
+    """Each fact line with its payment value and the customer version of its purchase date.
 
     Equi-join on customer_id with the half-open validity interval as a residual
     condition; a customer has few versions, so the join does not fan out.
     """
     lines = star.fact_order_items.select(
-        "order_id", "order_item_id", "customer_id",
+        "order_id", "order_item_id", "customer_id", payment_value().alias("pv"),
         F.to_date("date_key", "yyyyMMdd").alias("_d"))
     versions = star.dim_customer.select(
         F.col("customer_id").alias("_cid"), F.col("start_date").alias("version_start_date"),
         F.col("end_date").alias("_end"), "customer_city", "customer_state")
     cond = ((F.col("customer_id") == F.col("_cid")) & (F.col("version_start_date") <= F.col("_d"))
             & (F.col("_end").isNull() | (F.col("_d") < F.col("_end"))))
-    return lines.join(versions, cond, "left").select(
+    return lines.join(versions, cond, "left")
+
+
+def customer_version_as_of(star: Star) -> DataFrame:
+    """Each fact line with the customer version valid on its purchase date (or nulls)."""
+    return _lines_with_versions(star).select(
         "order_id", "order_item_id", "customer_id", "version_start_date", "customer_city",
         "customer_state")
 
 
 def revenue_by_city_historical(star: Star) -> DataFrame:
     """Payment total per city the customer had on the purchase date."""
-    lines = star.fact_order_items.select("order_id", "order_item_id", payment_value().alias("pv"))
-    located = customer_version_as_of(star).select("order_id", "order_item_id", "customer_city")
-    joined = lines.join(located, ["order_id", "order_item_id"], "inner")
-    return joined.groupBy("customer_city").agg(F.sum("pv").alias("revenue"))
+    return _lines_with_versions(star).groupBy("customer_city").agg(F.sum("pv").alias("revenue"))
 
 
 def top_cities_recent(star: Star, as_of: str | dt.date = "2019-12-31", days: int = 30,
@@ -186,6 +188,50 @@ def weekly_sales(daily: DataFrame) -> DataFrame:
                           (F.col("revenue") / F.col("calendar_days")).cast("double"))
 
 
+def sales_by_weekday_and_holiday(daily: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Sales per day of the week, holidays apart; days without sales count in the daily mean."""
+    kind = ["day_of_week", "is_holiday", "day_of_week_name", "is_weekend"]
+    days = daily.join(F.broadcast(dim_date.select("full_date", *kind)), "full_date")  # one row a day
+    out = days.groupBy(*kind).agg(
+        F.count(F.lit(1)).alias("days"), F.sum("items").alias("items"),
+        F.sum("revenue").cast("decimal(21,2)").alias("revenue"))
+    return out.withColumn("avg_daily_revenue", F.col("revenue").cast("double") / F.col("days"))
+
+
+def category_ratings(star: Star) -> DataFrame:
+    """Orders, rated orders and mean rating per English category.
+
+    An order counts once in each of its categories, with the mean of its review scores,
+    however many lines or reviews it has.
+    """
+    categories = star.dim_products.select("product_key", "product_category_name_english")
+    placed = (star.fact_order_items.select("order_key", "product_key").join(categories, "product_key")
+              .select("order_key", "product_category_name_english").distinct())
+    ratings = star.fact_reviews.groupBy("order_key").agg(F.avg(F.col("review_score").cast("double")).alias("rating"))
+    return placed.join(ratings, "order_key", "left").groupBy("product_category_name_english").agg(
+        F.count(F.lit(1)).alias("orders"), F.count("rating").alias("rated_orders"), F.avg("rating").alias("avg_rating"))
+
+
+def customer_cohort_retention(shop_orders: DataFrame, shop_customers: DataFrame) -> DataFrame:
+    """Share of each month's new customers who order again in each later month.
+
+    The person behind an order is the one that the latest extract names for its
+    customer_id. Orders without a purchase time or a known person are left out.
+    """
+    named = shop_customers.groupBy("customer_id", "extract_date").agg(F.min("customer_unique_id").alias("person"))
+    people = named.groupBy("customer_id").agg(F.max_by("person", "extract_date").alias("person")).where("person IS NOT NULL")
+    month = F.to_date(F.date_trunc("month", "order_purchase_timestamp"))
+    active = (kept_orders(shop_orders).where("order_purchase_timestamp IS NOT NULL").join(people, "customer_id")
+              .select("person", month.alias("month")).distinct())
+    # A person has one row a month by now, so no window grows with the number of orders.
+    cohorts = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("person")))
+    later = F.months_between("month", "cohort_month").cast("int")
+    counts = cohorts.groupBy("cohort_month", later.alias("months_later")).agg(F.count(F.lit(1)).alias("active"))
+    size = F.max(F.when(F.col("months_later") == 0, F.col("active"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("cohort_size", size).select(
+        "cohort_month", "months_later", "cohort_size", "active", (F.col("active") / F.col("cohort_size")).alias("retention"))
+
+
 def price_quartiles_approx(order_lines: DataFrame, products: DataFrame,
                            accuracy: int = 10_000) -> DataFrame:
     """Approximate price quartiles per product category (exact line counts).
@@ -326,3 +372,26 @@ SELECT CAST(date_trunc('week', full_date) AS DATE) AS week_start, CAST(count(*)
        sum(revenue) AS revenue, CAST(sum(revenue) AS DOUBLE) / count(*) AS avg_daily_revenue
 FROM daily GROUP BY 1
 """
+
+CATEGORY_RATINGS_SQL = STAR_SQL + """
+, placed AS (SELECT DISTINCT order_id, product_category_name_english FROM fact),
+rated AS (SELECT order_id, avg(review_score) AS rating FROM fact_reviews GROUP BY 1)
+SELECT product_category_name_english, count(*) AS orders, count(rating) AS rated_orders, avg(rating) AS avg_rating
+FROM placed LEFT JOIN rated USING (order_id) GROUP BY 1
+"""
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH o AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY order_status NULLS LAST,
+             order_purchase_timestamp NULLS LAST, customer_id NULLS LAST) AS rn FROM shop_orders) WHERE rn = 1),
+c AS (SELECT * FROM (SELECT customer_id, customer_unique_id, row_number() OVER (PARTITION BY customer_id
+        ORDER BY extract_date DESC, customer_unique_id) AS rn FROM shop_customers) WHERE rn = 1),
+m AS (SELECT c.customer_unique_id AS person, date_trunc('month', o.order_purchase_timestamp) AS month
+      FROM o JOIN c USING (customer_id) WHERE o.order_purchase_timestamp IS NOT NULL),
+f AS (SELECT person, min(month) AS cohort FROM m GROUP BY person),
+s AS (SELECT cohort, count(*) AS cohort_size FROM f GROUP BY cohort),
+a AS (SELECT cohort, date_diff('month', cohort, month) AS later, count(DISTINCT person) AS active
+      FROM m JOIN f USING (person) GROUP BY 1, 2)
+SELECT CAST(cohort AS DATE) AS cohort_month, CAST(later AS INT) AS months_later, cohort_size, active,
+       active / cohort_size AS retention
+FROM a JOIN s USING (cohort)
+"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import json
 from concurrent.futures import ThreadPoolExecutor, as_completed
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,7 @@ from quarry.operators.keys import (assign_sequence, max_key, new_rows,
                                    smallest_per_key)
 from quarry.operators.quality import added_rows_constraint_report, enrichment_coverage
 from quarry.operators.scd import classify_changes, latest_per_key, scd1_merge, scd2_versions
-from quarry.sources.star_schema import NATURAL_KEYS, STAR_SCHEMAS, STAR_TABLES, create_star_tables
+from quarry.sources.star_schema import CARRIED_IDS, NATURAL_KEYS, STAR_SCHEMAS, STAR_TABLES, create_star_tables
 from quarry.sources.store import TableStore
 from quarry.sources.tables import read_table
 
@@ -168,6 +168,15 @@ def customer_scd1_latest(existing: DataFrame | None, shop_customers: DataFrame)
     return keyed if updated is None else updated.select(*cols).unionByName(keyed)
 
 
+def merge_customer_extracts(store: TableStore, shop_customers: DataFrame) -> DataFrame:
+    """Merge every extract into the stored type-1 dimension, in date order; merging one again changes nothing."""
+    for (day,) in sorted(shop_customers.select("extract_date").distinct().collect(), key=lambda r: str(r[0] or "")):
+        existing = store.read("customer_latest") if store.exists("customer_latest") else None
+        extract = shop_customers.where(F.col("extract_date").eqNullSafe(F.lit(day)))
+        store.replace("customer_latest", customer_scd1_latest(existing, extract))
+    return store.read("customer_latest")
+
+
 # ---------------------------------------------------------------- products, sellers, orders
 
 def load_dim_products(existing: DataFrame | None, products: DataFrame,
@@ -484,6 +493,52 @@ def load_constraint_report(spark: SparkSession, store: TableStore, star: Star,
     return added_rows_constraint_report(star, previous, added, full)
 
 
+def arrivals(shop_orders: DataFrame, days: list) -> DataFrame:
+    """Each order with the day of the load that it arrives for: the first later than its purchase, else the last."""
+    bought = F.to_date("order_purchase_timestamp")
+    first = F.coalesce(*[F.when(bought < F.lit(day), F.lit(day)) for day in days], F.lit(days[-1] if days else None).cast("date"))
+    return kept_orders(shop_orders).select("order_id", first.alias("arrives"))
+
+
+def warehouse_incremental_load(spark: SparkSession, sources: MarketplaceSources, root: str) -> DataFrame:
+    """Load the star once per customer extract, each time with the orders that have arrived by then.
+
+    A fact line keeps the customer version that was current when it was loaded. Returns each
+    line with the day of its load (``loaded_on``) and that version's start and city; without
+    any extract nothing is loaded.
+    """
+    store = TableStore(spark, root)
+    create_star_tables(store)
+    days = sorted(r[0] for r in sources.shop_customers.select("extract_date").distinct().collect() if r[0])
+    arriving = arrivals(sources.shop_orders, days).checkpoint(eager=True)
+    loaded_on, calendar, last_key = F.lit(None).cast("date"), build_calendar(spark), 0
+    for day in days:
+        arrived = arriving.where(F.col("arrives") <= F.lit(day)).select("order_id")
+        so_far = {name: getattr(sources, name).join(arrived, "order_id", "left_semi")
+                  for name in ("shop_orders", "order_lines", "reviews")}
+        extract = sources.shop_customers.where(F.col("extract_date") == F.lit(day))
+        warehouse_full_load(spark, replace(sources, shop_customers=extract, **so_far), root, calendar=calendar)
+        # Keys grow from load to load, so those above the last load's largest are new.
+        loaded_on = F.when(F.col("order_item_key") > last_key, F.lit(day)).otherwise(loaded_on)
+        last_key = max_key(read_star(store).fact_order_items, "order_item_key")
+    star = read_star(store)
+    versions = star.dim_customer.select("customer_key", F.col("start_date").alias("version_start_date"), "customer_city")
+    return star.fact_order_items.join(versions, "customer_key").select(
+        "order_id", "order_item_id", loaded_on.alias("loaded_on"), "version_start_date", "customer_city")
+
+
+def star_columns(star: Star) -> DataFrame:
+    """Every declared column of the star tables with its position, type and nullability, and the table's row count.
+
+    The source ids that facts carry for their readers are not part of the star's declaration.
+    """
+    rows = [(name, f.name, at, f.dataType.simpleString(), f.nullable) for name in STAR_TABLES
+            for at, f in enumerate((f for f in STAR_SCHEMAS[name].fields if f.name not in CARRIED_IDS.get(name, ())), 1)]
+    columns = star.dim_date.sparkSession.createDataFrame(
+        rows, "table_name string, column_name string, position int, data_type string, nullable boolean")
+    return columns.join(star_row_counts(star), "table_name")
+
+
 def star_row_counts(star: Star, natural_keys: bool = False) -> DataFrame:
     """Row count (and optionally distinct natural keys) per star table."""
     parts = []

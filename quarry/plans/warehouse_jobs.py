@@ -110,7 +110,8 @@ def customer_change_detection_job(spark: SparkSession, source_dir: str) -> DataF
 
 
 def customer_scd1_latest_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return wh.customer_scd1_latest(None, read_table(spark, source_dir, "shop_customers"))
+    store = TableStore(spark, work_path(spark, "customer_latest", unique=True))
+    return wh.merge_customer_extracts(store, read_table(spark, source_dir, "shop_customers"))
 
 
 # ---------------------------------------------------------------- star queries
@@ -295,6 +296,33 @@ def warehouse_restart_after_stop_job(spark: SparkSession, source_dir: str) -> Da
     return spark.createDataFrame(counts.collect(), counts.schema)
 
 
+def sales_by_weekday_and_holiday_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = loaded_star(spark, source_dir)
+    return q.sales_by_weekday_and_holiday(q.daily_sales(star), star.dim_date)
+
+
+def category_ratings_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return q.category_ratings(loaded_star(spark, source_dir))
+
+
+def customer_cohort_retention_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return q.customer_cohort_retention(read_table(spark, source_dir, "shop_orders"),
+                                       read_table(spark, source_dir, "shop_customers"))
+
+
+def warehouse_incremental_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = work_path(spark, "warehouse_incremental", unique=True)
+    return wh.warehouse_incremental_load(spark, wh.read_marketplace(spark, source_dir), root)
+
+
+def create_star_tables_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The declared columns of the loaded star's tables, after a second creation that must change nothing."""
+    loaded_star(spark, source_dir)
+    store = TableStore(spark, _star_root(spark, source_dir))
+    wh.create_star_tables(store)
+    return wh.star_columns(wh.read_star(store))
+
+
 def seller_revenue_share_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return q.seller_revenue_share(loaded_star(spark, source_dir))
 

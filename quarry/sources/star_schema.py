@@ -18,11 +18,11 @@ def _s(*fields: tuple) -> StructType:
 STAR_SCHEMAS: dict[str, StructType] = {
     "dim_date": _s(
         ("date_key", StringType(), False), ("full_date", DateType(), False),
-        ("day_of_week", IntegerType(), False), ("day_of_week_name", StringType(), False),
-        ("day_of_month", IntegerType(), False), ("month", IntegerType(), False),
-        ("month_name", StringType(), False), ("quarter", IntegerType(), False),
-        ("fiscal_year", IntegerType(), False), ("is_weekend", IntegerType(), False),
-        ("is_holiday", IntegerType(), False)),
+        ("day_of_week", IntegerType(), True), ("day_of_week_name", StringType(), True),
+        ("day_of_month", IntegerType(), True), ("month", IntegerType(), True),
+        ("month_name", StringType(), True), ("quarter", IntegerType(), True),
+        ("fiscal_year", IntegerType(), True), ("is_weekend", IntegerType(), True),
+        ("is_holiday", IntegerType(), True)),
     "dim_customer": _s(
         ("customer_key", LongType(), False), ("customer_id", StringType(), False),
         ("customer_zip_code_prefix", StringType(), True), ("customer_city", StringType(), True),
@@ -50,18 +50,21 @@ STAR_SCHEMAS: dict[str, StructType] = {
         ("order_item_id", IntegerType(), False), ("customer_key", LongType(), False),
         ("product_key", LongType(), False), ("seller_key", LongType(), False),
         ("date_key", StringType(), False), ("price", DecimalType(10, 2), True),
-        ("freight_value", DecimalType(10, 2), True), ("order_id", StringType(), False),
-        ("product_id", StringType(), False), ("seller_id", StringType(), False),
-        ("customer_id", StringType(), False)),
+        ("freight_value", DecimalType(10, 2), True), ("order_id", StringType(), True),
+        ("product_id", StringType(), True), ("seller_id", StringType(), True),
+        ("customer_id", StringType(), True)),
     "fact_reviews": _s(
         ("review_key", LongType(), False), ("review_id", StringType(), False),
         ("order_key", LongType(), False), ("review_score", IntegerType(), True),
         ("review_comment_message", StringType(), True),
-        ("review_creation_date", TimestampNTZType(), True), ("order_id", StringType(), False)),
+        ("review_creation_date", TimestampNTZType(), True), ("order_id", StringType(), True)),
 }
 
 STAR_TABLES = list(STAR_SCHEMAS)
 
+# Source ids that fact rows carry beside the star's own columns.
+CARRIED_IDS = {"fact_order_items": ("order_id", "product_id", "seller_id", "customer_id"), "fact_reviews": ("order_id",)}
+
 # Primary and unique keys per table (a tuple is a composite key).
 UNIQUE_KEYS: dict[str, list[tuple[str, ...]]] = {
     "dim_date": [("date_key",), ("full_date",)],

@@ -1,9 +1,9 @@
 """Type-2 customer dimension fed by a stream of dated customer extracts.
 
-Rows are staged per micro-batch. An extract is complete once rows of a later extract
-have arrived (or the input has ended); complete extracts are applied once each, in
-date order, by the batch type-2 load. Rows of an extract dated on or before the last
-applied one are rejected and reported. The dimension, the applied-extract log and the
+Rows arrive in any order, so micro-batches only stage them. All extracts are complete when
+the input has ended; they are then applied once each, in date order, by the batch type-2
+load. Rows that arrive later for an extract dated on or before the last applied one are
+rejected and reported. The dimension, the applied-extract log and the
 staged rows live in a ``TableStore``; the stream's own checkpoint tracks the source.
 """
 
@@ -35,6 +35,7 @@ class CustomerExtractLoader:
         self.store.create("applied_extracts", LOG_SCHEMA)
         self.store.create("staged_customers", CUSTOMER_SCHEMA)
         self.store.create("rejected_customers", CUSTOMER_SCHEMA)
+        self.through = self._through(self.dimension())  # only the end of the input moves it on
 
     def _through(self, dim: DataFrame):
         logged = self.store.read("applied_extracts", LOG_SCHEMA).agg(F.max("extract_date")).first()[0]
@@ -43,33 +44,33 @@ class CustomerExtractLoader:
         return max(dates) if dates else None
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.batches.done(batch_id):
-            rows = batch.select(*CUSTOMER_SCHEMA.fieldNames())
-            through = self._through(self.store.read("dim_customer", STAR_SCHEMAS["dim_customer"]))
-            if through is not None:
-                late = F.col("extract_date") <= F.lit(through)
-                self.store.append("rejected_customers", rows.where(late))
-                rows = rows.where(~late)
-            self.store.append("staged_customers", rows)
-            self.batches.mark(batch_id)
-        self.apply_ready(final=False)
-
-    def apply_ready(self, final: bool) -> None:
-        """Apply every complete, not yet applied extract in date order."""
-        staged = self.store.read("staged_customers", CUSTOMER_SCHEMA)
-        dim = self.store.read("dim_customer", STAR_SCHEMAS["dim_customer"])
-        through = self._through(dim)
-        pending = staged if through is None else staged.where(F.col("extract_date") > F.lit(through))
-        dates = sorted(r["extract_date"] for r in pending.select("extract_date").distinct().collect())
-        ready = dates if final else dates[:-1]
-        if not ready:
+        """Stage the rows of one micro-batch; a batch costs what it brings."""
+        if self.batches.done(batch_id):
             return
-        # Applying several complete extracts in one closed-form pass equals applying them
-        # one after another in date order, and rewrites the dimension once.
-        rows = staged.where(F.col("extract_date").isin(ready))
-        result = wh.load_dim_customer(dim, rows, self.geolocation, through=through)
+        rows = batch.select(*CUSTOMER_SCHEMA.fieldNames())
+        if self.through is not None:
+            late = F.coalesce(F.col("extract_date") <= F.lit(self.through), F.lit(True))
+            self.store.append("rejected_customers", rows.where(late))
+            rows = rows.where(~late)
+        self.store.append("staged_customers", rows)
+        self.batches.mark(batch_id)
+
+    def apply_staged(self) -> None:
+        """Apply all staged extracts, now that the input has ended, and empty the stage.
+
+        One closed-form pass equals applying them one after another in date order, and
+        rewrites the dimension once. Extracts applied before a stop are skipped.
+        """
+        rows = self.store.read("staged_customers", CUSTOMER_SCHEMA)
+        through = self._through(self.dimension())
+        if through is not None:
+            rows = rows.where(F.col("extract_date") > F.lit(through))
+        if rows.isEmpty():
+            return
+        result = wh.load_dim_customer(self.dimension(), rows, self.geolocation, through=through)
         self.store.replace("dim_customer", result.snapshot)
-        self.store.append("applied_extracts", self.spark.createDataFrame([(d,) for d in ready], LOG_SCHEMA))
+        self.store.append("applied_extracts", rows.select("extract_date").distinct())
+        self.store.replace("staged_customers", self.spark.createDataFrame([], CUSTOMER_SCHEMA))
 
     def rejected(self) -> DataFrame:
         """Rows of extracts that arrived after that or a later extract had been applied."""
@@ -81,11 +82,11 @@ class CustomerExtractLoader:
 
 
 def run_customer_stream(spark: SparkSession, input_path: str, root: str, geolocation: DataFrame,
-                        files_per_batch: int = 1, finalize: bool = True) -> CustomerExtractLoader:
-    """Consume every available file under ``input_path`` and apply complete extracts.
+                        files_per_batch: int = 1, input_ended: bool = True) -> CustomerExtractLoader:
+    """Consume every available file under ``input_path`` and apply the extracts if the input has ended.
 
-    Restarting with the same ``root`` resumes from the stream checkpoint; ``finalize``
-    applies the last extract once the input is exhausted.
+    Restarting with the same ``root`` resumes from the stream checkpoint. With
+    ``input_ended`` false, more files are to come and the rows stay staged.
     """
     loader = CustomerExtractLoader(spark, root, geolocation)
     stream = file_stream(spark, CUSTOMER_SCHEMA, input_path, files_per_batch)
@@ -93,8 +94,8 @@ def run_customer_stream(spark: SparkSession, input_path: str, root: str, geoloca
              .option("checkpointLocation", f"{root}/_stream_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    if finalize:
-        loader.apply_ready(final=True)
+    if input_ended:
+        loader.apply_staged()
         rejected = loader.rejected()
         loader.store.replace("report_rejected_extracts", rejected.coalesce(1))
     return loader

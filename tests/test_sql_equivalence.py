@@ -55,6 +55,8 @@ CASES = {
     "order_spend_and_rating": (wj.order_spend_and_rating_job, q.ORDER_SPEND_AND_RATING_SQL),
     "drill_across": (wj.drill_across_job, q.DRILL_ACROSS_SQL),
     "daily_sales": (wj.daily_sales_job, q.DAILY_SALES_SQL),
+    "category_ratings": (wj.category_ratings_job, q.CATEGORY_RATINGS_SQL),
+    "customer_cohort_retention": (wj.customer_cohort_retention_job, q.CUSTOMER_COHORT_RETENTION_SQL),
     "weekly_sales": (wj.weekly_sales_job, q.WEEKLY_SALES_SQL),
     "indicator_long_clean": (indicators.long_clean_job, indicators.LONG_CLEAN_SQL),
     "indicator_median_impute": (indicators.median_impute_job, indicators.MEDIAN_IMPUTE_SQL),

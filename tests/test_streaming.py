@@ -28,27 +28,25 @@ def _geo(spark):
                                  "geolocation_lng double, geolocation_city string, geolocation_state string")
 
 
-def test_customer_stream_applies_extracts_once_in_order_across_restarts(spark, scratch):
+def test_customer_stream_equals_the_batch_load_however_extracts_are_split(spark, scratch):
     inbox, root = f"{scratch}/inbox", f"{scratch}/dim"
-    e1a = [("c1", "u1", "01000", "sp", "SP", D(2017, 1, 2))]
-    e1b = [("c2", "u2", "01000", "rio", "RJ", D(2017, 1, 2))]
-    e2 = [("c1", "u1", "01000", "bh", "MG", D(2018, 1, 2)), ("c2", "u2", "01000", "rio", "RJ", D(2018, 1, 2))]
-    late = [("c3", "u3", "01000", "x", "XX", D(2017, 1, 2))]
-    e3 = [("c2", "u2", "01000", "sp", "SP", D(2019, 1, 2))]
-    for i, rows in enumerate([e1a, e1b, e2]):
-        _write(inbox, f"part-{i}.parquet", rows, CUSTOMER_COLS)
-    run_customer_stream(spark, inbox, root, _geo(spark), finalize=False)   # stopped here
-    for i, rows in enumerate([late, e3], start=3):
-        _write(inbox, f"part-{i}.parquet", rows, CUSTOMER_COLS)
-    loader = run_customer_stream(spark, inbox, root, _geo(spark), finalize=True)
-    expected = wh.load_dim_customer(
-        None, spark.createDataFrame(e1a + e1b + e2 + e3, ", ".join(
-            f"{c} {'date' if c == 'extract_date' else 'string'}" for c in CUSTOMER_COLS)), _geo(spark)).snapshot
-    cols = ["customer_key", "customer_id", "start_date", "end_date", "is_current", "customer_city"]
-    got = sorted(tuple(r) for r in loader.dimension().select(*cols).collect())
-    assert got == sorted(tuple(r) for r in expected.select(*cols).collect())
-    rejected = loader.rejected().collect()
-    assert [(r["extract_date"], r["rows"]) for r in rejected] == [(D(2017, 1, 2), 1)]
+    first, second, third = D(2017, 1, 2), D(2018, 1, 2), D(2019, 1, 2)
+    row = lambda name, city, at: (name, name, "01000", city, "SP", at)
+    # Both files hold rows of both extracts, the later one first.
+    files = [[row("c1", "bh", second), row("c1", "sp", first)], [row("c2", "rio", second), row("c2", "rio", first), row("c3", "sp", first)]]
+    _write(inbox, "part-0.parquet", files[0], CUSTOMER_COLS)
+    stopped = run_customer_stream(spark, inbox, root, _geo(spark), input_ended=False)
+    assert stopped.dimension().count() == 0
+    _write(inbox, "part-1.parquet", files[1], CUSTOMER_COLS)
+    run_customer_stream(spark, inbox, root, _geo(spark))
+    # New input: one row of an extract applied before, one of a new extract.
+    late, new = row("c4", "x", first), row("c2", "sp", third)
+    _write(inbox, "part-2.parquet", [late, new], CUSTOMER_COLS)
+    loader = run_customer_stream(spark, inbox, root, _geo(spark))
+    got = sorted(tuple(r) for r in loader.dimension().select("customer_id", "start_date", "end_date", "is_current", "customer_city").collect())
+    assert got == [("c1", first, second, 0, "sp"), ("c1", second, None, 1, "bh"), ("c2", first, third, 0, "rio"),
+                   ("c2", third, None, 1, "sp"), ("c3", first, None, 1, "sp")]
+    assert [(r["extract_date"], r["rows"]) for r in loader.rejected().collect()] == [(first, 1)]
 
 
 def _split_lines(spark, data_dir, inbox):
