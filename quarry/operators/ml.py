@@ -11,23 +11,35 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.keys import assign_sequence, rank_within_groups
+from quarry.operators.keys import rank_within_groups
 from quarry.operators.profile import long_values
 
+#: Leading hex digits by which keys are counted for a split: 65,536 ranges of equal width.
+HEAD_DIGITS = 4
+
 
 def hash_split(df: DataFrame, key: str, seed: int, test_share: float) -> DataFrame:
     """One row per distinct key with split 'test' or 'train'.
 
     h = lower-case hex MD5 of '<seed>:<key>'; the ceil(share·m) keys with the smallest
-    h are 'test'. Independent of row order and partitioning; the ranking is a range
-    sort, not a single-task window.
+    h are 'test'. Independent of row order and partitioning. Keys are counted by the first
+    digits of h, and only those that share them with the last test key are sorted.
     """
     keys = df.select(key).distinct().withColumn(
-        "_h", F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string"))))
-    m = keys.count()
-    n_test = math.ceil(round(test_share * m, 9))
-    ranked = assign_sequence(keys, ["_h", key], 0, "_pos")
-    return ranked.select(key, F.when(F.col("_pos") <= n_test, "test").otherwise("train").alias("split"))
+        "_h", F.coalesce(F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string"))), F.lit("")))  # a null key comes first
+    head = F.substring("_h", 1, HEAD_DIGITS)
+    counts = sorted(tuple(r) for r in keys.groupBy(head).count().collect())
+    n_test = math.ceil(round(test_share * sum(n for _, n in counts), 9))
+    last, before = None, 0
+    for digits, n in counts:
+        if before + n >= n_test:
+            last = digits
+            break
+        before += n
+    if last is None or n_test == 0:
+        return keys.select(key, F.lit("train").alias("split"))
+    cut = keys.where(head == last).orderBy("_h").offset(n_test - before - 1).limit(1).first()["_h"]
+    return keys.select(key, F.when(F.col("_h") <= cut, "test").otherwise("train").alias("split"))
 
 
 def label_encoding(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -100,7 +112,13 @@ def confusion_matrix(scored: DataFrame, actual: str, predicted: str, labels: Seq
 
 
 def stratified_folds(df: DataFrame, label: str, key: str, folds: int, seed: int) -> DataFrame:
-    """Adds ``fold``: rows ranked by a seeded hash within their class, dealt round-robin."""
-    hashed = df.withColumn("_h", F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string"))))
-    ranked = rank_within_groups(hashed, [label], ["_h", key], "_r")
-    return ranked.withColumn("fold", F.pmod(F.col("_r") - 1, F.lit(folds)).cast("int")).drop("_h", "_r")
+    """Adds ``fold``: distinct keys ranked by a seeded hash within their class, dealt round-robin.
+
+    All rows of a key share a fold; a key of several classes counts for the smallest.
+    """
+    keys = df.groupBy(F.col(key).alias("_key")).agg(F.min(label).alias("_class")).withColumn(
+        "_h", F.md5(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("_key").cast("string"), F.lit("")))))
+    # Hashes and keys are ranked over both classes at once; null classes form their own.
+    ranked = rank_within_groups(keys.fillna("", ["_class"]), ["_class"], ["_h", "_key"], "_r")
+    dealt = ranked.select("_key", F.pmod(F.col("_r") - 1, F.lit(folds)).cast("int").alias("fold"))
+    return df.join(dealt, F.col(key).eqNullSafe(F.col("_key"))).drop("_key")

@@ -140,15 +140,19 @@ def accuracy_confusion_job(spark, source_dir):
 
 
 def train_only_features(raw: DataFrame) -> DataFrame:
-    """Encoded, scaled rows whose preprocessing is learnt from training rows only.
+    """Encoded, scaled rows of the holdout split, prepared as its training rows tell."""
+    cleaned = clean_types(raw)
+    splits = ml.hash_split(cleaned, "application_id", SPLIT_SEED, TEST_SHARE)
+    return features_learnt_in_training(cleaned.join(splits, "application_id", "inner").checkpoint(eager=True))
+
+
+def features_learnt_in_training(rows: DataFrame) -> DataFrame:
+    """Cleaned rows with a ``split`` encoded and scaled as learnt from the split 'train' only.
 
     Means, modes, codes and ranges all come from the training split; a test value never
     seen in training takes the code of the training mode, so no test row shapes the
     features the model is fitted on.
     """
-    cleaned = clean_types(raw)
-    splits = ml.hash_split(cleaned, "application_id", SPLIT_SEED, TEST_SHARE)
-    rows = cleaned.join(splits, "application_id", "inner").checkpoint(eager=True)
     train = rows.where(F.col("split") == "train")
     filled_train = impute.impute_mode(impute.impute_mean(train, NUMERIC), TEXT).checkpoint(eager=True)
     imputed = impute.impute_mode(impute.impute_mean(rows, NUMERIC, stats_from=train), TEXT,
@@ -191,47 +195,47 @@ def approval_model_job(spark, source_dir):
     return approval_model(spark, _raw(spark, source_dir), work_path(spark, "credit_model", unique=True))
 
 
+def _accuracy(scaled: DataFrame, intercept: float, coefs: list[float]) -> float | None:
+    approved = (ml.linear_score(FEATURES, intercept, coefs) > 0).cast("int")
+    return scaled.agg(F.avg((approved == F.col("_label")).cast("double"))).first()[0]
+
+
+def fold_features(rows: DataFrame, fold: int) -> DataFrame:
+    """All rows with one fold held out as the test split."""
+    return features_learnt_in_training(rows.withColumn("split", F.when(F.col("fold") == fold, "test").otherwise("train")))
+
+
 def grid_search(spark: SparkSession, raw: DataFrame, folds: int = 5,
                 tols=(0.01, 0.001, 0.0001), max_iters=(100, 150, 200), C: float = 1.0,
                 parallelism: int = 4) -> DataFrame:
     """Stratified k-fold cross-validated accuracy for each (tol, max_iter), then a refit.
 
-    Scaling ranges are fitted inside each fold on its training part. Returns one row
-    per grid point with the mean fold accuracy, its rank, and for the best point the
-    training accuracy of the refit on all rows.
+    All copies of an application are in one fold, and each fold's means, modes, codes and
+    ranges come from its training part, so no held-out row shapes the model that it tests.
+    Returns one row per grid point with the mean fold accuracy, whether it is the best,
+    and for the best point the training accuracy of the refit on all rows.
     """
-    imputed = impute_applications(clean_types(raw))
-    mapping = ml.label_encoding(imputed, TEXT)
-    encoded = encoded_features(imputed, mapping)
-    with_folds = ml.stratified_folds(encoded, LABEL, "application_id", folds, SPLIT_SEED).checkpoint(eager=True)
+    rows = ml.stratified_folds(clean_types(raw), LABEL, "application_id", folds, SPLIT_SEED).checkpoint(eager=True)
     results = []
     for k in range(folds):
-        train = with_folds.where(F.col("fold") != k)
-        held = with_folds.where(F.col("fold") == k)
-        ranges = ml.minmax_ranges(train, FEATURES)
-        train_s = ml.minmax_apply(train, ranges, FEATURES).cache()
-        held_s = ml.minmax_apply(held, ranges, FEATURES).cache()
+        scaled = fold_features(rows, k).cache()
 
-        def score(point, train_s=train_s, held_s=held_s, k=k):
+        def score(point, scaled=scaled, k=k):
             tol, it = point
-            b, w = ml.logistic_fit(train_s, FEATURES, "_label", C=C, tol=tol, max_iter=it)
-            acc = held_s.agg(F.avg(((ml.linear_score(FEATURES, b, w) > 0).cast("int")
-                                    == F.col("_label")).cast("double"))).first()[0]
-            return float(tol), int(it), k, float(acc)
+            b, w = ml.logistic_fit(scaled.where(F.col("split") == "train"), FEATURES, "_label", C=C, tol=tol, max_iter=it)
+            return float(tol), int(it), k, _accuracy(scaled.where(F.col("split") == "test"), b, w)
 
         # The grid points of a fold are independent Spark jobs, submitted concurrently.
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
             results.extend(pool.map(score, [(t, i) for t in tols for i in max_iters]))
-        train_s.unpersist()
-        held_s.unpersist()
+        scaled.unpersist()
     folds_df = spark.createDataFrame(results, "tol double, max_iter int, fold int, accuracy double")
     summary = folds_df.groupBy("tol", "max_iter").agg(F.avg("accuracy").alias("mean_cv_accuracy"))
     best = summary.orderBy(F.col("mean_cv_accuracy").desc(), F.col("tol").desc(), "max_iter").first()
-    ranges = ml.minmax_ranges(with_folds, FEATURES)
-    full = ml.minmax_apply(with_folds, ranges, FEATURES)
+    full = features_learnt_in_training(rows.withColumn("split", F.lit("train"))).cache()
     b, w = ml.logistic_fit(full, FEATURES, "_label", C=C, tol=best["tol"], max_iter=best["max_iter"])
-    refit_acc = full.agg(F.avg(((ml.linear_score(FEATURES, b, w) > 0).cast("int")
-                                == F.col("_label")).cast("double"))).first()[0]
+    refit_acc = _accuracy(full, b, w)
+    full.unpersist()
     return summary.select(
         "tol", "max_iter", "mean_cv_accuracy",
         ((F.col("tol") == best["tol"]) & (F.col("max_iter") == best["max_iter"])).alias("is_best"),

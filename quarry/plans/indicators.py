@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import clean, impute, profile, stats
-from quarry.session import work_path
+from quarry.session import checkpoint_dir, work_path
 from quarry.sources.store import TableStore
 from quarry.sources.tables import read_table
 
@@ -52,11 +52,12 @@ def plausible(imputed: DataFrame) -> DataFrame:
 def rank_extremes(imputed: DataFrame, years=(1990, 2011), k: int = 5) -> DataFrame:
     """Top and bottom k CO2 readings per year (ties by country, then countrycode).
 
-    Each (year, direction) is an ordered limit, so only k rows per list are kept and
-    numbered; no window runs over the whole series.
+    Each (year, direction) is an ordered limit over the stored readings of those years, so
+    only k rows per list are kept and numbered; no window runs over the whole series.
     """
+    checkpoint_dir(imputed.sparkSession)
     base = imputed.where((F.col("seriescode") == CO2) & F.col("year").isin(*years)
-                         & F.col("value").isNotNull() & (F.col("value") >= 0))
+                         & F.col("value").isNotNull() & (F.col("value") >= 0)).checkpoint(eager=True)
     out = None
     for direction, by_value in (("top", F.col("value").desc()), ("bottom", F.col("value").asc())):
         order = [by_value, F.col("country").asc(), F.col("countrycode").asc()]
@@ -195,9 +196,12 @@ def missing_by_group_job(spark, source_dir):
 def indicator_study(spark: SparkSession, wide: DataFrame) -> DataFrame:
     """Whole job in one report: row counts of each stage and the headline results.
 
-    Returns (section, item, value) rows: panel and long sizes, imputed cells, the
-    extremes, series summaries count, duplicated CO2 cells and both correlations.
+    Returns (section, item, value) rows: long size, imputed cells, the extremes, the number
+    of series summaries, the bars of every series' 2011 histogram (series:bin), the lines of
+    the CO2 trend (country:year), the ambiguous CO2 cells with their number of readings
+    (countrycode:year) and both correlations.
     """
+    named = lambda *parts: F.concat_ws(":", *[F.col(p).cast("string") for p in parts])
     imputed = median_imputed(long_clean(wide)).checkpoint(eager=True)
     parts = [
         imputed.agg(F.count(F.lit(1)).cast("double").alias("value")).select(
@@ -210,8 +214,12 @@ def indicator_study(spark: SparkSession, wide: DataFrame) -> DataFrame:
                         "country").alias("item"), "value"),
         summary_stats(imputed).agg(F.count(F.lit(1)).cast("double").alias("value")).select(
             F.lit("summary").alias("section"), F.lit("series_years").alias("item"), "value"),
-        country_year_matrix(imputed)[1].agg(F.count(F.lit(1)).cast("double").alias("value")).select(
-            F.lit("matrix").alias("section"), F.lit("duplicated_cells").alias("item"), "value"),
+        histogram_2011(imputed).select(
+            F.lit("histogram").alias("section"), named("seriescode", "bin").alias("item"), F.col("n").cast("double").alias("value")),
+        trend(imputed).select(
+            F.lit("trend").alias("section"), named("country", "year").alias("item"), F.col("mean_value").alias("value")),
+        country_year_matrix(imputed)[1].select(
+            F.lit("duplicate_cells").alias("section"), named("countrycode", "year").alias("item"), F.col("rows").cast("double").alias("value")),
         forest_protected_correlation(imputed).select(
             F.lit("correlation").alias("section"), "method", "coefficient").withColumnsRenamed(
             {"method": "item", "coefficient": "value"}),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quarry.operators import clean, impute, profile, stats
 from quarry.operators.ml import hash_split
 from quarry.plans.warehouse import collapse_order_lines
-from quarry.session import work_path
+from quarry.session import checkpoint_dir, work_path
 from quarry.sources.tables import read_table
 
 MEASURES = ["n_items", "n_sellers", "total_price", "total_freight"]
@@ -29,7 +29,9 @@ def order_totals(order_lines: DataFrame) -> DataFrame:
 
 
 def median_imputed(order_lines: DataFrame) -> DataFrame:
-    out = impute.impute_median(order_totals(order_lines), Y, flag="imputed")
+    checkpoint_dir(order_lines.sparkSession)
+    totals = order_totals(order_lines).checkpoint(eager=True)  # read for the median and again to fill gaps
+    out = impute.impute_median(totals, Y, flag="imputed")
     return out.select("order_id", *MEASURES, "imputed")
 
 

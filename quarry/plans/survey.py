@@ -192,8 +192,9 @@ def classification_check_job(spark, source_dir):
 def survey_study(spark: SparkSession, responses: DataFrame, root: str) -> DataFrame:
     """Whole job: validate, write valid and rejected rows, describe, cross-tabulate, map.
 
-    Returns (section, item, value) rows summarising each stage; the full tables are
-    written under ``root``.
+    Returns (section, item, value) rows summarising each stage, the most frequent answer of
+    every coded question among them, under the questions' readable names; the full tables
+    are written under ``root``.
     """
     valid, rejected = valid_and_rejected(responses)
     write_validation(valid, rejected, root)
@@ -201,7 +202,11 @@ def survey_study(spark: SparkSession, responses: DataFrame, root: str) -> DataFr
     service_counts(valid).write.mode("errorifexists").parquet(f"{root}/service_counts")
     income_source_counts(valid).write.mode("errorifexists").parquet(f"{root}/income_source_counts")
     income_map_cells(valid).write.mode("errorifexists").parquet(f"{root}/income_map_cells")
-    age = describe_age(readable(valid).withColumnRenamed("age", "q1"))
+    named = readable(valid)
+    age = profile.describe_numeric(named, ["age"])
+    profile.describe_categorical(named, [READABLE.get(c, c) for c in CODED], value_type="int").write.mode(
+        "errorifexists").parquet(f"{root}/answers")
+    answers = spark.read.parquet(f"{root}/answers").where("top IS NOT NULL")
     parts = [
         responses.agg(F.count(F.lit(1)).cast("double").alias("value")).select(
             F.lit("validate").alias("section"), F.lit("responses").alias("item"), "value"),
@@ -209,6 +214,8 @@ def survey_study(spark: SparkSession, responses: DataFrame, root: str) -> DataFr
             F.lit("validate").alias("section"), F.lit("valid").alias("item"), "value"),
         age.select(F.lit("describe").alias("section"), F.lit("mean_age").alias("item"),
                    F.col("mean").alias("value")),
+        answers.select(F.lit("describe").alias("section"), F.concat_ws("=", "column_name", F.col("top").cast("string")).alias("item"),
+                       F.col("freq").cast("double").alias("value")),
         age_band_counts(valid).select(
             F.lit("age_band_counts").alias("section"),
             F.concat_ws("|", F.coalesce("age_band", F.lit("null")),

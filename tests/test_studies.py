@@ -129,3 +129,41 @@ def test_credit_logistic_fit_is_the_exact_minimiser_on_real_rows(spark, data_dir
     exact = _newton_logistic(pdf[credit.FEATURES].to_numpy(float), pdf["_label"].to_numpy(float))
     got = np.array([b, *w])
     assert np.all(np.abs(got - exact) <= 1e-3 * np.maximum(1, np.abs(exact)))
+
+
+def _applications(spark, changed=None):
+    """Invented applications for the test: 40 ids, every fourth twice; ``changed`` rewrites some ids' answers."""
+    rows = []
+    for i in range(40):
+        good = i % 2
+        row = [i, "ab"[i % 2], str(20 + i), float(i), "uy"[i % 2], "g", "k", "r", float(i % 7), "tf"[1 - good], "f", 3 * good, "t", "g", "1", 10 * i, "-+"[good]]
+        if changed and i in changed:
+            row[1], row[2], row[3], row[15] = "zz", "99", 1e6, 10**6
+        rows += [tuple(row)] * (2 if i % 4 == 0 else 1)
+    return spark.createDataFrame(rows, "application_id long, gender string, age string, debt double, married string, bank_customer string, "
+                                 "education_level string, ethnicity string, years_employed double, prior_default string, employed string, "
+                                 "credit_score int, drivers_license string, citizen string, zip_code string, income long, approval_status string")
+
+
+def test_held_out_applications_do_not_shape_their_folds_model(spark):
+    def folds(raw):
+        return ml.stratified_folds(credit.clean_types(raw), credit.LABEL, "application_id", 5, credit.SPLIT_SEED).checkpoint()
+
+    def training(rows):
+        scaled = credit.fold_features(rows, 2).where("split = 'train'")
+        return sorted(tuple(r) for r in scaled.select("application_id", *credit.FEATURES, "_label").collect())
+
+    rows = folds(_applications(spark))
+    assert rows.count() == 50
+    assert rows.groupBy("application_id").agg(F.count_distinct("fold").alias("n")).where("n > 1").isEmpty()
+    per_class = rows.select("application_id", "approval_status", "fold").distinct().groupBy("approval_status", "fold").count().collect()
+    assert len(per_class) == 10 and all(r["count"] == 4 for r in per_class)
+    held_out = {r.application_id for r in rows.where("fold = 2").collect()}
+    assert training(rows) == training(folds(_applications(spark, held_out)))
+
+
+def test_split_gives_a_null_key_its_place(spark):
+    keys = spark.createDataFrame([(None,), (1,), (2,), (3,)], "k long")
+    got = {r["k"]: r["split"] for r in ml.hash_split(keys, "k", 42, 0.25).collect()}
+    assert got == {None: "test", 1: "train", 2: "train", 3: "train"}
+    assert ml.hash_split(keys.limit(0), "k", 42, 0.25).count() == 0
