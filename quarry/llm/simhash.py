@@ -195,10 +195,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3,
 def one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """Keep one document of each near-duplicate group: the one with the smallest doc_id.
 
-    Of repeated rows, and of groups in which no document has an id, one row stays.
+    Of repeated rows, and of groups in which no document has an id, one row stays. Groups
+    are settled on ids and hashes of the texts; the texts themselves are only filtered, and
+    only rows that repeat are shuffled.
     """
-    keyed = docs.withColumn("_f", fingerprint_column("text", shingle_words))
-    prints = stored(keyed.select("doc_id", F.col("_f").alias("f")), "fingerprints")
-    groups = fingerprint_groups(prints, max_bits).select(F.col("f").alias("_f"), F.col("root").alias("_root"), F.col("component_id").alias("_first"))
-    first = keyed.join(groups, "_f").where(F.col("doc_id").eqNullSafe(F.col("_first")))
-    return first.dropDuplicates(["_root"]).select(*docs.columns)
+    prints = stored(docs.select("doc_id", F.xxhash64("text").alias("hash"), fingerprint_column("text", shingle_words).alias("f")), "fingerprints")
+    groups = fingerprint_groups(prints.select("doc_id", "f"), max_bits)
+    named = prints.join(groups, "f").where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    first = (named.groupBy("root", "doc_id", "hash").agg(F.count("*").alias("copies"))
+             .groupBy("root").agg(F.min(F.struct("doc_id", "hash", "copies")).alias("first")).select("first.*"))
+    first = stored(first, "kept-documents")
+    same = docs["doc_id"].eqNullSafe(first["doc_id"]) & (F.xxhash64(docs["text"]) == first["hash"])
+    once = docs.join(first.where("copies = 1"), same, "left_semi")
+    return once.unionByName(docs.join(first.where("copies > 1"), same, "left_semi").dropDuplicates(["doc_id", "text"]))
