@@ -20,19 +20,14 @@ RISK_THRESHOLD = 30
 DEPARTMENT_FIXES = {"Web dev": "Web Dev"}
 
 
-def distinct_answers(answers: DataFrame) -> DataFrame:
-    """Exact repeated rows counted once."""
-    return answers.distinct()
-
-
-def subscale_scores(answers: DataFrame) -> DataFrame:
-    """Sum of scores per subscale from '(subscale, score)' cells; no shuffle beyond dedup.
+def subscale_scores(answers: DataFrame, *carried: str) -> DataFrame:
+    """Sum of scores per subscale from '(subscale, score)' cells, with any ``carried`` columns.
 
     Each cell, with all spaces removed, must read '(' digits ',' digits ')'; other cells
     and unknown subscales are ignored, and a subscale without items scores 0. Every cell
-    is parsed once in one projection; the five sums read the parsed columns.
+    is parsed once in one projection; the five sums read the parsed columns. Repeated rows
+    are removed last, so that only ids and sums are shuffled, not the answers' text.
     """
-    rows = distinct_answers(answers.select("id", *ITEMS))
     pattern = r"^\((\d+),(\d+)\)$"
     parsed = []
     for i, c in enumerate(ITEMS):
@@ -40,13 +35,13 @@ def subscale_scores(answers: DataFrame) -> DataFrame:
         # regexp_extract gives '' when the cell does not match, so no separate test is needed.
         parsed.append(F.nullif(F.regexp_extract(text, pattern, 1), F.lit("")).cast("long").alias(f"_s{i}"))
         parsed.append(F.nullif(F.regexp_extract(text, pattern, 2), F.lit("")).cast("long").alias(f"_v{i}"))
-    cells = rows.select("id", *parsed)
+    cells = answers.select("id", *carried, *parsed)
 
     def total(k: int):
         terms = [F.when(F.col(f"_s{i}") == k, F.col(f"_v{i}")).otherwise(F.lit(0)) for i in range(len(ITEMS))]
         return sum(terms[1:], terms[0]).cast("int")
 
-    return cells.select("id", *[total(k).alias(name) for k, name in SUBSCALES.items()])
+    return cells.select("id", *carried, *[total(k).alias(name) for k, name in SUBSCALES.items()]).distinct()
 
 
 def parse_scored_items(answers: DataFrame, id_col: str = "id", items=ITEMS) -> DataFrame:
@@ -67,18 +62,17 @@ def risk_flags(scores: DataFrame) -> DataFrame:
     high = F.lit(True)
     for c in RISK_SCALES:
         high = high & (F.col(c) < RISK_THRESHOLD)
-    return scores.select("id", flag_rows(high, "high_risk", "low_risk").alias("risk"), *RISK_SCALES)
+    return scores.withColumn("risk", flag_rows(high, "high_risk", "low_risk"))
 
 
-def departments(answers: DataFrame) -> DataFrame:
-    """One row per distinct id with the cleaned department name."""
-    rows = distinct_answers(answers.select("id", "department"))
-    return rows.select("id", canonicalize_text(F.col("department"), DEPARTMENT_FIXES).alias("department"))
+def department_scores(answers: DataFrame) -> DataFrame:
+    """Subscale scores of every recruit with the cleaned department name."""
+    named = answers.withColumn("department", canonicalize_text(F.col("department"), DEPARTMENT_FIXES))
+    return subscale_scores(named, "department")
 
 
-def risk_by_department(flags: DataFrame, depts: DataFrame) -> DataFrame:
-    joined = flags.join(depts, "id", "inner")
-    return joined.groupBy("department").agg(
+def risk_by_department(flags: DataFrame) -> DataFrame:
+    return flags.groupBy("department").agg(
         F.count_if(F.col("risk") == "high_risk").alias("high_risk"),
         F.count_if(F.col("risk") == "low_risk").alias("low_risk"))
 
@@ -86,21 +80,18 @@ def risk_by_department(flags: DataFrame, depts: DataFrame) -> DataFrame:
 def risk_screen(spark: SparkSession, answers: DataFrame, root: str | None = None) -> DataFrame:
     """High-risk recruits with department and the three risk scores.
 
-    Checks that ids are unique after removing repeated rows and that no id is lost
-    when scores meet departments; writes the risk-by-department table under ``root``.
+    Checks that ids are unique after removing repeated rows and that every id of the
+    answers has its scores and department; writes the risk-by-department table under ``root``.
     """
-    scores = subscale_scores(answers).checkpoint(eager=True)
-    depts = departments(answers)
-    stats = scores.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("id").alias("ids")).first()
+    flags = risk_flags(department_scores(answers)).checkpoint(eager=True)
+    stats = flags.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("id").alias("ids")).first()
     if stats["n"] != stats["ids"]:
         raise AssertionError("ids repeat with different answers after removing exact repeats")
-    flags = risk_flags(scores)
-    joined = flags.join(depts, "id", "inner")
-    if joined.count() != stats["n"]:
+    if answers.agg(F.count_distinct("id")).first()[0] != stats["ids"]:
         raise AssertionError("ids were lost when scores met departments")
     if root:
-        risk_by_department(flags, depts).write.mode("errorifexists").parquet(f"{root}/risk_by_department")
-    return joined.where(F.col("risk") == "high_risk").select(
+        risk_by_department(flags).write.mode("errorifexists").parquet(f"{root}/risk_by_department")
+    return flags.where(F.col("risk") == "high_risk").select(
         "id", "department", "agreeableness", "conscientiousness", "emotional_stability")
 
 
@@ -123,8 +114,7 @@ def risk_flags_job(spark, source_dir):
 
 
 def risk_by_department_job(spark, source_dir):
-    answers = _answers(spark, source_dir)
-    return risk_by_department(risk_flags(subscale_scores(answers)), departments(answers))
+    return risk_by_department(risk_flags(department_scores(_answers(spark, source_dir))))
 
 
 def risk_screen_job(spark, source_dir):

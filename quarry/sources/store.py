@@ -107,8 +107,7 @@ class TableStore:
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The table's rows. Flat commit folders are read in one scan; Spark cannot read
-        several partitioned roots in one scan, so each partitioned folder is its own scan
-        (``compact`` bounds how many there are)."""
+        several partitioned roots in one scan, so each partitioned folder is its own scan."""
         folders = self.live_folders(name)
         if not folders:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
@@ -126,10 +125,6 @@ class TableStore:
     def delta_count(self, name: str) -> int:
         return sum(1 for f in self.live_folders(name) if f.endswith("-delta"))
 
-    def compact(self, name: str, schema: StructType | None = None, partition_by=None) -> str:
-        """Rewrite the live folders of a table as one full snapshot."""
-        return self.replace(name, self.read(name, schema), partition_by)
-
     def _next_version(self, name: str) -> int:
         commits = self._commits(name)
         return (commits[-1][0] + 1) if commits else 1

@@ -15,8 +15,12 @@ class BatchLog:
     def done(self, batch_id: int) -> bool:
         return self.store.fs.exists(f"{self.base}/{batch_id:012d}.done")
 
-    def mark(self, batch_id: int) -> None:
-        self.store.fs.touch(f"{self.base}/{batch_id:012d}.done")
+    def mark(self, batch_id: int, note: str = "") -> None:
+        self.store.fs.touch(f"{self.base}/{batch_id:012d}.done", note)
+
+    def note(self, batch_id: int) -> str:
+        """What was noted when the batch was marked; empty if it was not."""
+        return self.store.fs.read_text(f"{self.base}/{batch_id:012d}.done") if self.done(batch_id) else ""
 
 
 def file_stream(spark, schema, path: str, files_per_batch: int = 1):

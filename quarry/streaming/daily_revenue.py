@@ -2,11 +2,11 @@
 
 Lines arrive in any event-time order, some months late, and every line counts, so no
 watermark drops state: the smallest line per (order, item) is kept in Structured
-Streaming state (a stream-static join supplies each line's purchase date first). Each
-micro-batch appends the lines it touched to a log partitioned by purchase month and
-recomputes only the touched dates, reading just their months' partitions; days emitted earlier
-are updated in place. The daily table holds one row per calendar day, so rewriting it
-stays small however long the history grows.
+Streaming state (a stream-static join supplies each line's purchase date first). A new
+line is added to its day's totals. Only for a line that replaces another is the old
+amount looked up, in an append-only log of amounts, and only in the files that may hold its
+date. The daily table holds one row per calendar day, so rewriting it stays small however
+long the history grows.
 """
 
 from __future__ import annotations
@@ -20,15 +20,12 @@ from quarry.session import work_path
 from quarry.sources.star_schema import columns_schema
 from quarry.sources.store import TableStore
 from quarry.streaming.batches import BatchLog, file_stream
-from quarry.streaming.line_state import latest_lines, smallest_line_state, unpack_lines
+from quarry.streaming.line_state import LINE_KEYS, smallest_line_state, unpack_lines
 
-LOG_SCHEMA = columns_schema(
-    "order_id string, order_item_id int, product_id string, seller_id string, "
-    "shipping_limit_date timestamp_ntz, price decimal(10,2), freight_value decimal(10,2), batch_id bigint, "
-    "purchase_date date, purchase_month string")
+AMOUNT_SCHEMA = columns_schema("order_id string, order_item_id int, purchase_date date, amount decimal(11,2), batch_id bigint")
 DAILY_SCHEMA = columns_schema("purchase_date date, items bigint, revenue decimal(21,2)")
-# Deltas of the line log kept before they are compacted into one snapshot.
-COMPACT_AFTER = 32
+# The daily table also tells the last batch that it includes.
+STORED_SCHEMA = columns_schema("purchase_date date, items bigint, revenue decimal(21,2), batch_id bigint")
 
 
 def purchase_dates(orders_kept: DataFrame) -> DataFrame:
@@ -54,39 +51,48 @@ class DailyRevenueLoader:
         self.spark = spark
         self.store = TableStore(spark, root)
         self.batches = BatchLog(self.store, "daily_revenue")
-        self.store.create("line_log", LOG_SCHEMA)
-        self.store.create("daily_revenue", DAILY_SCHEMA)
+        self.store.create("amounts", AMOUNT_SCHEMA)
+        self.store.create("daily_revenue", STORED_SCHEMA)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Add one micro-batch to the daily totals; a batch that they include already is skipped."""
         if self.batches.done(batch_id):
             return
-        touched = (unpack_lines(batch, ["purchase_date"]).drop("is_new")
-                   .withColumn("batch_id", F.lit(batch_id).cast("long"))
-                   .withColumn("purchase_month", F.date_format("purchase_date", "yyyyMM"))).checkpoint(eager=True)
-        self.store.append("line_log", touched.select(*LOG_SCHEMA.fieldNames()), partition_by=["purchase_month"])
-        if self.store.delta_count("line_log") > COMPACT_AFTER:
-            self.store.compact("line_log", LOG_SCHEMA, partition_by=["purchase_month"])
-        # The touched months are at most the calendar's months, a bounded list for pruning.
-        months = [r["purchase_month"] for r in touched.select("purchase_month").distinct().collect()]
-        if months:
-            dates = F.broadcast(touched.select("purchase_date").distinct())
-            log = (self.store.read("line_log", LOG_SCHEMA).where(F.col("purchase_month").isin(months))
-                   .join(dates, "purchase_date", "left_semi"))
-            recomputed = totals_by_date(latest_lines(log, ["purchase_date"]))
-            daily = self.store.read("daily_revenue", DAILY_SCHEMA)
-            kept = daily.join(dates, "purchase_date", "left_anti")
-            self.store.replace("daily_revenue", kept.unionByName(recomputed).coalesce(1))
+        amount = F.coalesce(F.col("price") + F.col("freight_value"), F.lit(0)).cast("decimal(11,2)")
+        touched = unpack_lines(batch, ["purchase_date"]).select(
+            *LINE_KEYS, "purchase_date", amount.alias("amount"), F.lit(batch_id).cast("long").alias("batch_id"), "is_new").checkpoint(eager=True)
+        daily = self.store.read("daily_revenue", STORED_SCHEMA)
+        included = daily.agg(F.max("batch_id")).first()[0]
+        if included is None or included < batch_id:
+            self.store.append("amounts", touched.drop("is_new").sortWithinPartitions("purchase_date"))
+            self._add(daily, touched, batch_id)
         self.batches.mark(batch_id)
 
+    def _add(self, daily: DataFrame, touched: DataFrame, batch_id: int) -> None:
+        changes = touched.select("purchase_date", F.col("is_new").cast("long").alias("items"), F.col("amount").alias("revenue"))
+        replaced = touched.where("NOT is_new").select(*LINE_KEYS, "purchase_date")
+        first, last = replaced.agg(F.min("purchase_date"), F.max("purchase_date")).first()
+        if first:
+            before = (self.store.read("amounts", AMOUNT_SCHEMA)
+                      .where(F.col("purchase_date").between(first, last) & (F.col("batch_id") < batch_id))
+                      .join(replaced, [*LINE_KEYS, "purchase_date"], "left_semi")
+                      .groupBy(*LINE_KEYS, "purchase_date").agg(F.max_by("amount", "batch_id").alias("amount")))
+            changes = changes.unionByName(before.select("purchase_date", F.lit(0).cast("long").alias("items"), (-F.col("amount")).alias("revenue")))
+        totals = daily.drop("batch_id").unionByName(changes).groupBy("purchase_date").agg(
+            F.sum("items").alias("items"), F.sum("revenue").cast("decimal(21,2)").alias("revenue"))
+        self.store.replace("daily_revenue", totals.withColumn("batch_id", F.lit(batch_id).cast("long")).coalesce(1))
+
     def result(self) -> DataFrame:
-        return self.store.read("daily_revenue", DAILY_SCHEMA)
+        return self.store.read("daily_revenue", STORED_SCHEMA).select(*DAILY_SCHEMA.fieldNames())
 
 
 def run_daily_revenue_stream(spark: SparkSession, input_path: str, root: str, orders_kept: DataFrame,
                              files_per_batch: int = 1) -> DailyRevenueLoader:
     loader = DailyRevenueLoader(spark, root)
     lines = file_stream(spark, ORDER_LINES_SCHEMA, input_path, files_per_batch)
-    dated = lines.join(purchase_dates(orders_kept), "order_id", "inner")
+    # Orders are reduced to their purchase dates once, not in every batch.
+    loader.store.replace("purchase_dates", purchase_dates(orders_kept))
+    dated = lines.join(loader.store.read("purchase_dates"), "order_id", "inner")
     state = smallest_line_state(dated, ["purchase_date"])
     query = (state.writeStream.outputMode("update").foreachBatch(loader.process_batch)
              .option("checkpointLocation", f"{root}/_stream_checkpoint")

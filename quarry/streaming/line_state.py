@@ -3,8 +3,8 @@
 A streaming aggregation of ``min(struct(...))`` keeps, in Spark's state store, the
 smallest line seen so far for every key (nulls last, the order of the batch load). In
 update mode each micro-batch emits the current smallest line of every key it touched,
-plus when the key was first and last seen, so a sink can tell new keys from restated
-ones without rereading history.
+plus when the key and that line were first seen and the key was last seen, so a sink can
+tell new, replaced and unchanged lines apart without rereading history.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ def smallest_line_state(lines: DataFrame, carried: list[str] | None = None) -> D
     fields = []
     for i, c in enumerate(LINE_ORDER):
         fields += [F.col(c).isNull().alias(f"_n{i}"), F.col(c).alias(c)]
+    fields.append(F.col("_seen"))
     stamped = lines.withColumn("_seen", F.current_timestamp())
     return stamped.groupBy(*LINE_KEYS, *(carried or [])).agg(
         F.min(F.struct(*fields)).alias("_line"),
@@ -34,13 +35,7 @@ def smallest_line_state(lines: DataFrame, carried: list[str] | None = None) -> D
 
 
 def unpack_lines(state_rows: DataFrame, carried: list[str] | None = None) -> DataFrame:
-    """Flatten emitted state rows to line columns plus ``is_new``."""
-    return state_rows.select(*LINE_KEYS, *(carried or []), *[F.col(f"_line.{c}").alias(c) for c in LINE_ORDER],
+    """Flatten emitted state rows to line columns plus ``is_new``; lines that the batch left as they were are dropped."""
+    changed = state_rows.where(F.col("_line._seen") == F.col("last_seen"))
+    return changed.select(*LINE_KEYS, *(carried or []), *[F.col(f"_line.{c}").alias(c) for c in LINE_ORDER],
                              (F.col("first_seen") == F.col("last_seen")).alias("is_new"))
-
-
-def latest_lines(log: DataFrame, carried: list[str] | None = None) -> DataFrame:
-    """Current line per key from an append-only log of emitted lines (largest batch id wins)."""
-    packed = F.struct(F.col("batch_id"), *[F.col(c) for c in LINE_ORDER])
-    latest = log.groupBy(*LINE_KEYS, *(carried or [])).agg(F.max(packed).alias("_last"))
-    return latest.select(*LINE_KEYS, *(carried or []), *[F.col(f"_last.{c}").alias(c) for c in LINE_ORDER])

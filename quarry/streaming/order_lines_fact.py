@@ -4,7 +4,8 @@ The smallest line per (order, item) lives in Structured Streaming state. Each mi
 resolves only the lines it touched against the fixed dimensions, exactly as the batch
 load resolves lines, and merges them into the fact by appending one record per touched
 key (marked resolved or not) to an append-only fact log; keys seen for the first time
-are numbered into an append-only key map. A batch's work is proportional to its size.
+are numbered into an append-only key map, from the highest key noted with the batch
+before. Neither log is read to merge a batch.
 The fact is the latest record per key that resolved, with the key given on first
 appearance. Replayed batches are skipped; a batch replayed after a partial write only
 repeats records, and a key keeps its smallest assigned number.
@@ -12,6 +13,8 @@ repeats records, and a key keeps its smallest assigned number.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +41,9 @@ class OrderLineFactLoader:
         self.spark = spark
         self.store = TableStore(spark, root)
         self.dims = dims
-        self.orders_kept = orders_kept
+        # Orders are reduced to one row each once, not in every batch.
+        self.store.replace("orders", orders_kept.select("order_id", "customer_id", "order_purchase_timestamp"))
+        self.orders_kept = self.store.read("orders")
         self.batches = BatchLog(self.store, "order_lines")
         self.store.create("fact_log", FACT_LOG_SCHEMA)
         self.store.create("key_map", KEY_MAP_SCHEMA)
@@ -54,11 +59,24 @@ class OrderLineFactLoader:
                                   F.col("_ok_dates").alias("resolved"))
         self.store.append("fact_log", _cast_to(records, FACT_LOG_SCHEMA))
         fresh = touched.where("is_new").select(*LINE_KEYS)
-        high = self.store.read("key_map", KEY_MAP_SCHEMA).agg(F.max("order_item_key")).first()[0] or 0
-        keyed = assign_sequence(fresh, None, int(high), "order_item_key")
+        high = self._highest_key(batch_id)
+        keyed = assign_sequence(fresh, None, high, "order_item_key")
         self.store.append("key_map", keyed.select(*LINE_KEYS, "order_item_key",
                                                   F.lit(batch_id).cast("long").alias("batch_id")))
-        self.batches.mark(batch_id)
+        self.batches.mark(batch_id, json.dumps([high + fresh.count(), self.store.live_folders("key_map")[-1]]))
+
+    def _highest_key(self, batch_id: int) -> int:
+        """The highest key given so far.
+
+        The note of the batch before holds it, unless keys were written since: a batch that
+        stopped half-way gave some, and the key map tells which.
+        """
+        note = self.batches.note(batch_id - 1)
+        if note:
+            high, folder = json.loads(note)
+            if folder == self.store.live_folders("key_map")[-1]:
+                return high
+        return self.store.read("key_map", KEY_MAP_SCHEMA).agg(F.max("order_item_key")).first()[0] or 0
 
     def fact(self) -> DataFrame:
         """The fact: the latest record per key that resolved, with its first-given key."""

@@ -1,14 +1,17 @@
 import datetime as dt
 import os
 import time
+from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from quarry.plans import warehouse as wh
 from quarry.streaming.customer_extracts import run_customer_stream
 from quarry.streaming.daily_revenue import daily_totals, run_daily_revenue_stream
-from quarry.streaming.order_lines_fact import run_order_line_stream
+from quarry.streaming.line_state import smallest_line_state
+from quarry.streaming.order_lines_fact import OrderLineFactLoader, run_order_line_stream
 
 D = dt.date
 CUSTOMER_COLS = ["customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city",
@@ -85,7 +88,6 @@ def test_daily_revenue_stream_equals_batch_totals(spark, data_dir, scratch):
 
 def test_replayed_batches_are_applied_once(spark, data_dir, scratch):
     from quarry.streaming.daily_revenue import DailyRevenueLoader, purchase_dates
-    from quarry.streaming.line_state import smallest_line_state
     orders = wh.kept_orders(spark.read.parquet(f"{data_dir}/sf0.001/shop_orders.parquet"))
     lines = spark.read.parquet(f"{data_dir}/sf0.001/order_lines.parquet")
     emitted = smallest_line_state(lines.join(purchase_dates(orders), "order_id", "inner"), ["purchase_date"])
@@ -94,4 +96,42 @@ def test_replayed_batches_are_applied_once(spark, data_dir, scratch):
     first = sorted(map(tuple, loader.result().collect()))
     loader.process_batch(emitted, 0)
     assert sorted(map(tuple, loader.result().collect())) == first
-    assert loader.store.delta_count("line_log") == 1
+    assert loader.store.delta_count("amounts") == 1
+
+
+def test_daily_revenue_follows_replaced_and_repeated_lines(spark, scratch):
+    inbox, day, later = f"{scratch}/inbox", dt.datetime(2018, 3, 1, 9), dt.datetime(2018, 5, 2, 9)
+    orders = spark.createDataFrame([("o1", "delivered", day, "c"), ("o2", "delivered", later, "c"), ("o3", "created", None, "c")],
+                                   "order_id string, order_status string, order_purchase_timestamp timestamp_ntz, customer_id string")
+
+    def line(order, item, product, price):
+        return {"order_id": order, "order_item_id": item, "product_id": product, "seller_id": "s", "shipping_limit_date": day,
+                "price": None if price is None else Decimal(price), "freight_value": Decimal("1.00")}
+
+    schema = pa.schema([("order_id", pa.string()), ("order_item_id", pa.int32()), ("product_id", pa.string()), ("seller_id", pa.string()),
+                        ("shipping_limit_date", pa.timestamp("us")), ("price", pa.decimal128(10, 2)), ("freight_value", pa.decimal128(10, 2))])
+    batches = [[line("o1", 1, "p5", "10.00"), line("o2", 1, "p1", "7.00"), line("o3", 1, "p1", "9.00")],
+               [line("o1", 1, "p3", "20.00"), line("o2", 1, "p1", "7.00"), line("o2", 2, "p1", None)],   # smaller, repeated and priceless lines
+               [line("o1", 1, "p4", "90.00"), line("o1", 1, "p2", "30.00"), line("o1", 1, "p1", "40.00")]]  # the smallest of several counts
+    expected = [[(day.date(), 1, "11.00"), (later.date(), 1, "8.00")], [(day.date(), 1, "21.00"), (later.date(), 2, "8.00")],
+                [(day.date(), 1, "41.00"), (later.date(), 2, "8.00")]]
+    os.makedirs(inbox)
+    for i, (rows, want) in enumerate(zip(batches, expected)):
+        pq.write_table(pa.Table.from_pylist(rows, schema), f"{inbox}/lines-{i}.parquet")
+        loader = run_daily_revenue_stream(spark, inbox, f"{scratch}/daily", orders)
+        assert sorted((d, n, str(r)) for d, n, r in loader.result().collect()) == want
+
+
+def test_keys_stay_distinct_when_a_batch_stops_half_way(spark, data_dir, scratch):
+    src = wh.read_marketplace(spark, f"{data_dir}/sf0.001")
+    wh.warehouse_full_load(spark, src, f"{scratch}/wh")
+    star = wh.read_star(wh.TableStore(spark, f"{scratch}/wh"))
+    loader = OrderLineFactLoader(spark, f"{scratch}/stream", star.dimensions(), wh.kept_orders(src.shop_orders))
+    halves = [smallest_line_state(src.order_lines.where(F.crc32("order_id") % 2 == i)) for i in (0, 1)]
+    loader.process_batch(halves[0], 0)
+    mark, loader.batches.mark = loader.batches.mark, lambda *_: None  # the second batch stops before it is marked
+    loader.process_batch(halves[1], 1)
+    loader.batches.mark = mark
+    loader.process_batch(halves[1], 1)
+    fact = loader.fact()
+    assert fact.count() == star.fact_order_items.count() == fact.select("order_item_key").distinct().count()

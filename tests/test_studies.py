@@ -45,7 +45,7 @@ def test_subscale_parsing_handles_spacing_and_unknown_scales(spark):
             r["intellect"]) == (48, 45, 45, 55, 50)
     flags = recruit.risk_flags(recruit.subscale_scores(df)).first()
     assert flags["risk"] == "low_risk"
-    assert recruit.departments(df).first()["department"] == "Web Dev"
+    assert [r["department"] for r in recruit.department_scores(df).collect()] == ["Web Dev"]
 
 
 def test_hash_split_takes_the_smallest_hashes(spark):
