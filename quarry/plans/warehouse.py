@@ -430,8 +430,9 @@ def warehouse_full_load(spark: SparkSession, sources: MarketplaceSources, root:
     Steps already completed by an interrupted earlier run are skipped; steps are
     idempotent, so rerunning a step that was stopped mid-write adds nothing twice. The
     dimension loads run as concurrent Spark jobs, then the two fact loads.
-    ``steps`` limits the run to a prefix of the load (the run then stays open). If the new
-    rows violate a constraint, the tables show their old rows again and the run is closed.
+    ``steps`` limits the run to some of the steps, whose rows are validated too; the run then
+    stays open, and the next load takes up the other steps. If the new rows violate a
+    constraint, the tables show their old rows again and the run is closed.
     Returns one row per star table with its row count.
     """
     store = TableStore(spark, root)
@@ -449,8 +450,6 @@ def warehouse_full_load(spark: SparkSession, sources: MarketplaceSources, root:
             for done in as_completed(running):
                 done.result()
                 progress.mark(running[done])
-    if steps is not None and todo != LOAD_STEPS:
-        return star_row_counts(read_star(store))
     star = read_star(store)
     coverage = enrichment_coverage(
         {"customers": star.dim_customer, "sellers": star.dim_sellers}, "geolocation_lat")
@@ -464,7 +463,8 @@ def warehouse_full_load(spark: SparkSession, sources: MarketplaceSources, root:
                 store.reject_since(name, before[name])
             progress.complete()
             raise ConstraintViolation(f"star constraints violated: {bad}")
-    progress.complete()
+    if all(map(progress.done, LOAD_STEPS)):
+        progress.complete()
     return star_row_counts(star)
 
 

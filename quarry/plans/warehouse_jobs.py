@@ -18,7 +18,7 @@ from quarry.plans import warehouse as wh
 from quarry.session import work_path
 from quarry.sources.store import TableStore
 from quarry.sources.tables import read_table, write_clustered
-from quarry.sources.star_schema import columns_schema
+from quarry.sources.star_schema import STAR_SCHEMAS, columns_schema
 
 _LOADED: dict[tuple[str, str], str] = {}
 
@@ -39,6 +39,18 @@ def loaded_star(spark: SparkSession, source_dir: str) -> wh.Star:
     return wh.read_star(TableStore(spark, root))
 
 
+def loaded_dimension(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """One dimension of the star; unless the whole star is loaded, only that dimension's step runs.
+
+    A later load of the whole star takes the finished step over.
+    """
+    if (spark.sparkContext.applicationId, source_dir) not in _LOADED:
+        root = _star_root(spark, source_dir)
+        wh.warehouse_full_load(spark, wh.read_marketplace(spark, source_dir), root, steps=[name])
+        return TableStore(spark, root).read(name, STAR_SCHEMAS[name])
+    return loaded_star(spark, source_dir).table(name)
+
+
 def _sources_and_dimensions(spark: SparkSession, source_dir: str) -> tuple[wh.MarketplaceSources, wh.Dimensions]:
     src = wh.read_marketplace(spark, source_dir)
     dims = loaded_star(spark, source_dir).dimensions()
@@ -56,19 +68,19 @@ def zip_coordinates_job(spark: SparkSession, source_dir: str) -> DataFrame:
 # fact funnel, and checked every unique, not-null and foreign key before completing.
 
 def load_dim_customer_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return loaded_star(spark, source_dir).dim_customer
+    return loaded_dimension(spark, source_dir, "dim_customer")
 
 
 def load_dim_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return loaded_star(spark, source_dir).dim_products
+    return loaded_dimension(spark, source_dir, "dim_products")
 
 
 def load_dim_sellers_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return loaded_star(spark, source_dir).dim_sellers
+    return loaded_dimension(spark, source_dir, "dim_sellers")
 
 
 def load_dim_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return loaded_star(spark, source_dir).dim_orders
+    return loaded_dimension(spark, source_dir, "dim_orders")
 
 
 def load_fact_order_items_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -188,3 +188,17 @@ def test_added_rows_validation_finds_duplicates_and_orphans(spark):
     assert added_unique_violations(previous, clean, ["k"]).first()["violations"] == 0
     parents = spark.createDataFrame([(1,), (3,)], "k int")
     assert orphan_keys(added.select("k"), parents, "k", "k").count() == 2
+
+
+def test_one_dimension_loads_alone_and_keeps_its_keys(spark, data_dir, scratch):
+    src = wh.read_marketplace(spark, f"{data_dir}/sf0.001")
+    wh.warehouse_full_load(spark, src, scratch, steps=["dim_products"])
+    star = wh.read_star(wh.TableStore(spark, scratch))
+    alone = sorted(map(tuple, star.dim_products.select("product_id", "product_key").collect()))
+    assert alone and star.dim_orders.isEmpty() and star.dim_customer.isEmpty()
+    checked = wh.TableStore(spark, scratch).read("report_constraints")
+    assert {r["table_name"] for r in checked.collect()} == {"dim_products"}
+    wh.warehouse_full_load(spark, src, scratch)
+    star = wh.read_star(wh.TableStore(spark, scratch))
+    assert sorted(map(tuple, star.dim_products.select("product_id", "product_key").collect())) == alone
+    assert star.fact_order_items.count() > 0
