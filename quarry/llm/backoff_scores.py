@@ -1,32 +1,39 @@
 """Log-probabilities of texts under a word n-gram model held as a weighted backoff automaton.
 
-Single words are counted over the whole corpus, and that table stays distributed: each block
-of documents receives the counts of its own words. Longer n-grams become states and arcs of
-the automaton when they make up at least ``MIN_SHARE`` of all tokens. There are at most
-1 / MIN_SHARE of them for each length, at any corpus size, so every worker can hold them.
+A state of the automaton is a context of up to ``order`` - 1 words; it has an arc for every word
+seen after it ``LEAST`` times or more, and a failure arc, with a weight, to the next shorter
+context. The automaton grows with the corpus and is never held in one place: n-grams are counted
+in buckets, and each block of documents receives the weights of the arcs that its own texts take.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
-from math import log10
 
 import numpy as np
 import pyarrow as pa
+import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, functions as F
 
 from quarry.llm.arrow_text import stored
 
-#: Share of all tokens that a word or n-gram of the automaton has at least.
-MIN_SHARE = 1 / 65_536
+#: Times that an n-gram of two or more words occurs at least to have an arc.
+LEAST = 2
 #: Added to every word's count, and to that of all unseen words together.
 ADDED = 0.1
 #: Taken from the count of every longer n-gram and given to the shorter ones.
 DISCOUNT = 0.75
-#: Documents that are scored together with one copy of their words' counts.
-BLOCK_ROWS = 6_144
+#: Tokens after which a block of documents ends.
+BLOCK_TOKENS = 2_000_000
+#: Buckets that n-grams are counted in, at least, and training tokens for each bucket at most.
+BUCKETS, BUCKET_TOKENS = 64, 4_000_000
 END = b""
+#: Odd factor that joins the keys of words to the key of an n-gram, modulo 2 ** 64.
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_ASKED = "part string, bucket int, block long, keys binary, amounts binary"
+_TOTALS = "part string, bucket int, block long, totals binary, seen long"
 
 
 def tokens(data: bytes | None) -> list[bytes]:
@@ -34,117 +41,135 @@ def tokens(data: bytes | None) -> list[bytes]:
     return [*(data or b"").lower().split(), END]
 
 
-class Automaton:
-    """States are contexts; each has arcs for its frequent next words and one failure arc."""
-
-    def __init__(self, words: dict[bytes, int], grams: dict[tuple[bytes, ...], int], n_tokens: int, n_words: int):
-        self.unseen = log10(ADDED / (n_tokens + ADDED * (n_words + 1)))
-        followers = defaultdict(dict)
-        for gram, n in grams.items():
-            followers[gram[:-1]][gram[-1]] = n
-        contexts = sorted(followers, key=len)
-        state = {(): 0} | {context: i for i, context in enumerate(contexts, 1)}
-
-        def longest(gram: tuple[bytes, ...]) -> int:
-            while gram not in state:
-                gram = gram[1:]
-            return state[gram]
-
-        chance = {(word,): self.word_chance(n, n_tokens, n_words) for word, n in words.items()}
-        self.arcs, self.fail, self.back = [{}], [0], [0.0]
-        self.first = {word: state[(word,)] for word in words if (word,) in state}
-        for context in contexts:
-            total = words[context[0]] if len(context) == 1 else grams[context]
-            shares = {word: max(n - DISCOUNT, 0) / total for word, n in followers[context].items()}
-            rest = max(1 - sum(shares.values()), 1e-12)
-            arcs = {}
-            for word, share in shares.items():
-                # What the failure arcs give the same word is added, so that all chances sum to one.
-                passed, shorter = rest, context[1:]
-                while (*shorter, word) not in chance:
-                    passed *= 10 ** self.back[state[shorter]] if shorter in state else 1
-                    shorter = shorter[1:]
-                chance[(*context, word)] = share + passed * chance[(*shorter, word)]
-                arcs[word] = (log10(chance[(*context, word)]), longest((*context, word)))
-            self.arcs.append(arcs)
-            self.back.append(log10(rest))
-            self.fail.append(longest(context[1:]))
-
-    @staticmethod
-    def word_chance(n: int, n_tokens: int, n_words: int) -> float:
-        return (n + ADDED) / (n_tokens + ADDED * (n_words + 1))
-
-    def score(self, words: list[bytes], single: list[float]) -> float:
-        """Log10 probability of the words; ``single`` has that of each word alone."""
-        arcs, fail, back, first = self.arcs, self.fail, self.back, self.first
-        state, total = 0, 0.0
-        for word, alone in zip(words, single):
-            while state:
-                arc = arcs[state].get(word)
-                if arc:
-                    total += arc[0]
-                    state = arc[1]
-                    break
-                total += back[state]
-                state = fail[state]
-            else:
-                total += alone
-                state = first.get(word, 0)
-        return total
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct words of each block with their count in training documents (0: only in others)."""
-    block, counts, others = None, Counter(), set()
-
-    def counted() -> pa.RecordBatch:
-        for word in others:
-            counts.setdefault(word, 0)
-        return pa.RecordBatch.from_arrays([pa.array([block] * len(counts), pa.int64()), pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["block", "word", "n"])
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers compressed with their first bytes together, then their second ones, and so on."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
 
-    for batch in batches:
-        for here, held_out, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2).cast(pa.binary())):
-            if here != block:
-                if counts or others:
-                    yield counted()
-                block, counts, others = here, Counter(), set()
-            (others if held_out else counts).update(tokens(text.as_py()))
-    if counts or others:
-        yield counted()
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def _rows(rows: list[tuple], names: list[str], types: list[pa.DataType]) -> pa.Table:
+    return pa.table([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * len(types), types)], names)
 
 
-def _frequent_grams(docs: DataFrame, words: list[bytes], least: float, order: int) -> dict[tuple[bytes, ...], int]:
-    """N-grams of 2 to ``order`` words that occur ``least`` times or more in training documents.
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents in blocks: their ids, token numbers, and the 64-bit key of each number's word."""
+    ids, held, texts, size = [], [], [], 0
+    numbers = defaultdict()
+    numbers.default_factory = numbers.__len__
 
-    Such an n-gram consists of words that are as frequent, so only those are looked at.
+    def block() -> pa.RecordBatch:
+        keys = np.array([xxhash.xxh3_64_intdigest(word) for word in numbers], np.uint64)
+        lengths = [len(text) for text in texts]
+        learnt = sum(n for n, out in zip(lengths, held) if not out)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([ids], pa.list_(kind)), pa.array([held], pa.list_(pa.bool_())), pa.array([lengths], pa.list_(pa.int32())), pa.array([_packed(np.concatenate(texts))], pa.binary()),
+             pa.array([keys.tobytes()], pa.binary()), pa.array([learnt], pa.int64())], ["doc_id", "held_out", "lengths", "said", "words", "learnt"])
+
+    for batch in batches:
+        kind = batch.schema.field(0).type
+        for doc_id, out, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2).cast(pa.binary())):
+            words = tokens(text.as_py())
+            ids.append(doc_id)
+            held.append(out)
+            texts.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
+            size += len(words)
+            if size >= BLOCK_TOKENS:
+                yield block()
+                ids, held, texts, size = [], [], [], 0
+                numbers.clear()
+    if ids:
+        yield block()
+
+
+class Block:
+    """The n-grams of a block's texts, by length: distinct keys, and which of them ends at each token.
+
+    Keys have 64 bits; among a thousand million n-grams, two share one with a chance of 3 %.
     """
-    number = {word: i for i, word in enumerate(words)}
-    size = np.int64(len(words))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [np.fromiter(map(number.get, w := tokens(text.as_py()), [-1] * len(w)), np.int64, len(w)) for text in batch.column(0).cast(pa.binary())]
-            # A text's end never stands before another word, so texts can be joined behind a gap.
-            codes = np.concatenate([part for text in texts for part in (text, [-1])])
-            grams, known = codes, codes >= 0
-            for length in range(2, order + 1):
-                known = known[:-1] & (codes[length - 1:] >= 0)
-                grams = grams[:-1] * size + codes[length - 1:]
-                found, n = np.unique(grams[known], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), length, np.int32)), pa.array(found), pa.array(n.astype(np.int64))], ["length", "gram", "n"])
-
-    if not words:
-        return {}
-    counted = docs.where("NOT held_out").select("text").mapInArrow(count, "length int, gram long, n long")
-    rows = counted.groupBy("length", "gram").agg(F.sum("n").alias("n")).where(F.col("n") >= least).collect()
-    grams = {}
-    for length, code, n in rows:
-        gram = []
-        for _ in range(length):
-            code, last = divmod(code, len(words))
-            gram.append(words[last])
-        grams[tuple(reversed(gram))] = n
-    return grams
+    def __init__(self, row: dict, order: int):
+        self.number, self.order = row["block"], order
+        lengths = np.array(row["lengths"], np.int64)
+        self.starts = np.cumsum(lengths) - lengths
+        self.learnt = np.repeat(~np.array(row["held_out"], bool), lengths)
+        words = np.frombuffer(row["words"], np.uint64)[_unpacked(row["said"], np.int32)]
+        before = np.arange(len(words)) - np.repeat(self.starts, lengths)
+        self.keys, self.ends, self.which, key = {}, {}, {}, words
+        for length in range(1, order + 1):
+            if length > 1:
+                key = np.concatenate([words[:1], key[:-1] * _FACTOR + words[1:]])
+            self.ends[length] = np.flatnonzero(before >= length - 1)
+            self.keys[length], which = np.unique(key[self.ends[length]], return_inverse=True)
+            self.which[length] = np.zeros(len(words), np.int32)
+            self.which[length][self.ends[length]] = which
+
+    def ask(self, part: str, keys: np.ndarray, amounts: np.ndarray, bits: int) -> list[tuple]:
+        """Rows that add ``amounts`` to the totals of sorted ``keys``; a key's first bits are its bucket."""
+        cuts = np.searchsorted(keys, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
+        parts = enumerate(zip(np.split(keys, cuts), np.split(amounts, cuts)))
+        return [(part, i, self.number, _packed(np.diff(k, prepend=np.uint64(0))), _packed(a)) for i, (k, a) in parts if len(k)]
+
+    def counts(self, bits: int) -> list[tuple]:
+        """Asks for the count of every n-gram in all texts that are learnt from."""
+        rows = []
+        for length, keys in self.keys.items():
+            ends = self.ends[length]
+            rows += self.ask(f"count {length}", keys, np.bincount(self.which[length][ends], self.learnt[ends], len(keys)), bits)
+        return rows
+
+    def arcs(self, total: dict[str, np.ndarray], bits: int) -> list[tuple]:
+        """Asks for what the arcs of every context take of its count.
+
+        Each of an arc's n occurrences, in whichever block, adds an n-th of what the arc takes.
+        """
+        rows = []
+        for length in range(2, self.order + 1):
+            ends = self.ends[length][self.learnt[self.ends[length]]]
+            n = total[f"count {length}"][self.which[length][ends]]
+            taken = np.where(n >= LEAST, (n - DISCOUNT) / n, 0)
+            keys, often = self.keys[length - 1], total[f"count {length - 1}"] >= LEAST
+            taken = np.bincount(self.which[length - 1][ends - 1], taken, len(keys))
+            rows += self.ask(f"arcs {length - 1}", keys[often], taken[often], bits)
+        return rows
+
+    def scores(self, total: dict[str, np.ndarray], n_tokens: int, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's known tokens and its log10 probability by single words and by the automaton."""
+        n = total["count 1"][self.which[1]]
+        chance = (n + ADDED) / (n_tokens + ADDED * (n_words + 1))
+        known, single = np.add.reduceat(n > 0, self.starts, dtype=np.int64), np.add.reduceat(np.log10(chance), self.starts)
+        for length in range(2, self.order + 1):
+            ends, context = self.ends[length], total[f"count {length - 1}"]
+            taken = np.zeros(len(context))
+            taken[context >= LEAST] = total.get(f"arcs {length - 1}", [])
+            state = self.which[length - 1][ends - 1]
+            ends, state = ends[taken[state] > 0], state[taken[state] > 0]
+            n = total[f"count {length}"][self.which[length][ends]]
+            arc = np.where(n >= LEAST, n - DISCOUNT, 0) / context[state]
+            # The failure arc's weight: what the arcs leave to the shorter context.
+            chance[ends] = arc + np.maximum(1 - taken[state] / context[state], 1e-12) * chance[ends]
+        return known, single, np.add.reduceat(np.log10(chance), self.starts)
+
+
+def _add_up(asked: pa.Table) -> pa.Table:
+    """The totals of a bucket's keys over all blocks, for each block in the order of its keys."""
+    keys = [np.cumsum(_unpacked(x.as_py(), np.uint64), dtype=np.uint64) for x in asked["keys"]]
+    distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
+    total = np.bincount(which, np.concatenate([_unpacked(x.as_py(), np.float64) for x in asked["amounts"]]))
+    answers = np.split(total[which], np.cumsum([len(k) for k in keys])[:-1])
+    return pa.table({"part": asked["part"], "bucket": asked["bucket"], "block": asked["block"], "totals": pa.array(map(_packed, answers), pa.binary()),
+                     "seen": pa.array([np.count_nonzero(total)] * len(keys), pa.int64())})
+
+
+def _received(answers: pa.Table) -> dict[str, np.ndarray]:
+    """A block's totals by part; buckets in order hold the keys in order."""
+    parts = defaultdict(list)
+    for row in answers.select(["part", "bucket", "totals"]).sort_by("bucket").to_pylist():
+        parts[row["part"]].append(_unpacked(row["totals"], np.float64))
+    return {part: np.concatenate(found) for part, found in parts.items()}
 
 
 def score_documents(docs: DataFrame, held_out: Column, order: int = 3) -> DataFrame:
@@ -154,38 +179,38 @@ def score_documents(docs: DataFrame, held_out: Column, order: int = 3) -> DataFr
     counts as held out). Returns doc_id, held_out, n_tokens, n_known (tokens seen in
     training), train_tokens, base_score (log10 probability by single words) and score (by
     the automaton). A null text counts as empty and has the end as its only token; repeated
-    rows are all counted and scored. Orders above 3 are refused: their codes need not fit.
+    rows are all counted and scored.
     """
-    if not 1 <= order <= 3:
-        raise ValueError("order must be 1, 2 or 3")
+    if order < 1:
+        raise ValueError("order must be 1 or more")
+    id_type = dict(docs.dtypes)["doc_id"]
+    rows = docs.select("doc_id", F.coalesce(held_out, F.lit(True)).alias("held_out"), "text")
+    packed = rows.mapInArrow(_blocks, f"doc_id array<{id_type}>, held_out array<boolean>, lengths array<int>, said binary, words binary, learnt long")
     # Blocks are numbered once and stored, so that every later step agrees on them.
-    blocks = stored(docs.select("doc_id", F.coalesce(held_out, F.lit(True)).alias("held_out"), "text", F.expr(f"monotonically_increasing_id() div {BLOCK_ROWS}").alias("block")), "scored-documents")
-    asked = stored(blocks.select("block", "held_out", "text").mapInArrow(_count_words, "block long, word binary, n long"), "block-words")
-    words = stored(asked.groupBy("word").agg(F.sum("n").alias("n")).where("n > 0"), "corpus-words")
-    n_tokens, n_words = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least = max(n_tokens * MIN_SHARE, 1)
-    frequent = {bytes(r["word"]): r["n"] for r in words.where(F.col("n") >= least).collect()}
-    grams = _frequent_grams(blocks, sorted(frequent), max(least, 2), order) if order > 1 else {}
-    automaton = docs.sparkSession.sparkContext.broadcast(Automaton(frequent, grams, n_tokens, n_words))
-
-    def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
-        model, n = automaton.value, counts["n"].to_numpy()
-        chances = np.log10((n + ADDED) / (n_tokens + ADDED * (n_words + 1)))
-        chance = dict(zip(counts["word"].to_pylist(), chances.tolist()))
-        rows = []
-        for text in texts["text"].cast(pa.binary()):
-            said = tokens(text.as_py())
-            single = list(map(chance.get, said))
-            unseen = single.count(None)
-            if unseen:
-                single = [model.unseen if x is None else x for x in single]
-            rows.append((len(said), len(said) - unseen, sum(single), model.score(said, single)))
-        columns = list(zip(*rows)) or [[]] * 4
-        types = [pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-        made = dict(zip(["n_tokens", "n_known", "base_score", "score"], (pa.array(c, t) for c, t in zip(columns, types))))
-        return pa.table({"doc_id": texts["doc_id"], "held_out": texts["held_out"], "n_tokens": made["n_tokens"], "n_known": made["n_known"],
-                         "train_tokens": pa.array([n_tokens] * len(rows), pa.int64()), "base_score": made["base_score"], "score": made["score"]})
-
-    answers = asked.select("block", "word").join(words, "word").select("block", "word", "n")
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        score, f"doc_id {dict(docs.dtypes)['doc_id']}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    blocks = stored(packed.withColumn("block", F.monotonically_increasing_id()), "scored-blocks")
+    n_tokens = blocks.agg(F.coalesce(F.sum("learnt"), F.lit(0))).first()[0]
+    bits = (max(BUCKETS, -(-n_tokens // BUCKET_TOKENS)) - 1).bit_length()
+    asked_names, asked_types = ["part", "bucket", "block", "keys", "amounts"], [pa.string(), pa.int32(), pa.int64(), pa.binary(), pa.binary()]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                yield from _rows(Block(batch.slice(i, 1).to_pylist()[0], order).counts(bits), asked_names, asked_types).to_batches()
+
+    def arcs(block: pa.Table, answers: pa.Table) -> pa.Table:
+        return _rows(Block(block.to_pylist()[0], order).arcs(_received(answers), bits), asked_names, asked_types)
+
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        row = block.to_pylist()[0]
+        known, single, whole = Block(row, order).scores(_received(answers), n_tokens, n_words)
+        return pa.table({"doc_id": block["doc_id"].combine_chunks().flatten(), "held_out": pa.array(row["held_out"], pa.bool_()), "n_tokens": pa.array(row["lengths"], pa.int64()), "n_known": known,
+                         "train_tokens": pa.array([n_tokens] * len(known), pa.int64()), "base_score": single, "score": whole})
+
+    add_up = lambda asked, name: stored(asked.groupBy("part", "bucket").applyInArrow(_add_up, _TOTALS), name)
+    with_answers = lambda answers: blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    totals = add_up(blocks.mapInArrow(count, _ASKED), "ngram-counts")
+    n_words = totals.where("part = 'count 1'").groupBy("bucket").agg(F.first("seen").alias("seen")).agg(F.coalesce(F.sum("seen"), F.lit(0))).first()[0]
+    if order > 1:
+        totals = totals.unionByName(add_up(with_answers(totals).applyInArrow(arcs, _ASKED), "ngram-arcs"))
+    return with_answers(totals).applyInArrow(
+        score, f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
