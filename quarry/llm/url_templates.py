@@ -15,7 +15,7 @@ from quarry.llm.phrase_index import LOWER, UPPER
 
 #: Levels of the tree; what lies deeper belongs to the node on the last level.
 LEVELS = 6
-#: A node's segments vary if it has so many and they recur less than REPEATS times on average.
+#: A node's segments vary if it has so many and each has less than REPEATS distinct paths on average.
 VARIETY, REPEATS = 10, 5
 #: Weight of all pages' good share against a template's own labels, in labels.
 SMOOTHING = 10.0
@@ -45,20 +45,22 @@ def matching_rule(rules: dict[str, str]) -> tuple[Column, Column]:
 
 
 def path_templates(paths: DataFrame) -> DataFrame:
-    """Each distinct (host, path) with its ``template``, built level by level from ``n`` pages each."""
-    segments = F.filter(F.split("path", "/"), lambda s: s != "")
-    rows = paths.select("host", "path", "n", segments.alias("segments"), F.lit("").alias("template"))
+    """Each distinct (host, segments) with its ``template``, built level by level.
+
+    Pages are not counted, so copies of a page change no template.
+    """
+    rows = paths.select("host", "segments", F.lit("").alias("template"))
     for level in range(LEVELS):
         segment = F.get("segments", F.lit(level))
         rows = rows.withColumn("segment", segment)
         # Segments are counted before they meet at their node, so a large host is small here.
-        seen = rows.where("segment IS NOT NULL").groupBy("host", "template", "segment").agg(F.sum("n").alias("n"))
-        varied = (seen.groupBy("host", "template").agg(F.count("*").alias("kinds"), F.sum("n").alias("pages"))
-                  .where((F.col("kinds") >= VARIETY) & (F.col("pages") < REPEATS * F.col("kinds"))).select("host", "template", F.lit(True).alias("varied")))
+        seen = rows.where("segment IS NOT NULL").groupBy("host", "template", "segment").agg(F.count("*").alias("n"))
+        varied = (seen.groupBy("host", "template").agg(F.count("*").alias("kinds"), F.sum("n").alias("paths"))
+                  .where((F.col("kinds") >= VARIETY) & (F.col("paths") < REPEATS * F.col("kinds"))).select("host", "template", F.lit(True).alias("varied")))
         step = F.when(F.col("segment").isNull(), "").otherwise(F.concat(F.lit("/"), F.when(F.col("varied"), "*").otherwise(F.col("segment"))))
-        rows = rows.join(varied, ["host", "template"], "left").select("host", "path", "n", "segments", F.concat("template", step).alias("template"))
+        rows = rows.join(varied, ["host", "template"], "left").select("host", "segments", F.concat("template", step).alias("template"))
         rows = stored(rows, "path-templates")
-    return rows.select("host", "path", "template")
+    return rows.select("host", "segments", "template")
 
 
 def template_purity(labelled: DataFrame) -> DataFrame:
@@ -88,9 +90,9 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: dict[str, str], least
     a host of its own; repeated rows each keep their row.
     """
     host, path = url_parts("url")
-    pages = stored(pages.select("page_id", host.alias("host"), path.alias("path")), "page-urls")
-    counted = pages.groupBy("host", "path").agg(F.count("*").alias("n"))
-    placed = pages.join(path_templates(counted), ["host", "path"])
+    segments = F.filter(F.split(path, "/"), lambda s: s != "")
+    pages = stored(pages.select("page_id", host.alias("host"), path.alias("path"), segments.alias("segments")), "page-urls")
+    placed = pages.join(path_templates(pages.select("host", "segments").distinct()), ["host", "segments"])
     good = labels.groupBy("page_id").agg(F.avg("good").alias("good"))
     purity = template_purity(placed.join(good, "page_id", "left"))
     rule, verdict = matching_rule(rules)

@@ -47,3 +47,11 @@ def test_urls_get_the_longest_rule_or_their_template(spark):
         ("x.com", "/fr/", "com/fr/", "allow"), ("org", "", None, "allow"), ("", "", None, "allow"), ("", "", None, "allow"), ("x.com", "", None, "allow")]
     assert {(got[100 + i].template, got[100 + i].verdict) for i in range(60)} == {("/spam/*", "block"), ("/news/*", "allow"), ("/blog/*", "allow")}
     assert judge_urls(pages.limit(0), marks, rules).count() == 0
+
+
+def test_copies_of_a_page_change_no_template(spark):
+    rows = [(i, f"http://a.com/en/{i}") for i in range(100)] + [(1000 + i, "http://a.com/en/7") for i in range(500)] + [(2000 + i, f"http://b.com/{i}") for i in range(300)]
+    labels = [(i, 0) for i in range(100)] + [(2000 + i, 1) for i in range(300)]
+    pages, marks = spark.createDataFrame(rows, "page_id long, url string"), spark.createDataFrame(labels, "page_id long, good int")
+    got = judge_urls(pages, marks, {}).where("host = 'a.com'").collect()
+    assert len(got) == 600 and {(r.template, r.verdict) for r in got} == {("/en/*", "block")}
