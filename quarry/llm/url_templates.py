@@ -1,13 +1,15 @@
 """URL filtering by rules first and by the labelled quality of path templates otherwise.
 
 The paths of each host form a tree of segments. Segments that vary from page to page become
-wildcards, and sibling branches whose labels do not differ beyond chance share their labels.
+wildcards, and at every node, branches whose labels do not differ beyond chance share their labels.
 A page is blocked when the good share of its template, smoothed towards that of all pages,
 is too low.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from quarry.llm.arrow_text import stored
@@ -19,7 +21,7 @@ LEVELS = 6
 VARIETY, REPEATS = 10, 5
 #: Weight of all pages' good share against a template's own labels, in labels.
 SMOOTHING = 10.0
-#: Standard errors that a branch's good share may lie from its siblings' and still join them.
+#: Standard errors that a branch's good labels may lie from what its siblings' share predicts and still join them.
 SIMILAR = 2.0
 ALLOW, BLOCK = "allow", "block"
 
@@ -45,40 +47,62 @@ def matching_rule(rules: dict[str, str]) -> tuple[Column, Column]:
 
 
 def path_templates(paths: DataFrame) -> DataFrame:
-    """Each distinct (host, segments) with its ``template``, built level by level.
+    """Each distinct (host, segments) with its ``steps`` down the tree, built level by level.
 
-    Pages are not counted, so copies of a page change no template.
+    Pages are not counted, so copies of a page change no template. The last step is empty for a path
+    that ends at a node, and holds all further segments where a node has a single path.
     """
-    rows = paths.select("host", "segments", F.lit("").alias("template"))
-    for level in range(LEVELS):
-        segment = F.get("segments", F.lit(level))
-        rows = rows.withColumn("segment", segment)
+    rows = paths.select("host", "segments", F.array().cast("array<string>").alias("steps"))
+    placed, level = [], 0
+    while True:
+        rest = F.slice("segments", level + 1, F.greatest(F.size("segments") - level, F.lit(0)))
+        rows = rows.withColumn("segment", F.get("segments", F.lit(level)))
         # Segments are counted before they meet at their node, so a large host is small here.
-        seen = rows.where("segment IS NOT NULL").groupBy("host", "template", "segment").agg(F.count("*").alias("n"))
-        varied = (seen.groupBy("host", "template").agg(F.count("*").alias("kinds"), F.sum("n").alias("paths"))
-                  .where((F.col("kinds") >= VARIETY) & (F.col("paths") < REPEATS * F.col("kinds"))).select("host", "template", F.lit(True).alias("varied")))
-        step = F.when(F.col("segment").isNull(), "").otherwise(F.concat(F.lit("/"), F.when(F.col("varied"), "*").otherwise(F.col("segment"))))
-        rows = rows.join(varied, ["host", "template"], "left").select("host", "segments", F.concat("template", step).alias("template"))
-        rows = stored(rows, "path-templates")
-    return rows.select("host", "segments", "template")
+        seen = rows.groupBy("host", "steps", "segment").agg(F.count("*").alias("n"))
+        nodes = (seen.groupBy("host", "steps").agg(F.count("segment").alias("kinds"), F.sum(F.when(F.col("segment").isNotNull(), F.col("n"))).alias("further"), F.sum("n").alias("paths"))
+                 .select("host", "steps", ((F.col("kinds") >= VARIETY) & (F.col("further") < REPEATS * F.col("kinds"))).alias("varied"), (F.col("paths") == 1).alias("single")))
+        ends = F.col("segment").isNull() | F.col("single") | F.lit(level == LEVELS)
+        step = (F.when(F.col("segment").isNull() | F.lit(level == LEVELS), "").when(F.col("single"), F.concat(F.lit("/"), F.array_join(rest, "/")))
+                .when(F.col("varied"), "/*").otherwise(F.concat(F.lit("/"), "segment")))
+        rows = stored(rows.join(nodes, ["host", "steps"]).select("host", "segments", F.array_append("steps", step).alias("steps"), ends.alias("ends")), "path-templates")
+        placed.append(rows.where("ends").drop("ends"))
+        rows, level = rows.where("NOT ends").drop("ends"), level + 1
+        if rows.isEmpty():
+            return reduce(DataFrame.unionAll, placed)
 
 
 def template_purity(labelled: DataFrame) -> DataFrame:
-    """The smoothed good share of every template from pages with ``good`` (0 or 1, or null).
+    """The smoothed good share of every template (host and steps) from pages with ``good`` (0 to 1, or null).
 
-    Branches that differ in their first fixed segment only are siblings. Those whose share
-    lies within chance of the siblings' joint share take the joint labels.
+    From the leaves up, the branches of each node whose labels lie within chance of all its
+    branches' joint share become one branch, which is then compared with the node's siblings.
+    Every template has the share of the largest branch that it became part of.
     """
-    own = labelled.groupBy("host", "template").agg(F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).alias("good"))
-    branch = own.withColumn("family", F.regexp_replace("template", r"^((?:/\*)*)/[^/*][^/]*", "$1/+"))
-    joint = branch.groupBy("host", "family").agg(F.sum("n").alias("joint_n"), F.sum("good").alias("joint_good"))
-    overall = own.agg(F.coalesce(F.sum("good") / F.nullif(F.sum("n"), F.lit(0)), F.lit(1.0)).alias("overall"))
-    smooth = lambda good, n: (F.col(good) + SMOOTHING * F.col("overall")) / (F.col(n) + SMOOTHING)
-    share = smooth("joint_good", "joint_n")
-    error = F.sqrt(share * (1 - share) / F.greatest("n", F.lit(1)))
-    similar = (F.col("n") == 0) | (F.abs(F.col("good") / F.greatest("n", F.lit(1)) - share) <= SIMILAR * error)
-    return (branch.join(joint, ["host", "family"]).crossJoin(F.broadcast(overall))  # one row
-            .select("host", "template", F.when(similar, share).otherwise(smooth("good", "n")).alias("purity")))
+    own = stored(labelled.groupBy("host", F.col("steps").alias("node")).agg(F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).cast("double").alias("good")), "template-labels")
+    n, good, depth = own.agg(F.sum("n"), F.sum("good"), F.max(F.size("node"))).first()
+    overall = good / n if n else 1.0
+    purity = (F.col("good") + SMOOTHING * overall) / (F.col("n") + SMOOTHING)
+    levels, joined = [], None
+    for level in range(depth or 0, 0, -1):
+        branches = own.where(F.size("node") == level).withColumn("leaf", F.lit(True))
+        if joined is not None:
+            branches = branches.unionByName(joined.withColumn("leaf", F.lit(False)))
+        branches = branches.withColumn("parent", F.slice("node", 1, level - 1))
+        share = branches.groupBy("host", "parent").agg((F.sum("good") / F.nullif(F.sum("n"), F.lit(0))).alias("share"))
+        expected = F.col("n") * F.col("share")
+        # One label more or less never sets a branch apart, however small it is.
+        similar = F.abs(F.col("good") - expected) <= 1 + SIMILAR * F.sqrt(expected * (1 - F.col("share")))
+        levels.append(stored(branches.join(share, ["host", "parent"]).withColumn("joins", F.coalesce(similar, F.lit(True))).drop("share"), "url-branches"))
+        joined = levels[-1].where("joins").groupBy("host", F.col("parent").alias("node")).agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
+    if joined is None:
+        return own.select("host", F.col("node").alias("steps"), purity.alias("purity"))
+    above, found = joined.select("host", F.col("node").alias("parent"), purity.alias("above")), []
+    for branches in reversed(levels):
+        settled = F.when(F.col("joins"), F.col("above")).otherwise(purity).alias("purity")
+        judged = stored(branches.join(above, ["host", "parent"], "left").select("host", "node", "leaf", settled), "branch-purity")
+        found.append(judged.where("leaf").select("host", F.col("node").alias("steps"), "purity"))
+        above = judged.where("NOT leaf").select("host", F.col("node").alias("parent"), F.col("purity").alias("above"))
+    return reduce(DataFrame.unionAll, found)
 
 
 def judge_urls(pages: DataFrame, labels: DataFrame, rules: dict[str, str], least_purity: float = 0.5) -> DataFrame:
@@ -97,4 +121,5 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: dict[str, str], least
     purity = template_purity(placed.join(good, "page_id", "left"))
     rule, verdict = matching_rule(rules)
     by_template = F.when(F.col("purity") < least_purity, BLOCK).otherwise(ALLOW)
-    return placed.join(purity, ["host", "template"]).select("page_id", "host", "path", rule.alias("rule"), F.coalesce(verdict, by_template).alias("verdict"), "template", "purity")
+    return placed.join(purity, ["host", "steps"]).select(
+        "page_id", "host", "path", rule.alias("rule"), F.coalesce(verdict, by_template).alias("verdict"), F.array_join("steps", "").alias("template"), "purity")

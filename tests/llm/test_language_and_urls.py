@@ -55,3 +55,11 @@ def test_copies_of_a_page_change_no_template(spark):
     pages, marks = spark.createDataFrame(rows, "page_id long, url string"), spark.createDataFrame(labels, "page_id long, good int")
     got = judge_urls(pages, marks, {}).where("host = 'a.com'").collect()
     assert len(got) == 600 and {(r.template, r.verdict) for r in got} == {("/en/*", "block")}
+
+
+def test_small_branches_share_their_labels_under_their_parent(spark):
+    rows = [(i, f"http://a.com/en/{i}") for i in range(9)] + [(20 + i, f"http://a.com/shop/{'abc'[i % 3]}/{i}") for i in range(9)] + [(100 + i, f"http://a.com/news/{i}") for i in range(60)]
+    labels = [(i, 0) for i in range(9)] + [(20 + i, 0) for i in range(9)] + [(100 + i, 1) for i in range(60)]
+    pages, marks = spark.createDataFrame(rows, "page_id long, url string"), spark.createDataFrame(labels, "page_id long, good int")
+    got = {r.page_id: r.verdict for r in judge_urls(pages, marks, {}).collect()}
+    assert got == {i: "allow" if good else "block" for i, good in labels}
