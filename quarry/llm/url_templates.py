@@ -15,8 +15,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 from quarry.llm.arrow_text import stored
 from quarry.llm.phrase_index import LOWER, UPPER
 
-#: Levels of the tree; what lies deeper belongs to the node on the last level.
-LEVELS = 6
 #: A node's segments vary if it has so many and each has less than REPEATS distinct paths on average.
 VARIETY, REPEATS = 10, 5
 #: Weight of all pages' good share against a template's own labels, in labels.
@@ -61,8 +59,8 @@ def path_templates(paths: DataFrame) -> DataFrame:
         seen = rows.groupBy("host", "steps", "segment").agg(F.count("*").alias("n"))
         nodes = (seen.groupBy("host", "steps").agg(F.count("segment").alias("kinds"), F.sum(F.when(F.col("segment").isNotNull(), F.col("n"))).alias("further"), F.sum("n").alias("paths"))
                  .select("host", "steps", ((F.col("kinds") >= VARIETY) & (F.col("further") < REPEATS * F.col("kinds"))).alias("varied"), (F.col("paths") == 1).alias("single")))
-        ends = F.col("segment").isNull() | F.col("single") | F.lit(level == LEVELS)
-        step = (F.when(F.col("segment").isNull() | F.lit(level == LEVELS), "").when(F.col("single"), F.concat(F.lit("/"), F.array_join(rest, "/")))
+        ends = F.col("segment").isNull() | F.col("single")
+        step = (F.when(F.col("segment").isNull(), "").when(F.col("single"), F.concat(F.lit("/"), F.array_join(rest, "/")))
                 .when(F.col("varied"), "/*").otherwise(F.concat(F.lit("/"), "segment")))
         rows = stored(rows.join(nodes, ["host", "steps"]).select("host", "segments", F.array_append("steps", step).alias("steps"), ends.alias("ends")), "path-templates")
         placed.append(rows.where("ends").drop("ends"))

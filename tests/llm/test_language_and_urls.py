@@ -63,3 +63,10 @@ def test_small_branches_share_their_labels_under_their_parent(spark):
     pages, marks = spark.createDataFrame(rows, "page_id long, url string"), spark.createDataFrame(labels, "page_id long, good int")
     got = {r.page_id: r.verdict for r in judge_urls(pages, marks, {}).collect()}
     assert got == {i: "allow" if good else "block" for i, good in labels}
+
+
+def test_branches_that_part_deep_in_the_path_are_told_apart(spark):
+    rows = [(i, f"http://a.com/1/2/3/4/5/6/7/{('good', 'bad')[i % 2]}/{i}") for i in range(80)]
+    pages, marks = spark.createDataFrame(rows, "page_id long, url string"), spark.createDataFrame([(i, 1 - i % 2) for i in range(80)], "page_id long, good int")
+    got = {r.page_id: (r.template, r.verdict) for r in judge_urls(pages, marks, {}).collect()}
+    assert got == {i: (f"/1/2/3/4/5/6/7/{('good', 'bad')[i % 2]}/*", ("allow", "block")[i % 2]) for i in range(80)}
