@@ -7,7 +7,8 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from quarry.llm import backoff_scores, byte_bpe, language_id, phrase_index, plane_store, quality_votes, simhash, surrogates, url_templates
+from quarry.llm import (backoff_scores, byte_bpe, histogram_topk, importance_sample, language_id, phrase_index, plane_store, quality_votes, simhash,
+                        spelling_trie, surrogates, url_templates)
 from quarry.llm.arrow_text import bound_batches, stored
 
 
@@ -81,3 +82,20 @@ def token_files_job(spark: SparkSession, source: str) -> DataFrame:
     """Every document's place and checksum in the token-id files written for all documents."""
     with open(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", encoding="utf-8") as file:
         return plane_store.store_and_read(_documents(spark, source), file.read(), end_id=0)
+
+
+def spelling_variants_job(spark: SparkSession, source: str) -> DataFrame:
+    """Every longer word of all documents with its usual spelling."""
+    return spelling_trie.spelling_variants(_documents(spark, source), min_length=7, min_count=2)
+
+
+def resampling_job(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's likeness to the benchmark, with the twentieth drawn by it."""
+    target = spark.read.parquet(f"{source}/benchmark.parquet").select("text")
+    return importance_sample.resample(_documents(spark, source), target, percent=5, min_words=20)
+
+
+def nearest_vectors_job(spark: SparkSession, source: str) -> DataFrame:
+    """The twenty best partners of every twentieth vector among all others."""
+    bound_batches(spark)
+    return histogram_topk.nearest(spark.read.parquet(f"{source}/embeddings.parquet"), F.col("vec_id") % 20 == 0, k=20)
