@@ -13,6 +13,7 @@ import base64
 import hashlib
 import heapq
 import unicodedata
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -25,8 +26,10 @@ OTHER, LETTER, NUMBER, SPACE = range(4)
 WHITE_SPACE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 #: Code points of a text that are cut into pieces at a time.
 BLOCK = 1 << 20
-#: Pieces whose ids a worker remembers; beyond that it starts afresh.
-CACHE_PIECES = 400_000
+#: Bytes of pieces and packed ids that a worker remembers; beyond that it starts afresh.
+CACHE_BYTES = 8 << 20
+#: What an entry takes besides its piece and ids, roughly.
+ENTRY_BYTES = 40
 #: Pieces of more bytes are merged with a heap.
 LONG_PIECE = 64
 
@@ -72,9 +75,12 @@ def piece_starts(text: str) -> np.ndarray:
     return np.flatnonzero(start)
 
 
-def pieces(text: str) -> list[str]:
-    """The pieces of a text in order; very long texts are cut at a blank between two letters."""
-    found, at = [], 0
+def pieces(text: str) -> Iterator[list[str]]:
+    """The pieces of a text in order, in lists of bounded size.
+
+    Very long texts are cut at a blank between two letters, which is always a boundary.
+    """
+    at = 0
     while at < len(text):
         end = len(text)
         if end - at > 2 * BLOCK:
@@ -83,9 +89,8 @@ def pieces(text: str) -> list[str]:
                 end += 1
         part = text[at:end]
         edges = piece_starts(part).tolist()
-        found += [part[s:e] for s, e in zip(edges, [*edges[1:], len(part)])]
+        yield [part[s:e] for s, e in zip(edges, [*edges[1:], len(part)])]
         at = end
-    return found
 
 
 class Vocabulary:
@@ -94,7 +99,8 @@ class Vocabulary:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.bytes_of = {rank: token for token, rank in ranks.items()}
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
 
     def merge(self, piece: bytes) -> tuple[int, ...]:
         """Token ids of one piece: the pair of lowest rank, leftmost first, is merged until none is left."""
@@ -150,19 +156,28 @@ class Vocabulary:
             i = ends[i]
         return tuple(ids)
 
+    def encode_packed(self, text: str) -> np.ndarray:
+        """Token ids of a text as 32-bit numbers, without special tokens."""
+        known, found = self.known, []
+        for part in pieces(text):
+            ids = []
+            for piece in part:
+                got = known.get(piece)
+                if got is None:
+                    got = np.array(self.merge(piece.encode("utf-8", "surrogatepass")), np.int32).tobytes()
+                    if len(piece) <= LONG_PIECE:
+                        self.known_bytes += len(piece) + len(got) + ENTRY_BYTES
+                        if self.known_bytes > CACHE_BYTES:
+                            known.clear()
+                            self.known_bytes = 0
+                        known[piece] = got
+                ids.append(got)
+            found.append(b"".join(ids))
+        return np.frombuffer(b"".join(found), np.int32)
+
     def encode(self, text: str) -> list[int]:
         """Token ids of a text, without special tokens."""
-        known, ids = self.known, []
-        for piece in pieces(text):
-            got = known.get(piece)
-            if got is None:
-                if len(known) >= CACHE_PIECES:
-                    known.clear()
-                got = self.merge(piece.encode("utf-8", "surrogatepass"))
-                if len(piece) <= LONG_PIECE:
-                    known[piece] = got
-            ids += got
-        return ids
+        return self.encode_packed(text).tolist()
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.bytes_of.__getitem__, ids))
@@ -190,28 +205,33 @@ def _vocabulary(content: bytes) -> Vocabulary:
     return Vocabulary(parse_ranks(content))
 
 
-def encode_documents(docs: DataFrame, ranks: bytes, text_column: str = "text") -> DataFrame:
-    """Add ``ids`` (token ids) and ``offsets`` (each token's first byte) to all documents.
+def encode_documents(docs: DataFrame, ranks: bytes, text_column: str = "text", offsets: bool = True) -> DataFrame:
+    """Add ``ids`` (token ids) and, if asked for, ``offsets`` (each token's first byte) to all documents.
 
-    A null text counts as empty and has no tokens. Existing columns with the new names are
-    replaced.
+    A null text counts as empty and has no tokens; repeated rows each keep their row. Existing
+    columns with the new names are replaced.
     """
     content = docs.sparkSession.sparkContext.broadcast(ranks)
 
-    def encode(data: bytes | None) -> tuple[np.ndarray, np.ndarray]:
+    def encode(texts: pa.Array) -> pa.Array:
         vocabulary = _vocabulary(content.value)
-        ids = vocabulary.encode((data or b"").decode("utf-8", "replace"))
-        return np.array(ids, np.int32), vocabulary.offsets(ids)[:-1].astype(np.int64)
+        ids = [vocabulary.encode_packed((x.as_py() or b"").decode("utf-8", "replace")) for x in texts.cast(pa.binary())]
+        found = [pa.array(ids, pa.list_(pa.int32()))]
+        if offsets:
+            found.append(pa.array([vocabulary.offsets(x.tolist())[:-1] for x in ids], pa.list_(pa.int64())))
+        return pa.StructArray.from_arrays(found, names)
 
-    encoded = text_function(encode, "struct<ids: array<int>, offsets: array<long>>", [pa.list_(pa.int32()), pa.list_(pa.int64())], ["ids", "offsets"])
-    return docs.withColumn("_encoded", encoded(text_column)).withColumns({"ids": F.col("_encoded.ids"), "offsets": F.col("_encoded.offsets")}).drop("_encoded")
+    encode.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    names = ["ids", "offsets"] if offsets else ["ids"]
+    encoded = F.arrow_udf(encode, "struct<ids: array<int>, offsets: array<long>>" if offsets else "struct<ids: array<int>>")
+    return docs.withColumn("_encoded", encoded(text_column)).withColumns({name: F.col(f"_encoded.{name}") for name in names}).drop("_encoded")
 
 
 def round_trip(docs: DataFrame, ranks: bytes, text_column: str = "text") -> DataFrame:
     """Add ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``: every text encoded and decoded again.
 
     The first digest is of the decimal ids joined by commas, the second of the decoded
-    bytes. A null text counts as empty. Existing columns with the new names are replaced.
+    bytes. A null text counts as empty; repeated rows each keep their row. Existing columns with the new names are replaced.
     """
     content = docs.sparkSession.sparkContext.broadcast(ranks)
     names = ["n_tokens", "ids_sha256", "decoded_sha256"]

@@ -33,7 +33,7 @@ def test_ids_equal_the_library(content, library, monkeypatch):
         assert own.encode(text) == library.encode_ordinary(text), text
         assert own.decode(own.encode(text)).decode() == text
     monkeypatch.setattr(byte_bpe, "BLOCK", 7)
-    monkeypatch.setattr(byte_bpe, "CACHE_PIECES", 5)
+    monkeypatch.setattr(byte_bpe, "CACHE_BYTES", 300)
     assert all(own.encode(t) == library.encode_ordinary(t) for t in texts)
 
 

@@ -45,3 +45,29 @@ def test_documents_keep_coreference_and_distinctness(spark, monkeypatch):
     assert got[2][0].endswith("+" + phone) and phone != "10175557713"
     assert (got[1][1], got[2][1], got[3], got[4], got[5]) == (2, 4, (None, 0), ("", 0), ("clean", 0))
     assert replace_personal(docs.limit(0), KEY).count() == 0
+
+
+@pytest.mark.parametrize("kind, values", [
+    ("phone", [f"4{i:04d}" for i in range(0, 10_000, 7)] + [f"44{i:03d}" for i in range(1000)]),
+    ("social", [f"{i:02d}" for i in range(100)]), ("account", [f"{i:04d}" for i in range(10_000)]), ("ip", [f"255.0.7.{i}" for i in range(256)]),
+])
+def test_numbers_of_a_format_have_distinct_surrogates(kind, values):
+    values = sorted({*values})
+    made = {v: surrogate(kind, v, 0, KEY) for v in values}
+    assert len({*made.values()}) == len(values) and all(v != m and surrogates.number_format(kind, v) == surrogates.number_format(kind, m) for v, m in made.items())
+
+
+def test_a_crowded_format_ends_with_distinct_surrogates(spark):
+    # Six thousand of the thousand thousand numbers after +49 and of the ten thousand after +351, all invented.
+    numbers = [f"+351 {i:04d}" for i in range(6000)] + [f"+49 {i:06d}" for i in range(6000)]
+    rows = spark.createDataFrame([("phone", re.sub(r"\D", "", n)) for n in numbers], "kind string, value string")
+    made = {r.value: r.surrogate for r in surrogates.assign_surrogates(rows, KEY).collect()}
+    assert len(made) == len({*made.values()}) == 12_000
+    assert all(v != m and len(v) == len(m) and v[:2] == m[:2] for v, m in made.items())
+    assert not {m for m in made.values() if m.startswith("49")} & {*made}
+
+
+def test_a_long_text(spark):
+    text = "call +44 20 7946 0000 or mail ann@mail.example.com; " * 20_000
+    row = replace_personal(spark.createDataFrame([(1, text)], "doc_id long, text string"), KEY).first()
+    assert row.n_replaced == 40_000 and len({*row.text.split("; ")[:-1]}) == 1 and row.text.startswith("call +44 ") and "7946" not in row.text[:30]
