@@ -9,8 +9,10 @@ surrogate key. ``warehouse_full_load`` runs them in dependency order against a
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import json
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass, replace
 
@@ -392,16 +394,21 @@ def run_load_step(step: str, store: TableStore, src: MarketplaceSources,
     elif step == "dim_orders":
         store.append("dim_orders", load_dim_orders(current("dim_orders"), src.shop_orders))
     elif step == "fact_order_items":
-        dims = read_star(store).dimensions()
-        resolved = resolve_order_lines(collapse_order_lines(src.order_lines),
+        dims, fact = read_star(store).dimensions(), current("fact_order_items")
+        line = ["order_id", "order_item_id"]
+        # Loaded lines leave before the lookups, so these cost what the load brings.
+        loaded = src.order_lines.select(*line).join(fact.select(*line), line, "left_semi").distinct().count()
+        resolved = resolve_order_lines(collapse_order_lines(new_rows(src.order_lines, fact, line)),
                                        kept_orders(src.shop_orders), dims)
         # The funnel and the load both read the resolved lines; keep them rather than
         # running the lookups twice (lost blocks are recomputed from the same plan).
         resolved = resolved.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            store.replace("report_fact_join_funnel", fact_join_funnel(resolved).coalesce(1))
+            # Lines loaded earlier have passed every lookup.
+            funnel = fact_join_funnel(resolved).withColumn("rows_remaining", F.col("rows_remaining") + loaded)
+            store.replace("report_fact_join_funnel", funnel.coalesce(1))
             # Rows sorted by date within files keep row-group date ranges narrow for pruning.
-            added = load_fact_order_items(current("fact_order_items"), resolved)
+            added = load_fact_order_items(fact, resolved)
             store.append("fact_order_items", added.sortWithinPartitions("date_key", "product_key"))
         finally:
             resolved.unpersist()
@@ -416,29 +423,41 @@ class ConstraintViolation(RuntimeError):
     pass
 
 
-def describe_inputs(sources: MarketplaceSources) -> str:
-    """The row count and files of every source table, which tell one load's inputs from another's."""
-    return json.dumps({name: [df.count(), hashlib.sha256("\n".join(sorted(df.inputFiles())).encode()).hexdigest()]
-                       for name, df in sorted(vars(sources).items()) if df is not None})
+def describe_inputs(store: TableStore, sources: MarketplaceSources, batch: str = "") -> str:
+    """What tells one load's inputs from another's: the files of every source table, and their folders' sizes and times.
+
+    Tables without files are told apart by their row counts, parts of the same files by ``batch``.
+    """
+    described: dict[str, object] = {"batch": batch} if batch else {}
+    for name, df in sorted(vars(sources).items()):
+        if df is not None:
+            files = sorted(df.inputFiles())
+            folders = sorted({f if f.count("/") < 2 else f.rsplit("/", 1)[0] for f in files})
+            seen = files + [store.fs.describe(folder) for folder in folders]
+            described[name] = hashlib.sha256("\n".join(seen).encode()).hexdigest() if files else df.count()
+    return json.dumps(described)
 
 
 def warehouse_full_load(spark: SparkSession, sources: MarketplaceSources, root: str,
                         calendar: DataFrame | None = None, validate: bool = True,
-                        steps: list[str] | None = None) -> DataFrame:
-    """Create missing star tables, load dimensions then facts, validate, and report.
+                        steps: list[str] | None = None, batch: str = "") -> DataFrame:
+    """Create missing star tables, load dimensions then facts, validate, publish, and report.
 
     Steps already completed by an interrupted earlier run are skipped; steps are
     idempotent, so rerunning a step that was stopped mid-write adds nothing twice. The
     dimension loads run as concurrent Spark jobs, then the two fact loads.
-    ``steps`` limits the run to some of the steps, whose rows are validated too; the run then
-    stays open, and the next load takes up the other steps. If the new rows violate a
-    constraint, the tables show their old rows again and the run is closed.
+    New rows are staged: readers see those of all tables at once, after they were checked. If
+    they violate a constraint they are never shown and the run is closed.
+    ``steps`` limits the run to some of the steps, whose rows are checked and shown too; the run
+    then stays open, and the next load takes up the other steps. ``batch`` names the part of the
+    sources that this load brings, where several loads read the same files.
     Returns one row per star table with its row count.
     """
     store = TableStore(spark, root)
     create_star_tables(store)
-    progress = LoadProgress(store, describe_inputs(sources))
+    progress = LoadProgress(store, describe_inputs(store, sources, batch))
     before = progress.starting_folders(STAR_TABLES)
+    staged = TableStore(spark, root, progress.run)
     calendar = calendar if calendar is not None else build_calendar(spark)
     todo = LOAD_STEPS if steps is None else [s for s in LOAD_STEPS if s in steps]
     for stage in LOAD_STAGES:
@@ -446,25 +465,26 @@ def warehouse_full_load(spark: SparkSession, sources: MarketplaceSources, root:
         if not pending:
             continue
         with ThreadPoolExecutor(max_workers=len(pending)) as pool:
-            running = {pool.submit(run_load_step, s, store, sources, calendar): s for s in pending}
+            running = {pool.submit(run_load_step, s, staged, sources, calendar): s for s in pending}
             for done in as_completed(running):
                 done.result()
                 progress.mark(running[done])
-    star = read_star(store)
+    star = read_star(staged)
     coverage = enrichment_coverage(
         {"customers": star.dim_customer, "sellers": star.dim_sellers}, "geolocation_lat")
     store.replace("report_coordinate_gaps", coverage.coalesce(1))
     if validate:
-        report = load_constraint_report(spark, store, star, before)
+        report = load_constraint_report(spark, staged, star, before)
         store.replace("report_constraints", report.coalesce(1))
         bad = store.read("report_constraints").where(F.col("violations") > 0).limit(20).collect()
         if bad:
-            for name in STAR_TABLES:
-                store.reject_since(name, before[name])
             progress.complete()
             raise ConstraintViolation(f"star constraints violated: {bad}")
     if all(map(progress.done, LOAD_STEPS)):
+        store.publish(progress.run)
         progress.complete()
+    else:
+        store.publish(progress.run, [s for s in LOAD_STEPS if progress.done(s)])
     return star_row_counts(star)
 
 
@@ -500,24 +520,32 @@ def arrivals(shop_orders: DataFrame, days: list) -> DataFrame:
     return kept_orders(shop_orders).select("order_id", first.alias("arrives"))
 
 
-def warehouse_incremental_load(spark: SparkSession, sources: MarketplaceSources, root: str) -> DataFrame:
+def incremental_loads(spark: SparkSession, sources: MarketplaceSources, root: str) -> Iterator[dt.date]:
     """Load the star once per customer extract, each time with the orders that have arrived by then.
 
-    A fact line keeps the customer version that was current when it was loaded. Returns each
-    line with the day of its load (``loaded_on``) and that version's start and city; without
-    any extract nothing is loaded.
+    Yields the day of each load when its rows are shown. Without any extract nothing is loaded.
     """
-    store = TableStore(spark, root)
-    create_star_tables(store)
+    create_star_tables(TableStore(spark, root))
     days = sorted(r[0] for r in sources.shop_customers.select("extract_date").distinct().collect() if r[0])
     arriving = arrivals(sources.shop_orders, days).checkpoint(eager=True)
-    loaded_on, calendar, last_key = F.lit(None).cast("date"), build_calendar(spark), 0
+    calendar = build_calendar(spark)
     for day in days:
         arrived = arriving.where(F.col("arrives") <= F.lit(day)).select("order_id")
         so_far = {name: getattr(sources, name).join(arrived, "order_id", "left_semi")
                   for name in ("shop_orders", "order_lines", "reviews")}
         extract = sources.shop_customers.where(F.col("extract_date") == F.lit(day))
-        warehouse_full_load(spark, replace(sources, shop_customers=extract, **so_far), root, calendar=calendar)
+        warehouse_full_load(spark, replace(sources, shop_customers=extract, **so_far), root, calendar=calendar, batch=str(day))
+        yield day
+
+
+def warehouse_incremental_load(spark: SparkSession, sources: MarketplaceSources, root: str) -> DataFrame:
+    """Run all incremental loads and tell which of them brought each line.
+
+    A fact line keeps the customer version that was current when it was loaded. Returns each
+    line with the day of its load (``loaded_on``) and that version's start and city.
+    """
+    store, loaded_on, last_key = TableStore(spark, root), F.lit(None).cast("date"), 0
+    for day in incremental_loads(spark, sources, root):
         # Keys grow from load to load, so those above the last load's largest are new.
         loaded_on = F.when(F.col("order_item_key") > last_key, F.lit(day)).otherwise(loaded_on)
         last_key = max_key(read_star(store).fact_order_items, "order_item_key")

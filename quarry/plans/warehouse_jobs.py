@@ -13,6 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.plans import sales_summaries
 from quarry.plans import star_queries as q
 from quarry.plans import warehouse as wh
 from quarry.session import work_path
@@ -327,6 +328,20 @@ def warehouse_incremental_load_job(spark: SparkSession, source_dir: str) -> Data
     return wh.warehouse_incremental_load(spark, wh.read_marketplace(spark, source_dir), root)
 
 
+def sales_summary_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored daily sales of every date that an incremental load touched, as they stood after that load."""
+    root = work_path(spark, "warehouse_summaries", unique=True)
+    store = TableStore(spark, root)
+    schema = columns_schema("loaded_on date, full_date date, new_items bigint, orders bigint, items bigint, revenue decimal(21,2)")
+    store.create("sales_refreshes", schema)
+    for day in wh.incremental_loads(spark, wh.read_marketplace(spark, source_dir), root):
+        touched = sales_summaries.refresh_sales_summaries(store)
+        dated = touched.select(F.to_date("date_key", "yyyyMMdd").alias("full_date"), "new_items")
+        after = dated.join(sales_summaries.stored_daily_sales(store), "full_date").withColumn("loaded_on", F.lit(day))
+        store.append("sales_refreshes", after.select(*schema.names).coalesce(1))
+    return store.read("sales_refreshes", schema)
+
+
 def create_star_tables_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The declared columns of the loaded star's tables, after a second creation that must change nothing."""
     loaded_star(spark, source_dir)

@@ -6,6 +6,9 @@ commit folder without it is an interrupted write and is ignored by readers. A ta
 rows are its last committed ``full`` folder plus every committed ``delta`` after it:
 appends write only the new rows, replacements write a new full snapshot and never
 overwrite a path that is being read.
+
+A store opened for a load run stages its commits: a marker beside each folder names the run,
+and other readers see these folders only once the run is published, all tables at once.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _COMMIT = re.compile(r"^v(\d{6,})-(full|delta)$")
+_STAGED = re.compile(r"^(v(\d{6,})-(?:full|delta))\.of-(.+)$")
 
 
 class FileSystem:
@@ -33,6 +37,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._p(path)))
 
+    def describe(self, path: str) -> str:
+        """Size and time of the last change of a file or of all that a folder holds."""
+        return f"{self._fs.getContentSummary(self._p(path)).getLength()} {self._fs.getFileStatus(self._p(path)).getModificationTime()}"
+
     def list_names(self, path: str) -> list[str]:
         if not self.exists(path):
             return []
@@ -60,23 +68,42 @@ class FileSystem:
 
 
 class TableStore:
-    """Parquet tables under ``root`` with snapshot replacement and append-only deltas."""
+    """Parquet tables under ``root`` with snapshot replacement and append-only deltas.
+
+    With ``run``, writes are staged under that load run, and its staged folders are read too.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, run: str | None = None):
         self.spark = spark
+        self.run = run
         self.root = root.rstrip("/")
         self.fs = FileSystem(spark, self.root)
 
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def run_dir(self, run: str) -> str:
+        return f"{self.root}/_load_runs/{run}"
+
+    def publish(self, run: str, tables: list[str] | None = None) -> None:
+        """Show what a run staged to all readers: some tables, or by one marker every table."""
+        for name in [None] if tables is None else tables:
+            self.fs.touch(f"{self.run_dir(run)}/" + (f"{name}.published" if name else "_PUBLISHED"))
+
+    def _hidden_runs(self, name: str, runs: set[str]) -> set[str]:
+        markers = ("_PUBLISHED", f"{name}.published")
+        return {run for run in runs if run != self.run and not any(self.fs.exists(f"{self.run_dir(run)}/{m}") for m in markers)}
+
     def _commits(self, name: str) -> list[tuple[int, str, bool]]:
         folder = self.table_dir(name)
+        entries = self.fs.list_names(folder)
+        staged = {m.group(1): m.group(3) for m in map(_STAGED.match, entries) if m}
+        hidden = self._hidden_runs(name, set(staged.values()))
         found = []
-        for entry in self.fs.list_names(folder):
+        for entry in entries:
             m = _COMMIT.match(entry)
             if m:
-                done = (self.fs.exists(f"{folder}/{entry}/_SUCCESS")
+                done = (staged.get(entry) not in hidden and self.fs.exists(f"{folder}/{entry}/_SUCCESS")
                         and not self.fs.exists(f"{folder}/{entry}/_REJECTED"))
                 found.append((int(m.group(1)), m.group(2), done))
         return sorted(found)
@@ -126,8 +153,9 @@ class TableStore:
         return sum(1 for f in self.live_folders(name) if f.endswith("-delta"))
 
     def _next_version(self, name: str) -> int:
-        commits = self._commits(name)
-        return (commits[-1][0] + 1) if commits else 1
+        # A marker whose folder was never written takes up its number too.
+        names = self.fs.list_names(self.table_dir(name))
+        return 1 + max([int(m.group(i)) for i, pattern in ((1, _COMMIT), (2, _STAGED)) for m in map(pattern.match, names) if m], default=0)
 
     def _write(self, name: str, df: DataFrame, kind: str, partition_by=None) -> str:
         path = f"{self.table_dir(name)}/v{self._next_version(name):06d}-{kind}"
@@ -137,6 +165,8 @@ class TableStore:
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        if self.run:
+            self.fs.touch(f"{path}.of-{self.run}")
         writer.parquet(path)
         return path
 
