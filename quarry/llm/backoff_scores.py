@@ -3,13 +3,14 @@
 A state of the automaton is a context of up to ``order`` - 1 words; it has an arc for every word
 seen after it ``LEAST`` times or more, and a failure arc, with a weight, to the next shorter
 context. The automaton grows with the corpus and is never held in one place: n-grams are counted
-in buckets, and each block of documents receives the weights of the arcs that its own texts take.
+in buckets, each block of documents receives the totals of its own texts' n-grams, builds the
+states and arcs that these texts can take, and reads them in one traversal.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame, functions as F
 
-from quarry.llm.arrow_text import stored
+from quarry.llm.arrow_text import stored, word_blocks
 
 #: Times that an n-gram of two or more words occurs at least to have an arc.
 LEAST = 2
@@ -32,8 +33,12 @@ BUCKETS, BUCKET_TOKENS = 64, 4_000_000
 END = b""
 #: Odd factor that joins the keys of words to the key of an n-gram, modulo 2 ** 64.
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_ASKED = "part string, bucket int, block long, keys binary, amounts binary"
-_TOTALS = "part string, bucket int, block long, totals binary, seen long"
+#: Bits of a word's key that tell it from the others after one context.
+_WORD_BITS = np.uint64((1 << 40) - 1)
+#: Tokens of a text that are read from one place.
+LANE = 1024
+_ASKED = "length int, bucket int, block long, contexts binary, words binary, amounts binary"
+_TOTALS = "length int, bucket int, block long, totals binary, taken binary, seen long"
 
 
 def tokens(data: bytes | None) -> list[bytes]:
@@ -72,11 +77,11 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kind = batch.schema.field(0).type
         for doc_id, out, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2).cast(pa.binary())):
-            words = tokens(text.as_py())
             ids.append(doc_id)
             held.append(out)
-            texts.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
-            size += len(words)
+            parts = [np.fromiter(map(numbers.__getitem__, part), np.int32, len(part)) for part in word_blocks((text.as_py() or b"").lower())]
+            texts.append(np.append(np.concatenate(parts), np.int32(numbers[END])))
+            size += len(texts[-1])
             if size >= BLOCK_TOKENS:
                 yield block()
                 ids, held, texts, size = [], [], [], 0
@@ -86,90 +91,183 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Block:
-    """The n-grams of a block's texts, by length: distinct keys, and which of them ends at each token.
+    """The n-grams of a block's texts by length, each a shorter one (its context) and a last word.
 
-    Keys have 64 bits; among a thousand million n-grams, two share one with a chance of 3 %.
+    N-grams are told apart by 64-bit keys across blocks; among a thousand million, two share one
+    with a chance of 3 %.
     """
 
-    def __init__(self, row: dict, order: int):
-        self.number, self.order = row["block"], order
-        lengths = np.array(row["lengths"], np.int64)
-        self.starts = np.cumsum(lengths) - lengths
-        self.learnt = np.repeat(~np.array(row["held_out"], bool), lengths)
-        words = np.frombuffer(row["words"], np.uint64)[_unpacked(row["said"], np.int32)]
-        before = np.arange(len(words)) - np.repeat(self.starts, lengths)
-        self.keys, self.ends, self.which, key = {}, {}, {}, words
+    def __init__(self, row: dict):
+        self.number = row["block"]
+        self.lengths = np.array(row["lengths"], np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.learnt = np.repeat(~np.array(row["held_out"], bool), self.lengths)
+        self.said = _unpacked(row["said"], np.int32)
+        self.before = np.arange(len(self.said)) - np.repeat(self.starts, self.lengths)
+        words = np.frombuffer(row["words"], np.uint64)
+        #: By length: every n-gram's key, context, last word and suffix, and the one that ends at each token.
+        self.keys, self.context, self.last, self.suffix, self.ending = {1: words}, {}, {}, {}, {1: self.said}
+        self.total: dict[int, np.ndarray] = {}
+        self.taken: dict[int, np.ndarray] = {}
+
+    def extend(self, length: int) -> None:
+        """Find the n-grams of a length.
+
+        From three words on, an n-gram with a rare part is rare too. Those with a rare context
+        are left out, the others of a context become one that ends in no word and has no count.
+        """
+        shorter, said = self.ending[length - 1], self.said
+        ends, n_words = np.flatnonzero(self.before >= length - 1), len(self.keys[1])
+        if length > 2:
+            often = np.append(self.total[length - 1] >= LEAST, False)[shorter]
+            ends, said = ends[often[ends - 1]], np.where(often, said, n_words)
+        pairs, first, which = np.unique(shorter[ends - 1].astype(np.int64) * (n_words + 1) + said[ends], return_index=True, return_inverse=True)
+        self.context[length], self.last[length] = np.divmod(pairs, n_words + 1)
+        self.suffix[length] = shorter[ends[first]]
+        self.ending[length] = np.full(len(self.said), -1, np.int32)
+        self.ending[length][ends] = which
+        self.keys[length] = self.keys[length - 1][self.context[length]] * _FACTOR + np.append(self.keys[1], np.uint64(0))[self.last[length]]
+
+    def _sent(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The keys of all contexts and last words in the order in which they are asked for, and that order."""
+        if length == 1:
+            order = np.argsort(self.keys[1])
+            return self.keys[1][order], np.zeros(len(order), np.uint64), order
+        contexts, words = self.keys[length - 1][self.context[length]], np.append(self.keys[1], np.uint64(0))[self.last[length]] & _WORD_BITS
+        order = np.lexsort((words, contexts))
+        return contexts[order], words[order], order
+
+    def ask(self, length: int, bits: int) -> list[tuple]:
+        """Rows that ask for the count of every n-gram of a length; the first bits of its context are its bucket."""
+        contexts, words, order = self._sent(length)
+        ends = self.ending[length]
+        found = ends >= 0
+        amounts = np.bincount(ends[found], self.learnt[found], len(order))
+        if length > 1:
+            amounts[self.last[length] == len(self.keys[1])] = 0
+        amounts = amounts[order]
+        cuts = np.searchsorted(contexts, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
+        parts = enumerate(zip(*[np.split(x, cuts) for x in (contexts, words, amounts)]))
+        return [(length, i, self.number, _packed(np.diff(c, prepend=np.uint64(0))), _packed(w), _packed(a)) for i, (c, w, a) in parts if len(c)]
+
+    def receive(self, answers: pa.Table, order: int) -> None:
+        """Take in the totals of all lengths that were asked for."""
+        found = defaultdict(list)
+        for row in answers.select(["length", "bucket", "totals", "taken"]).sort_by([("length", "ascending"), ("bucket", "ascending")]).to_pylist():
+            found[row["length"]].append((_unpacked(row["totals"], np.float64), _unpacked(row["taken"], np.float64)))
         for length in range(1, order + 1):
             if length > 1:
-                key = np.concatenate([words[:1], key[:-1] * _FACTOR + words[1:]])
-            self.ends[length] = np.flatnonzero(before >= length - 1)
-            self.keys[length], which = np.unique(key[self.ends[length]], return_inverse=True)
-            self.which[length] = np.zeros(len(words), np.int32)
-            self.which[length][self.ends[length]] = which
-
-    def ask(self, part: str, keys: np.ndarray, amounts: np.ndarray, bits: int) -> list[tuple]:
-        """Rows that add ``amounts`` to the totals of sorted ``keys``; a key's first bits are its bucket."""
-        cuts = np.searchsorted(keys, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
-        parts = enumerate(zip(np.split(keys, cuts), np.split(amounts, cuts)))
-        return [(part, i, self.number, _packed(np.diff(k, prepend=np.uint64(0))), _packed(a)) for i, (k, a) in parts if len(k)]
-
-    def counts(self, bits: int) -> list[tuple]:
-        """Asks for the count of every n-gram in all texts that are learnt from."""
-        rows = []
-        for length, keys in self.keys.items():
-            ends = self.ends[length]
-            rows += self.ask(f"count {length}", keys, np.bincount(self.which[length][ends], self.learnt[ends], len(keys)), bits)
-        return rows
-
-    def arcs(self, total: dict[str, np.ndarray], bits: int) -> list[tuple]:
-        """Asks for what the arcs of every context take of its count.
-
-        Each of an arc's n occurrences, in whichever block, adds an n-th of what the arc takes.
+                self.extend(length)
+            _, _, asked = self._sent(length)
+            totals, taken = [np.concatenate(x) for x in zip(*found[length])] if found[length] else (np.empty(0), np.empty(0))
+            self.total[length] = np.empty(len(asked))
+            self.total[length][asked] = totals
+            if length > 1:
+                self.taken[length - 1] = np.bincount(self.context[length][asked], taken, len(self.keys[length - 1]))
+
+
+class Automaton:
+    """The states and arcs that a block's texts can take.
+
+    A state is a context with arcs; state 0 knows no word. Where a state has no arc for a word,
+    its failure arc leads, at a price, to the longest shorter context with arcs.
+    """
+
+    def __init__(self, block: Block, order: int, n_tokens: int, n_words: int):
+        chance = (block.total[1] + ADDED) / (n_tokens + ADDED * (n_words + 1))
+        self.single, self.n_words = np.log10(chance), max(len(chance), 1)
+        self.fail, self.price = [np.zeros(1, np.int64)], [np.zeros(1)]
+        arcs, n_states, shorter = [], 1, np.zeros(len(chance), np.int64)
+        for length in range(2, order + 1):
+            # States of the contexts of this length; one without arcs stands for the next shorter one.
+            taken, total = block.taken[length - 1], block.total[length - 1]
+            open_ = taken > 0
+            state = np.where(open_, n_states + np.cumsum(open_) - 1, shorter)
+            n_states += int(open_.sum())
+            rest = np.maximum(1 - taken[open_] / total[open_], 1e-12)
+            self.fail.append(shorter[open_])
+            self.price.append(np.log10(rest))
+            passed = np.ones(len(taken))
+            passed[open_] = rest
+            if length == 2:
+                self.first = state
+            context, often = block.context[length], block.total[length] >= LEAST
+            share = np.zeros(len(context))
+            share[often] = (block.total[length][often] - DISCOUNT) / total[context[often]]
+            chance = share + passed[context] * chance[block.suffix[length]]
+            shorter = state[block.suffix[length]]
+            arcs.append([state[context[often]] * self.n_words + block.last[length][often], np.log10(chance[often]), length, often])
+            if length > 2:
+                arcs[-2][2] = state[arcs[-2][3]]
+        if arcs:
+            arcs[-1][2] = shorter[arcs[-1][3]]
+        else:
+            self.first = shorter
+        self.fail, self.price = np.concatenate(self.fail), np.concatenate(self.price)
+        empty = [np.full(1, -1), np.zeros(1), np.zeros(1, np.int64)]
+        keys, self.weight, self.next = [np.concatenate(x) for x in zip(empty, *[a[:3] for a in arcs])]
+        by_key = np.argsort(keys)
+        self.keys, self.weight, self.next = keys[by_key], self.weight[by_key], self.next[by_key]
+
+    def step(self, state: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Read one word in each of many states: the next states and the words' log10 probabilities."""
+        state, after, total = state.copy(), self.first[word], np.zeros(len(word))
+        left = np.arange(len(word))
+        while len(left := left[state[left] > 0]):
+            wanted = state[left] * self.n_words + word[left]
+            at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+            arc = self.keys[at] == wanted
+            total[left[arc]] += self.weight[at[arc]]
+            after[left[arc]] = self.next[at[arc]]
+            state[left[arc]] = -1
+            left = left[~arc]
+            total[left] += self.price[state[left]]
+            state[left] = self.fail[state[left]]
+        return after, total + np.where(state == 0, self.single[word], 0)
+
+    def traverse(self, block: Block, order: int) -> np.ndarray:
+        """The log10 probability of every token, read from left to right in all texts at once.
+
+        Long texts are read in several places. A state depends on the last ``order`` - 1 words
+        only, so each place starts so many words earlier.
         """
-        rows = []
-        for length in range(2, self.order + 1):
-            ends = self.ends[length][self.learnt[self.ends[length]]]
-            n = total[f"count {length}"][self.which[length][ends]]
-            taken = np.where(n >= LEAST, (n - DISCOUNT) / n, 0)
-            keys, often = self.keys[length - 1], total[f"count {length - 1}"] >= LEAST
-            taken = np.bincount(self.which[length - 1][ends - 1], taken, len(keys))
-            rows += self.ask(f"arcs {length - 1}", keys[often], taken[often], bits)
-        return rows
-
-    def scores(self, total: dict[str, np.ndarray], n_tokens: int, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each text's known tokens and its log10 probability by single words and by the automaton."""
-        n = total["count 1"][self.which[1]]
-        chance = (n + ADDED) / (n_tokens + ADDED * (n_words + 1))
-        known, single = np.add.reduceat(n > 0, self.starts, dtype=np.int64), np.add.reduceat(np.log10(chance), self.starts)
-        for length in range(2, self.order + 1):
-            ends, context = self.ends[length], total[f"count {length - 1}"]
-            taken = np.zeros(len(context))
-            taken[context >= LEAST] = total.get(f"arcs {length - 1}", [])
-            state = self.which[length - 1][ends - 1]
-            ends, state = ends[taken[state] > 0], state[taken[state] > 0]
-            n = total[f"count {length}"][self.which[length][ends]]
-            arc = np.where(n >= LEAST, n - DISCOUNT, 0) / context[state]
-            # The failure arc's weight: what the arcs leave to the shorter context.
-            chance[ends] = arc + np.maximum(1 - taken[state] / context[state], 1e-12) * chance[ends]
-        return known, single, np.add.reduceat(np.log10(chance), self.starts)
+        found = np.empty(len(block.said))
+        begins = np.concatenate([np.arange(s, s + n, LANE) for s, n in zip(block.starts, block.lengths)])
+        ends = np.append(begins[1:], len(found))
+        at = begins - np.minimum(block.before[begins], order - 1)
+        state = np.zeros(len(at), np.int64)
+        while len(at):
+            state, chance = self.step(state, block.said[at])
+            own = at >= begins
+            found[at[own]] = chance[own]
+            at = at + 1
+            more = at < ends
+            at, begins, ends, state = at[more], begins[more], ends[more], state[more]
+        return found
 
 
 def _add_up(asked: pa.Table) -> pa.Table:
-    """The totals of a bucket's keys over all blocks, for each block in the order of its keys."""
-    keys = [np.cumsum(_unpacked(x.as_py(), np.uint64), dtype=np.uint64) for x in asked["keys"]]
-    distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
-    total = np.bincount(which, np.concatenate([_unpacked(x.as_py(), np.float64) for x in asked["amounts"]]))
-    answers = np.split(total[which], np.cumsum([len(k) for k in keys])[:-1])
-    return pa.table({"part": asked["part"], "bucket": asked["bucket"], "block": asked["block"], "totals": pa.array(map(_packed, answers), pa.binary()),
-                     "seen": pa.array([np.count_nonzero(total)] * len(keys), pa.int64())})
-
+    """The totals of a bucket's n-grams over all blocks, and what the arcs of each context take of its count.
 
-def _received(answers: pa.Table) -> dict[str, np.ndarray]:
-    """A block's totals by part; buckets in order hold the keys in order."""
-    parts = defaultdict(list)
-    for row in answers.select(["part", "bucket", "totals"]).sort_by("bucket").to_pylist():
-        parts[row["part"]].append(_unpacked(row["totals"], np.float64))
-    return {part: np.concatenate(found) for part, found in parts.items()}
+    Both go back to every block in the order in which it asked; the latter stands at a context's
+    first n-gram. Counts of rare longer n-grams are not used and go back as zero.
+    """
+    longer = asked["length"][0].as_py() > 1
+    contexts = [np.cumsum(_unpacked(x.as_py(), np.uint64), dtype=np.uint64) for x in asked["contexts"]]
+    context = np.concatenate(contexts)
+    keys = context * _FACTOR + np.concatenate([_unpacked(x.as_py(), np.uint64) for x in asked["words"]])
+    _, first, which = np.unique(keys, return_index=True, return_inverse=True)
+    total = np.bincount(which, np.concatenate([_unpacked(x.as_py(), np.float64) for x in asked["amounts"]]))
+    seen, taken, cuts = np.count_nonzero(total), np.zeros(len(which)), np.cumsum([len(c) for c in contexts])[:-1]
+    if longer:
+        total[total < LEAST] = 0
+        _, owner = np.unique(context[first], return_inverse=True)
+        leads = np.append(True, context[1:] != context[:-1])
+        leads[cuts] = True
+        taken = np.where(leads, np.bincount(owner, np.maximum(total - DISCOUNT, 0))[owner][which], 0)
+    return pa.table({"length": asked["length"], "bucket": asked["bucket"], "block": asked["block"],
+                     "totals": pa.array(map(_packed, np.split(total[which], cuts)), pa.binary()), "taken": pa.array(map(_packed, np.split(taken, cuts)), pa.binary()),
+                     "seen": pa.array([seen] * len(contexts), pa.int64())})
 
 
 def score_documents(docs: DataFrame, held_out: Column, order: int = 3) -> DataFrame:
@@ -190,27 +288,40 @@ def score_documents(docs: DataFrame, held_out: Column, order: int = 3) -> DataFr
     blocks = stored(packed.withColumn("block", F.monotonically_increasing_id()), "scored-blocks")
     n_tokens = blocks.agg(F.coalesce(F.sum("learnt"), F.lit(0))).first()[0]
     bits = (max(BUCKETS, -(-n_tokens // BUCKET_TOKENS)) - 1).bit_length()
-    asked_names, asked_types = ["part", "bucket", "block", "keys", "amounts"], [pa.string(), pa.int32(), pa.int64(), pa.binary(), pa.binary()]
+    names, types = ["length", "bucket", "block", "contexts", "words", "amounts"], [pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def first_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                yield from _rows(Block(batch.slice(i, 1).to_pylist()[0], order).counts(bits), asked_names, asked_types).to_batches()
-
-    def arcs(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _rows(Block(block.to_pylist()[0], order).arcs(_received(answers), bits), asked_names, asked_types)
-
-    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        row = block.to_pylist()[0]
-        known, single, whole = Block(row, order).scores(_received(answers), n_tokens, n_words)
-        return pa.table({"doc_id": block["doc_id"].combine_chunks().flatten(), "held_out": pa.array(row["held_out"], pa.bool_()), "n_tokens": pa.array(row["lengths"], pa.int64()), "n_known": known,
-                         "train_tokens": pa.array([n_tokens] * len(known), pa.int64()), "base_score": single, "score": whole})
-
-    add_up = lambda asked, name: stored(asked.groupBy("part", "bucket").applyInArrow(_add_up, _TOTALS), name)
+                block = Block(batch.slice(i, 1).to_pylist()[0])
+                yield from _rows(block.ask(1, bits), names, types).to_batches()
+                if order > 1:
+                    block.extend(2)
+                    yield from _rows(block.ask(2, bits), names, types).to_batches()
+
+    def counts(length: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+        def ask(row: pa.Table, answers: pa.Table) -> pa.Table:
+            block = Block(row.to_pylist()[0])
+            block.receive(answers, length - 1)
+            block.extend(length)
+            return _rows(block.ask(length, bits), names, types)
+
+        return ask
+
+    def score(row: pa.Table, answers: pa.Table) -> pa.Table:
+        block = Block(row.to_pylist()[0])
+        block.receive(answers, order)
+        automaton = Automaton(block, order, n_tokens, n_words)
+        summed = lambda values: np.add.reduceat(values, block.starts)
+        known = summed((block.total[1] > 0)[block.said].astype(np.int64))
+        return pa.table({"doc_id": row["doc_id"].combine_chunks().flatten(), "held_out": row["held_out"].combine_chunks().flatten(), "n_tokens": pa.array(block.lengths), "n_known": known,
+                         "train_tokens": pa.array([n_tokens] * len(known), pa.int64()), "base_score": summed(automaton.single[block.said]), "score": summed(automaton.traverse(block, order))})
+
+    add_up = lambda asked: stored(asked.groupBy("length", "bucket").applyInArrow(_add_up, _TOTALS), "ngram-counts")
     with_answers = lambda answers: blocks.groupBy("block").cogroup(answers.groupBy("block"))
-    totals = add_up(blocks.mapInArrow(count, _ASKED), "ngram-counts")
-    n_words = totals.where("part = 'count 1'").groupBy("bucket").agg(F.first("seen").alias("seen")).agg(F.coalesce(F.sum("seen"), F.lit(0))).first()[0]
-    if order > 1:
-        totals = totals.unionByName(add_up(with_answers(totals).applyInArrow(arcs, _ASKED), "ngram-arcs"))
+    totals = add_up(blocks.mapInArrow(first_counts, _ASKED))
+    n_words = totals.where("length = 1").groupBy("bucket").agg(F.first("seen").alias("seen")).agg(F.coalesce(F.sum("seen"), F.lit(0))).first()[0]
+    for length in range(3, order + 1):
+        totals = totals.unionByName(add_up(with_answers(totals).applyInArrow(counts(length), _ASKED)))
     return with_answers(totals).applyInArrow(
         score, f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -44,27 +44,43 @@ def matching_rule(rules: dict[str, str]) -> tuple[Column, Column]:
     return rule, verdict
 
 
+def _join_nodes(rows: DataFrame, nodes: DataFrame, n_paths: int) -> DataFrame:
+    """Rows with their nodes' columns. Nodes with over a thousandth of all paths, fewer than a thousand, are broadcast."""
+    node = ["host", "steps"]
+    large = F.broadcast(nodes.where(F.col("paths") > n_paths / 1000))
+    small = nodes.where(F.col("paths") <= n_paths / 1000)
+    return rows.join(large, node).unionByName(rows.join(large.select(*node), node, "left_anti").join(small, node))
+
+
 def path_templates(paths: DataFrame) -> DataFrame:
     """Each distinct (host, segments) with its ``steps`` down the tree, built level by level.
 
     Pages are not counted, so copies of a page change no template. The last step is empty for a path
-    that ends at a node, and holds all further segments where a node has a single path.
+    that ends at a node, and holds all further segments where a node has a single path. Segments
+    that all paths of a node share make one step, so a long common path is one level.
     """
-    rows = paths.select("host", "segments", F.array().cast("array<string>").alias("steps"))
-    placed, level = [], 0
+    rows = stored(paths.select("host", "segments", F.array().cast("array<string>").alias("steps"), F.lit(0).alias("at")), "path-templates")
+    n_paths, placed = rows.count(), []
+    rest = F.slice("segments", F.col("at") + 1, F.greatest(F.size("segments") - F.col("at"), F.lit(0)))
     while True:
-        rest = F.slice("segments", level + 1, F.greatest(F.size("segments") - level, F.lit(0)))
-        rows = rows.withColumn("segment", F.get("segments", F.lit(level)))
+        rows = rows.withColumn("rest", rest)
         # Segments are counted before they meet at their node, so a large host is small here.
-        seen = rows.groupBy("host", "steps", "segment").agg(F.count("*").alias("n"))
-        nodes = (seen.groupBy("host", "steps").agg(F.count("segment").alias("kinds"), F.sum(F.when(F.col("segment").isNotNull(), F.col("n"))).alias("further"), F.sum("n").alias("paths"))
-                 .select("host", "steps", ((F.col("kinds") >= VARIETY) & (F.col("further") < REPEATS * F.col("kinds"))).alias("varied"), (F.col("paths") == 1).alias("single")))
-        ends = F.col("segment").isNull() | F.col("single")
-        step = (F.when(F.col("segment").isNull(), "").when(F.col("single"), F.concat(F.lit("/"), F.array_join(rest, "/")))
-                .when(F.col("varied"), "/*").otherwise(F.concat(F.lit("/"), "segment")))
-        rows = stored(rows.join(nodes, ["host", "steps"]).select("host", "segments", F.array_append("steps", step).alias("steps"), ends.alias("ends")), "path-templates")
-        placed.append(rows.where("ends").drop("ends"))
-        rows, level = rows.where("NOT ends").drop("ends"), level + 1
+        seen = (rows.groupBy("host", "steps", F.get("rest", F.lit(0)).alias("segment"))
+                .agg(F.count("*").alias("n"), F.min("rest").alias("low"), F.max("rest").alias("high")))
+        nodes = seen.groupBy("host", "steps").agg(
+            F.count("segment").alias("kinds"), F.sum(F.when(F.col("segment").isNotNull(), F.col("n"))).alias("further"), F.sum("n").alias("paths"),
+            F.min("low").alias("low"), F.max("high").alias("high"))
+        # All paths of a node share what its first and last one share.
+        apart = F.array_position(F.zip_with("low", "high", lambda a, b: ~a.eqNullSafe(b)), True)
+        shared = F.when(apart > 0, apart - 1).otherwise(F.least(F.size("low"), F.size("high"))).cast("int")
+        nodes = nodes.select("host", "steps", "paths", ((F.col("kinds") >= VARIETY) & (F.col("further") < REPEATS * F.col("kinds"))).alias("varied"), shared.alias("shared"))
+        ended, single = F.size("rest") == 0, F.col("paths") == 1
+        taken = F.when(single, F.size("rest")).otherwise(F.greatest("shared", F.lit(1)))
+        step = F.when(ended, "").when(F.col("varied"), "/*").otherwise(F.concat(F.lit("/"), F.array_join(F.slice("rest", 1, taken), "/")))
+        rows = stored(_join_nodes(rows, nodes, n_paths).select(
+            "host", "segments", F.array_append("steps", step).alias("steps"), (F.col("at") + taken).alias("at"), (ended | single).alias("ends")), "path-templates")
+        placed.append(rows.where("ends").select("host", "segments", "steps"))
+        rows = rows.where("NOT ends").drop("ends")
         if rows.isEmpty():
             return reduce(DataFrame.unionAll, placed)
 

@@ -121,3 +121,15 @@ def test_every_repeated_phrase_is_learnt_in_a_large_corpus(spark):
         single = [log10(model.word_chance(words[w], n_tokens, n_words)) for w in t]
         assert isclose(got[i].score, model.score(t, single), rel_tol=1e-9)
     assert got[200].score > got[200].base_score + 5
+
+
+def test_long_texts_score_alike_from_any_place(spark, monkeypatch):
+    rng = random.Random(2)
+    docs = spark.createDataFrame([(i, " ".join(rng.choices("the cat sat on a mat and left".split(), k=n))) for i, n in enumerate([3, 50, 4000, 20_000])], "doc_id long, text string").repartition(2)
+    scores = lambda order: {r.doc_id: r.score for r in score_documents(docs, F.col("doc_id") == 1, order).collect()}
+    for order in (1, 2, 4):
+        monkeypatch.setattr(backoff_scores, "LANE", 1_000_000)
+        whole = scores(order) if order < 4 else None
+        monkeypatch.setattr(backoff_scores, "LANE", 999)
+        cut = scores(order)
+        assert whole is None or all(isclose(whole[i], cut[i], rel_tol=1e-9) for i in whole)

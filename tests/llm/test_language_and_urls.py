@@ -5,6 +5,8 @@ import random
 from pyspark.sql import functions as F
 
 from quarry.llm.language_id import identify, ngram_bins
+from quarry.llm import url_templates
+from quarry.llm.arrow_text import stored
 from quarry.llm.url_templates import judge_urls
 
 WORDS = {"en": "the and of to in is that with for this have from", "de": "der die und das ist nicht mit ein auf für sich auch",
@@ -70,3 +72,35 @@ def test_branches_that_part_deep_in_the_path_are_told_apart(spark):
     pages, marks = spark.createDataFrame(rows, "page_id long, url string"), spark.createDataFrame([(i, 1 - i % 2) for i in range(80)], "page_id long, good int")
     got = {r.page_id: (r.template, r.verdict) for r in judge_urls(pages, marks, {}).collect()}
     assert got == {i: (f"/1/2/3/4/5/6/7/{('good', 'bad')[i % 2]}/*", ("allow", "block")[i % 2]) for i in range(80)}
+
+
+def plain_templates(paths, done=""):
+    """(host, segments) with its template, one segment at a time."""
+    out, branches = {}, {}
+    if len(paths) == 1:
+        return {paths[0][0]: done + "".join(f"/{s}" for s in paths[0][1])}
+    for path, rest in paths:
+        if rest:
+            branches.setdefault(rest[0], []).append((path, rest[1:]))
+        else:
+            out[path] = done
+    varied = len(branches) >= url_templates.VARIETY and sum(map(len, branches.values())) < url_templates.REPEATS * len(branches)
+    groups = {"*": [p for b in branches.values() for p in b]} if varied and branches else branches
+    for segment, inside in groups.items():
+        out |= plain_templates(inside, f"{done}/{segment}")
+    return out
+
+
+def test_templates_equal_a_plain_tree(spark, monkeypatch):
+    passes = []
+    monkeypatch.setattr(url_templates, "stored", lambda frame, name: passes.append(name) or stored(frame, name))
+    rng = random.Random(6)
+    trap = ["next"] * 60
+    paths = {("a", (*trap, end)) for end in "xyz"} | {("a", tuple(trap)), ("b", ()), ("b", ("only", "one", "page"))}
+    paths |= {("c", tuple(str(rng.randrange(rng.choice([2, 3, 40]))) for _ in range(rng.randrange(5)))) for _ in range(400)}
+    got = url_templates.path_templates(spark.createDataFrame([(h, list(p)) for h, p in paths], "host string, segments array<string>")).collect()
+    want = {}
+    for host in "abc":
+        want |= plain_templates([(p, p[1]) for p in sorted(paths) if p[0] == host])
+    assert {(r.host, tuple(r.segments)): "".join(r.steps) for r in got} == want and len(got) == len(paths)
+    assert len(passes) < 10
