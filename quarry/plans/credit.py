@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import clean, impute, ml, profile
 from quarry.session import work_path
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_headerless, read_table
 
 COLUMNS = ["application_id", "gender", "age", "debt", "married", "bank_customer", "education_level",
            "ethnicity", "years_employed", "prior_default", "employed", "credit_score",
@@ -36,6 +36,17 @@ def clean_types(raw: DataFrame) -> DataFrame:
     return nulled.withColumn("age", F.col("age").cast("double")).select(*COLUMNS)
 
 
+#: Fields of an applications file that are not text.
+FIELD_TYPES = {"debt": "double", "years_employed": "double", "credit_score": "int", "income": "bigint"}
+
+
+def read_applications(spark: SparkSession, path: str) -> DataFrame:
+    """Applications from the headerless file as delivered, named by position, with missing values as nulls."""
+    fields = [c for c in COLUMNS if c != "application_id"]
+    raw = clean.cast_columns(read_headerless(spark, path, fields), FIELD_TYPES)
+    return clean_types(raw.withColumn("application_id", F.lit(None).cast("long"))).drop("application_id")
+
+
 def impute_applications(cleaned: DataFrame) -> DataFrame:
     """Numeric gaps take the column mean, text gaps the column's own mode."""
     return impute.impute_mode(impute.impute_mean(cleaned, NUMERIC), TEXT)

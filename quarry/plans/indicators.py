@@ -18,24 +18,19 @@ CO2, FOREST, PROTECTED = 749, 567, 616
 
 
 def long_clean(wide: DataFrame) -> DataFrame:
-    """Blank year cells to null, entirely empty columns dropped, year columns to long doubles."""
-    normalised = clean.blank_to_null(wide, [c for c in YEAR_COLUMNS if c in wide.columns])
-    pruned = clean.drop_empty_columns(normalised)
-    present = [c for c in YEAR_COLUMNS if c in pruned.columns]
-    kept = pruned.select(*[c for c in IDS if c in pruned.columns], *present)
-    missing_ids = [c for c in IDS if c not in kept.columns]
-    kept = kept.withColumns({c: F.lit(None).cast("string") for c in missing_ids})
-    casted = kept.select(*IDS, *[F.col(c).cast("double").alias(c) for c in present])
-    long = casted.unpivot(IDS, present, "_year_col", "value")
-    out = long.withColumn("year", F.substring("_year_col", 2, 4).cast("int"))
-    # Years whose column was entirely empty are still reported, as nulls.
-    absent = [y for y, c in zip(YEARS, YEAR_COLUMNS) if c not in present]
-    if absent:
-        fill = casted.select(*IDS).crossJoin(
-            wide.sparkSession.createDataFrame([(y,) for y in absent], "year int")).withColumn(
-            "value", F.lit(None).cast("double"))
-        out = out.select(*IDS, "year", "value").unionByName(fill)
-    return out.select(*IDS, "year", "value")
+    """A row per input row and year, blank cells as null and readings as doubles.
+
+    All columns but the five that identify a series and the years are dropped.
+    """
+    years = clean.blank_to_null(wide.select(*IDS, *YEAR_COLUMNS), YEAR_COLUMNS)
+    readings = years.select(*IDS, *[F.col(c).cast("double").alias(c) for c in YEAR_COLUMNS])
+    return readings.unpivot(IDS, YEAR_COLUMNS, "_year_col", "value").select(
+        *IDS, F.substring("_year_col", 2, 4).cast("int").alias("year"), "value")
+
+
+def empty_columns(wide: DataFrame) -> DataFrame:
+    """The names of all columns of the panel without any reading or text."""
+    return clean.column_null_report(clean.blank_to_null(wide)).where("all_null").select("column_name")
 
 
 def median_imputed(long: DataFrame) -> DataFrame:
@@ -155,7 +150,10 @@ def _imputed(spark, source_dir):
 
 
 def long_clean_job(spark, source_dir):
-    return long_clean(_wide(spark, source_dir))
+    """The long readings; the panel's empty columns are reported beside them."""
+    wide = _wide(spark, source_dir)
+    TableStore(spark, work_path(spark, "indicators")).replace("report_empty_columns", empty_columns(wide))
+    return long_clean(wide)
 
 
 def median_impute_job(spark, source_dir):

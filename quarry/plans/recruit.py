@@ -6,9 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.clean import canonicalize_text, column_null_report, flag_rows
+from quarry.operators.clean import canonicalize_text, clean_headers, column_null_report, flag_rows
+from quarry.operators.joins import align_by_key
+from quarry.operators.profile import distinct_values
+from quarry.operators.quality import unique_violations
+from quarry.operators.reshape import pivot_counts
 from quarry.session import work_path
-from quarry.sources.tables import read_table
+from quarry.sources.store import TableStore
+from quarry.sources.tables import read_delimited, read_table
 
 ITEMS = [f"item_{i:02d}" for i in range(1, 51)]
 # Subscale numbers of the questionnaire and their names.
@@ -27,19 +32,20 @@ def subscale_scores(answers: DataFrame, *carried: str) -> DataFrame:
     and unknown subscales are ignored, and a subscale without items scores 0. Every cell
     is parsed once in one projection; the five sums read the parsed columns. Repeated rows
     are removed last, so that only ids and sums are shuffled, not the answers' text.
+    A score too large for an int makes its cell unreadable; a total too large for one is null.
     """
     pattern = r"^\((\d+),(\d+)\)$"
     parsed = []
     for i, c in enumerate(ITEMS):
         text = F.replace(F.col(c), F.lit(" "), F.lit(""))
         # regexp_extract gives '' when the cell does not match, so no separate test is needed.
-        parsed.append(F.nullif(F.regexp_extract(text, pattern, 1), F.lit("")).cast("long").alias(f"_s{i}"))
-        parsed.append(F.nullif(F.regexp_extract(text, pattern, 2), F.lit("")).cast("long").alias(f"_v{i}"))
+        parsed.append(F.nullif(F.regexp_extract(text, pattern, 1), F.lit("")).try_cast("long").alias(f"_s{i}"))
+        parsed.append(F.nullif(F.regexp_extract(text, pattern, 2), F.lit("")).try_cast("int").cast("long").alias(f"_v{i}"))
     cells = answers.select("id", *carried, *parsed)
 
     def total(k: int):
-        terms = [F.when(F.col(f"_s{i}") == k, F.col(f"_v{i}")).otherwise(F.lit(0)) for i in range(len(ITEMS))]
-        return sum(terms[1:], terms[0]).cast("int")
+        terms = [F.coalesce(F.when(F.col(f"_s{i}") == k, F.col(f"_v{i}")), F.lit(0)) for i in range(len(ITEMS))]
+        return sum(terms[1:], terms[0]).try_cast("int")
 
     return cells.select("id", *carried, *[total(k).alias(name) for k, name in SUBSCALES.items()]).distinct()
 
@@ -48,14 +54,14 @@ def parse_scored_items(answers: DataFrame, id_col: str = "id", items=ITEMS) -> D
     """Long form of the answers: (id, item, subscale, score) for every parsable cell.
 
     Spaces are removed and the cell must read '(' digits ',' digits ')'; both numbers are
-    whole integers. Unparsable or null cells are dropped.
+    whole integers. Unparsable or null cells, and those with over-long numbers, are dropped.
     """
     long = answers.select(id_col, *items).unpivot([id_col], list(items), "item", "_cell")
     text = F.regexp_replace(F.col("_cell"), " ", "")
     pattern = r"^\((\d+),(\d+)\)$"
     return long.where(text.rlike(pattern)).select(
-        id_col, "item", F.regexp_extract(text, pattern, 1).cast("long").alias("subscale"),
-        F.regexp_extract(text, pattern, 2).cast("long").alias("score"))
+        id_col, "item", F.regexp_extract(text, pattern, 1).try_cast("long").alias("subscale"),
+        F.regexp_extract(text, pattern, 2).try_cast("long").alias("score")).where("subscale IS NOT NULL AND score IS NOT NULL")
 
 
 def risk_flags(scores: DataFrame) -> DataFrame:
@@ -95,6 +101,37 @@ def risk_screen(spark: SparkSession, answers: DataFrame, root: str | None = None
         "id", "department", "agreeableness", "conscientiousness", "emotional_stability")
 
 
+#: What the survey form puts around every question's name.
+HEADER_CLUTTER = ["Section 5 of 6 [", "]"]
+
+
+def screen_from_files(spark: SparkSession, answers_path: str, departments_path: str, root: str) -> DataFrame:
+    """Scores, risk and department of every recruit from the two files as delivered.
+
+    Both files are separated by semicolons. Departments are matched by id, never by position;
+    a recruit without one keeps a null. Ids that repeat with different answers, or in the
+    department file, are an error. Reports on empty columns and departments and the risk
+    counts, with a column for each department, are written under ``root``.
+    """
+    reports = TableStore(spark, root)
+    answers = clean_headers(read_delimited(spark, answers_path), HEADER_CLUTTER).withColumnRenamed("ID", "id")
+    reports.replace("report_empty_columns", column_null_report(answers).where("all_null").select("column_name"))
+    empty = [r[0] for r in reports.read("report_empty_columns").collect() if r[0] not in ITEMS]
+    scores = risk_flags(subscale_scores(answers.drop(*empty))).checkpoint(eager=True)
+    named = read_delimited(spark, departments_path).toDF("id", "department").withColumn("department", canonicalize_text(F.col("department"), DEPARTMENT_FIXES))
+    reports.replace("report_departments", distinct_values(named, "department"))
+    for rows, what in ((scores, "answers"), (named, "departments")):
+        if unique_violations(rows, ["id"]).first()["violations"]:
+            raise AssertionError(f"ids repeat with different {what}")
+    matched = align_by_key(scores, named, "id").where(F.col("risk").isNotNull()).checkpoint(eager=True)
+    if matched.count() != scores.count():
+        raise AssertionError("ids were lost when departments joined")
+    departments = sorted(r[0] for r in reports.read("report_departments").collect() if r[0] is not None)
+    if departments:
+        reports.replace("report_risk_counts", pivot_counts(matched, "risk", "department", departments))
+    return matched.select(F.col("id").cast("long").alias("id"), "department", *SUBSCALES.values(), "risk")
+
+
 # ---------------------------------------------------------------- jobs
 
 def _answers(spark, source_dir):

@@ -20,6 +20,13 @@ def payment_value() -> F.Column:
     return F.col("price") + F.col("freight_value")
 
 
+def days_between(start: str, end: str) -> F.Column:
+    """Days with fractions between two times without a zone, whatever the session's time zone is."""
+    part = lambda unit: F.expr(f"extract({unit} FROM ({end} - {start}))")
+    minutes = (part("DAY").cast("long") * 24 + part("HOUR")) * 60 + part("MINUTE")
+    return (minutes * 60_000_000 + (part("SECOND") * 1_000_000).cast("long")) / 86_400_000_000
+
+
 def _current_customers(star: Star) -> DataFrame:
     return star.dim_customer.where(F.col("is_current") == 1).select("customer_key", "customer_city")
 
@@ -156,8 +163,7 @@ def delivery_delay_by_state(shop_orders: DataFrame, dim_customer: DataFrame) ->
     delivered = kept.where(F.lower(F.trim("order_status")) == "delivered")
     states = dim_customer.where(F.col("is_current") == 1).select("customer_id", "customer_state")
     arrived, estimated = (F.col(c) for c in times)
-    micros = lambda c: F.unix_micros(F.col(c).cast("timestamp"))
-    days = (micros(times[0]) - micros("order_purchase_timestamp")) / 86_400_000_000
+    days = days_between("order_purchase_timestamp", times[0])
     late = F.when(arrived.isNotNull(), F.coalesce((F.to_date(arrived) > F.to_date(estimated)).cast("int"), F.lit(0)))
     return (delivered.join(states, "customer_id", "left").groupBy("customer_state")
             .agg(F.count(F.lit(1)).alias("delivered_orders"), F.avg(days).alias("mean_days"), F.avg(late).alias("late_share")))

@@ -98,6 +98,13 @@ def income_source_counts(valid: DataFrame) -> DataFrame:
     return rows.groupBy("h.hue_variable", "h.hue_value", "income_source").agg(F.count(F.lit(1)).alias("n"))
 
 
+def income_points(valid: DataFrame) -> DataFrame:
+    """A point for every located respondent and income source that they report."""
+    located = make_points(valid).where(F.col("point").isNotNull())
+    return _reported_sources(located, F.col("respondent_id"), F.col("point")).select(
+        "respondent_id", "income_source", F.col("point.lon").alias("x"), F.col("point.lat").alias("y"))
+
+
 def income_map_cells(valid: DataFrame, cell: float = 0.5) -> DataFrame:
     located = valid.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     rows = _reported_sources(located, F.floor(F.col("longitude") / cell).cast("long").alias("cell_x"),
@@ -181,6 +188,10 @@ def income_source_counts_job(spark, source_dir):
     return income_source_counts(_valid(spark, source_dir))
 
 
+def income_points_job(spark, source_dir):
+    return income_points(_valid(spark, source_dir))
+
+
 def income_map_cells_job(spark, source_dir):
     return income_map_cells(_valid(spark, source_dir))
 

@@ -15,19 +15,22 @@ import json
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from quarry.functions.dates import brazil_holidays, calendar_attributes, date_key, date_spine, flag_holidays
+from quarry.operators.clean import cast_columns
 from quarry.operators.keys import (assign_sequence, max_key, new_rows,
                                    smallest_per_key)
 from quarry.operators.quality import added_rows_constraint_report, enrichment_coverage
 from quarry.operators.scd import classify_changes, latest_per_key, scd1_merge, scd2_versions
 from quarry.sources.star_schema import CARRIED_IDS, NATURAL_KEYS, STAR_SCHEMAS, STAR_TABLES, create_star_tables
 from quarry.sources.store import TableStore
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_csv, read_table
 
 CALENDAR_START = "2016-01-01"
 CALENDAR_END = "2019-12-31"
@@ -53,6 +56,31 @@ def read_marketplace(spark: SparkSession, root: str) -> MarketplaceSources:
     return MarketplaceSources(**{name: read_table(spark, root, name) for name in SOURCE_TABLES})
 
 
+#: Columns of the source files that are not text.
+SOURCE_TYPES = {
+    "shop_customers": {"extract_date": "date"},
+    "geolocation": {"geolocation_lat": "double", "geolocation_lng": "double"},
+    "category_names": {},
+    "sellers": {},
+    "products": {"product_name_lenght": "int", "product_description_lenght": "int", "product_photos_qty": "int", "product_weight_g": "double",
+                 "product_length_cm": "double", "product_height_cm": "double", "product_width_cm": "double"},
+    "shop_orders": {"order_purchase_timestamp": "timestamp_ntz", "order_approved_at": "timestamp_ntz",
+                    "order_delivered_customer_date": "timestamp_ntz", "order_estimated_delivery_date": "timestamp_ntz"},
+    "order_lines": {"order_item_id": "int", "shipping_limit_date": "timestamp_ntz", "price": "decimal(10,2)", "freight_value": "decimal(10,2)"},
+    "reviews": {"review_score": "int", "review_creation_date": "timestamp_ntz", "review_answer_timestamp": "timestamp_ntz"},
+}
+
+
+def read_marketplace_csv(spark: SparkSession, root: str) -> MarketplaceSources:
+    """The sources from comma-separated files, ``<name>.csv`` each, a file or a folder of files.
+
+    Zip prefixes and other codes stay text. Only reviews may hold line breaks; the other files
+    are split among tasks.
+    """
+    read = lambda name: cast_columns(read_csv(spark, f"{root.rstrip('/')}/{name}.csv", multi_line=name == "reviews"), SOURCE_TYPES[name])
+    return MarketplaceSources(**{name: read(name) for name in SOURCE_TABLES})
+
+
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Cast and order columns to the star table's declared schema."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in STAR_SCHEMAS[table].fields])
@@ -567,6 +595,17 @@ def star_columns(star: Star) -> DataFrame:
     return columns.join(star_row_counts(star), "table_name")
 
 
+def star_contents(star: Star) -> DataFrame:
+    """Non-null values, distinct values and characters of every column except surrogate keys, to compare two stars."""
+    parts = []
+    for name in STAR_TABLES[1:]:
+        fields = [f for f in STAR_SCHEMAS[name].fields if not f.name.endswith("_key") and f.name not in CARRIED_IDS.get(name, ())]
+        counts = [F.struct(F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"), F.count(f.name).alias("non_null"), F.count_distinct(f.name).alias("distinct_values"),
+                           (F.coalesce(F.sum(F.length(f.name)), F.lit(0)) if f.dataType == StringType() else F.lit(None)).cast("long").alias("characters")) for f in fields]
+        parts.append(star.table(name).agg(F.array(*counts).alias("columns")))
+    return reduce(DataFrame.unionByName, parts).select(F.inline("columns"))
+
+
 def star_row_counts(star: Star, natural_keys: bool = False) -> DataFrame:
     """Row count (and optionally distinct natural keys) per star table."""
     parts = []

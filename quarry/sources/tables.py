@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructType
+from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
 
 
 def table_path(root: str, name: str) -> str:
@@ -27,33 +27,39 @@ def read_table(spark: SparkSession, root: str, name: str, columns: Sequence[str]
     return df
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Comma-separated file with a header; types inferred unless a schema is given.
+#: Stands for an empty unquoted field, so that quoted empty text stays text.
+_NO_VALUE = "\x00"
 
-    Free-text fields with embedded line breaks need ``multiLine``, which stops file
-    splitting, so it is not the default.
+
+def _text_reader(spark: SparkSession, header: bool, schema: StructType | None, multi_line: bool = False) -> DataFrameReader:
+    reader = (spark.read.option("header", header).option("escape", '"').option("nullValue", _NO_VALUE).option("emptyValue", "")
+              .option("multiLine", multi_line).option("maxCharsPerColumn", -1))
+    return reader if schema is None else reader.schema(schema)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = False) -> DataFrame:
+    """Comma-separated file with a header; every column is text unless a schema is given.
+
+    Types are never guessed, so codes keep their leading zeros. An empty field is null, a
+    quoted empty one is empty text. Free text with line breaks needs ``multi_line``, which
+    stops Spark from splitting a file, so it is not the default.
     """
-    reader = spark.read.option("header", True).option("escape", '"')
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    return reader.csv(path)
+    return _text_reader(spark, True, schema, multi_line).csv(path)
 
 
 def read_headerless(spark: SparkSession, path: str, names: Sequence[str],
                     schema: StructType | None = None) -> DataFrame:
-    """Comma-separated file without a header; columns are named by position."""
-    reader = spark.read.option("header", False)
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", True).csv(path).toDF(*names)
+    """Comma-separated file without a header; columns are named by position and text by default."""
+    if schema is None:
+        schema = StructType([StructField(name, StringType()) for name in names])
+    return _text_reader(spark, False, schema).csv(path)
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str = ";", header: bool = True,
                    schema: StructType | None = None) -> DataFrame:
-    """Delimited file with another separator; a byte-order mark is dropped from the header."""
-    reader = spark.read.option("header", header).option("sep", sep).option("encoding", "UTF-8")
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    df = reader.csv(path)
-    cleaned = [c.lstrip("﻿").strip() for c in df.columns]
+    """Delimited file with another separator, text by default; a byte-order mark is dropped from the header."""
+    df = _text_reader(spark, header, schema).option("sep", sep).option("encoding", "UTF-8").csv(path)
+    cleaned = [c.lstrip("\ufeff").strip() for c in df.columns]
     return df.toDF(*cleaned) if cleaned != df.columns else df
 
 
