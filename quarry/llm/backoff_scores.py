@@ -33,8 +33,8 @@ BUCKETS, BUCKET_TOKENS = 64, 4_000_000
 END = b""
 #: Odd factor that joins the keys of words to the key of an n-gram, modulo 2 ** 64.
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
-#: Bits of a word's key that tell it from the others after one context.
-_WORD_BITS = np.uint64((1 << 40) - 1)
+#: Bits of a word's key that tell it from others after one word, and after more words, which fewer follow.
+_WORD_BITS = (40, 32)
 #: Tokens of a text that are read from one place.
 LANE = 1024
 _ASKED = "length int, bucket int, block long, contexts binary, words binary, amounts binary"
@@ -121,9 +121,10 @@ class Block:
         if length > 2:
             often = np.append(self.total[length - 1] >= LEAST, False)[shorter]
             ends, said = ends[often[ends - 1]], np.where(often, said, n_words)
-        pairs, first, which = np.unique(shorter[ends - 1].astype(np.int64) * (n_words + 1) + said[ends], return_index=True, return_inverse=True)
+        pairs, which = np.unique(shorter[ends - 1].astype(np.int64) * (n_words + 1) + said[ends], return_inverse=True)
         self.context[length], self.last[length] = np.divmod(pairs, n_words + 1)
-        self.suffix[length] = shorter[ends[first]]
+        self.suffix[length] = np.empty(len(pairs), np.int32)
+        self.suffix[length][which] = shorter[ends]
         self.ending[length] = np.full(len(self.said), -1, np.int32)
         self.ending[length][ends] = which
         self.keys[length] = self.keys[length - 1][self.context[length]] * _FACTOR + np.append(self.keys[1], np.uint64(0))[self.last[length]]
@@ -133,9 +134,13 @@ class Block:
         if length == 1:
             order = np.argsort(self.keys[1])
             return self.keys[1][order], np.zeros(len(order), np.uint64), order
-        contexts, words = self.keys[length - 1][self.context[length]], np.append(self.keys[1], np.uint64(0))[self.last[length]] & _WORD_BITS
-        order = np.lexsort((words, contexts))
-        return contexts[order], words[order], order
+        # The n-grams of a context stand together already, so only the contexts are sorted.
+        context, bits = self.context[length], np.uint64((1 << _WORD_BITS[length > 2]) - 1)
+        first = np.flatnonzero(np.diff(context, prepend=-1))
+        sizes = np.diff(first, append=len(context))
+        by_key = np.argsort(self.keys[length - 1][context[first]])
+        order = np.repeat(first[by_key] - np.cumsum(sizes[by_key]) + sizes[by_key], sizes[by_key]) + np.arange(len(context))
+        return self.keys[length - 1][context[order]], np.append(self.keys[1], np.uint64(0))[self.last[length][order]] & bits, order
 
     def ask(self, length: int, bits: int) -> list[tuple]:
         """Rows that ask for the count of every n-gram of a length; the first bits of its context are its bucket."""
@@ -170,14 +175,16 @@ class Automaton:
     """The states and arcs that a block's texts can take.
 
     A state is a context with arcs; state 0 knows no word. Where a state has no arc for a word,
-    its failure arc leads, at a price, to the longest shorter context with arcs.
+    its failure arc leads, at a price, to the longest shorter context with arcs. Every n-gram of
+    the block has a place for its arc, which its context's state finds without a search.
     """
 
     def __init__(self, block: Block, order: int, n_tokens: int, n_words: int):
         chance = (block.total[1] + ADDED) / (n_tokens + ADDED * (n_words + 1))
-        self.single, self.n_words = np.log10(chance), max(len(chance), 1)
-        self.fail, self.price = [np.zeros(1, np.int64)], [np.zeros(1)]
-        arcs, n_states, shorter = [], 1, np.zeros(len(chance), np.int64)
+        self.single = np.log10(chance)
+        fail, price, depth = [np.zeros(1, np.int64)], [np.zeros(1)], [np.zeros(1, np.int64)]
+        self.weight, self.next, n_states = {}, {}, 1
+        shorter = self.first = np.zeros(len(chance), np.int64)
         for length in range(2, order + 1):
             # States of the contexts of this length; one without arcs stands for the next shorter one.
             taken, total = block.taken[length - 1], block.total[length - 1]
@@ -185,45 +192,41 @@ class Automaton:
             state = np.where(open_, n_states + np.cumsum(open_) - 1, shorter)
             n_states += int(open_.sum())
             rest = np.maximum(1 - taken[open_] / total[open_], 1e-12)
-            self.fail.append(shorter[open_])
-            self.price.append(np.log10(rest))
-            passed = np.ones(len(taken))
-            passed[open_] = rest
+            fail.append(shorter[open_])
+            price.append(np.log10(rest))
+            depth.append(np.full(len(rest), length - 1))
             if length == 2:
                 self.first = state
+            else:
+                self.next[length - 1] = state
+            passed = np.ones(len(taken))
+            passed[open_] = rest
             context, often = block.context[length], block.total[length] >= LEAST
             share = np.zeros(len(context))
             share[often] = (block.total[length][often] - DISCOUNT) / total[context[often]]
             chance = share + passed[context] * chance[block.suffix[length]]
-            shorter = state[block.suffix[length]]
-            arcs.append([state[context[often]] * self.n_words + block.last[length][often], np.log10(chance[often]), length, often])
-            if length > 2:
-                arcs[-2][2] = state[arcs[-2][3]]
-        if arcs:
-            arcs[-1][2] = shorter[arcs[-1][3]]
-        else:
-            self.first = shorter
-        self.fail, self.price = np.concatenate(self.fail), np.concatenate(self.price)
-        empty = [np.full(1, -1), np.zeros(1), np.zeros(1, np.int64)]
-        keys, self.weight, self.next = [np.concatenate(x) for x in zip(empty, *[a[:3] for a in arcs])]
-        by_key = np.argsort(keys)
-        self.keys, self.weight, self.next = keys[by_key], self.weight[by_key], self.next[by_key]
-
-    def step(self, state: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Read one word in each of many states: the next states and the words' log10 probabilities."""
-        state, after, total = state.copy(), self.first[word], np.zeros(len(word))
-        left = np.arange(len(word))
-        while len(left := left[state[left] > 0]):
-            wanted = state[left] * self.n_words + word[left]
-            at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
-            arc = self.keys[at] == wanted
-            total[left[arc]] += self.weight[at[arc]]
-            after[left[arc]] = self.next[at[arc]]
-            state[left[arc]] = -1
-            left = left[~arc]
-            total[left] += self.price[state[left]]
-            state[left] = self.fail[state[left]]
-        return after, total + np.where(state == 0, self.single[word], 0)
+            # A weight of one marks an n-gram without an arc; one more stands for tokens without an n-gram.
+            self.weight[length] = np.append(np.where(often, np.log10(chance), 1.0), 1.0)
+            shorter = self.next[length] = state[block.suffix[length]]
+        self.fail, self.price, self.depth = np.concatenate(fail), np.concatenate(price), np.concatenate(depth)
+
+    def step(self, state: np.ndarray, at: np.ndarray, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """Read the words at some tokens, each from its own state: the next states and the log10 probabilities."""
+        word = block.said[at]
+        after, total, state = self.first[word], np.zeros(len(at)), state.copy()
+        for length in sorted(self.weight, reverse=True):
+            open_ = np.flatnonzero(self.depth[state] == length - 1)
+            gram = block.ending[length][at[open_]]
+            weight = self.weight[length][gram]
+            arc = weight < 0.5
+            taken, failed = open_[arc], open_[~arc]
+            total[taken] += weight[arc]
+            after[taken] = self.next[length][gram[arc]]
+            total[failed] += self.price[state[failed]]
+            state[failed] = self.fail[state[failed]]
+            state[taken] = 0
+            word[taken] = -1
+        return after, total + np.where(word >= 0, self.single[word], 0)
 
     def traverse(self, block: Block, order: int) -> np.ndarray:
         """The log10 probability of every token, read from left to right in all texts at once.
@@ -237,7 +240,7 @@ class Automaton:
         at = begins - np.minimum(block.before[begins], order - 1)
         state = np.zeros(len(at), np.int64)
         while len(at):
-            state, chance = self.step(state, block.said[at])
+            state, chance = self.step(state, at, block)
             own = at >= begins
             found[at[own]] = chance[own]
             at = at + 1
