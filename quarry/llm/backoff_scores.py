@@ -48,7 +48,7 @@ def tokens(data: bytes | None) -> list[bytes]:
 
 def _packed(numbers: np.ndarray) -> bytes:
     """Numbers compressed with their first bytes together, then their second ones, and so on."""
-    return zstandard.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 3)
 
 
 def _unpacked(data: bytes, kind: type) -> np.ndarray:
