@@ -75,6 +75,32 @@ def scd2_versions(existing: DataFrame | None, incoming: DataFrame, key: str, at:
     return kept, new_versions
 
 
+def carry_keys(existing: DataFrame, corrected: DataFrame, key: str, surrogate: str, tracked: Sequence[str]) -> DataFrame:
+    """Corrected versions with the ``surrogate`` keys of the versions they continue; new versions have none.
+
+    A late extract can only lengthen, cut or split versions. So each old version overlaps a
+    corrected one of equal tracked values, and no corrected version overlaps two. Where a
+    version was split, its last part keeps the key: sales that refer to a customer's current
+    version go on doing so.
+    """
+    old = existing.select(F.col(surrogate), F.col(key).alias("_key"), F.col("start_date").alias("_from"), F.col("end_date").alias("_to"),
+                          *[F.col(c).alias(f"_{c}") for c in tracked])
+    meets = ((F.col(key) == F.col("_key")) & F.coalesce(F.col("start_date") < F.col("_to"), F.lit(True))
+             & F.coalesce(F.col("end_date") > F.col("_from"), F.lit(True)))
+    for c in tracked:
+        meets = meets & _same(F.col(c), F.col(f"_{c}"))
+    # A customer has at most one version an extract, so no group is large.
+    kept = (corrected.join(old, meets).groupBy(surrogate).agg(F.max(F.struct("start_date", key)).alias("_at"))
+            .select(surrogate, F.col("_at.start_date").alias("start_date"), F.col(f"_at.{key}").alias(key)))
+    return corrected.join(kept, [key, "start_date"], "left")
+
+
+def overlapping_versions(versions: DataFrame, key: str) -> DataFrame:
+    """Versions that end after the next one of their key starts, or never although one follows."""
+    following = F.lead("start_date").over(Window.partitionBy(key).orderBy("start_date"))
+    return versions.withColumn("next_start", following).where("next_start IS NOT NULL AND (end_date IS NULL OR end_date > next_start)")
+
+
 def latest_per_key(rows: DataFrame, key: str, at: str, values: Sequence[str]) -> DataFrame:
     """Per key: the values of the row with the largest ``at``, plus first and last ``at``."""
     packed = F.struct(F.col(at).alias("at"), *[F.col(c).alias(c) for c in values])

@@ -150,6 +150,12 @@ def seller_revenue_share(star: Star) -> DataFrame:
     return per_seller.crossJoin(F.broadcast(total)).select("seller_id", "items", "revenue", share.alias("share"))
 
 
+def timed_orders(shop_orders: DataFrame) -> DataFrame:
+    """The rows that the order dimension keeps, with their delivery times; further ties go to the earliest times."""
+    order = ["order_status", "order_purchase_timestamp", "customer_id", "order_delivered_customer_date", "order_estimated_delivery_date"]
+    return smallest_per_key(shop_orders.select("order_id", *order), ["order_id"], order)
+
+
 def delivery_delay_by_state(shop_orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Delivered orders per customer state, their mean days to delivery and the share that came late.
 
@@ -158,9 +164,7 @@ def delivery_delay_by_state(shop_orders: DataFrame, dim_customer: DataFrame) ->
     estimated; the share is of orders with a delivery time.
     """
     times = ["order_delivered_customer_date", "order_estimated_delivery_date"]
-    order = ["order_status", "order_purchase_timestamp", "customer_id", *times]
-    kept = smallest_per_key(shop_orders.select("order_id", *order), ["order_id"], order)
-    delivered = kept.where(F.lower(F.trim("order_status")) == "delivered")
+    delivered = timed_orders(shop_orders).where(F.lower(F.trim("order_status")) == "delivered")
     states = dim_customer.where(F.col("is_current") == 1).select("customer_id", "customer_state")
     arrived, estimated = (F.col(c) for c in times)
     days = days_between("order_purchase_timestamp", times[0])
@@ -218,17 +222,21 @@ def category_ratings(star: Star) -> DataFrame:
         F.count(F.lit(1)).alias("orders"), F.count("rating").alias("rated_orders"), F.avg("rating").alias("avg_rating"))
 
 
-def customer_cohort_retention(shop_orders: DataFrame, shop_customers: DataFrame) -> DataFrame:
-    """Share of each month's new customers who order again in each later month.
+def buyers_orders(shop_orders: DataFrame, shop_customers: DataFrame) -> DataFrame:
+    """Kept orders with the ``person`` behind them.
 
-    The person behind an order is the one that the latest extract names for its
-    customer_id. Orders without a purchase time or a known person are left out.
+    That is the one whom the latest extract names for the order's customer_id. Orders without a
+    purchase time or a known person are left out.
     """
     named = shop_customers.groupBy("customer_id", "extract_date").agg(F.min("customer_unique_id").alias("person"))
     people = named.groupBy("customer_id").agg(F.max_by("person", "extract_date").alias("person")).where("person IS NOT NULL")
+    return kept_orders(shop_orders).where("order_purchase_timestamp IS NOT NULL").join(people, "customer_id")
+
+
+def customer_cohort_retention(shop_orders: DataFrame, shop_customers: DataFrame) -> DataFrame:
+    """Share of each month's new customers who order again in each later month, by ``buyers_orders``."""
     month = F.to_date(F.date_trunc("month", "order_purchase_timestamp"))
-    active = (kept_orders(shop_orders).where("order_purchase_timestamp IS NOT NULL").join(people, "customer_id")
-              .select("person", month.alias("month")).distinct())
+    active = buyers_orders(shop_orders, shop_customers).select("person", month.alias("month")).distinct()
     # A person has one row a month by now, so no window grows with the number of orders.
     cohorts = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("person")))
     later = F.months_between("month", "cohort_month").cast("int")

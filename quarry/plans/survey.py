@@ -112,6 +112,33 @@ def income_map_cells(valid: DataFrame, cell: float = 0.5) -> DataFrame:
     return rows.groupBy("cell_x", "cell_y", "income_source").agg(F.count(F.lit(1)).alias("n"))
 
 
+def coverage_map(valid: DataFrame, most: int = 100, side: float = 8.0, deepest: int = 10) -> DataFrame:
+    """Mobile-money coverage by income source, in map cells that are smaller where more respondents live.
+
+    A cell of more than ``most`` respondents is split into four, down to level ``deepest``;
+    ``side`` is the length of a level-0 cell in degrees. Respondents are first counted in the
+    smallest cells. A cell's number at any level is that of its smallest cells without their last
+    bits, so all levels are counted in one pass, and a respondent's cell lies as deep as the
+    number of overfull cells around them.
+    """
+    smallest = side / 2 ** deepest
+    fine = ["fine_x", "fine_y"]
+    place = [F.floor(F.col(c) / smallest).cast("long").alias(f) for c, f in zip(("longitude", "latitude"), fine)]
+    located = valid.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select("*", *place)
+    above = lambda level: [F.expr(f"shiftright({f}, {deepest} - {level})").alias(c) for f, c in zip(fine, ("cell_x", "cell_y"))]
+    cell = ["level", "cell_x", "cell_y"]
+    around = (located.groupBy(*fine).agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(deepest - 1)))).select("*", *above("level")))
+    overfull = around.groupBy(*cell).agg(F.sum("n").alias("held")).where(F.col("held") > most).drop("held")
+    depth = around.join(overfull, cell, "left_semi").groupBy(*fine).agg(F.count(F.lit(1)).cast("int").alias("level"))
+    reported = _reported_sources(located, *[F.col(f) for f in fine], F.col("mobile_money")).groupBy(*fine, "income_source").agg(
+        F.count(F.lit(1)).alias("respondents"), F.count_if(F.col("mobile_money") == 1).alias("users"), F.count("mobile_money").alias("known"))
+    placed = reported.join(depth, fine, "left").fillna(0, ["level"]).select("*", *above("level"))
+    return placed.groupBy(*cell, "income_source").agg(
+        F.sum("respondents").alias("respondents"), F.sum("users").alias("users"),
+        (F.sum("users") / F.nullif(F.sum("known"), F.lit(0))).alias("coverage"))
+
+
 def derived_class(responses: DataFrame) -> Column:
     """2·mobile_money + the largest other service flag; null if any flag is null."""
     flags = [F.col(c) for c in SERVICE_FLAGS]
@@ -196,6 +223,10 @@ def income_map_cells_job(spark, source_dir):
     return income_map_cells(_valid(spark, source_dir))
 
 
+def coverage_map_job(spark, source_dir):
+    return coverage_map(_valid(spark, source_dir))
+
+
 def classification_check_job(spark, source_dir):
     return classification_check(_responses(spark, source_dir))
 
@@ -294,6 +325,16 @@ INCOME_MAP_CELLS_SQL = (
         for f in INCOME_FLAGS)
     + ") SELECT cell_x, cell_y, income_source, count(*) AS n FROM s GROUP BY 1, 2, 3")
 
+COVERAGE_MAP_SQL = (
+    f"WITH v AS (SELECT * FROM ({_VALID_SQL}) WHERE latitude IS NOT NULL AND longitude IS NOT NULL), "
+    "c AS (SELECT v.*, CAST(l AS INT) AS level, CAST(floor(longitude / (8 / 2 ** l)) AS BIGINT) AS cell_x, "
+    "CAST(floor(latitude / (8 / 2 ** l)) AS BIGINT) AS cell_y FROM v, range(11) AS t(l)), "
+    "h AS (SELECT *, count(*) OVER (PARTITION BY level, cell_x, cell_y) AS held FROM c), "
+    "m AS (SELECT * FROM h WHERE held <= 100 OR level = 10 QUALIFY row_number() OVER (PARTITION BY respondent_id ORDER BY level) = 1), "
+    "s AS (" + " UNION ALL ".join(f"SELECT level, cell_x, cell_y, '{f}' AS income_source, mobile_money FROM m WHERE {f} = 1" for f in INCOME_FLAGS)
+    + ") SELECT level, cell_x, cell_y, income_source, count(*) AS respondents, count(*) FILTER (WHERE mobile_money = 1) AS users, "
+    "count(*) FILTER (WHERE mobile_money = 1) / nullif(count(mobile_money), 0) AS coverage FROM s GROUP BY 1, 2, 3, 4")
+
 DESCRIBE_CODES_SQL = (
     f"WITH v AS ({_VALID_SQL}), l AS ("
     + " UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS value FROM v WHERE {c} IS NOT NULL" for c in CODED)

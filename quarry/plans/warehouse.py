@@ -152,6 +152,12 @@ class CustomerLoad:
     added: DataFrame
 
 
+def with_customer_coordinates(versions: DataFrame, geolocation: DataFrame) -> DataFrame:
+    """Versions with the coordinates, city and state of their exact zip text."""
+    geo = _coordinates_lookup(geolocation).withColumnRenamed("geolocation_zip_code_prefix", "customer_zip_code_prefix")
+    return versions.join(geo, "customer_zip_code_prefix", "left")
+
+
 def load_dim_customer(existing: DataFrame | None, shop_customers: DataFrame,
                       geolocation: DataFrame, through=None) -> CustomerLoad:
     """Next type-2 snapshot of dim_customer after applying the extracts in date order.
@@ -170,9 +176,7 @@ def load_dim_customer(existing: DataFrame | None, shop_customers: DataFrame,
     kept, opened = scd2_versions(
         existing, collapsed, "customer_id", "extract_date", CUSTOMER_TRACKED,
         carried=["customer_zip_code_prefix", "customer_city", "customer_state"])
-    geo = _coordinates_lookup(geolocation).withColumnRenamed(
-        "geolocation_zip_code_prefix", "customer_zip_code_prefix")
-    enriched = opened.join(geo, "customer_zip_code_prefix", "left")
+    enriched = with_customer_coordinates(opened, geolocation)
     start = max_key(existing, "customer_key")
     keyed = assign_sequence(enriched, ["start_date", "customer_id"], start, "customer_key")
     added = conform(keyed, "dim_customer")

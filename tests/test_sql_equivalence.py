@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from quarry.plans import credit, indicators, order_totals, recruit, survey
+from quarry.plans import buying_patterns, credit, indicators, order_totals, recruit, survey
 from quarry.plans import star_queries as q
 from quarry.plans import warehouse_jobs as wj
 from quarry.streaming import customer_extracts, daily_revenue
@@ -57,6 +57,9 @@ CASES = {
     "daily_sales": (wj.daily_sales_job, q.DAILY_SALES_SQL),
     "category_ratings": (wj.category_ratings_job, q.CATEGORY_RATINGS_SQL),
     "customer_cohort_retention": (wj.customer_cohort_retention_job, q.CUSTOMER_COHORT_RETENTION_SQL),
+    "active_customers_by_day": (buying_patterns.active_customers_by_day_job, buying_patterns.ACTIVE_CUSTOMERS_BY_DAY_SQL),
+    "categories_bought_together": (buying_patterns.categories_bought_together_job, buying_patterns.CATEGORIES_BOUGHT_TOGETHER_SQL),
+    "mobile_money_coverage_map": (survey.coverage_map_job, survey.COVERAGE_MAP_SQL),
     "weekly_sales": (wj.weekly_sales_job, q.WEEKLY_SALES_SQL),
     "indicator_long_clean": (indicators.long_clean_job, indicators.LONG_CLEAN_SQL),
     "indicator_median_impute": (indicators.median_impute_job, indicators.MEDIAN_IMPUTE_SQL),
