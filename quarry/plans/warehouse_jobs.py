@@ -29,15 +29,19 @@ def _star_root(spark: SparkSession, source_dir: str) -> str:
     return work_path(spark, "star", digest)
 
 
-def loaded_star(spark: SparkSession, source_dir: str) -> wh.Star:
-    """The star loaded from ``source_dir`` (loaded on first use in this session)."""
+def loaded_star_store(spark: SparkSession, source_dir: str) -> TableStore:
+    """The store of the star loaded from ``source_dir`` (loaded on first use in this session)."""
     key = (spark.sparkContext.applicationId, source_dir)
     root = _LOADED.get(key)
     if root is None:
         root = _star_root(spark, source_dir)
         wh.warehouse_full_load(spark, wh.read_marketplace(spark, source_dir), root)
         _LOADED[key] = root
-    return wh.read_star(TableStore(spark, root))
+    return TableStore(spark, root)
+
+
+def loaded_star(spark: SparkSession, source_dir: str) -> wh.Star:
+    return wh.read_star(loaded_star_store(spark, source_dir))
 
 
 def loaded_dimension(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from quarry.plans import buying_patterns, credit, indicators, order_totals, recruit, survey
+from quarry.plans import buying_patterns, credit, indicators, order_buckets, order_totals, recruit, survey
 from quarry.plans import star_queries as q
 from quarry.plans import warehouse_jobs as wj
 from quarry.streaming import customer_extracts, daily_revenue
@@ -54,6 +54,7 @@ CASES = {
     "satisfaction_summary": (wj.satisfaction_summary_job, q.SATISFACTION_SUMMARY_SQL),
     "order_spend_and_rating": (wj.order_spend_and_rating_job, q.ORDER_SPEND_AND_RATING_SQL),
     "drill_across": (wj.drill_across_job, q.DRILL_ACROSS_SQL),
+    "order_value_from_buckets": (order_buckets.order_value_from_buckets_job, q.DRILL_ACROSS_SQL),
     "daily_sales": (wj.daily_sales_job, q.DAILY_SALES_SQL),
     "category_ratings": (wj.category_ratings_job, q.CATEGORY_RATINGS_SQL),
     "customer_cohort_retention": (wj.customer_cohort_retention_job, q.CUSTOMER_COHORT_RETENTION_SQL),
