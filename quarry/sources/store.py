@@ -39,7 +39,11 @@ class FileSystem:
 
     def describe(self, path: str) -> str:
         """Size and time of the last change of a file or of all that a folder holds."""
-        return f"{self._fs.getContentSummary(self._p(path)).getLength()} {self._fs.getFileStatus(self._p(path)).getModificationTime()}"
+        return f"{self.size(path)} {self._fs.getFileStatus(self._p(path)).getModificationTime()}"
+
+    def size(self, path: str) -> int:
+        """Bytes of a file or of all that a folder holds."""
+        return int(self._fs.getContentSummary(self._p(path)).getLength())
 
     def list_names(self, path: str) -> list[str]:
         if not self.exists(path):

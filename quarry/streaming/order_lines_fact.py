@@ -24,7 +24,7 @@ from quarry.plans.warehouse_jobs import ORDER_LINES_SCHEMA, loaded_star
 from quarry.session import work_path
 from quarry.sources.star_schema import STAR_SCHEMAS, columns_schema
 from quarry.sources.store import TableStore
-from quarry.streaming.batches import BatchLog, file_stream
+from quarry.streaming.batches import BatchLog, file_stream, state_on_disk
 from quarry.streaming.line_state import LINE_KEYS, smallest_line_state, unpack_lines
 
 # Fact rows without their surrogate key, plus the batch and whether the line resolved.
@@ -96,14 +96,17 @@ def _cast_to(df: DataFrame, schema) -> DataFrame:
 
 
 def run_order_line_stream(spark: SparkSession, input_path: str, root: str, dims: wh.Dimensions,
-                          orders_kept: DataFrame, files_per_batch: int = 1) -> OrderLineFactLoader:
+                          orders_kept: DataFrame, files_per_batch: int | None = 1) -> OrderLineFactLoader:
     """Consume every available file under ``input_path``; restarting with the same ``root``
-    resumes from the stream checkpoint (state included)."""
+    resumes from the stream checkpoint (state included). ``files_per_batch`` None suits a backlog
+    of many files: see ``file_stream``."""
     loader = OrderLineFactLoader(spark, root, dims, orders_kept)
-    state = smallest_line_state(file_stream(spark, ORDER_LINES_SCHEMA, input_path, files_per_batch))
-    query = (state.writeStream.outputMode("update").foreachBatch(loader.process_batch)
-             .option("checkpointLocation", f"{root}/_stream_checkpoint")
-             .trigger(availableNow=True).start())
+    lookup_bytes = loader.store.fs.size(loader.store.table_dir("orders"))
+    state = smallest_line_state(file_stream(spark, ORDER_LINES_SCHEMA, input_path, files_per_batch, lookup_bytes))
+    with state_on_disk(spark):
+        query = (state.writeStream.outputMode("update").foreachBatch(loader.process_batch)
+                 .option("checkpointLocation", f"{root}/_stream_checkpoint")
+                 .trigger(availableNow=True).start())
     query.awaitTermination()
     loader.store.replace("fact_order_items", loader.fact())
     return loader
@@ -114,5 +117,5 @@ def stream_order_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
     orders = spark.read.parquet(f"{source_dir.rstrip('/')}/shop_orders.parquet")
     root = work_path(spark, "order_line_stream", unique=True)
     loader = run_order_line_stream(spark, f"{source_dir.rstrip('/')}/order_lines.parquet", root,
-                                   star.dimensions(), wh.kept_orders(orders))
+                                   star.dimensions(), wh.kept_orders(orders), files_per_batch=None)
     return loader.store.read("fact_order_items", STAR_SCHEMAS["fact_order_items"])

@@ -8,6 +8,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from quarry.plans import warehouse as wh
+from quarry.plans.warehouse_jobs import loaded_star
+from quarry.streaming import order_lines_fact
 from quarry.streaming.customer_extracts import run_customer_stream
 from quarry.streaming.daily_revenue import daily_totals, run_daily_revenue_stream
 from quarry.streaming.line_state import smallest_line_state
@@ -122,6 +124,23 @@ def test_daily_revenue_follows_replaced_and_repeated_lines(spark, scratch):
         assert sorted((d, n, str(r)) for d, n, r in loader.result().collect()) == want
 
 
+def _in_three_files(spark, data_dir, scratch):
+    source = f"{scratch}/source"
+    for name in wh.SOURCE_TABLES:
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").repartition(3 if name == "order_lines" else 1).write.parquet(f"{source}/{name}.parquet")
+    return source
+
+
+def test_line_fact_takes_a_backlog_of_files_in_one_batch(spark, data_dir, scratch, monkeypatch):
+    loaders, run = [], order_lines_fact.run_order_line_stream
+    monkeypatch.setattr(order_lines_fact, "run_order_line_stream", lambda *a, **b: loaders.append(run(*a, **b)) or loaders[0])
+    source = _in_three_files(spark, data_dir, scratch)
+    got = order_lines_fact.stream_order_lines_job(spark, source).drop("order_item_key")
+    assert loaders[0].batches.done(0) and not loaders[0].batches.done(1)
+    want = loaded_star(spark, source).fact_order_items.select(*got.columns)
+    assert got.exceptAll(want).isEmpty() and got.count() == want.count()
+
+
 def test_keys_stay_distinct_when_a_batch_stops_half_way(spark, data_dir, scratch):
     src = wh.read_marketplace(spark, f"{data_dir}/sf0.001")
     wh.warehouse_full_load(spark, src, f"{scratch}/wh")
