@@ -82,7 +82,7 @@ class CustomerExtractLoader:
 
 
 def run_customer_stream(spark: SparkSession, input_path: str, root: str, geolocation: DataFrame,
-                        files_per_batch: int = 1, input_ended: bool = True) -> CustomerExtractLoader:
+                        files_per_batch: int | None = 1, input_ended: bool = True) -> CustomerExtractLoader:
     """Consume every available file under ``input_path`` and apply the extracts if the input has ended.
 
     Restarting with the same ``root`` resumes from the stream checkpoint. With
@@ -104,5 +104,5 @@ def run_customer_stream(spark: SparkSession, input_path: str, root: str, geoloca
 def stream_customer_extracts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     root = work_path(spark, "customer_stream", unique=True)
     geo = spark.read.parquet(f"{source_dir.rstrip('/')}/geolocation.parquet")
-    loader = run_customer_stream(spark, f"{source_dir.rstrip('/')}/shop_customers.parquet", root, geo)
+    loader = run_customer_stream(spark, f"{source_dir.rstrip('/')}/shop_customers.parquet", root, geo, files_per_batch=None)
     return loader.dimension()

@@ -19,7 +19,7 @@ from quarry.plans.warehouse_jobs import ORDER_LINES_SCHEMA
 from quarry.session import work_path
 from quarry.sources.star_schema import columns_schema
 from quarry.sources.store import TableStore
-from quarry.streaming.batches import BatchLog, file_stream
+from quarry.streaming.batches import BatchLog, file_stream, state_on_disk
 from quarry.streaming.line_state import LINE_KEYS, smallest_line_state, unpack_lines
 
 AMOUNT_SCHEMA = columns_schema("order_id string, order_item_id int, purchase_date date, amount decimal(11,2), batch_id bigint")
@@ -87,16 +87,18 @@ class DailyRevenueLoader:
 
 
 def run_daily_revenue_stream(spark: SparkSession, input_path: str, root: str, orders_kept: DataFrame,
-                             files_per_batch: int = 1) -> DailyRevenueLoader:
+                             files_per_batch: int | None = 1) -> DailyRevenueLoader:
+    """Consume every available file under ``input_path``; ``files_per_batch`` None suits a backlog of many files."""
     loader = DailyRevenueLoader(spark, root)
-    lines = file_stream(spark, ORDER_LINES_SCHEMA, input_path, files_per_batch)
     # Orders are reduced to their purchase dates once, not in every batch.
-    loader.store.replace("purchase_dates", purchase_dates(orders_kept))
+    lookup_bytes = loader.store.fs.size(loader.store.replace("purchase_dates", purchase_dates(orders_kept)))
+    lines = file_stream(spark, ORDER_LINES_SCHEMA, input_path, files_per_batch, lookup_bytes)
     dated = lines.join(loader.store.read("purchase_dates"), "order_id", "inner")
     state = smallest_line_state(dated, ["purchase_date"])
-    query = (state.writeStream.outputMode("update").foreachBatch(loader.process_batch)
-             .option("checkpointLocation", f"{root}/_stream_checkpoint")
-             .trigger(availableNow=True).start())
+    with state_on_disk(spark):
+        query = (state.writeStream.outputMode("update").foreachBatch(loader.process_batch)
+                 .option("checkpointLocation", f"{root}/_stream_checkpoint")
+                 .trigger(availableNow=True).start())
     query.awaitTermination()
     return loader
 
@@ -105,5 +107,5 @@ def stream_daily_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
     orders = spark.read.parquet(f"{source_dir.rstrip('/')}/shop_orders.parquet")
     root = work_path(spark, "daily_revenue_stream", unique=True)
     loader = run_daily_revenue_stream(spark, f"{source_dir.rstrip('/')}/order_lines.parquet", root,
-                                      wh.kept_orders(orders))
+                                      wh.kept_orders(orders), files_per_batch=None)
     return loader.result()

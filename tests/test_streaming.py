@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.plans import warehouse as wh
 from quarry.plans.warehouse_jobs import loaded_star
-from quarry.streaming import order_lines_fact
+from quarry.streaming import daily_revenue, order_lines_fact
 from quarry.streaming.customer_extracts import run_customer_stream
 from quarry.streaming.daily_revenue import daily_totals, run_daily_revenue_stream
 from quarry.streaming.line_state import smallest_line_state
@@ -141,6 +141,16 @@ def test_line_fact_takes_a_backlog_of_files_in_one_batch(spark, data_dir, scratc
     assert got.exceptAll(want).isEmpty() and got.count() == want.count()
 
 
+def test_daily_revenue_takes_a_backlog_of_files_in_one_batch(spark, data_dir, scratch, monkeypatch):
+    loaders, run = [], daily_revenue.run_daily_revenue_stream
+    monkeypatch.setattr(daily_revenue, "run_daily_revenue_stream", lambda *a, **b: loaders.append(run(*a, **b)) or loaders[0])
+    source = _in_three_files(spark, data_dir, scratch)
+    got = daily_revenue.stream_daily_revenue_job(spark, source).collect()
+    assert loaders[0].batches.done(0) and not loaders[0].batches.done(1)
+    src = wh.read_marketplace(spark, source)
+    assert sorted(map(tuple, got)) == sorted(map(tuple, daily_totals(wh.collapse_order_lines(src.order_lines), wh.kept_orders(src.shop_orders)).collect()))
+
+
 def test_keys_stay_distinct_when_a_batch_stops_half_way(spark, data_dir, scratch):
     src = wh.read_marketplace(spark, f"{data_dir}/sf0.001")
     wh.warehouse_full_load(spark, src, f"{scratch}/wh")
