@@ -57,18 +57,19 @@ def max_key(existing: DataFrame | None, key: str) -> int:
 
 
 def assign_sequence(df: DataFrame, order_by: Sequence[Column | str] | None, start: int,
-                    name: str) -> DataFrame:
+                    name: str, stable: bool = False) -> DataFrame:
     """Add ``name`` = start + 1-based position of the row in ``order_by`` order.
 
     ``order_by`` must be a total order. The rows are range-partitioned and sorted, then
     checkpointed so that partition boundaries cannot change if a task is recomputed;
     only one count per partition reaches the driver. With ``order_by=None`` the rows
     keep their partitioning (no sort): numbers are unique and contiguous but follow no
-    particular order, which is all a fact table's surrogate key needs.
+    particular order, which is all a fact table's surrogate key needs. Rows that are only
+    picked from a persisted frame keep their partitions anyway: ``stable`` spares them the checkpoint.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    ordered = (df.orderBy(*order_by) if order_by else df).checkpoint(eager=True)
+    ordered = df if stable and not order_by else (df.orderBy(*order_by) if order_by else df).checkpoint(eager=True)
     tagged = (ordered.withColumn("_pid", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)))
     counts = {r["_pid"]: r["n"] for r in tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()}

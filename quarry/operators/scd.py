@@ -19,8 +19,8 @@ def _same(a: Column, b: Column) -> Column:
 
 
 def classify_changes(baseline: DataFrame | None, incoming: DataFrame, key: str, at: str,
-                     tracked: Sequence[str]) -> DataFrame:
-    """Label each incoming row 'new', 'changed' or 'unchanged'.
+                     tracked: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
+    """Label each incoming row 'new', 'changed' or 'unchanged'; other ``carried`` columns of it stay.
 
     ``baseline`` holds the current values (``key``, ``at``, tracked columns) before the
     incoming rows; ``incoming`` has one row per (key, at), all later than the baseline.
@@ -28,9 +28,9 @@ def classify_changes(baseline: DataFrame | None, incoming: DataFrame, key: str,
     from the previous row (two nulls being equal), else 'unchanged'.
     """
     cols = [key, at, *tracked]
-    rows = incoming.select(*cols).withColumn("_from_base", F.lit(False))
+    rows = incoming.select(*cols, *[c for c in carried if c not in cols]).withColumn("_from_base", F.lit(False))
     if baseline is not None:
-        rows = baseline.select(*cols).withColumn("_from_base", F.lit(True)).unionByName(rows)
+        rows = rows.unionByName(baseline.select(*cols).withColumn("_from_base", F.lit(True)), allowMissingColumns=True)
     w = Window.partitionBy(key).orderBy(at)
     had_prev = F.lag(F.col(at)).over(w).isNotNull()
     same = F.lit(True)
@@ -56,9 +56,7 @@ def scd2_versions(existing: DataFrame | None, incoming: DataFrame, key: str, at:
     if existing is not None:
         baseline = existing.where(F.col("is_current") == 1).select(
             key, F.col("start_date").alias(at), *tracked)
-    labelled = classify_changes(baseline, incoming, key, at, tracked)
-    opened = (labelled.where(F.col("change_type") != "unchanged")
-              .select(key, at).join(incoming, [key, at], "inner"))
+    opened = classify_changes(baseline, incoming, key, at, tracked, carried).where(F.col("change_type") != "unchanged")
     w = Window.partitionBy(key).orderBy("start_date")
     new_versions = (opened.select(key, *carried, F.col(at).alias("start_date"))
                     .withColumn("end_date", F.lead("start_date").over(w))

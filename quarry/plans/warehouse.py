@@ -244,7 +244,7 @@ def kept_orders(shop_orders: DataFrame) -> DataFrame:
 
 def load_dim_orders(existing: DataFrame | None, shop_orders: DataFrame) -> DataFrame:
     """Orders not yet loaded (insert-only: a loaded order's status never changes)."""
-    fresh = new_rows(kept_orders(shop_orders), existing, ["order_id"])
+    fresh = new_rows(kept_orders(shop_orders).drop("customer_id"), existing, ["order_id"])
     keyed = assign_sequence(fresh, ["order_id"], max_key(existing, "order_key"), "order_key")
     return conform(keyed, "dim_orders")
 
@@ -275,18 +275,18 @@ def resolve_order_lines(lines: DataFrame, orders_kept: DataFrame, dims: Dimensio
     Lookups are left joins so that one plan yields both the kept lines and the funnel.
     The calendar and seller lookups are bounded and broadcast after a size check; the
     order, product and customer lookups shuffle on their keys (AQE splits skewed keys).
+    Customers are looked up for the orders, which are fewer and narrower than the lines.
     """
-    orders = (dims.dim_orders.select("order_id", "order_key")
-              .join(orders_kept.select("order_id", "customer_id", "order_purchase_timestamp"),
-                    "order_id", "left"))
     products = dims.dim_products.select("product_id", "product_key")
     sellers = dims.dim_sellers.select("seller_id", "seller_key")
     customers = dims.dim_customer.where(F.col("is_current") == 1).select("customer_id", "customer_key")
+    orders = (dims.dim_orders.select("order_id", "order_key")
+              .join(orders_kept.select("order_id", "customer_id", "order_purchase_timestamp")
+                    .join(customers, "customer_id", "left"), "order_id", "left"))
     dates = F.broadcast(dims.dim_date.select(F.col("date_key").alias("_cal_key")))
     resolved = (lines.join(orders, "order_id", "left")
                 .join(products, "product_id", "left")
                 .join(sellers, "seller_id", "left")
-                .join(customers, "customer_id", "left")
                 .withColumn("date_key", date_key("order_purchase_timestamp"))
                 .join(dates, F.col("date_key") == F.col("_cal_key"), "left"))
     ok_orders = F.col("order_key").isNotNull()
@@ -312,12 +312,20 @@ def fact_join_funnel(resolved: DataFrame) -> DataFrame:
     return counts.selectExpr(f"stack({len(FUNNEL_STEPS)}, {stack}) as (step, step_name, rows_remaining)")
 
 
-def load_fact_order_items(existing: DataFrame | None, resolved: DataFrame) -> DataFrame:
-    """Resolved lines passing every lookup and not yet in the fact, with new keys."""
-    kept = resolved.where(F.col("_ok_dates"))
-    fresh = new_rows(kept, existing, ["order_key", "order_item_id"])
+def _given_columns(table: str, key: str) -> list[str]:
+    """The columns of a star table that its rows have before they get their surrogate key."""
+    return [name for name in STAR_SCHEMAS[table].names if name != key]
+
+
+def load_fact_order_items(existing: DataFrame | None, resolved: DataFrame, all_new: bool = False) -> DataFrame:
+    """Resolved lines passing every lookup and not yet in the fact, with new keys.
+
+    ``all_new`` tells that ``resolved`` is persisted and holds no line of the fact.
+    """
+    kept = resolved.where(F.col("_ok_dates")).select(*_given_columns("fact_order_items", "order_item_key"))
+    fresh = kept if all_new else new_rows(kept, existing, ["order_key", "order_item_id"])
     # Fact keys need only be unique, so the new lines are numbered without a global sort.
-    keyed = assign_sequence(fresh, None, max_key(existing, "order_item_key"), "order_item_key")
+    keyed = assign_sequence(fresh, None, max_key(existing, "order_item_key"), "order_item_key", stable=all_new)
     return conform(keyed, "fact_order_items")
 
 
@@ -331,7 +339,8 @@ def load_fact_reviews(existing: DataFrame | None, reviews: DataFrame, dim_orders
     if existing is not None:
         rows = rows.join(existing.select("review_id"), "review_id", "left_anti")
     collapsed = smallest_per_key(rows, ["review_id"], REVIEW_ORDER)
-    resolved = collapsed.join(dim_orders.select("order_id", "order_key"), "order_id", "inner")
+    resolved = (collapsed.join(dim_orders.select("order_id", "order_key"), "order_id", "inner")
+                .select(*_given_columns("fact_reviews", "review_key")))
     keyed = assign_sequence(resolved, None, max_key(existing, "review_key"), "review_key")
     return conform(keyed, "fact_reviews")
 
@@ -440,7 +449,7 @@ def run_load_step(step: str, store: TableStore, src: MarketplaceSources,
             funnel = fact_join_funnel(resolved).withColumn("rows_remaining", F.col("rows_remaining") + loaded)
             store.replace("report_fact_join_funnel", funnel.coalesce(1))
             # Rows sorted by date within files keep row-group date ranges narrow for pruning.
-            added = load_fact_order_items(fact, resolved)
+            added = load_fact_order_items(fact, resolved, all_new=True)
             store.append("fact_order_items", added.sortWithinPartitions("date_key", "product_key"))
         finally:
             resolved.unpersist()

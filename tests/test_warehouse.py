@@ -2,6 +2,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from quarry.operators.keys import assign_sequence
+from quarry.operators.scd import scd2_versions
 from quarry.plans import star_queries as q
 from quarry.plans import warehouse as wh
 from quarry.plans.warehouse_jobs import warehouse_restart_after_stop
@@ -202,3 +204,26 @@ def test_one_dimension_loads_alone_and_keeps_its_keys(spark, data_dir, scratch):
     star = wh.read_star(wh.TableStore(spark, scratch))
     assert sorted(map(tuple, star.dim_products.select("product_id", "product_key").collect())) == alone
     assert star.fact_order_items.count() > 0
+
+
+def test_new_lines_are_numbered_where_they_are_kept(spark, capsys):
+    kept = spark.range(0, 1000, 1, 7).withColumn("even", F.col("id") % 2 == 0).persist()
+    kept.count()
+    numbered = assign_sequence(kept.where("even"), None, 50, "key", stable=True)
+    assert sorted(r["key"] for r in numbered.collect()) == list(range(51, 551))
+    numbered.explain()
+    assert "InMemoryTableScan" in capsys.readouterr().out  # not a written copy
+    kept.unpersist()
+
+
+def test_customer_versions_read_the_extracts_once(spark, scratch, capsys):
+    rows = [("c1", "01000", "sp", "SP", D(2017, 1, 2)), ("c1", "02000", "sp", "SP", D(2018, 1, 2)), ("c1", "03000", "rio", "RJ", D(2019, 1, 2)),
+            ("c2", "04000", None, "SP", D(2018, 1, 2))]
+    spark.createDataFrame(rows, "customer_id string, customer_zip_code_prefix string, customer_city string, customer_state string, extract_date date").write.parquet(f"{scratch}/c")
+    _, opened = scd2_versions(None, spark.read.parquet(f"{scratch}/c"), "customer_id", "extract_date", wh.CUSTOMER_TRACKED,
+                              ["customer_zip_code_prefix", *wh.CUSTOMER_TRACKED])
+    got = opened.select("customer_id", "customer_zip_code_prefix", "customer_city", "start_date", "end_date").collect()
+    assert {tuple(r) for r in got} == {("c1", "01000", "sp", D(2017, 1, 2), D(2019, 1, 2)), ("c1", "03000", "rio", D(2019, 1, 2), None),
+                                       ("c2", "04000", None, D(2018, 1, 2), None)}
+    opened.explain()
+    assert capsys.readouterr().out.count("FileScan parquet") == 1
