@@ -44,16 +44,21 @@ def loaded_star(spark: SparkSession, source_dir: str) -> wh.Star:
     return wh.read_star(loaded_star_store(spark, source_dir))
 
 
-def loaded_dimension(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """One dimension of the star; unless the whole star is loaded, only that dimension's step runs.
+def loaded_dimensions(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
+    """Some dimensions of the star; unless the whole star is loaded, only their steps run.
 
-    A later load of the whole star takes the finished step over.
+    A later load of the whole star takes the finished steps over.
     """
     if (spark.sparkContext.applicationId, source_dir) not in _LOADED:
         root = _star_root(spark, source_dir)
-        wh.warehouse_full_load(spark, wh.read_marketplace(spark, source_dir), root, steps=[name])
-        return TableStore(spark, root).read(name, STAR_SCHEMAS[name])
-    return loaded_star(spark, source_dir).table(name)
+        wh.warehouse_full_load(spark, wh.read_marketplace(spark, source_dir), root, steps=list(names))
+        return [TableStore(spark, root).read(name, STAR_SCHEMAS[name]) for name in names]
+    return [loaded_star(spark, source_dir).table(name) for name in names]
+
+
+def loaded_dimension(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """One dimension of the star, loaded as ``loaded_dimensions`` does."""
+    return loaded_dimensions(spark, source_dir, name)[0]
 
 
 def _sources_and_dimensions(spark: SparkSession, source_dir: str) -> tuple[wh.MarketplaceSources, wh.Dimensions]:
@@ -117,9 +122,8 @@ def star_constraint_report_job(spark: SparkSession, source_dir: str) -> DataFram
 
 def geolocation_coverage_job(spark: SparkSession, source_dir: str) -> DataFrame:
     from quarry.operators.quality import enrichment_coverage
-    star = loaded_star(spark, source_dir)
-    return enrichment_coverage({"customers": star.dim_customer, "sellers": star.dim_sellers},
-                               "geolocation_lat")
+    customers, sellers = loaded_dimensions(spark, source_dir, "dim_customer", "dim_sellers")
+    return enrichment_coverage({"customers": customers, "sellers": sellers}, "geolocation_lat")
 
 
 def customer_change_detection_job(spark: SparkSession, source_dir: str) -> DataFrame:

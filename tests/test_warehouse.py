@@ -6,6 +6,7 @@ from quarry.operators.keys import assign_sequence
 from quarry.operators.scd import scd2_versions
 from quarry.plans import star_queries as q
 from quarry.plans import warehouse as wh
+from quarry.plans import warehouse_jobs
 from quarry.plans.warehouse_jobs import warehouse_restart_after_stop
 from quarry.sources.store import TableStore
 
@@ -206,6 +207,21 @@ def test_one_dimension_loads_alone_and_keeps_its_keys(spark, data_dir, scratch):
     assert star.fact_order_items.count() > 0
 
 
+def test_coordinate_coverage_loads_no_orders_and_no_facts(spark, data_dir, scratch):
+    source = f"{scratch}/source"
+    for name in wh.SOURCE_TABLES:
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").write.parquet(f"{source}/{name}.parquet")
+    src = wh.read_marketplace(spark, source)
+    got = {r["entity"]: (r["total_rows"], r["missing_coordinates"]) for r in warehouse_jobs.geolocation_coverage_job(spark, source).collect()}
+    star = wh.read_star(wh.TableStore(spark, warehouse_jobs._star_root(spark, source)))
+    assert star.dim_orders.isEmpty() and star.fact_order_items.isEmpty() and star.fact_reviews.isEmpty()
+    zips = {r[0] for r in src.geolocation.select("geolocation_zip_code_prefix").collect()}
+    sellers = src.sellers.distinct().collect()
+    customers = wh.load_dim_customer(None, src.shop_customers, src.geolocation).snapshot.collect()
+    assert got == {"sellers": (len(sellers), sum(r["seller_zip_code_prefix"] not in zips for r in sellers)),
+                   "customers": (len(customers), sum(r["customer_zip_code_prefix"] not in zips for r in customers))}
+
+
 def test_new_lines_are_numbered_where_they_are_kept(spark, capsys):
     kept = spark.range(0, 1000, 1, 7).withColumn("even", F.col("id") % 2 == 0).persist()
     kept.count()
