@@ -275,18 +275,18 @@ def resolve_order_lines(lines: DataFrame, orders_kept: DataFrame, dims: Dimensio
     Lookups are left joins so that one plan yields both the kept lines and the funnel.
     The calendar and seller lookups are bounded and broadcast after a size check; the
     order, product and customer lookups shuffle on their keys (AQE splits skewed keys).
-    Customers are looked up for the orders, which are fewer and narrower than the lines.
     """
+    orders = (dims.dim_orders.select("order_id", "order_key")
+              .join(orders_kept.select("order_id", "customer_id", "order_purchase_timestamp"),
+                    "order_id", "left"))
     products = dims.dim_products.select("product_id", "product_key")
     sellers = dims.dim_sellers.select("seller_id", "seller_key")
     customers = dims.dim_customer.where(F.col("is_current") == 1).select("customer_id", "customer_key")
-    orders = (dims.dim_orders.select("order_id", "order_key")
-              .join(orders_kept.select("order_id", "customer_id", "order_purchase_timestamp")
-                    .join(customers, "customer_id", "left"), "order_id", "left"))
     dates = F.broadcast(dims.dim_date.select(F.col("date_key").alias("_cal_key")))
     resolved = (lines.join(orders, "order_id", "left")
                 .join(products, "product_id", "left")
                 .join(sellers, "seller_id", "left")
+                .join(customers, "customer_id", "left")
                 .withColumn("date_key", date_key("order_purchase_timestamp"))
                 .join(dates, F.col("date_key") == F.col("_cal_key"), "left"))
     ok_orders = F.col("order_key").isNotNull()
@@ -439,7 +439,7 @@ def run_load_step(step: str, store: TableStore, src: MarketplaceSources,
         line = ["order_id", "order_item_id"]
         # Loaded lines leave before the lookups, so these cost what the load brings.
         loaded = src.order_lines.select(*line).join(fact.select(*line), line, "left_semi").distinct().count()
-        resolved = resolve_order_lines(collapse_order_lines(new_rows(src.order_lines, fact, line)),
+        resolved = resolve_order_lines(collapse_order_lines(new_rows(src.order_lines, fact, line)).drop("shipping_limit_date"),
                                        kept_orders(src.shop_orders), dims)
         # The funnel and the load both read the resolved lines; keep them rather than
         # running the lookups twice (lost blocks are recomputed from the same plan).
