@@ -123,10 +123,9 @@ def added_unique_violations(previous: DataFrame, added: DataFrame, keys: Sequenc
     key: those groups are the added keys plus the earlier rows sharing them (a semi join
     that scans the earlier key columns without shuffling them against each other).
     """
-    new_keys = added.select(*keys).distinct()
-    old = previous.select(*keys)
-    touched = old.join(new_keys, _null_safe_on(old, new_keys, keys), "left_semi")
-    return unique_violations(touched.unionByName(added.select(*keys)), keys)
+    new, old = added.select(*keys), previous.select(*keys)
+    touched = old.join(new, _null_safe_on(old, new, keys), "left_semi")
+    return unique_violations(touched.unionByName(new), keys)
 
 
 def added_rows_constraint_report(star, previous: dict, added: dict, full: Sequence[str] = ()) -> DataFrame:

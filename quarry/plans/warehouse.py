@@ -283,9 +283,10 @@ def resolve_order_lines(lines: DataFrame, orders_kept: DataFrame, dims: Dimensio
     sellers = dims.dim_sellers.select("seller_id", "seller_key")
     customers = dims.dim_customer.where(F.col("is_current") == 1).select("customer_id", "customer_key")
     dates = F.broadcast(dims.dim_date.select(F.col("date_key").alias("_cal_key")))
-    resolved = (lines.join(orders, "order_id", "left")
-                .join(products, "product_id", "left")
+    # What an order adds to its lines comes after the lookups that do not need it, so these exchange less.
+    resolved = (lines.join(products, "product_id", "left")
                 .join(sellers, "seller_id", "left")
+                .join(orders, "order_id", "left")
                 .join(customers, "customer_id", "left")
                 .withColumn("date_key", date_key("order_purchase_timestamp"))
                 .join(dates, F.col("date_key") == F.col("_cal_key"), "left"))
@@ -420,7 +421,9 @@ def run_load_step(step: str, store: TableStore, src: MarketplaceSources,
                   calendar: DataFrame) -> None:
     """Run one load step against the store's committed tables and commit its output."""
     def current(name):
-        return store.read(name, STAR_SCHEMAS[name])
+        """The table's rows, or None before its first ones: then nothing is looked up in it."""
+        table = store.read(name, STAR_SCHEMAS[name])
+        return None if table.isEmpty() else table
 
     if step == "dim_date":
         store.append("dim_date", load_dim_date(current("dim_date"), calendar))
@@ -438,7 +441,7 @@ def run_load_step(step: str, store: TableStore, src: MarketplaceSources,
         dims, fact = read_star(store).dimensions(), current("fact_order_items")
         line = ["order_id", "order_item_id"]
         # Loaded lines leave before the lookups, so these cost what the load brings.
-        loaded = src.order_lines.select(*line).join(fact.select(*line), line, "left_semi").distinct().count()
+        loaded = 0 if fact is None else src.order_lines.select(*line).join(fact.select(*line), line, "left_semi").distinct().count()
         resolved = resolve_order_lines(collapse_order_lines(new_rows(src.order_lines, fact, line)).drop("shipping_limit_date"),
                                        kept_orders(src.shop_orders), dims)
         # The funnel and the load both read the resolved lines; keep them rather than
@@ -455,7 +458,7 @@ def run_load_step(step: str, store: TableStore, src: MarketplaceSources,
             resolved.unpersist()
     elif step == "fact_reviews":
         store.append("fact_reviews", load_fact_reviews(current("fact_reviews"), src.reviews,
-                                                       current("dim_orders")))
+                                                       store.read("dim_orders", STAR_SCHEMAS["dim_orders"])))
     else:
         raise ValueError(f"unknown load step {step}")
 
@@ -534,7 +537,7 @@ def load_constraint_report(spark: SparkSession, store: TableStore, star: Star,
     """Constraints checked for what this load changed.
 
     Append-only tables are checked on the rows the load appended (against the rows they
-    already had); a table whose snapshot was replaced is checked whole. So a daily load
+    already had); a table whose snapshot was replaced, or that was empty, is checked whole. So a daily load
     costs in proportion to its new rows, not to the whole history.
     """
     previous, added, full = {}, {}, []
@@ -548,9 +551,11 @@ def load_constraint_report(spark: SparkSession, store: TableStore, star: Star,
         if not new:
             continue
         schema = STAR_SCHEMAS[name]
-        added[name] = spark.read.schema(schema).parquet(*new)
-        previous[name] = (spark.read.schema(schema).parquet(*old) if old
-                          else spark.createDataFrame([], schema))
+        earlier = spark.read.schema(schema).parquet(*old) if old else None
+        if earlier is None or earlier.isEmpty():
+            full.append(name)
+            continue
+        added[name], previous[name] = spark.read.schema(schema).parquet(*new), earlier
     return added_rows_constraint_report(star, previous, added, full)
 
 

@@ -166,7 +166,8 @@ class TableStore:
         if partition_by:
             # AQE rebalances rows by partition value: few files per folder, hot values split.
             df = df.hint("rebalance", *partition_by)
-        writer = df.write.mode("errorifexists")
+        # Ids are most of the rows; Spark's default codec does not shorten them.
+        writer = df.write.mode("errorifexists").option("compression", "zstd")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         if self.run:

@@ -243,3 +243,15 @@ def test_customer_versions_read_the_extracts_once(spark, scratch, capsys):
                                        ("c2", "04000", None, D(2018, 1, 2), None)}
     opened.explain()
     assert capsys.readouterr().out.count("FileScan parquet") == 1
+
+
+def test_first_rows_are_checked_without_a_lookup_among_earlier_ones(spark, scratch):
+    store = TableStore(spark, scratch)
+    wh.create_star_tables(store)
+    before = {name: store.live_folders(name) for name in wh.STAR_TABLES}
+    sellers = spark.createDataFrame([(1, "s1"), (2, "s2"), (3, "s2")], "seller_key long, seller_id string")
+    columns = [F.lit(None).alias(f.name) if f.name not in sellers.columns else f.name for f in wh.STAR_SCHEMAS["dim_sellers"]]
+    store.append("dim_sellers", wh.conform(sellers.select(*columns), "dim_sellers"))
+    report = wh.load_constraint_report(spark, store, wh.read_star(store), before)
+    assert {(r["columns"], r["violations"]) for r in report.collect() if r["check_name"] == "unique"} == {("seller_key", 0), ("seller_id", 2)}
+    assert "LeftSemi" not in report._jdf.queryExecution().optimizedPlan().toString()
