@@ -484,7 +484,8 @@ def describe_inputs(store: TableStore, sources: MarketplaceSources, batch: str =
 
 def warehouse_full_load(spark: SparkSession, sources: MarketplaceSources, root: str,
                         calendar: DataFrame | None = None, validate: bool = True,
-                        steps: list[str] | None = None, batch: str = "") -> DataFrame:
+                        steps: list[str] | None = None, batch: str = "",
+                        origin: MarketplaceSources | None = None) -> DataFrame:
     """Create missing star tables, load dimensions then facts, validate, publish, and report.
 
     Steps already completed by an interrupted earlier run are skipped; steps are
@@ -494,12 +495,13 @@ def warehouse_full_load(spark: SparkSession, sources: MarketplaceSources, root:
     they violate a constraint they are never shown and the run is closed.
     ``steps`` limits the run to some of the steps, whose rows are checked and shown too; the run
     then stays open, and the next load takes up the other steps. ``batch`` names the part of the
-    sources that this load brings, where several loads read the same files.
+    sources that this load brings, where several loads read the same files. ``origin`` are the
+    sources that the given ones were copied from: an unfinished run is known by those.
     Returns one row per star table with its row count.
     """
     store = TableStore(spark, root)
     create_star_tables(store)
-    progress = LoadProgress(store, describe_inputs(store, sources, batch))
+    progress = LoadProgress(store, describe_inputs(store, origin or sources, batch))
     before = progress.starting_folders(STAR_TABLES)
     staged = TableStore(spark, root, progress.run)
     calendar = calendar if calendar is not None else build_calendar(spark)
@@ -570,17 +572,23 @@ def incremental_loads(spark: SparkSession, sources: MarketplaceSources, root: st
     """Load the star once per customer extract, each time with the orders that have arrived by then.
 
     Yields the day of each load when its rows are shown. Without any extract nothing is loaded.
+    The tables that grow are copied once with the day that each row arrives for; every load
+    reads its part of these copies, without looking its orders up again.
     """
-    create_star_tables(TableStore(spark, root))
+    store = TableStore(spark, root)
+    create_star_tables(store)
     days = sorted(r[0] for r in sources.shop_customers.select("extract_date").distinct().collect() if r[0])
+    if not days:
+        return
     arriving = arrivals(sources.shop_orders, days).checkpoint(eager=True)
+    growing = ("shop_orders", "order_lines", "reviews")
+    for name in growing:
+        store.replace(f"arriving_{name}", getattr(sources, name).join(arriving, "order_id"))
     calendar = build_calendar(spark)
     for day in days:
-        arrived = arriving.where(F.col("arrives") <= F.lit(day)).select("order_id")
-        so_far = {name: getattr(sources, name).join(arrived, "order_id", "left_semi")
-                  for name in ("shop_orders", "order_lines", "reviews")}
+        so_far = {name: store.read(f"arriving_{name}").where(F.col("arrives") <= F.lit(day)).drop("arrives") for name in growing}
         extract = sources.shop_customers.where(F.col("extract_date") == F.lit(day))
-        warehouse_full_load(spark, replace(sources, shop_customers=extract, **so_far), root, calendar=calendar, batch=str(day))
+        warehouse_full_load(spark, replace(sources, shop_customers=extract, **so_far), root, calendar=calendar, batch=str(day), origin=sources)
         yield day
 
 

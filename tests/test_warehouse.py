@@ -255,3 +255,18 @@ def test_first_rows_are_checked_without_a_lookup_among_earlier_ones(spark, scrat
     report = wh.load_constraint_report(spark, store, wh.read_star(store), before)
     assert {(r["columns"], r["violations"]) for r in report.collect() if r["check_name"] == "unique"} == {("seller_key", 0), ("seller_id", 2)}
     assert "LeftSemi" not in report._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_incremental_loads_look_up_once_when_rows_arrive(spark, data_dir, scratch, monkeypatch):
+    sources, given = wh.read_marketplace(spark, f"{data_dir}/sf0.001"), []
+    monkeypatch.setattr(wh, "warehouse_full_load", lambda spark, src, *_, **__: given.append(src))
+    days = list(wh.incremental_loads(spark, sources, scratch))
+    assert len(days) == len(given) > 1
+    for src in given:
+        orders = src.shop_orders.select("order_id").distinct()
+        for name in ("shop_orders", "order_lines", "reviews"):
+            rows, whole = getattr(src, name), getattr(sources, name)
+            assert rows.columns and sorted(rows.columns) == sorted(whole.columns)
+            assert "Join" not in rows._jdf.queryExecution().optimizedPlan().toString()
+            assert rows.count() == whole.join(orders, "order_id", "left_semi").count()
+    assert given[-1].order_lines.count() == sources.order_lines.join(sources.shop_orders, "order_id", "left_semi").count()
