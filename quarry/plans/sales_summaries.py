@@ -27,11 +27,11 @@ def sales_of_new_lines(lines: DataFrame, through_line: int, through_order: int)
     fresh, older = lines.where(F.col("order_item_key") > through_line), lines.where(F.col("order_item_key") <= through_line)
     pairs = fresh.groupBy("date_key", "order_key").agg(F.count(F.lit(1)).alias("items"), F.sum(payment_value()).alias("revenue"))
     pair = ["date_key", "order_key"]
-    known = pairs.where(F.col("order_key") <= through_order).select(*pair)
-    sold = older.where(F.col("order_key") <= through_order).select(*pair).join(known, pair, "left_semi").distinct()
+    known = fresh.where(F.col("order_key") <= through_order).select(*pair)
     totals = pairs.groupBy("date_key").agg(F.count(F.lit(1)).alias("orders"), F.sum("items").alias("items"), F.sum("revenue").cast("decimal(21,2)").alias("revenue"))
     if known.isEmpty():
         return totals
+    sold = older.where(F.col("order_key") <= through_order).select(*pair).join(known, pair, "left_semi").distinct()
     again = sold.groupBy("date_key").agg(F.count(F.lit(1)).alias("again"))
     return totals.join(again, "date_key", "left").select("date_key", (F.col("orders") - F.coalesce("again", F.lit(0))).alias("orders"), "items", "revenue")
 

@@ -68,3 +68,15 @@ def test_staged_rows_are_shown_for_all_tables_at_once(spark, scratch):
     partly.append("b", spark.range(4))
     store.publish("run-000002", ["b"])
     assert (store.read("a").count(), store.read("b").count()) == (4, 6)
+
+
+def test_lines_of_new_orders_are_found_without_summing_them(spark, scratch, monkeypatch):
+    store = TableStore(spark, scratch)
+    wh.create_star_tables(store)
+    _append(store, "fact_order_items", [(1, 1, 1, "20180105", "2.00"), (2, 2, 1, "20180105", "3.00")])
+    lines, checked = wh.read_star(store).fact_order_items, []
+    whole = type(lines).isEmpty
+    monkeypatch.setattr(type(lines), "isEmpty", lambda df: checked.append(df._jdf.queryExecution().optimizedPlan().toString()) or whole(df))
+    sums = s.sales_of_new_lines(lines, 1, 1).collect()
+    assert [(r["date_key"], r["orders"], r["items"]) for r in sums] == [("20180105", 1, 1)]
+    assert len(checked) == 1 and "Aggregate" not in checked[0]
